@@ -1,0 +1,132 @@
+"""Parquet tables that change in numbered, all-or-nothing steps.
+
+A step writes its rows to a new folder and then publishes a small file that lists the folders of the
+new version. A step that fails publishes nothing, so readers keep the version before it. Earlier
+versions stay readable; expiring their files is left to the storage's retention rules. Each table has
+one writer at a time.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from hemicycle.operators.dedup import keep_last
+from hemicycle.operators.joins import lookup
+from hemicycle.sources import files
+
+_VERSION, _REMOVED = "_version", "_removed"
+
+
+class _VersionedTable:
+    """What both kinds of table share. Versions count from 0."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def last_version(self) -> int:
+        """The newest version; -1 before the first."""
+        names = files.names_in(self.spark, f"{self.path}/_versions")
+        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=-1)
+
+    def has_version(self, version: int) -> bool:
+        """Whether that step was completed."""
+        return files.exists(self.spark, self._listing_path(version))
+
+    def _listing_path(self, version: int) -> str:
+        return f"{self.path}/_versions/{version}.json"
+
+    def _listing(self, version: int | None = None) -> dict:
+        return files.read_json(self.spark, self._listing_path(self.last_version() if version is None else version))
+
+    def _scan(self, listing: dict) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in listing["folders"]]
+        return self.spark.read.schema(StructType.fromJson(listing["schema"])).parquet(*paths)
+
+    def _write_after(self, earlier: dict | None, rows: DataFrame) -> dict:
+        """Write a folder, and return the listing that adds it and its new columns to ``earlier``."""
+        schema = _widened(StructType.fromJson(earlier["schema"]), rows.schema) if earlier else rows.schema
+        folder = f"rows-{uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{folder}")
+        return {"schema": schema.jsonValue(), "folders": [*(earlier["folders"] if earlier else ()), folder]}
+
+
+def _widened(stored: StructType, incoming: StructType) -> StructType:
+    for field in incoming:
+        if field.name in stored.names and field.simpleString() != stored[field.name].simpleString():
+            raise ValueError(f"{field.simpleString()} doesn't fit {stored[field.name].simpleString()}")
+    return StructType([*stored, *(field for field in incoming if field.name not in stored.names)])
+
+
+class AppendTable(_VersionedTable):
+    """A table that only grows, by rows and by columns. Stored rows are never rewritten."""
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """All rows up to a version, by default the newest. Columns added later are null in older rows."""
+        return self._scan(self._listing(version))
+
+    def figures(self) -> dict:
+        """The figures stored with the newest version; none before the first."""
+        return self._listing()["figures"] if self.has_version(0) else {}
+
+    def append(self, rows: DataFrame, figures: Mapping[str, Column] | None = None) -> dict:
+        """Add rows. ``figures`` are aggregates over them, which are stored in the same step and returned."""
+        version = self.last_version() + 1
+        listing = self._write_after(self._listing(version - 1) if version else None, rows)
+        listing["figures"] = {}
+        if figures:
+            written = self._scan({**listing, "folders": listing["folders"][-1:]})
+            totals = written.agg(*(figure.alias(name) for name, figure in figures.items()))
+            listing["figures"] = totals.first().asDict()
+        files.publish_json(self.spark, self._listing_path(version), listing)
+        return listing["figures"]
+
+
+class KeyedTable(_VersionedTable):
+    """A table with one row per key, in which null equals null.
+
+    An upsert writes only the rows that it changes, so its cost follows the batch and not the table.
+    Readers take each key from the newest folder that has it. Once there are ``max_folders``, the
+    next upsert folds them into one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_folders: int = 32):
+        super().__init__(spark, path)
+        self.key = list(key)
+        self.max_folders = max_folders
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as it stood at a version, by default the newest."""
+        listing = self._listing(version)
+        return self._live(self._scan(listing), listing).drop(_VERSION, _REMOVED)
+
+    def matching(self, rows: DataFrame, before: int, on: Sequence[str] | None = None) -> DataFrame:
+        """The rows stored before a version that share the key, or its part ``on``, with one of ``rows``."""
+        if before == 0:
+            return rows.limit(0)
+        on, listing = on or self.key, self._listing(before - 1)
+        touched = lookup(self._scan(listing), rows.select(*on).distinct(), on, "left_semi", null_safe=True)
+        return self._live(touched, listing).drop(_VERSION, _REMOVED)
+
+    def upsert(self, rows: DataFrame, version: int, remove: Column | None = None) -> None:
+        """Insert or replace ``rows``, one per key, and delete the keys of those that meet ``remove``.
+
+        Repeating a completed version does nothing, which makes a replayed batch harmless.
+        """
+        if self.has_version(version):
+            return
+        removed = F.lit(False) if remove is None else F.coalesce(remove, F.lit(False))
+        changes = rows.withColumns({_VERSION: F.lit(version).cast("bigint"), _REMOVED: removed})
+        listing = self._write_after(self._listing(version - 1) if version else None, changes)
+        if len(listing["folders"]) > self.max_folders:
+            listing = self._write_after(None, self._live(self._scan(listing), listing))
+        files.publish_json(self.spark, self._listing_path(version), listing)
+
+    def _live(self, rows: DataFrame, listing: dict) -> DataFrame:
+        newest = keep_last(rows, self.key, _VERSION) if len(listing["folders"]) > 1 else rows
+        return newest.where(~F.col(_REMOVED))
