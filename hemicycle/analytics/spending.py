@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemicycle.functions.money import money_sum
-from hemicycle.operators.joins import lookup
 from hemicycle.silver.layer import Silver
 
 # What identifies a receipt to someone who wants to look it up.

@@ -1,7 +1,7 @@
 """Plain DuckDB statements of what the queries return, for checking them on a small copy of the data.
 
 Each package keeps its statements in ``sql/<query>.sql``. They expect the raw tables as views, and may
-use the views defined in ``silver/sql/cleaned_tables.sql`` and these shorthands:
+use the views defined in ``silver/sql/_cleaned_tables.sql`` and these shorthands:
 
 - ``time_text(column)`` and ``money(column)`` read the source's two value formats;
 - ``result_of(package.query)`` stands for the result of another statement.
@@ -26,21 +26,24 @@ _SHORTHANDS = {
 
 def statement(package: str, query: str) -> str:
     """The self-contained statement for one query of a package, such as ``("analytics", "monthly_spend")``."""
-    return f"WITH {_expanded('silver', 'cleaned_tables')}\nSELECT * FROM (\n{_expanded(package, query)})"
+    return self_contained(_text_of(package, query))
 
 
 def stated_queries(package: str) -> list[str]:
-    """The queries of a package that have a statement."""
-    names = (entry.name.removesuffix(".sql") for entry in (files("hemicycle") / package / "sql").iterdir())
-    return sorted(name for name in names if name != "cleaned_tables" and not name.startswith("_"))
+    """The queries of a package that have a statement. Files that start with an underscore are only parts."""
+    entries = (files("hemicycle") / package / "sql").iterdir()
+    return sorted(entry.name.removesuffix(".sql") for entry in entries if not entry.name.startswith("_"))
 
 
-def _expanded(package: str, query: str) -> str:
-    text = (files("hemicycle") / package / "sql" / f"{query}.sql").read_text(encoding="utf-8")
-    return expand(text)
+def self_contained(text: str) -> str:
+    """Put the shared views in front of a statement, and write out its shorthands."""
+    return _expanded(f"WITH\n{_text_of('silver', '_cleaned_tables')}SELECT * FROM (\n{text})")
 
 
-def expand(text: str) -> str:
-    """Write out the shorthands in a statement."""
+def _text_of(package: str, query: str) -> str:
+    return (files("hemicycle") / package / "sql" / f"{query}.sql").read_text(encoding="utf-8")
+
+
+def _expanded(text: str) -> str:
     text = re.sub(r"\b(time_text|money)\(([\w.]+)\)", lambda use: _SHORTHANDS[use[1]].format(use[2]), text)
-    return re.sub(r"\bresult_of\((\w+)\.(\w+)\)", lambda use: f"(\n{_expanded(use[1], use[2])})", text)
+    return re.sub(r"\bresult_of\((\w+)\.(\w+)\)", lambda use: f"(\n{_expanded(_text_of(use[1], use[2]))})", text)

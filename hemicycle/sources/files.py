@@ -28,6 +28,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def url_path(spark: SparkSession, path: str) -> str:
     """The absolute, percent-encoded path, as it stands in the file addresses that Spark reports."""
     system, location = locate(spark, path)

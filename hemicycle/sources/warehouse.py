@@ -74,6 +74,12 @@ class Warehouse:
         """A stored table, by path. Raises ``FileNotFoundError`` if it is missing or half-written."""
         return self._scan(layer, name, StructType.fromJson(self._receipt(layer, name)["schema"]))
 
+    def table(self, layer: str, name: str) -> DataFrame:
+        """A stored table, by its name in SQL. It is registered first if this session doesn't know it."""
+        if not self.spark.catalog.tableExists(self.sql_name(layer, name)):
+            self.register(layer, name)
+        return self.spark.table(self.sql_name(layer, name))
+
     def write(
         self,
         layer: str,
@@ -85,10 +91,11 @@ class Warehouse:
         """Replace a table's rows and schema, and return the table as stored."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.parquet(self.path(layer, name), partitionBy=partition_by)
-        receipt = {"schema": rows.schema.jsonValue(), "partition_by": partition_by, "notes": dict(notes or {})}
+        schema = rows.schema.toNullable()
+        receipt = {"schema": schema.jsonValue(), "partition_by": partition_by, "notes": dict(notes or {})}
         files.publish_json(self.spark, self._receipt_path(layer, name), receipt)
         self.register(layer, name)
-        return self._scan(layer, name, rows.schema)
+        return self._scan(layer, name, schema)
 
     def replace_partition(self, layer: str, name: str, value: int, rows: DataFrame) -> None:
         """Replace one partition by those of ``rows`` that belong in it, even none. Other files stay."""
@@ -104,11 +111,11 @@ class Warehouse:
         if self.schema_prefix is None:
             return
         for layer in layers:
-            location = f"{self.root}/{layer}".replace("\\", "\\\\").replace("'", "\\'")
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema_name(layer)} LOCATION '{location}'")
+            location = self._location(f"{self.root}/{layer}")
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema_name(layer)} {location}")
 
     def register(self, layer: str, name: str) -> None:
-        """Point the catalog at a stored table. Writes do it; a session with a new catalog must too."""
+        """Point the catalog at a stored table, if this warehouse has catalog names."""
         if self.schema_prefix is None or layer not in LAYERS:
             return
         self.create_schemas((layer,))
@@ -117,10 +124,16 @@ class Warehouse:
             if catalog.getTable(table).tableType != "EXTERNAL":
                 raise ValueError(f"{table} is taken by a table or view that this warehouse doesn't own")
             self.spark.sql(f"DROP TABLE {table}")
-        catalog.createTable(table, self.path(layer, name), "parquet", StructType.fromJson(receipt["schema"]))
-        if receipt["partition_by"]:
+        columns, location = StructType.fromJson(receipt["schema"]).toDDL(), self._location(self.path(layer, name))
+        layout = f"PARTITIONED BY ({quoted(receipt['partition_by'])})" if receipt["partition_by"] else ""
+        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {layout} {location}")
+        if layout:
             catalog.recoverPartitions(table)
 
+    def _location(self, path: str) -> str:
+        """The SQL clause for a folder. The catalog would take a relative path as relative to its own."""
+        return "LOCATION '{}'".format(re.sub(r"(['\\])", r"\\\1", files.absolute(self.spark, path)))
+
     def _schema_name(self, layer: str) -> str:
         if self.schema_prefix is None:
             raise ValueError("this warehouse has no catalog names; give it a schema_prefix")
