@@ -25,13 +25,15 @@ def time_text(text: Column | str, zone: str = "UTC") -> Column:
     """
     text = as_column(text)
     length = F.length(text)
-    # Spark reads a zone only after the seconds, so shorter forms are filled up first.
+    # Spark looks a zone up anew for every row, so it is named only where the session's is another.
+    in_zone = F.when(F.current_timezone().isin(zone, f"Etc/{zone}"), "").otherwise(zone)
+    # A zone or offset is read only after the seconds, so shorter forms are filled up first.
     complete = (
-        F.when(length == 10, F.concat(text, F.lit(f"T00:00:00{zone}")))
-        .when(length == 16, F.concat(text, F.lit(f":00{zone}")))
+        F.when(length == 10, F.concat(text, F.lit("T00:00:00"), in_zone))
+        .when(length == 16, F.concat(text, F.lit(":00"), in_zone))
         .when(F.substring(text, 17, 1) != ":", F.overlay(text, F.lit(":00"), 17, 0))
         .when(F.substring(text, -6, 1).isin("+", "-"), text)
-        .otherwise(F.concat(text, F.lit(zone)))
+        .otherwise(F.concat(text, in_zone))
     )
     return F.when(text.rlike(TIME_TEXT), complete.try_cast("timestamp"))
 

@@ -30,14 +30,18 @@ def follow_chains(hops: DataFrame, chain: Sequence[str], start: int) -> DataFram
     """
     legs = materialize(_legs_through_blocks(hops, chain, start))
     from_start = F.col("entry") == start
+    joined = {
+        "entry": F.col("_before.entry"),
+        "visited": F.col("_before.visited") + F.col("visited"),
+        # A leg whose entry is missing visits nothing, so the walk's last step stays the one before it.
+        "last_step": F.coalesce("last_step", "_before.last_step"),
+        "label": F.when(F.col("visited") > 0, F.col("label")).otherwise(F.col("_before.label")),
+    }
     while not legs.where(from_start & F.col("goes_on")).isEmpty():
-        unfinished = legs.where("goes_on").select(
-            *chain, F.col("entry").alias("_origin"), F.col("visited").alias("_before"), F.col("target").alias("entry")
-        )
-        extended = lookup(unfinished, legs, [*chain, "entry"], "inner", null_safe=True).withColumns(
-            {"entry": F.col("_origin"), "visited": F.col("_before") + F.col("visited")}
-        )
-        legs = materialize(legs.where("NOT goes_on").unionByName(extended.select(*legs.columns)))
+        before = F.struct(*joined).alias("_before")
+        unfinished = legs.where("goes_on").select(*chain, F.col("target").alias("entry"), before)
+        extended = lookup(unfinished, legs, [*chain, "entry"], "inner", null_safe=True).withColumns(joined)
+        legs = materialize(legs.where("NOT goes_on").unionByName(extended.drop("_before")))
     return legs.where(from_start).drop("entry", "goes_on")
 
 

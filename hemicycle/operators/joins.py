@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from hemicycle.functions.columns import quoted
-from hemicycle.operators.sizes import fits_broadcast, has_small_input, rows_per_task
+from hemicycle.operators.sizes import fits_broadcast, has_small_input, rows_per_task, shuffle_tasks
 from hemicycle.sources.scratch import materialize
 from hemicycle.sources.tables import literal_table
 
@@ -80,7 +80,7 @@ def fan_out_join(left: DataFrame, right: DataFrame, on: str, hot: Sequence[HotKe
     if not hot:
         return left.join(right, on)
     # A fixed partition count stops Spark from merging tiles that are small to read but large to join.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(left.sparkSession)
     left, right = (side.repartition(tasks, on, *_TILE) for side in _tiled(left, right, [on], hot))
     return left.join(right, [on, *_TILE]).drop(*_TILE)
 

@@ -19,6 +19,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return _setting(spark, ROWS_PER_TASK)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks after a shuffle, before Spark merges those that have little to read."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def has_small_input(frame: DataFrame) -> bool:
     """Whether all files behind a DataFrame together are too small for skew to matter."""
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pytest
 
 from hemicycle.session import build_session
 from hemicycle.sources.warehouse import Warehouse
+from tests.messy_tables import write_messy_tables
 from tests.support import LARGE_DATA_SETTINGS, settings
 
 
@@ -18,6 +20,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parent.parent),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
     )
@@ -31,6 +34,14 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def messy_dir(tmp_path_factory) -> str:
+    """A folder of small raw tables with every kind of dirt."""
+    folder = tmp_path_factory.mktemp("messy")
+    write_messy_tables(folder, seed=1)
+    return str(folder)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

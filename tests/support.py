@@ -97,12 +97,21 @@ def run_duckdb(data_dir: str, statement: str):
         return database.sql(statement).to_arrow_table()
 
 
-def assert_matches_statement(result: DataFrame, data_dir: str, statement: str) -> None:
-    """A Spark result has the columns, types and rows that DuckDB finds for the statement."""
+def assert_matches_statement(result: DataFrame, data_dir: str, statement: str) -> int:
+    """A Spark result has the columns, types and rows that DuckDB finds for the statement. Returns their number."""
     actual, expected = result.toArrow(), run_duckdb(data_dir, statement)
     found, wanted = ([(f.name, str(f.type).split("[")[0]) for f in table.schema] for table in (actual, expected))
     assert found == wanted, f"{found} instead of {wanted}"
     assert_same_rows(_sorted_rows(actual), _sorted_rows(expected))
+    return actual.num_rows
+
+
+def write_files(folder: Path, contents: dict[str, str]) -> str:
+    """Write text files by relative path, and return the folder's path."""
+    for name, text in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
 
 
 def physical_plan(frame: DataFrame) -> str:
