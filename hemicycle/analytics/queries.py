@@ -74,6 +74,11 @@ def party_cohesion(spark: SparkSession, data_dir: str) -> DataFrame:
     return voting.party_cohesion(Silver.over_raw(spark, data_dir))
 
 
+def party_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each member votes with the rest of their party."""
+    return voting.party_loyalty(Silver.over_raw(spark, data_dir))
+
+
 def caucus_cohesion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each caucus's mean cohesion."""
     return voting.caucus_cohesion(Silver.over_raw(spark, data_dir))
@@ -104,11 +109,21 @@ def top_n_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return spending.largest_per_category(Silver.over_raw(spark, data_dir))
 
 
+def repeated_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices that were claimed more than once."""
+    return spending.repeated_receipts(Silver.over_raw(spark, data_dir))
+
+
 def supplier_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred suppliers that received the most."""
     return suppliers.ranking(Silver.over_raw(spark, data_dir))
 
 
+def supplier_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each member's spending rests on few suppliers."""
+    return suppliers.dependence(Silver.over_raw(spark, data_dir))
+
+
 def approx_supplier_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how many members pay each supplier."""
     return suppliers.estimated_reach(Silver.over_raw(spark, data_dir))

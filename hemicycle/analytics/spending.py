@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hemicycle.functions.money import money_sum
+from hemicycle.functions.money import TOTAL, money_sum
+from hemicycle.functions.text import tax_key
 from hemicycle.silver.layer import Silver
 
 # What identifies a receipt to someone who wants to look it up.
@@ -51,3 +52,23 @@ def largest_per_category(silver: Silver, top: int = 10) -> DataFrame:
             *RECEIPT_COLUMNS,
         )
     )
+
+
+def repeated_receipts(silver: Silver) -> DataFrame:
+    """Invoices that were claimed under more than one expense key, by one member or by several.
+
+    An invoice is a supplier's tax id and an invoice number. Refunds repeat an invoice by design, so only
+    paid claims count. ``valor_repetido`` is what was paid beyond the largest claim.
+    """
+    paid = F.col("valor_liquido")
+    return (
+        silver.expenses.where((paid > 0) & (F.col("num_documento") != ""))
+        .groupBy(tax_key("cnpj_fornecedor").alias("tax_key"), "num_documento")
+        .agg(
+            F.count("*").alias("qtd_despesas"),
+            (F.min("id_deputado") < F.max("id_deputado")).eqNullSafe(True).alias("varios_deputados"),
+            money_sum(paid).alias("valor_total"),
+            (F.sum(paid) - F.max(paid)).cast(TOTAL).alias("valor_repetido"),
+        )
+        .where(F.isnotnull("tax_key") & (F.col("qtd_despesas") > 1))
+    )

@@ -1,7 +1,8 @@
 WITH dated AS (
     SELECT id_deputado, date_trunc('quarter', instant)::DATE AS trimestre, is_vote
     FROM (
-        SELECT id_deputado, data_hora_inicio AS instant, false AS is_vote FROM attendance JOIN sittings USING (id_evento)
+        SELECT id_deputado, data_hora_inicio AS instant, false AS is_vote
+        FROM attendance JOIN sittings USING (id_evento)
         UNION ALL
         SELECT id_deputado, data_registro_voto, true FROM votes
     ) SEMI JOIN members USING (id_deputado)

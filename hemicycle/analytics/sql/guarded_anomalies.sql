@@ -9,9 +9,7 @@ peers AS (
 )
 SELECT amounts.*, n_grupo, CASE WHEN n_grupo >= 30 THEN (valor_liquido - mean) / deviation END AS zscore,
     coalesce(abs(zscore) > 3, false) AS by_zscore,
-    coalesce(
-        valor_liquido > CASE tipo_despesa WHEN 'ABASTECIMENTO DE VEÍCULOS' THEN 800 WHEN 'REFEIÇÕES EM SERVIÇO' THEN 300 END,
-        false
-    ) AS by_ceiling
+    (tipo_despesa = 'ABASTECIMENTO DE VEÍCULOS' AND valor_liquido > 800
+        OR tipo_despesa = 'REFEIÇÕES EM SERVIÇO' AND valor_liquido > 300) IS TRUE AS by_ceiling
 FROM amounts LEFT JOIN peers USING (tipo_despesa, sigla_uf)
 WHERE by_zscore OR by_ceiling

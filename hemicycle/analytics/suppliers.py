@@ -9,6 +9,7 @@ from hemicycle.functions.money import money_sum
 from hemicycle.functions.text import name_key, tax_key
 from hemicycle.operators.components import connected_components
 from hemicycle.operators.joins import with_totals
+from hemicycle.operators.scores import herfindahl
 from hemicycle.silver.layer import Silver
 from hemicycle.sources.scratch import materialize
 
@@ -27,6 +28,26 @@ def ranking(silver: Silver, top: int = 100) -> DataFrame:
     return totals.orderBy(F.desc("valor_total"), *map(F.asc_nulls_last, supplier)).limit(top)
 
 
+def dependence(silver: Silver) -> DataFrame:
+    """How much each member's spending rests on few suppliers: a Herfindahl index, and the largest one's share.
+
+    Suppliers are told apart by the digits of their tax id, and count if they were paid more than they refunded.
+    """
+    paid = (
+        silver.expenses.groupBy("id_deputado", tax_key("cnpj_fornecedor").alias("tax_key"))
+        .agg(F.sum("valor_liquido").alias("paid"))
+        .dropna()
+        .where(F.col("paid") > 0)
+    )
+    return paid.groupBy("id_deputado").agg(
+        F.count("*").alias("n_fornecedores"),
+        money_sum("paid").alias("valor_total"),
+        herfindahl(F.col("paid")).alias("hhi"),
+        F.min(F.struct(-F.col("paid"), "tax_key"))["tax_key"].alias("maior_fornecedor"),
+        (F.max("paid").cast("double") / F.sum("paid")).alias("share_maior"),
+    )
+
+
 def estimated_reach(silver: Silver) -> DataFrame:
     """Exact totals per tax id, and a HyperLogLog estimate of how many members pay it."""
     customers = F.hll_sketch_estimate(F.hll_sketch_agg("id_deputado", _SKETCH_PRECISION))

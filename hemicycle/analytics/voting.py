@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from hemicycle.analytics.caucuses import member_sets
 from hemicycle.operators.bridges import shared_tallies
-from hemicycle.operators.joins import fan_out_join, lookup
-from hemicycle.operators.overlap import shared_items
+from hemicycle.operators.joins import fan_out_join, lookup, with_totals
+from hemicycle.operators.overlap import shared_items_where_sets_meet
 from hemicycle.silver.layer import Silver
 from hemicycle.sources.scratch import materialize
 
@@ -83,6 +83,25 @@ def party_cohesion(silver: Silver, labels: VoteLabels = VoteLabels()) -> DataFra
     return _mean_cohesion(ballot_cohesion(silver, labels=labels), "sigla_partido")
 
 
+def party_loyalty(silver: Silver, labels: VoteLabels = VoteLabels()) -> DataFrame:
+    """How often each member voted with the majority of their party's other voters, per party they voted for.
+
+    The member's own vote is left out of that majority, which would otherwise flatter small parties.
+    Ballots in which the others were absent or evenly split don't count.
+    """
+    party_in_ballot = ["id_votacao", "sigla_partido"]
+    choice = (F.col("sim") - F.col("nao")).alias("choice")
+    votes = counted_votes(silver, labels).select(*party_in_ballot, "id_deputado", choice).dropna(subset=party_in_ballot)
+    others_side = F.signum(F.col("margin") - F.col("choice"))
+    return (
+        with_totals(votes, party_in_ballot, margin=F.sum("choice"))
+        .where(F.isnotnull("id_deputado") & (others_side != 0))
+        .groupBy("id_deputado", "sigla_partido")
+        .agg(F.count("*").alias("n_votos"), F.count_if(F.col("choice") != others_side).alias("n_dissidencias"))
+        .withColumn("lealdade", 1 - F.col("n_dissidencias") / F.col("n_votos"))
+    )
+
+
 def caucus_cohesion(silver: Silver, labels: VoteLabels = VoteLabels()) -> DataFrame:
     """Each caucus's mean cohesion over its ballots."""
     means = _mean_cohesion(caucus_tallies(silver, counted_votes(silver, labels)), "id_frente")
@@ -143,8 +162,9 @@ def opposed_caucuses(silver: Silver, min_ballots: int = 5, labels: VoteLabels =
         .drop("ballots")
     )
     a, b, a_is_shorter = F.col("set_id_a"), F.col("set_id_b"), F.col("words_a") <= F.col("words_b")
+    seats = materialize(lookup(member_sets(silver), active, "set_id", "inner"))
     pairs = materialize(
-        shared_items(lookup(member_sets(silver), active, "set_id", "inner")).select(
+        shared_items_where_sets_meet(seats, sides.select("set_id", F.col("word").alias("place"))).select(
             F.when(a_is_shorter, a).otherwise(b).alias("set_id"),
             F.when(a_is_shorter, b).otherwise(a).alias("rival"),
             F.col("shared").alias("n_comuns"),
@@ -169,9 +189,8 @@ def _sides_as_bits(tallies: DataFrame) -> DataFrame:
     """Per caucus (``set_id``) and ``word`` of 64 ballots, bits for where it ``took_side`` and ``said_yes``."""
     yes, no = F.col("sim"), F.col("nao")
     decided = materialize(tallies.where(yes != no).select("id_votacao", "id_frente", (yes > no).alias("for_yes")))
-    slots = materialize(
-        decided.select("id_votacao").distinct().orderBy("id_votacao").withColumn("slot", F.monotonically_increasing_id())
-    )
+    ballots = decided.select("id_votacao").distinct().orderBy("id_votacao")
+    slots = materialize(ballots.withColumn("slot", F.monotonically_increasing_id()))
     bit = F.expr("shiftleft(1L, int(slot & 63))")
     return materialize(
         lookup(decided, slots, "id_votacao", "inner", null_safe=True)

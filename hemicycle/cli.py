@@ -60,7 +60,7 @@ def gold(spark: SparkSession, options: Options) -> Tables:
 
 
 def rebuild(spark: SparkSession, options: Options) -> Tables:
-    """Replay the landed files into silver and gold. Collection is skipped unless a source is given."""
+    """Collect, unless that is skipped, and replay the landed files straight into silver and gold."""
     warehouse, source = _warehouse(spark, options), _source(spark, options)
     counts = runs.rebuild_gold(warehouse, options.landing, source, _scope(options), _settings(options), options.zone)
     return {"gold": counts.orderBy("tabela")}
@@ -132,8 +132,10 @@ def _add_clock(command: argparse.ArgumentParser) -> None:
     command.add_argument("--as-of", type=_instant, help="instant after which events are upcoming (default: now)")
 
 
-def _add_source(command: argparse.ArgumentParser, required: bool = True) -> None:
-    source = command.add_mutually_exclusive_group(required=required)
+def _add_source(command: argparse.ArgumentParser, skippable: bool = False) -> None:
+    source = command.add_mutually_exclusive_group(required=True)
+    if skippable:
+        source.add_argument("--skip-collection", action="store_true", help="use the landed files as they are")
     source.add_argument("--base-url", help="address of the open-data service")
     source.add_argument("--replay", help="Parquet request log to take the answers from instead")
     command.add_argument("--connections", type=int, default=4, help="parallel requests to the service (default: 4)")
@@ -149,7 +151,7 @@ _COMMANDS: dict[Callable[[SparkSession, Options], Tables], list[Callable]] = {
     bronze: [_add_landing, _add_warehouse],
     silver: [_add_warehouse, _add_zone],
     gold: [_add_warehouse, _add_clock],
-    rebuild: [partial(_add_source, required=False), _add_landing, _add_warehouse, _add_zone, _add_clock],
+    rebuild: [partial(_add_source, skippable=True), _add_landing, _add_warehouse, _add_zone, _add_clock],
     resume: [_add_warehouse],
     check: [_add_warehouse],
     report: [_add_warehouse],

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemicycle.functions.money import money_sum
+from hemicycle.functions.times import utc_date
 from hemicycle.operators.dedup import keep_last
 from hemicycle.operators.temporal import as_of_join, versions_from
 from hemicycle.silver.conform import deliveries
@@ -65,6 +66,21 @@ class MemberHistory:
         self.versions.upsert(changed, load, remove=F.isnull("is_current"))
 
 
+def party_switches(versions: DataFrame) -> DataFrame:
+    """The moves from one named party straight to another per UTC year, and the members who made them.
+
+    A version is joined to the one that opens as it closes, so no member's history is gathered.
+    """
+    left = versions.select(*MEMBER, F.col("valid_to").alias("at"), F.col("sigla_partido").alias("partido_origem"))
+    joined = versions.select(*MEMBER, F.col("valid_from").alias("at"), F.col("sigla_partido").alias("partido_destino"))
+    return (
+        left.join(joined, [*MEMBER, "at"])
+        .where(F.col("partido_origem") != F.col("partido_destino"))
+        .groupBy(F.year(utc_date("at")).alias("ano"), "partido_origem", "partido_destino")
+        .agg(F.count("*").alias("qtd_trocas"), F.count_distinct("id_deputado").alias("qtd_deputados"))
+    )
+
+
 def votes_with_affiliation(silver: Silver, versions: DataFrame) -> DataFrame:
     """Every vote with the party and state that its member had when it was cast."""
     votes = silver.votes.select("id_votacao", "id_deputado", "tipo_voto", "data_registro_voto")

@@ -100,6 +100,11 @@ def snapshot_as_of(
     return versions_at(_affiliations(spark, data_dir), instants).drop("valid_to")
 
 
+def party_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many members moved from each party to each other one, per year."""
+    return members.party_switches(_affiliations(spark, data_dir))
+
+
 def temporal_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vote with the party and state that its member had at the time."""
     return members.votes_with_affiliation(Silver.over_raw(spark, data_dir), _affiliations(spark, data_dir))

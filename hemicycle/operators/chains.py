@@ -48,7 +48,8 @@ def follow_chains(hops: DataFrame, chain: Sequence[str], start: int) -> DataFram
 def _legs_through_blocks(hops: DataFrame, chain: Sequence[str], start: int) -> DataFrame:
     step, target = F.col("step").cast("bigint"), F.col("target").cast("bigint")
     hop = F.struct(step.alias("last_step"), target.alias("target"), "label")
-    inside = hops.select(*chain, _block(step).alias("_block"), hop.alias("_hop"), F.when(step == start, step).alias("entry"))
+    first = F.when(step == start, step).alias("entry")
+    inside = hops.select(*chain, _block(step).alias("_block"), hop.alias("_hop"), first)
     arriving = hops.where(_block(target) != _block(step)).select(*chain, _block(target), F.lit(None), target)
     blocks = (
         inside.union(arriving)

@@ -31,7 +31,7 @@ def with_cumulative_counts(
             *within,
             "_block",
             (F.sum("_size").over(blocks) - F.col("_size")).alias("_offset"),
-            F.sum("_size").over(blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("among"),
+            F.sum("_size").over(Window.partitionBy(*within)).alias("among"),
         )
     )
     inside = Window.partitionBy(*within, "_block").orderBy(value)

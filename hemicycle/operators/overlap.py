@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hemicycle.operators.joins import fan_out_join, lookup, with_totals
+from hemicycle.operators.joins import HotKey, fan_out_join, lookup, productive_keys, with_totals
 from hemicycle.sources.scratch import materialize
 
 
@@ -15,20 +16,38 @@ def _side(rows: DataFrame, suffix: str) -> DataFrame:
     return rows.withColumnsRenamed({name: f"{name}_{suffix}" for name in rows.columns if name != "item"})
 
 
-def shared_items(rows: DataFrame, may_pair: Column | None = None) -> DataFrame:
+def shared_items(rows: DataFrame, may_pair: Column | None = None, hot: Sequence[HotKey] | None = None) -> DataFrame:
     """Count the items (``shared``) of every two sets that have any in common, as ``set_id_a`` < ``set_id_b``.
 
     Other columns must describe the set; they come along with the same suffixes, and ``may_pair`` can
     test them. Sets meet only through an item they share, so disjoint ones are never compared, and an
     item that is in very many sets is spread over many tasks.
     """
-    met = fan_out_join(_side(rows, "a"), _side(rows, "b"), "item").drop("item")
+    met = fan_out_join(_side(rows, "a"), _side(rows, "b"), "item", hot).drop("item")
     met = met.where(F.col("set_id_a") < F.col("set_id_b"))
     if may_pair is not None:
         met = met.where(may_pair)
     return met.groupBy(*met.columns).agg(F.count("*").alias("shared"))
 
 
+def shared_items_where_sets_meet(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """Like :func:`shared_items`, for when only sets with a common place matter; other pairs may be left out.
+
+    ``places`` has distinct (``set_id``, ``place``) rows. An item that is in very many sets would pair
+    them all, so it pairs only those that meet in a place.
+    """
+    hot = productive_keys(rows, rows, "item")
+    if not hot:
+        return shared_items(rows, hot=hot)
+    crowded = F.col("item").isin([key.values[0] for key in hot])
+    usual = shared_items(rows.where(~crowded))
+    visits = fan_out_join(rows.where(crowded), places, "set_id")
+    visits = visits.withColumns({"via": F.col("item"), "item": F.xxhash64("item", "place")}).drop("place")
+    through_crowded = shared_items(visits, F.col("via_a") == F.col("via_b")).withColumn("shared", F.lit(1))
+    pair = [name for name in usual.columns if name != "shared"]
+    return usual.union(through_crowded.select(*usual.columns)).groupBy(*pair).agg(F.sum("shared").alias("shared"))
+
+
 def similarity_links(rows: DataFrame, min_jaccard: Fraction, min_shared: int) -> DataFrame:
     """Links (``set_id_a``, ``set_id_b``) that connect exactly what all similar pairs would connect.
 

@@ -59,7 +59,9 @@ def orphans(silver: Silver, links: Sequence[Link] = LINKS) -> DataFrame:
         labelled = {name: F.lit(label) for name, label in labels.items()}
         return found.withColumns({"value": F.col("value").cast("string"), **labelled})
 
-    used = stack(values(each.entity, each.column, each.in_list, link=each.name, target=each.target_name) for each in links)
+    used = stack(
+        values(link.entity, link.column, link.in_list, link=link.name, target=link.target_name) for link in links
+    )
     targets = {link.target_name: link for link in links}
     known = stack(values(link.target, link.target_column, target=name) for name, link in targets.items())
 

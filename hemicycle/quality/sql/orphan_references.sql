@@ -18,5 +18,6 @@ links (link) AS (
         ('votacao_votos._parent_id'), ('deputados.siglaPartido'), ('eventos.orgaos.id')
 )
 SELECT l.link, count(p.link) AS refs, count(p.link) - count(value) AS null_refs,
-    count(value) FILTER (found IS NOT TRUE) AS orphans, count(DISTINCT value) FILTER (found IS NOT TRUE) AS orphan_values
+    count(value) FILTER (found IS NOT TRUE) AS orphans,
+    count(DISTINCT value) FILTER (found IS NOT TRUE) AS orphan_values
 FROM links l LEFT JOIN pointers p ON p.link = l.link GROUP BY l.link

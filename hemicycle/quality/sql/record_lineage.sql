@@ -1,6 +1,7 @@
 WITH history AS (
     SELECT *, lead(seq) OVER by_arrival IS NULL AS survives,
-        row_number() OVER by_arrival > 1 AND valor_liquido IS DISTINCT FROM lag(valor_liquido) OVER by_arrival AS revised
+        row_number() OVER by_arrival > 1
+            AND valor_liquido IS DISTINCT FROM lag(valor_liquido) OVER by_arrival AS revised
     FROM (SELECT DISTINCT * FROM expense_deliveries)
     WINDOW by_arrival AS (PARTITION BY id_deputado, cod_documento ORDER BY seq)
 )

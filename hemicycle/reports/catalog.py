@@ -1,9 +1,8 @@
-"""The eight reports, each a ranked and rounded view of one gold table."""
+"""The eight reports: each a Spark SQL statement over one gold table, and the order in which it ranks."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,56 +12,45 @@ from hemicycle.operators.reshape import row_counts, stack
 from hemicycle.plans.star import MEMBER_STAR
 from hemicycle.sources.warehouse import GOLD, Warehouse
 
-# Digits beyond these are floating-point noise, which must not tip an exact half downwards.
-_RELIABLE_PLACES = 12
-_MEMBER = ("id_deputado", "nome", "sigla_partido", "sigla_uf")
-
 
 @dataclass(frozen=True)
 class Report:
-    """What a report shows of the gold table ``table``.
+    """A ranked view of a gold table.
 
     Attributes:
-        select, where: The report's columns and its filter, in Spark SQL.
-        places: The decimal places to which columns are rounded, half away from zero.
+        table: The gold table, which ``sql`` calls ``{gold}``.
+        subject, measure: The columns that stand for a row in the combined list.
         highest, lowest: Rows rank by the former descending, then by the latter ascending, nulls last.
             A column named ``unrounded`` serves only for that and is not shown.
         top: How many rows to show; ``None`` for all.
-        subject, measure: The columns that stand for a row in the combined list.
     """
 
     table: str
-    select: tuple[str, ...]
+    sql: str
     subject: str
     measure: str
-    where: str = "true"
-    places: Mapping[str, int] = field(default_factory=dict)
     highest: tuple[str, ...] = ()
     lowest: tuple[str, ...] = ()
     top: int | None = 10
 
     def run(self, gold: DataFrame) -> DataFrame:
         """The report's rows, numbered from 1 as ``posicao``."""
-        shown = gold.where(self.where).selectExpr(*self.select)
-        for name, places in self.places.items():
-            shown = shown.withColumn(name, F.round(F.round(name, _RELIABLE_PLACES), places))
         order = [*map(F.desc_nulls_last, self.highest), *map(F.asc_nulls_last, self.lowest)]
-        return number_rows(shown, "posicao", order, self.top).drop("unrounded")
+        return number_rows(gold.sparkSession.sql(self.sql, gold=gold), "posicao", order, self.top).drop("unrounded")
 
 
 REPORTS = {
     "report_most_diverse": Report(
         "gold_frente_diversidade_hhi",
-        select=("id_frente", "nome_frente", "n_membros", "n_partidos", "hhi"),
-        places={"hhi": 4},
+        "SELECT id_frente, nome_frente, n_membros, n_partidos, round(hhi, 4) AS hhi FROM {gold}",
         lowest=("hhi", "id_frente"),
         subject="id_frente",
         measure="hhi",
     ),
     "report_top_attendance": Report(
         "gold_taxa_presenca",
-        select=(*_MEMBER, "n_presencas", "taxa_presenca"),
-        places={"taxa_presenca": 3},
+        """SELECT id_deputado, nome, sigla_partido, sigla_uf, n_presencas, round(taxa_presenca, 3) AS taxa_presenca
+        FROM {gold}""",
         highest=("n_presencas",),
         lowest=("id_deputado",),
         subject="id_deputado",
@@ -70,9 +58,9 @@ REPORTS = {
     ),
     "report_most_cohesive": Report(
         "gold_alinhamento_frente",
-        select=("id_frente", "nome_frente", "alinhamento_medio AS alinhamento", "qtd_votacoes"),
-        where="qtd_votacoes >= 5",
-        places={"alinhamento": 3},
+        # A mean's digits beyond the twelfth are floating-point noise, which must not tip an exact half downwards.
+        """SELECT id_frente, nome_frente, round(round(alinhamento_medio, 12), 3) AS alinhamento, qtd_votacoes
+        FROM {gold} WHERE qtd_votacoes >= 5""",
         highest=("alinhamento",),
         lowest=("id_frente",),
         subject="id_frente",
@@ -80,7 +68,7 @@ REPORTS = {
     ),
     "report_top_suppliers": Report(
         "gold_ceap_ranking_fornecedor",
-        select=("nome_fornecedor", "cnpj_fornecedor", "valor_total", "qtd_documentos", "qtd_deputados"),
+        "SELECT nome_fornecedor, cnpj_fornecedor, valor_total, qtd_documentos, qtd_deputados FROM {gold}",
         highest=("valor_total",),
         lowest=("cnpj_fornecedor", "nome_fornecedor"),
         subject="cnpj_fornecedor",
@@ -88,8 +76,9 @@ REPORTS = {
     ),
     "report_top_anomalies": Report(
         "gold_ceap_anomalia_zscore",
-        select=("id_deputado", "cod_documento", "nome", "sigla_uf", "tipo_despesa", "valor_liquido AS valor", "zscore"),
-        places={"zscore": 1},
+        """SELECT id_deputado, cod_documento, nome, sigla_uf, tipo_despesa, valor_liquido AS valor,
+            round(zscore, 1) AS zscore
+        FROM {gold}""",
         highest=("zscore",),
         lowest=("id_deputado", "cod_documento"),
         subject="id_deputado",
@@ -97,7 +86,7 @@ REPORTS = {
     ),
     "report_inquiries": Report(
         "gold_cpis",
-        select=("*",),
+        "SELECT * FROM {gold}",
         highest=("data_inicio",),
         lowest=("id_orgao",),
         top=None,
@@ -106,8 +95,9 @@ REPORTS = {
     ),
     "report_most_engaged": Report(
         "gold_engajamento",
-        select=(*_MEMBER, "n_presencas", "n_votos", "engajamento", "percentil", "engajamento AS unrounded"),
-        places={"engajamento": 3, "percentil": 3},
+        """SELECT id_deputado, nome, sigla_partido, sigla_uf, n_presencas, n_votos, engajamento AS unrounded,
+            round(engajamento, 3) AS engajamento, round(percentil, 3) AS percentil
+        FROM {gold}""",
         highest=("unrounded",),
         lowest=("id_deputado",),
         subject="id_deputado",
@@ -115,9 +105,8 @@ REPORTS = {
     ),
     "report_most_absent": Report(
         "gold_absenteismo",
-        select=(*_MEMBER, "n_ausencias", "taxa_ausencia"),
-        where="n_ausencias > 0",
-        places={"taxa_ausencia": 3},
+        """SELECT id_deputado, nome, sigla_partido, sigla_uf, n_ausencias, round(taxa_ausencia, 3) AS taxa_ausencia
+        FROM {gold} WHERE n_ausencias > 0""",
         highest=("n_ausencias",),
         lowest=("id_deputado",),
         subject="id_deputado",

@@ -58,8 +58,13 @@ class UpsertJob(StreamJob):
         """Bring the tables to the version ``number``."""
 
     def _apply_and_tidy(self, batch: DataFrame, number: int) -> None:
-        with scratch_scope(self.spark):
-            self.apply(batch, number)
+        # Without the cache, every step of a batch would read and clean all of its columns again.
+        batch.persist()
+        try:
+            with scratch_scope(self.spark):
+                self.apply(batch, number)
+        finally:
+            batch.unpersist()
 
 
 def newer_rows(table: KeyedTable, batch: DataFrame, number: int) -> DataFrame:

@@ -77,8 +77,9 @@ class Collector:
             if body is None:
                 break
             content = body.get("dados") if isinstance(body.get("dados"), list) else [body.get("dados")]
-            stamp = {"ingest_ts": answer["requested_at"].isoformat(timespec="microseconds"), "source_url": answer["url"]}
-            tags = {"_audit": {**stamp, "endpoint": endpoint.name}} | ({"_parent_id": parent_id} if endpoint.parent else {})
+            collected = answer["requested_at"].isoformat(timespec="microseconds")
+            audit = {"ingest_ts": collected, "endpoint": endpoint.name, "source_url": answer["url"]}
+            tags = {"_audit": audit, "_parent_id": parent_id} if endpoint.parent else {"_audit": audit}
             records += [record | tags for record in content if isinstance(record, dict)]
             links = [link for link in body.get("links") or [] if isinstance(link, dict)]
             if not endpoint.paged or all(link.get("rel") != "next" for link in links):

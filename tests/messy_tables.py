@@ -29,7 +29,8 @@ CORRUPT_TEXTS = ['{"id": 1, "nome": "cut', "<html>503</html>", "null", "[]", '{"
 
 def write_table(folder: Path, name: str, rows: list[dict], schema: pa.Schema) -> None:
     """Write raw rows as ``<name>.parquet``, with ``seq`` in front of the given columns."""
-    pq.write_table(pa.Table.from_pylist(rows, schema.insert(0, pa.field("seq", pa.int64()))), folder / f"{name}.parquet")
+    table = pa.Table.from_pylist(rows, schema.insert(0, pa.field("seq", pa.int64())))
+    pq.write_table(table, folder / f"{name}.parquet")
 
 
 def write_raw_tables(folder: Path, rows: dict[str, list[dict]]) -> None:
@@ -74,7 +75,9 @@ class Mess(Random):
         return self.or_null(day + clock + (self.choice(["", "", "+00:00", "-03:00", "+05:30"]) if clock else ""))
 
     def amount(self) -> float | None:
-        return self.one_of(ODD_AMOUNTS) if self.random() < 0.1 else round(self.lognormvariate(4, 1), self.choice([0, 2]))
+        if self.random() < 0.1:
+            return self.one_of(ODD_AMOUNTS)
+        return round(self.lognormvariate(4, 1), self.choice([0, 2]))
 
     def person(self, highest: int = 32) -> dict:
         return {
@@ -90,7 +93,7 @@ class Mess(Random):
         if name == "deputados":
             return self.person(highest=28)
         if name == "frentes":
-            return {"id": self.or_null(self.id_up_to(16)), "titulo": self.one_of(["Rios", "Trens"]), "idLegislatura": 57}
+            return {"id": self.or_null(self.id_up_to(16)), "titulo": self.one_of(["Rios", "Trens"])}
         if name == "frente_membros":
             member = self.person(highest=20)
             camp = self.randint(0, 1) if member["id"] == 1 else _camp(member)
@@ -150,7 +153,7 @@ class Mess(Random):
         return {field: value for field, value in self.record(name).items() if str(value) not in ("nan", "inf")}
 
     def landed_lines(self) -> list[dict]:
-        codes = [(7, "Refeições em serviço"), (3, "REFEICOES EM SERVICO."), (3, "refeições em serviço"), (None, "OUTROS")]
+        codes = zip([7, 3, 3, None], ["Refeições em serviço", "REFEICOES EM SERVICO.", CATEGORIES[0], "OUTROS"])
         lines = [("2024-q4", "tipos_despesa.jsonl", json.dumps({"cod": cod, "nome": nome})) for cod, nome in codes]
         lines += [("2024-q4", "blocos.jsonl", " "), ("2024-q4", "discursos.jsonl", "[]"), ("2024-q4", "a.txt", "{}")]
         for delivery in ("2024-q4", "2025-q1", "2025-q2"):
@@ -162,7 +165,7 @@ class Mess(Random):
                 text = json.dumps(record, ensure_ascii=self.random() < 0.5)
                 text = self.choice([*CORRUPT_TEXTS, None, "", " \t"]) if self.random() < 0.1 else text
                 lines.append((delivery, f"{name}.jsonl", text))
-        return [dict(zip(["seq", "delivery", "file_name", "line_text"], [seq, *line])) for seq, line in enumerate(lines)]
+        return [dict(zip(["delivery", "file_name", "line_text"], line), seq=seq) for seq, line in enumerate(lines)]
 
     def request_log(self) -> list[dict]:
         attempts = []
@@ -183,6 +186,7 @@ class Mess(Random):
         links = self.choice([[{"rel": "self"}, {"rel": "next"}]] * 5 + [[{"rel": "self"}], ["next"], None])
         body = self.one_of(CORRUPT_TEXTS) if self.random() < 0.05 else json.dumps({"dados": content, "links": links})
         target = self.choice([f"?pagina={page + step}&itens=3" for step in (1, 1, 1, 2, 0)] + ["?subpagina=9"])
+        own_link = f'<x?pagina={page}>; rel="self"'
         return {
             **request,
             "pagina": page,
@@ -190,6 +194,6 @@ class Mess(Random):
             "requested_at": datetime(2026, 7, 1, tzinfo=timezone.utc) + timedelta(minutes=self.randint(0, 90)),
             "latency_ms": self.one_of([5, 5, 80, 70_000, self.randint(0, 200_000)]),
             "status": self.choice([200] * 14 + [None, 404, 429, 503, 503]),
-            "link_header": self.one_of(['<x>; rel="self"'] + [f'<x?pagina=1>; rel="self", <x{target}>; rel="next"'] * 4),
+            "link_header": self.one_of([own_link] + [f'{own_link}, <x{target}>; rel="next"'] * 4),
             "body": body,
         }

@@ -106,7 +106,8 @@ def test_without_events_there_is_no_attendance_rate(spark):
 
 def test_only_inquiries_closed_after_the_limit_are_overdue(spark):
     ends = ["2024-06-29", "2024-06-30", None]
-    bodies = [{"id": n, "nome": "DE INQUÉRITO", "dataInicio": "2024-01-01", "dataFim": end} for n, end in enumerate(ends)]
+    opened = {"nome": "DE INQUÉRITO", "dataInicio": "2024-01-01"}
+    bodies = [{"id": n, **opened, "dataFim": end} for n, end in enumerate(ends)]
     audited = inquiries.audit(silver_of(spark, orgaos=[*bodies, {"id": 9, "nome": "Plenário", "tipoOrgao": "CPI"}]))
     assert rows(audited, "duracao_dias", "excedeu_prazo") == [(180, False), (181, True), (None, False)]
 
@@ -119,7 +120,8 @@ def test_null_amounts_total_zero_and_null_ids_match_nothing(spark):
 
 def test_small_groups_are_flagged_only_by_their_ceiling(spark):
     claims = [expense(1, str(n), paid, tipoDespesa="TAXI") for n, paid in enumerate([10.0] * 11 + [900.0])]
-    silver = silver_of(spark, deputados=[member(1)], deputado_despesas=[*claims, expense(9, "x", 50.01, tipoDespesa="TAXI")])
+    claims.append(expense(9, "by an unknown member", 50.01, tipoDespesa="TAXI"))
+    silver = silver_of(spark, deputados=[member(1)], deputado_despesas=claims)
     flags = ("valor_liquido", "n_grupo", "by_zscore", "by_ceiling")
     assert rows(anomalies.guarded(silver, min_peers=12), *flags) == [(900, 12, True, False)]
     by_ceiling = rows(anomalies.guarded(silver, ceilings={"TAXI": 50}), *flags)
@@ -128,7 +130,7 @@ def test_small_groups_are_flagged_only_by_their_ceiling(spark):
 
 def test_reports_round_an_exact_half_up_despite_floating_point_noise(spark):
     given = [(1, "a", 0.8125 - 1e-16, 5), (2, "b", 0.8134, 9), (3, "c", 0.99, 4)]
-    gold = literal_table(spark, given, "id_frente long, nome_frente string, alinhamento_medio double, qtd_votacoes long")
+    gold = literal_table(spark, given, "id_frente int, nome_frente string, alinhamento_medio double, qtd_votacoes int")
     assert rows(REPORTS["report_most_cohesive"].run(gold)) == [(1, 1, "a", 0.813, 5), (2, 2, "b", 0.813, 9)]
 
 

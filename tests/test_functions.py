@@ -85,12 +85,14 @@ def test_only_exactly_one_strict_json_object_is_a_record(spark):
     records = {' {"a": 1}\t': '{"a":1}', "{}": "{}", '{"a": 1, "a": "z"}': '{"a":"z"}'}
     # Made-up damage, of the kinds that lenient parsers let through.
     damaged = ['{"a": 1} x', '{"a": 1}{"b": 2}', '{"a": 1},{"b": 2}', '{"a": 1}]}', '{"a": 1},0]', '{"a": 1,}']
-    damaged += ["{'a': 1}", "{a: 1}", '{"a": NaN}', '{"a": 01}', '{"a": [1', '{"a": "\t"}', '[{"a": 1}]', "null", "", None]
+    damaged += ["{'a': 1}", "{a: 1}", '{"a": NaN}', '{"a": 01}', '{"a": [1', '{"a": "\t"}']
+    damaged += ['[{"a": 1}]', "null", "", None]
     check(spark, lambda text: F.to_json(json_object(text)), {**records, **dict.fromkeys(damaged)})
 
 
 def test_json_kinds(spark):
-    cases = {"null": "null", '"1"': "text", "1": "number", "1.5": "number", "1e3": "number", "true": "other", "[1.5]": "other"}
+    cases = {"null": "null", '"1"': "text", "true": "other", "[1.5]": "other"}
+    cases.update(dict.fromkeys(["1", "1.5", "1e3"], "number"))
     check(spark, lambda text: json_kind(F.parse_json(text)), cases)
 
 

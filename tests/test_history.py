@@ -17,7 +17,8 @@ from tests.support import raw_table, rows
 def test_a_merge_sees_a_moved_null_and_a_microsecond_and_can_be_repeated(spark, tmp_path):
     noon, schema = datetime(2025, 1, 1, 12), "id int, a string, b string, at timestamp"
     first = [(1, "x", None, noon), (2, "x", "y", noon), (None, "x", "y", noon), (4, "kept", None, None)]
-    update = [(1, None, "x", noon), (2, "x", "y", noon.replace(microsecond=1)), (None, "x", "y", noon), (5, "", "", None)]
+    just_after = noon.replace(microsecond=1)
+    update = [(1, None, "x", noon), (2, "x", "y", just_after), (None, "x", "y", noon), (5, "", "", None)]
     table = KeyedTable(spark, str(tmp_path), ["id"])
     merge_by_hash(table, literal_table(spark, first, schema))
 
@@ -43,7 +44,10 @@ def test_late_observations_split_move_and_remove_stored_versions(spark, tmp_path
     history = MemberHistory(spark, str(tmp_path))
 
     def merged(*seen: tuple[int, int, str]) -> list[tuple]:
-        given = [{"seq": seq, "id": 1, "siglaPartido": party, "_audit": {"ingest_ts": f"2025-01-0{day}"}} for seq, day, party in seen]
+        given = [
+            {"seq": seq, "id": 1, "siglaPartido": party, "_audit": {"ingest_ts": f"2025-01-0{day}"}}
+            for seq, day, party in seen
+        ]
         history.merge(raw_table(spark, MEMBERS, given))
         versions = rows(history.read(), "valid_from", "valid_to", "sigla_partido")
         return [(start.day, end and end.day, party) for start, end, party in versions]

@@ -86,7 +86,8 @@ def test_risk_ranks_and_totals_the_held_out_year(spark, data_root, size):
     assert scored.risk.between(0, 1).all()
     known = scored.dropna(subset="glosada").astype({"glosada": bool})
     disallowed, allowed = known.glosada.sum(), (~known.glosada).sum()
-    area_under_curve = (known.risk.rank()[known.glosada].sum() - disallowed * (disallowed + 1) / 2) / disallowed / allowed
+    pairs_in_order = known.risk.rank()[known.glosada].sum() - disallowed * (disallowed + 1) / 2
+    area_under_curve = pairs_in_order / (disallowed * allowed)
     assert area_under_curve >= 0.72
     assert abs(known.risk.mean() - known.glosada.mean()) <= 0.02
 
@@ -108,7 +109,8 @@ def test_claims_that_break_a_habit_rank_first_though_their_zscore_is_ordinary(sp
     random = Random(7)
 
     def claim(member: int, code: str, **changes) -> dict:
-        usual = {"valorLiquido": random.uniform(*((25, 50) if member % 2 else (450, 900))), "cnpjCpfFornecedor": str(member)}
+        paid = random.uniform(25, 50) if member % 2 else random.uniform(450, 900)
+        usual = {"valorLiquido": paid, "cnpjCpfFornecedor": str(member)}
         booked = {"ano": 2025, "mes": 3, "dataDocumento": "2025-03-12", "tipoDespesa": "TAXI"}
         return {"_parent_id": member, "codDocumento": code, **usual, **booked, **changes}
 

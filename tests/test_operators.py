@@ -19,7 +19,7 @@ from hemicycle.operators.dedup import keep_any, keep_last
 from hemicycle.operators.joins import equi_join, fan_out_join, lookup
 from hemicycle.operators.ordering import number_rows
 from hemicycle.operators.outliers import clip_outliers, is_beyond, with_zscores
-from hemicycle.operators.overlap import similarity_links
+from hemicycle.operators.overlap import shared_items_where_sets_meet, similarity_links
 from hemicycle.operators.reshape import flatten, row_counts
 from hemicycle.operators.scores import with_blended_score
 from hemicycle.operators.temporal import as_of_join, versions_from
@@ -35,6 +35,10 @@ def largest_task_share(frame) -> float:
     return max(sizes.values()) / sizes.total()
 
 
+def as_rows(spark, sets: list[set], schema: str):
+    return literal_table(spark, [(place, item) for place, items in enumerate(sets) for item in items], schema)
+
+
 def components_of(links) -> dict:
     """Each linked node's least connected node."""
     groups = {}
@@ -67,11 +71,14 @@ def test_row_counts_include_empty_tables(spark):
     assert rows(row_counts({"none": spark.range(0), "some": spark.range(3)})) == [("none", 0), ("some", 3)]
 
 
-@pytest.mark.parametrize("how, null_safe", [("left", False), ("inner", True), ("left_semi", False), ("left_anti", True)])
+@pytest.mark.parametrize(
+    "how, null_safe", [("left", False), ("inner", True), ("left_semi", False), ("left_anti", True)]
+)
 def test_lookup_equals_a_plain_join(spark, at_any_size, how, null_safe):
     facts = spark.range(300).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key", "id")
     dimension = literal_table(spark, [(7, "a"), (7, "b"), (10, "c"), (None, "d"), (999, "e")], "key long, label string")
-    assert rows(lookup(facts, dimension, "key", how, null_safe)) == rows(equi_join(facts, dimension, ["key"], how, null_safe))
+    expected = rows(equi_join(facts, dimension, ["key"], how, null_safe))
+    assert rows(lookup(facts, dimension, "key", how, null_safe)) == expected
 
 
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
@@ -91,7 +98,8 @@ def test_fan_out_join_makes_every_pair_once_and_spreads_them(spark, as_if_large)
 
 def test_shared_tallies_add_the_heaviest_member_to_the_tallies_of_others(spark, at_any_size):
     random = Random(2)
-    facts = {(occasion, member): random.choice([None, 1, 5]) for occasion in range(12) for member in (0, 1, random.randrange(9))}
+    present = [(occasion, member) for occasion in range(12) for member in (0, 1, random.randrange(9))]
+    facts = {fact: random.choice([None, 1, 5]) for fact in present}
     seats = {(group, member) for group in range(12) for member in (0, random.randrange(9), random.randrange(9))}
     found = defaultdict(list)
     for (occasion, member), value in facts.items():
@@ -129,7 +137,8 @@ def test_a_single_row_scores_zero_and_ranks_first_and_last(spark):
 
 
 def test_zscores_need_different_values_and_must_exceed_the_threshold(spark):
-    groups = {"constant": [0.1] * 20, "single": [5.0], "exactly three": [-0.3, 0.3] + [0.0] * 17, "out": [0.0] * 10 + [100.0]}
+    groups = {"constant": [0.1] * 20, "single": [5.0], "exactly three": [-0.3, 0.3] + [0.0] * 17}
+    groups["out"] = [0.0] * 10 + [100.0]
     values = literal_table(spark, [(name, x) for name, group in groups.items() for x in group], "g string, x double")
     flagged = with_zscores(values, ["g"], "x").where(is_beyond("zscore", 3))
     assert_same_rows(rows(flagged, "g", "zscore"), [("out", 10 / 11**0.5)])
@@ -137,7 +146,8 @@ def test_zscores_need_different_values_and_must_exceed_the_threshold(spark):
 
 @pytest.mark.parametrize("max_passes", [2, 9])
 def test_clipping_uncovers_hidden_outliers(spark, max_passes):
-    groups = {"deep": [float(n % 5) for n in range(40)] + [30.0, -400.0, 5e3, 7e4], "calm": [1.0, 2.0], "flat": [0.0] * 12 + [9.0]}
+    nested_outliers = [float(n % 5) for n in range(40)] + [30.0, -400.0, 5e3, 7e4]
+    groups = {"deep": nested_outliers, "calm": [1.0, 2.0], "flat": [0.0] * 12 + [9.0]}
     expected = []
     for name, values in groups.items():
         for pass_no in range(1, max_passes + 1):
@@ -149,17 +159,29 @@ def test_clipping_uncovers_hidden_outliers(spark, max_passes):
     assert_same_rows(rows(removed), expected)
 
 
+def test_an_item_in_every_set_pairs_only_the_sets_that_meet(spark, as_if_large):
+    sets, places = [{0, 1, 100 + n // 3} for n in range(30)], [{n // 5, (n + 1) // 5} for n in range(30)]
+    pairs = shared_items_where_sets_meet(
+        as_rows(spark, sets, "set_id int, item long"), as_rows(spark, places, "set_id int, place int")
+    )
+    found = {(a, b): shared for a, b, shared in rows(pairs)}
+    meeting = {(a, b): len(sets[a] & sets[b]) for a, b in combinations(range(30), 2) if places[a] & places[b]}
+    assert meeting.items() <= found.items()
+    assert all(a // 3 == b // 3 for a, b in found.keys() - meeting.keys())
+
+
 @pytest.mark.parametrize("seed", [0, 1])
 def test_similarity_links_are_the_similar_pairs_of_distinct_sets_and_the_copies(spark, at_any_size, seed):
     random = Random(seed)
     sets = [{0} | {int(random.paretovariate(0.7)) for _ in range(random.randrange(14))} for _ in range(70)]
     sets += [{90, 91, 92}, {90, 91, 92, *range(1000, 1007)}, {90, 91, 92, *range(2000, 2008)}] + [sets[3]] * 5
     originals = [place for place, items in enumerate(sets) if sets.index(items) == place]
-    expected = [(sets.index(items), place) for place, items in enumerate(sets) if place not in originals and len(items) > 1]
+    copies = [place for place, items in enumerate(sets) if place not in originals and len(items) >= 2]
+    expected = [(sets.index(sets[place]), place) for place in copies]
     for a, b in combinations(originals, 2):
         if len(sets[a] & sets[b]) >= max(2, Fraction(3, 10) * len(sets[a] | sets[b])):
             expected.append((a, b))
-    seats = literal_table(spark, [(place, item) for place, items in enumerate(sets) for item in items], "set_id int, item long")
+    seats = as_rows(spark, sets, "set_id int, item long")
     assert rows(similarity_links(seats, Fraction(3, 10), 2)) == sorted(expected)
 
 
@@ -178,7 +200,7 @@ def test_components_without_links(spark):
 def test_chains_are_followed_through_many_blocks(spark, at_any_size):
     random = Random(4)
     chains = {
-        "long": {step: step + random.choice([1, 1, 2, 3]) for step in range(1, 1500)} | dict.fromkeys(range(1500, 1503)),
+        "long": {step: step + random.choice([1, 1, 2, 3]) if step < 1500 else None for step in range(1, 1503)},
         "leaping": {1: 700, 2: 700, 700: 9000, 9000: None},
         "cut at a block's edge": {step: step + 1 for step in range(1, 256)},
         "cut inside": {0: 1, 1: 2, 2: 5, 3: None},

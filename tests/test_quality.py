@@ -33,7 +33,8 @@ def test_every_latest_expense_is_clean_or_quarantined_and_a_rerun_replaces_both(
     given = [claim("fine"), claim("spoilt"), claim("spoilt", ano=24, dataDocumento="ontem", nomeFornecedor="Loja")]
     quarantine(warehouse, raw_table(spark, EXPENSES, given))
     assert rows(warehouse.read(SILVER, EXPENSES.name), "cod_documento") == [("fine",)]
-    set_aside = rows(warehouse.read(AUDIT, QUARANTINE), "nome_fornecedor", "data_texto", "_audit.ingest_ts", "failed_rules")
+    shown = ["nome_fornecedor", "data_texto", "_audit.ingest_ts", "failed_rules"]
+    set_aside = rows(warehouse.read(AUDIT, QUARANTINE), *shown)
     assert set_aside == [("Loja", "ontem", "2024-01-15", "ano_valido,data_valida")]
 
     assert quarantine(warehouse, raw_table(spark, EXPENSES, [claim("spoilt")])).count() == 0

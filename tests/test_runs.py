@@ -93,7 +93,8 @@ def test_a_rebuild_replays_plain_files_and_leaves_no_stale_row(warehouse, messy_
 
     runs.rebuild_gold(warehouse, landing, settings=ON_REPORTING_DAY)
     assert_gold_is_built_from(warehouse, records, tmp_path)
-    assert dict(rows(warehouse.read(AUDIT, "landed_files"), "endpoint", "records")) == {n: len(records[n]) for n in ENTITIES}
+    reported = dict(rows(warehouse.read(AUDIT, "landed_files"), "endpoint", "records"))
+    assert reported == {name: len(records[name]) for name in ENTITIES}
     assert all((Path(landing) / name).read_bytes() == text.encode() for name, text in texts.items())
 
     counts = runs.rebuild_gold(warehouse, write_files(tmp_path / "nearly empty", {"partidos.jsonl": '{"id": 1}'}))
@@ -104,8 +105,9 @@ def test_a_rebuild_replays_plain_files_and_leaves_no_stale_row(warehouse, messy_
 def test_a_stopped_load_is_finished_without_redoing_finished_tables(spark, warehouse, messy_dir):
     class DiesInAttendance(Warehouse):
         def write(self, layer, name, table, *args, **kwargs):
-            dying = table.withColumn("id_evento", F.expr("if(id_evento > 9, raise_error('lost'), id_evento)")) if name == "fato_presenca" else table
-            return super().write(layer, name, dying, *args, **kwargs)
+            if name == "fato_presenca":
+                table = table.withColumn("id_evento", F.expr("if(id_evento > 9, raise_error('lost'), id_evento)"))
+            return super().write(layer, name, table, *args, **kwargs)
 
     raw = partial(read_raw, spark, messy_dir)
     with pytest.raises(PySparkException, match="lost"):
@@ -139,7 +141,8 @@ def test_reloading_a_year_touches_no_other_and_may_empty_it(spark, warehouse):
     store_star_table(warehouse, expenses(2024, 2025, None), EXPENSE_FACT)
     others = {path: time for path, time in data_files(warehouse.root).items() if "ano=2025" not in path}
     reload_expense_year(warehouse, expenses(2025, 2025, 2023), 2025)
-    assert rows(warehouse.read(GOLD, EXPENSE_FACT), "ano", "id_deputado") == [(2024, 0), (2025, 0), (2025, 1), (None, 2)]
+    reloaded = rows(warehouse.read(GOLD, EXPENSE_FACT), "ano", "id_deputado")
+    assert reloaded == [(2024, 0), (2025, 0), (2025, 1), (None, 2)]
     reload_expense_year(warehouse, expenses(2023), 2025)
     assert rows(warehouse.read(GOLD, EXPENSE_FACT), "ano") == [(2024,), (None,)]
     assert others.items() <= data_files(warehouse.root).items()

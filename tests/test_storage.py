@@ -88,7 +88,8 @@ def test_appends_add_columns_and_rewrite_nothing(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path))
     table.append(pairs(spark, (1, "a")))
     first_files = data_files(tmp_path)
-    assert table.append(spark.sql("SELECT 2 AS key, true AS flag"), {"top": F.max("key")}) == table.figures() == {"top": 2}
+    figures = table.append(spark.sql("SELECT 2 AS key, true AS flag"), {"top": F.max("key")})
+    assert figures == table.figures() == {"top": 2}
     assert rows(table.read()) == [(1, "a", None), (2, None, True)]
     assert first_files.items() <= data_files(tmp_path).items()
     with pytest.raises(ValueError, match="doesn't fit"):

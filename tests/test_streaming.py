@@ -43,11 +43,13 @@ def overlapping_waves(table: DataFrame) -> list[DataFrame]:
 
 def test_new_files_are_taken_once_by_the_run_that_finds_them(spark, tmp_path, folder):
     # The cut-off line is made up.
-    arrivals = [{"q1/a.jsonl": '{}\n \n{}\n{"cut', "q1/a.jsonl.tmp": "{}"}, {"q2/a.jsonl": "{}", "q1/b.jsonl": "{}"}, {}]
+    first = {"q1/a.jsonl": '{}\n \n{}\n{"cut', "q1/a.jsonl.tmp": "{}"}
+    arrivals = [first, {"q2/a.jsonl": "{}", "q1/b.jsonl": "{}"}, {}]
     for run, files in enumerate(arrivals, start=1):
         job = NewFilesToBronze(spark, folder, load_run=run)
         job.catch_up(stream_landing(spark, write_files(tmp_path / "landing", files), files_per_batch=1))
-    assert rows(job.files_taken()) == [("q1", "a.jsonl", 1, 2, 1), ("q1", "b.jsonl", 2, 1, 0), ("q2", "a.jsonl", 2, 1, 0)]
+    taken = [("q1", "a.jsonl", 1, 2, 1), ("q1", "b.jsonl", 2, 1, 0), ("q2", "a.jsonl", 2, 1, 0)]
+    assert rows(job.files_taken()) == taken
     assert rows(job.result().where("corrupt AND ingest_ts IS NOT NULL"), "line_text") == [('{"cut',)]
 
 
@@ -83,7 +85,7 @@ def test_streamed_history_equals_a_full_rebuild(spark, messy_dir, folder, as_if_
     assert_matches_statement(history, messy_dir, statement("history", "scd2_history"))
 
 
-def test_monthly_spend_equals_the_batch_result_after_a_crash_between_its_two_tables(spark, messy_dir, folder, as_if_large):
+def test_monthly_spend_is_right_after_a_crash_between_its_two_tables(spark, messy_dir, folder, as_if_large):
     def crash(*args, **kwargs):
         raise OSError("power cut")
 
@@ -115,9 +117,11 @@ def test_a_corrected_vote_leaves_its_earlier_party(spark, folder):
 
 def test_each_far_off_delivery_alerts_once(spark, folder):
     def claims(*amounts: tuple[int, float]) -> list[dict]:
-        return [{"seq": seq, "_parent_id": 1, "codDocumento": str(seq % 10), "tipoDespesa": "TAXI", "valorLiquido": paid} for seq, paid in amounts]
+        taxi = {"_parent_id": 1, "tipoDespesa": "TAXI"}
+        return [{"seq": seq, **taxi, "codDocumento": str(seq % 10), "valorLiquido": paid} for seq, paid in amounts]
 
-    past = silver_of(spark, deputados=[{"id": 1, "siglaUf": "AA"}], deputado_despesas=claims((1, 9.0), (2, 10.0), (3, 11.0)))
+    usual = claims((1, 9.0), (2, 10.0), (3, 11.0))
+    past = silver_of(spark, deputados=[{"id": 1, "siglaUf": "AA"}], deputado_despesas=usual)
     ExpenseAlerts(spark, folder, past.members).learn(past.expenses)
     for wave in (claims((14, 14.0), (15, 13.0), (14, 14.0)), claims((14, 14.0), (24, 5.0), (34, 10.0))):
         alerts = deliver(ExpenseAlerts(spark, folder, past.members), raw_table(spark, EXPENSES, wave))
