@@ -21,7 +21,7 @@ def accept_repeated_fields(spark: SparkSession) -> None:
 
 def is_blank(line: Column | str) -> Column:
     """True for null and for text of only spaces and tabs."""
-    return F.coalesce(as_column(line).rlike(r"^[ \t]*\z"), F.lit(True))
+    return F.coalesce(F.ltrim(line, F.lit(" \t")), F.lit("")) == ""
 
 
 def json_object(text: Column | str) -> Column:
@@ -37,7 +37,7 @@ def json_object(text: Column | str) -> Column:
         F.array(listed.try_cast("array<variant>")),
         lambda items: (F.size(items) == 2) & (F.get(items, 1).try_cast("string") == mark),
     )
-    return F.when(text.rlike(r"^\s*\{"), F.get(F.get(intact, 0), 0))
+    return F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), F.get(F.get(intact, 0), 0))
 
 
 def json_field(record: Column | str, path: str) -> Column:

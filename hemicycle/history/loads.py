@@ -31,7 +31,7 @@ def merge_by_hash(table: KeyedTable, load: DataFrame) -> DataFrame:
         table.upsert(hashed, version)
         return table.read(version).select(*table.key, F.lit("inserted").alias("action"))
 
-    stored = table.matching(hashed, before=version).select(*table.key, F.col(PAYLOAD_HASH).alias("stored_hash"))
+    stored = table.candidates(hashed, before=version).select(*table.key, F.col(PAYLOAD_HASH).alias("stored_hash"))
     action = (
         F.when(F.isnull("stored_hash"), "inserted")
         .when(F.col("stored_hash") != F.col(PAYLOAD_HASH), "updated")

@@ -53,13 +53,14 @@ class MemberHistory:
         """
         load = self.versions.last_version() + 1 if load is None else load
         arrived = observations(raw)
-        known = self.observations.matching(arrived, before=load, on=MEMBER)
+        known = self.observations.candidates(arrived, before=load, on=MEMBER)
         seen = known.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
         seen = materialize(keep_last(seen, self.observations.key))
         self.observations.upsert(seen.where("is_new").drop("is_new"), load)
 
         rebuilt = materialize(affiliations(seen))
-        stored = self.versions.matching(rebuilt, before=load, on=MEMBER)
+        # These members let through exactly the members that the load did, so none is left without a rebuild.
+        stored = self.versions.candidates(rebuilt, before=load, on=MEMBER)
         content = F.struct(*TRACKED, "valid_to", "is_current")
         compared = rebuilt.join(stored.select(*self.versions.key, content.alias("stored")), self.versions.key, "full")
         changed = compared.where(~content.eqNullSafe(F.col("stored"))).select(*rebuilt.columns)

@@ -14,13 +14,12 @@ from pyspark.sql import types as T
 from hemicycle.functions.columns import distinct_names
 from hemicycle.functions.records import is_blank
 from hemicycle.functions.times import run_id_at
-from hemicycle.operators.ordering import renumber
 from hemicycle.operators.reshape import stack
 from hemicycle.parallel import attempt_each
 from hemicycle.silver.conform import LOAD_STAMPS
 from hemicycle.silver.entities import ENTITIES, Entity
 from hemicycle.sources.jsonl import with_fields, with_record
-from hemicycle.sources.landing import jsonl_files, landed_file, with_line_order
+from hemicycle.sources.landing import jsonl_files, landed_files, with_line_numbers, with_line_order
 from hemicycle.sources.scratch import materialize
 from hemicycle.sources.tables import literal_table
 from hemicycle.sources.warehouse import AUDIT, BRONZE, Warehouse, table_name_for
@@ -38,11 +37,12 @@ def load_bronze(
 ) -> DataFrame:
     """Replace one bronze table per landed file name, and report each as ``loaded``, ``failed`` or ``empty``.
 
-    ``lines`` is a landing folder as :func:`~hemicycle.sources.landing.read_landing` gives it. Every
-    field that occurs becomes a column, a variant if its type varies. Rows keep their ``seq`` and get
-    the load's ``ingest_ts`` and ``run_id`` and their ``endpoint``. Corrupt lines go to the audit table
-    ``corrupt_lines``. A name fails if it has only corrupt lines, or with a ``reason`` if its table
-    can't be written. That doesn't stop the others.
+    ``lines`` is a landing folder as :func:`~hemicycle.sources.landing.read_landing` gives it, or a table
+    of numbered lines. Every field that occurs becomes a column, a variant if its type varies. Rows get
+    their line number as ``seq``, the load's ``ingest_ts`` and ``run_id``, and their ``endpoint``.
+
+    Corrupt lines go to the audit table ``corrupt_lines``. A name fails if it has no other lines, or with
+    a ``reason`` if its table can't be written. That doesn't stop the others.
 
     The ``expected`` entities always get a table with all their declared fields, even without records.
     """
@@ -60,6 +60,8 @@ def load_bronze(
     # One row per table to be written.
     found = {row.endpoint: row for row in census.collect()}
     shapes = {name: row.shape for name, row in found.items() if row.records}
+    if isinstance(parsed.schema["seq"].dataType, T.StructType):
+        parsed = with_line_numbers(parsed, "seq", within="endpoint")
 
     def load(name: str) -> int:
         records = parsed.where((F.col("endpoint") == name) & F.isnotnull("record"))
@@ -95,19 +97,13 @@ def scan_entity(warehouse: Warehouse, scanned: DataFrame, entity: Entity, stop_a
     ``scanned`` comes from :func:`~hemicycle.sources.landing.scan_landing`. A ``corrupt`` line has null
     fields, and its text is kept in the audit table ``corrupt_lines``, unless it is to stop the job.
     """
-    lines = with_line_order(landed_file(scanned, entity.name).where(~is_blank("line_text")))
+    lines = with_line_order(landed_files(scanned, entity.name).where(~is_blank("line_text")))
     is_corrupt = F.isnull("record")
-    marked = with_record(lines, stop_at_corrupt=stop_at_corrupt).withColumns(
-        {
-            "corrupt": is_corrupt,
-            "line_text": F.when(is_corrupt, F.col("line_text")),
-            "record_no": F.col("seq.line"),
-            "split": F.col("seq").dropFields("line"),
-        }
-    )
+    marks = {"corrupt": is_corrupt, "line_text": F.when(is_corrupt, F.col("line_text"))}
+    marked = with_record(lines, stop_at_corrupt=stop_at_corrupt).withColumns(marks)
     stored = materialize(with_fields(marked, entity.landed_fields))
     warehouse.write(AUDIT, CORRUPT_LINES, stored.where("corrupt").select(*lines.columns))
-    return renumber(stored.drop("line_text"), "record_no", ["split"], within=["delivery"]).drop("split")
+    return with_line_numbers(stored.drop("line_text"), "record_no", within="delivery")
 
 
 def _fields_of(name: str, shape: str | None, declared: T.StructType | None) -> list[T.StructField]:

@@ -14,7 +14,7 @@ from hemicycle.ingest.service import RecordedSource
 from hemicycle.operators.reshape import with_declared_columns
 from hemicycle.silver.entities import ENTITIES, EVENTS, EXPENSES, LONG, TEXT, record
 from hemicycle.sources.jsonl import read_jsonl, write_jsonl
-from hemicycle.sources.landing import landed_file
+from hemicycle.sources.landing import landed_files
 from hemicycle.sources.scratch import scratch_folder
 from hemicycle.sources.tables import LANDED_LINES, REQUEST_LOG, read_raw
 from hemicycle.sources.versioned import AppendTable
@@ -78,7 +78,7 @@ def append_evolving(spark: SparkSession, data_dir: str, second_load_from: str =
     """Store the landed expenses in two loads, the second with new fields, and sum up each delivery."""
     types = {"codDocumento": TEXT, "codLote": LONG, "parcela": LONG}
     table = AppendTable(spark, scratch_folder(spark, "bronze"))
-    lines = landed_file(read_raw(spark, data_dir, LANDED_LINES), EXPENSES.name)
+    lines = landed_files(read_raw(spark, data_dir, LANDED_LINES), EXPENSES.name)
     is_early = F.col("delivery") < second_load_from
     for load in (is_early, ~is_early):
         drift.append_records(table, lines.where(load), types)

@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemicycle.functions.text import label_key, tax_key
+from hemicycle.operators.joins import with_mapped
+from hemicycle.operators.reshape import stack
 from hemicycle.sources.scratch import materialize
 from hemicycle.sources.tables import literal_table
 
 # The silver columns that fitting and scoring read.
 INPUTS = ("tipo_despesa", "tipo_documento", "cnpj_fornecedor", "valor_documento", "valor_glosa")
 
+_FEATURES = ("tipo_documento", "_category", "_supplier", "_sign", "_magnitude", "_magnitude_in_category")
 # How strongly a weight is drawn to zero, against the summed loss: a supplier needs some dozens of
 # claims before its own record counts for much.
 _PRIOR_STRENGTH = 4.0
@@ -26,41 +29,41 @@ def was_disallowed() -> Column:
     return F.col("valor_glosa") > 0
 
 
-def _features() -> dict[str, Column]:
-    """What is known when a claim is filed. The paid and disallowed amounts would give the answer away."""
-    claimed, category = F.col("valor_documento").cast("double"), label_key("tipo_despesa")
-    magnitude = (F.signum(claimed) * F.ceil(F.log2(F.abs(claimed) + 1))).cast("int").cast("string")
-    return {
-        "_category": category,
-        "_document": label_key("tipo_documento"),
-        "_supplier": tax_key("cnpj_fornecedor"),
-        "_sign": F.signum(claimed).cast("string"),
-        "_magnitude": magnitude,
-        "_magnitude_in_category": F.concat_ws("|", category, magnitude),
-    }
+def _with_features(expenses: DataFrame) -> DataFrame:
+    """Add what is known when a claim is filed. The paid and disallowed amounts would give the answer away."""
+    claimed = F.col("valor_documento").cast("double")
+    sign = F.signum(claimed).cast("int")
+    magnitude = (sign * F.ceil(F.log2(F.abs(claimed) + 1))).cast("string")
+    return with_mapped(expenses, "_category", label_key, "tipo_despesa").withColumns(
+        {
+            "_supplier": tax_key("cnpj_fornecedor"),
+            "_sign": sign.cast("string"),
+            "_magnitude": magnitude,
+            "_magnitude_in_category": F.concat_ws("|", "_category", magnitude),
+        }
+    )
 
 
-def fit(expenses: DataFrame, hashed_features: int = 2**18, max_iterations: int = 30) -> PipelineModel:
+def fit(expenses: DataFrame, hashed_features: int = 2**18, max_iterations: int = 20) -> PipelineModel:
     """Fit a logistic regression to the silver expenses whose outcome is known.
 
-    Values are hashed, so the model has a fixed size however many suppliers there are, and null or
-    unseen values need no special case.
+    Claims that look alike become one weighted example. Values are hashed, so the model has a fixed
+    size however many suppliers there are, and null or unseen values need no special case.
     """
-    features = _features()
-    examples = expenses.withColumns({**features, "label": was_disallowed().cast("double")})
+    labelled = _with_features(expenses).withColumn("label", was_disallowed().cast("double")).dropna(subset=["label"])
     # Laplace's rule: one blank example of each outcome keeps the fit defined on any history, even none.
-    prior = literal_table(expenses.sparkSession, [(0.0,), (1.0,)], "label double")
-    examples = materialize(
-        examples.select("label", *features).dropna(subset=["label"]).unionByName(prior, allowMissingColumns=True)
-    )
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=hashed_features)
+    prior = literal_table(expenses.sparkSession, [(0.0, 1), (1.0, 1)], "label double, count bigint")
+    examples = materialize(stack([labelled.groupBy("label", *_FEATURES).count(), prior]))
+    claims = examples.agg(F.sum("count")).first()[0]
+
+    hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=hashed_features)
     regression = LogisticRegression(
-        maxIter=max_iterations, regParam=_PRIOR_STRENGTH / examples.count(), standardization=False
+        weightCol="count", regParam=_PRIOR_STRENGTH / claims, standardization=False, maxIter=max_iterations
     )
     return Pipeline(stages=[hasher, regression]).fit(examples)
 
 
 def score(model: PipelineModel, expenses: DataFrame) -> DataFrame:
     """Add ``risk``, the estimated probability that part of each silver expense is disallowed."""
-    scored = model.transform(expenses.withColumns(_features()))
+    scored = model.transform(_with_features(expenses))
     return scored.select(*expenses.columns, vector_to_array("probability")[1].alias("risk"))

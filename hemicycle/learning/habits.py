@@ -8,76 +8,93 @@ from pyspark.sql import functions as F
 from hemicycle.analytics.anomalies import PEERS, Z_THRESHOLD, amounts_by_state
 from hemicycle.functions.text import label_key, tax_key
 from hemicycle.functions.times import utc_date
-from hemicycle.operators.joins import equi_join, lookup, with_totals
+from hemicycle.operators.joins import equi_join, lookup, with_mapped, with_totals
 from hemicycle.operators.ordering import number_rows
 from hemicycle.operators.outliers import is_beyond, with_zscores
 from hemicycle.silver.entities import EXPENSES
 from hemicycle.silver.layer import Silver
 from hemicycle.sources.scratch import materialize
 
+TRAITS = ("amount", "supplier", "category", "timing")
+
 # The habits of the whole chamber weigh as much as this many of a member's own claims.
 _CHAMBER_WEIGHT = 5.0
-_SETTING = ("trait", "context")
-_HABIT = ("id_deputado", *_SETTING, "value")
+# Surprises are summed as whole numbers, so that the ranking doesn't depend on how rows are partitioned.
+_UNITS_PER_NAT = 10_000
 
 
-def _traits() -> Column:
-    """A claim's four traits, each a value within a context."""
+def _traits_of(claims: DataFrame) -> DataFrame:
+    """One row per claim and ``trait``, by its place in ``TRAITS``: a hashed ``value`` within a hashed ``setting``."""
     amount, day = F.col("valor_liquido").cast("double"), utc_date("data_documento")
     category, anywhere = F.col("category"), F.lit("")
     months_late = 12 * (F.col("ano").cast("bigint") - F.year(day)) + F.col("mes") - F.month(day)
     traits = {
         "amount": (category, F.signum(amount) * F.ceil(F.log1p(F.abs(amount)))),
-        "supplier": (category, tax_key("cnpj_fornecedor")),
+        "supplier": (category, F.col("supplier")),
         "category": (anywhere, category),
-        "timing": (anywhere, F.concat_ws("|", F.weekday(day) >= 5, months_late)),
+        "timing": (anywhere, F.struct(F.weekday(day) >= 5, months_late)),
     }
-    return F.array(
-        *(
-            F.struct(F.lit(name).alias("trait"), F.xxhash64(context).alias("context"), F.xxhash64(value).alias("value"))
-            for name, (context, value) in traits.items()
-        )
-    )
+
+    def hashed(name: str) -> Column:
+        setting = F.xxhash64(F.lit(name), traits[name][0])
+        return F.struct(setting.alias("setting"), F.xxhash64(setting, traits[name][1]).alias("value"))
+
+    each_trait = F.posexplode(F.array(*map(hashed, TRAITS))).alias("trait", "seen")
+    return claims.select(*EXPENSES.key, each_trait).select(*EXPENSES.key, "trait", "seen.*")
 
 
 def _surprises(traits: DataFrame) -> DataFrame:
-    """For each value that a member has used, how much more surprising it is than their typical one.
+    """For each member and value that they have used, how surprising it is to see it from them.
 
-    A value's chance is its share among the member's other claims, blended with its share in the
-    chamber. A member who always varies a trait expects to be surprised by it, and that is deducted.
+    A value's chance is its share among the member's other claims, blended with its share in the chamber.
     """
-    habits = materialize(traits.groupBy(*_HABIT).agg(F.count("*").alias("uses")))
-    chamber = habits.groupBy(*_SETTING, "value").agg(F.sum("uses").alias("chamber_uses"))
-    chamber = with_totals(chamber, _SETTING, chamber_claims=F.sum("chamber_uses"))
-    own = with_totals(habits, ["id_deputado", *_SETTING], claims=F.sum("uses"))
-    expected_uses = F.col("uses") - 1 + _CHAMBER_WEIGHT * F.col("chamber_uses") / F.col("chamber_claims")
-    chance = expected_uses / (F.col("claims") - 1 + _CHAMBER_WEIGHT)
-    rated = lookup(own, chamber, [*_SETTING, "value"], "inner")
-    rated = materialize(rated.select(*_HABIT, "uses", (-F.log(chance)).alias("surprise")))
-    typical = F.sum(F.col("uses") * F.col("surprise")) / F.sum("uses")
-    excess = (F.col("surprise") - F.col("typical")).alias("surprise")
-    return with_totals(rated, ["id_deputado", "trait"], typical=typical).select(*_HABIT, excess)
+    habits = materialize(traits.groupBy("id_deputado", "trait", "setting", "value").agg(F.count("*").alias("uses")))
+    chamber = with_totals(
+        habits.groupBy("setting", "value").agg(F.sum("uses").alias("uses")), ["setting"], claims=F.sum("uses")
+    ).select("value", (F.col("uses") / F.col("claims")).alias("share"))
+    own = with_totals(habits, ["id_deputado", "setting"], claims=F.sum("uses"))
+    chance = (F.col("uses") - 1 + _CHAMBER_WEIGHT * F.col("share")) / (F.col("claims") - 1 + _CHAMBER_WEIGHT)
+    rated = lookup(own, chamber, "value", "inner").withColumn("surprise", F.floor(-F.log(chance) * _UNITS_PER_NAT))
+    return materialize(rated.select("id_deputado", "trait", "value", "uses", "surprise"))
+
+
+def _scores(traits: DataFrame, surprises: DataFrame) -> DataFrame:
+    """Each claim's ``score`` and ``main_trait``: its surprises less its member's mean ones."""
+
+    def total(amount: Column, trait: str) -> Column:
+        return F.sum(F.when(F.col("trait") == TRAITS.index(trait), amount))
+
+    uses, surprise = F.col("uses"), F.col("surprise")
+    typical = surprises.groupBy("id_deputado").agg(
+        F.struct(*((total(uses * surprise, name) / total(uses, name)).alias(name) for name in TRAITS)).alias("typical")
+    )
+    rated = (
+        lookup(traits.drop("setting"), surprises.drop("trait", "uses"), ["id_deputado", "value"], "inner")
+        .groupBy(*EXPENSES.key)
+        .agg(*(total(surprise, name).alias(name) for name in TRAITS))
+    )
+    excess = {name: (F.col(name) - F.col("typical")[name]) / _UNITS_PER_NAT for name in TRAITS}
+    largest = F.greatest(*(F.struct(nats.alias("nats"), F.lit(name).alias("name")) for name, nats in excess.items()))
+    return lookup(rated, typical, "id_deputado").select(
+        *EXPENSES.key, sum(excess.values()).alias("score"), largest["name"].alias("main_trait")
+    )
 
 
 def unusual_claims(silver: Silver, top: int | None = 100, z_threshold: float = Z_THRESHOLD) -> DataFrame:
     """Rank the claims that the z-score test passes by how far they depart from their member's habits.
 
     ``score`` adds up the surprise, in nats, of the claim's amount and supplier within its category, of
-    the category itself, and of its timing. ``main_trait`` is the one that contributes most.
+    the category itself, and of its timing. A member who always varies a trait is expected to, so their
+    mean surprise is deducted. ``main_trait`` is the one that contributes most.
     """
     amounts = amounts_by_state(silver.expenses, silver.members, "cnpj_fornecedor", "data_documento", "ano", "mes")
-    claims = with_zscores(amounts.where(F.isnotnull("id_deputado")), PEERS, "valor_liquido")
-    claims = materialize(claims.select(*amounts.columns, "zscore", label_key("tipo_despesa").alias("category")))
-
-    traits = claims.select(*EXPENSES.key, "zscore", F.inline(_traits()))
-    candidates = traits.where(~is_beyond("zscore", z_threshold)).drop("zscore")
-    surprise = F.col("surprise").cast("decimal(12,6)")
-    main_trait = F.max(F.struct(surprise, "trait"))["trait"]
-    scores = (
-        lookup(candidates, _surprises(traits), _HABIT, "inner")
-        .groupBy(*EXPENSES.key)
-        .agg(F.sum(surprise).cast("double").alias("score"), main_trait.alias("main_trait"))
-    )
-    ranked = number_rows(scores, "posicao", [F.desc("score"), *map(F.asc_nulls_last, EXPENSES.key)], top)
-    details = claims.select(*EXPENSES.key, *PEERS, "valor_liquido", "cnpj_fornecedor", "data_documento", "zscore")
-    return equi_join(ranked, details, EXPENSES.key, null_safe=True)
+    supplier = F.xxhash64(tax_key("cnpj_fornecedor"))
+    claims = materialize(amounts.where(F.isnotnull("id_deputado")).withColumn("supplier", supplier))
+    claims = with_mapped(claims, "category", label_key, "tipo_despesa")
+    ordinary = with_zscores(claims, PEERS, "valor_liquido").where(~is_beyond("zscore", z_threshold))
+
+    key = EXPENSES.key
+    scores = _scores(_traits_of(ordinary), _surprises(_traits_of(claims)))
+    ranked = number_rows(scores, "posicao", [F.desc("score"), *map(F.asc_nulls_last, key)], top)
+    details = ordinary.select(*key, *PEERS, "valor_liquido", "cnpj_fornecedor", "data_documento", "zscore")
+    return equi_join(ranked, details, key, null_safe=True)

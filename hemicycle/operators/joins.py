@@ -8,7 +8,7 @@ are chosen by a hash of the row, so a task that is run again sends every row the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from math import ceil, isqrt
 from typing import NamedTuple
 
@@ -25,6 +25,8 @@ from hemicycle.sources.tables import literal_table
 # other key is joined whole, and holds at most a thousandth of the work.
 MAX_SPLIT_KEYS = 1000
 MAX_SLICES = 4096
+# A key filter has at most 2 ** 20 words of 64 bits.
+_WORD_BITS = 20
 
 _LEFT_SLICE, _RIGHT_SLICE = _TILE = ("_left_slice", "_right_slice")
 
@@ -98,6 +100,19 @@ def productive_keys(left: DataFrame, right: DataFrame, on: str) -> list[HotKey]:
     ]
 
 
+def might_match(rows: DataFrame, probe: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key is in ``probe``, null included, and those of a few other keys. ``rows`` isn't shuffled.
+
+    The probe's keys set bits in a table of fixed size, so its broadcast is bounded however many they
+    are; a million keys let through one other key in 67. The same keys always let through the same others.
+    """
+    key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    place = {"_word": F.shiftrightunsigned(key_hash, 64 - _WORD_BITS), "_bit": key_hash.bitwiseAND(63).cast("int")}
+    words = probe.withColumns(place).groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit)) AS _bits"))
+    tested = rows.withColumns(place).join(F.broadcast(words), "_word")
+    return tested.where(F.getbit("_bits", "_bit") == 1).drop("_bits", *place)
+
+
 def with_totals(rows: DataFrame, within: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates over each row's group, or over all rows, without gathering a group in one task."""
     named = [total.alias(name) for name, total in totals.items()]
@@ -107,6 +122,12 @@ def with_totals(rows: DataFrame, within: Sequence[str], **totals: Column) -> Dat
     return rows.withColumn("_totals", overall).select("*", "_totals.*").drop("_totals")
 
 
+def with_mapped(rows: DataFrame, name: str, function: Callable[[str], Column], column: str) -> DataFrame:
+    """Add a costly function of a column with few different values, by computing it once for each of them."""
+    dictionary = rows.select(column).distinct().withColumn(name, function(column))
+    return lookup(rows, materialize(dictionary), column, null_safe=True)
+
+
 def _frequent_keys(facts: DataFrame, keys: list[str]) -> list[HotKey]:
     limit = rows_per_task(facts.sparkSession)
     sizes = facts.groupBy(*keys).agg(F.count("*").alias("_rows"))
@@ -127,10 +148,11 @@ def _tiled(left: DataFrame, right: DataFrame, keys: list[str], hot: Sequence[Hot
     slices = literal_table(left.sparkSession, [(*key.values, *key[1:]) for key in hot], schema)
 
     def cut(side: DataFrame, own: str, other: str) -> DataFrame:
+        hashable = [quoted(name) for name, kind in side.dtypes if "variant" not in kind and "map<" not in kind]
         return (
             equi_join(side, F.broadcast(slices), keys, "left", null_safe=True)
             .fillna(1, _TILE)
-            .withColumn(own, F.pmod(F.xxhash64(*map(quoted, side.columns)), F.col(own)).cast("int"))
+            .withColumn(own, F.pmod(F.xxhash64(*hashable), F.col(own)).cast("int"))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         )
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hemicycle.operators.joins import equi_join
+from hemicycle.operators.joins import equi_join, lookup
 from hemicycle.sources.scratch import materialize
 
 
@@ -56,7 +56,7 @@ def renumber(rows: DataFrame, name: str, block: Sequence[str], within: Sequence[
         .agg(F.count("*").alias("_size"), F.min(name).alias("_first"))
         .select(*within, *block, (earlier_rows - F.col("_first") + 1).alias("_shift"))
     )
-    shifted = equi_join(rows, shifts, [*within, *block], null_safe=True)
+    shifted = lookup(rows, shifts, [*within, *block], "inner", null_safe=True)
     return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_shift")
 
 

@@ -56,36 +56,35 @@ def clip_outliers(
 ) -> DataFrame:
     """The rows that repeated z-score tests remove, with the ``pass_no`` and ``zscore`` that removed them.
 
-    The rows are stored once and never rewritten. A pass only adds one band, a mean and a deviation,
-    to each group that still has an outlier; what remains of a group is what lies within all its bands.
+    The rows are stored once and never rewritten. What remains of a group is an interval of values, so a
+    pass only narrows that interval, for the groups that still have an outlier.
     """
-    rows = materialize(rows.dropna(subset=[*groups, value]))
-
-    def is_outside(band: Column) -> Column:
-        return is_beyond(zscore(value, band["mean"], band["deviation"]), threshold)
-
-    remaining = rows.withColumn("_bands", F.array().cast("array<struct<mean: double, deviation: double>>"))
-    passes = []
-    for _ in range(max_passes):
-        measured = remaining.groupBy(*groups, "_bands").agg(
-            *_moments(value), F.min(value).alias("_low"), F.max(value).alias("_high")
-        )
-        clipped = materialize(
-            measured.where(is_beyond(zscore("_low"), threshold) | is_beyond(zscore("_high"), threshold)).select(
-                *groups, F.array_append("_bands", F.struct("mean", "deviation")).alias("_bands")
-            )
+    rows = materialize(rows.dropna(subset=[*groups, value]).withColumn("_number", F.col(value).cast("double")))
+    number, reach = F.col("_number"), (threshold + _ROUNDING_SLACK) * F.col("deviation")
+    interval = {"low": F.greatest("least", F.col("mean") - reach), "high": F.least("greatest", F.col("mean") + reach)}
+
+    def is_within(band: Column) -> Column:
+        return number.between(band["low"], band["high"])
+
+    remaining, passes = rows, []
+    for pass_no in range(1, max_passes + 1):
+        narrowed = materialize(
+            remaining.groupBy(*groups)
+            .agg(*_moments("_number"), F.min(number).alias("least"), F.max(number).alias("greatest"))
+            .withColumns(interval)
+            .where("low > least OR high < greatest")
+            .select(*groups, F.struct(F.lit(pass_no).alias("pass_no"), *interval, "mean", "deviation").alias("_band"))
         )
-        passes.append(clipped)
-        if clipped.isEmpty():
+        passes.append(narrowed)
+        if pass_no == max_passes or narrowed.isEmpty():
             break
-        remaining = lookup(rows, clipped, groups, "inner").where(~F.exists("_bands", is_outside))
+        remaining = lookup(rows, narrowed, groups, "inner").where(is_within(F.col("_band")))
 
-    bands = stack(passes).groupBy(*groups).agg(F.max_by("_bands", F.size("_bands")).alias("_bands"))
-    band = F.element_at("_bands", F.col("pass_no"))
+    bands = stack(passes).groupBy(*groups).agg(F.sort_array(F.collect_list("_band")).alias("_bands"))
     return (
         lookup(rows, bands, groups, "inner")
-        .withColumn("pass_no", F.array_position(F.transform("_bands", is_outside), True).cast("int"))
-        .where(F.col("pass_no") > 0)
-        .withColumn("zscore", zscore(value, band["mean"], band["deviation"]))
-        .drop("_bands")
+        .where(~is_within(F.element_at("_bands", -1)))
+        .withColumn("_band", F.filter("_bands", lambda band: ~is_within(band))[0])
+        .withColumns({"pass_no": F.col("_band.pass_no"), "zscore": zscore(number, "_band.mean", "_band.deviation")})
+        .drop("_number", "_bands", "_band")
     )

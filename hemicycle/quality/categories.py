@@ -9,14 +9,14 @@ from hemicycle.functions.money import money_sum
 from hemicycle.functions.text import label_key
 from hemicycle.silver.entities import LONG, TEXT, record
 from hemicycle.sources.jsonl import records_in, with_fields
-from hemicycle.sources.landing import landed_file
+from hemicycle.sources.landing import landed_files
 
 CODE_LIST = "tipos_despesa"
 
 
 def code_list(lines: DataFrame) -> DataFrame:
     """The landed code list as one ``cod`` and ``nome`` per ``label``: the lowest code, then the first landed."""
-    entries = with_fields(records_in(landed_file(lines, CODE_LIST)), record(cod=LONG, nome=TEXT))
+    entries = with_fields(records_in(landed_files(lines, CODE_LIST)), record(cod=LONG, nome=TEXT))
     return (
         entries.dropna(subset=["cod", "nome"])
         .groupBy(label_key("nome").alias("label"))

@@ -8,6 +8,7 @@ one writer at a time.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from uuid import uuid4
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hemicycle.operators.dedup import keep_last
-from hemicycle.operators.joins import lookup
+from hemicycle.operators.joins import might_match
 from hemicycle.sources import files
 
 _VERSION, _REMOVED = "_version", "_removed"
@@ -30,9 +31,11 @@ class _VersionedTable:
         self.path = path
 
     def last_version(self) -> int:
-        """The newest version; -1 before the first."""
-        names = files.names_in(self.spark, f"{self.path}/_versions")
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=-1)
+        """The newest version; -1 before the first. Versions have no gaps, so a search beats listing them."""
+        absent = 1
+        while self.has_version(absent):
+            absent *= 2
+        return bisect_left(range(absent), True, key=lambda version: not self.has_version(version)) - 1
 
     def has_version(self, version: int) -> bool:
         """Whether that step was completed."""
@@ -105,13 +108,16 @@ class KeyedTable(_VersionedTable):
         listing = self._listing(version)
         return self._live(self._scan(listing), listing).drop(_VERSION, _REMOVED)
 
-    def matching(self, rows: DataFrame, before: int, on: Sequence[str] | None = None) -> DataFrame:
-        """The rows stored before a version that share the key, or its part ``on``, with one of ``rows``."""
+    def candidates(self, rows: DataFrame, before: int, on: Sequence[str] | None = None) -> DataFrame:
+        """The rows stored before a version that might share the key, or its part ``on``, with one of ``rows``.
+
+        See :func:`~hemicycle.operators.joins.might_match`. Before version 0 there are none, in the
+        columns of ``rows``.
+        """
         if before == 0:
             return rows.limit(0)
-        on, listing = on or self.key, self._listing(before - 1)
-        touched = lookup(self._scan(listing), rows.select(*on).distinct(), on, "left_semi", null_safe=True)
-        return self._live(touched, listing).drop(_VERSION, _REMOVED)
+        listing = self._listing(before - 1)
+        return self._live(might_match(self._scan(listing), rows, on or self.key), listing).drop(_VERSION, _REMOVED)
 
     def upsert(self, rows: DataFrame, version: int, remove: Column | None = None) -> None:
         """Insert or replace ``rows``, one per key, and delete the keys of those that meet ``remove``.

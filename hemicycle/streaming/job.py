@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hemicycle.operators.dedup import keep_last
-from hemicycle.operators.joins import equi_join
+from hemicycle.operators.reshape import stack
 from hemicycle.sources.scratch import scratch_scope
 from hemicycle.sources.versioned import KeyedTable
 
@@ -68,11 +67,19 @@ class UpsertJob(StreamJob):
 
 
 def newer_rows(table: KeyedTable, batch: DataFrame, number: int) -> DataFrame:
-    """A batch's rows whose ``seq`` is above that of the stored row, which comes along as ``replaced``.
+    """Each key's last row in a batch, if its ``seq`` is above the stored row's, which comes along as ``replaced``.
 
     Since ``seq`` decides and not the batch, late and repeated rows need no watermark.
     """
-    latest = keep_last(batch, table.key)
-    stored = table.matching(batch, before=number).select(*table.key, F.struct(*batch.columns).alias("replaced"))
-    compared = equi_join(latest, stored, table.key, "left", null_safe=True)
-    return compared.where(F.isnull("replaced") | (F.col("seq") > F.col("replaced.seq")))
+    payload = F.struct(*(name for name in batch.columns if name not in table.key))
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*table.key, payload.alias(name), F.col("seq").alias(f"{name}_seq"))
+
+    both = stack([side(batch, "arrived"), side(table.candidates(batch, before=number), "stored")])
+    compared = both.groupBy(*table.key).agg(
+        F.max_by("arrived", "arrived_seq").alias("latest"),
+        F.max_by("stored", "stored_seq").alias("replaced"),
+        (F.isnull(F.max("stored_seq")) | (F.max("arrived_seq") > F.max("stored_seq"))).alias("is_newer"),
+    )
+    return compared.where("is_newer").select(*table.key, "latest.*", "replaced")

@@ -40,10 +40,10 @@ class CorrectedTotals(UpsertJob):
 
         group, measures = self.totals.key, {**self.measures(), "records": F.lit(1).cast("bigint")}
         added = changes.select(*group, *(value.alias(name) for name, value in measures.items()))
-        replaced = changes.where(F.isnotnull("replaced")).select("replaced.*")
+        replaced = changes.where(F.isnotnull("replaced")).select(*self.records.key, "replaced.*")
         moves = added.union(replaced.select(*group, *(-value for value in measures.values())))
         sums = [F.sum(name).cast(moves.schema[name].dataType).alias(name) for name in measures]
-        totals = moves.unionByName(self.totals.matching(moves, before=number)).groupBy(*group).agg(*sums)
+        totals = moves.unionByName(self.totals.candidates(moves, before=number)).groupBy(*group).agg(*sums)
         self.totals.upsert(totals, number, remove=F.col("records") == 0)
 
     def result(self) -> DataFrame:

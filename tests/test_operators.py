@@ -16,7 +16,7 @@ from hemicycle.operators.bridges import shared_tallies
 from hemicycle.operators.chains import follow_chains
 from hemicycle.operators.components import connected_components
 from hemicycle.operators.dedup import keep_any, keep_last
-from hemicycle.operators.joins import equi_join, fan_out_join, lookup
+from hemicycle.operators.joins import equi_join, fan_out_join, lookup, might_match
 from hemicycle.operators.ordering import number_rows
 from hemicycle.operators.outliers import clip_outliers, is_beyond, with_zscores
 from hemicycle.operators.overlap import shared_items_where_sets_meet, similarity_links
@@ -96,6 +96,13 @@ def test_fan_out_join_makes_every_pair_once_and_spreads_them(spark, as_if_large)
     assert largest_task_share(joined) < 0.3
 
 
+def test_might_match_keeps_every_match_across_nulls_and_integer_widths_and_few_others(spark):
+    stored = spark.range(200_000).selectExpr("nullif(id, 7) AS key")
+    kept = set(rows(might_match(stored, spark.range(0, 70_000, 7).selectExpr("int(nullif(id, 7)) AS key"), ["key"])))
+    matches = {(None if key == 7 else key,) for key in range(0, 70_000, 7)}
+    assert matches <= kept and len(kept - matches) < 100
+
+
 def test_shared_tallies_add_the_heaviest_member_to_the_tallies_of_others(spark, at_any_size):
     random = Random(2)
     present = [(occasion, member) for occasion in range(12) for member in (0, 1, random.randrange(9))]

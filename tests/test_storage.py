@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from hemicycle.sources.jsonl import write_jsonl
-from hemicycle.sources.landing import landed_file, read_landing, scan_landing, write_landing
+from hemicycle.sources.landing import landed_files, read_landing, scan_landing, write_landing
 from hemicycle.sources.scratch import materialize, scratch_scope, shared_folder
 from hemicycle.sources.tables import literal_table
 from hemicycle.sources.versioned import AppendTable, KeyedTable
@@ -73,7 +73,7 @@ def test_upserts_keep_every_version_readable_through_compaction(spark, tmp_path)
     assert rows(table.read(2)) == [(1, "a"), (3, None), (None, "d")]
     assert len({Path(file).parent for file in table.read(2).inputFiles()}) == 1
     assert rows(table.read()) == [(1, "a"), (2, "back"), (3, None), (None, "d")]
-    assert rows(table.matching(pairs(spark, (2, "x"), (None, "x")), before=2)) == [(None, "d")]
+    assert rows(table.candidates(pairs(spark, (2, "x"), (None, "x")), before=2)) == [(None, "d")]
 
 
 def test_a_failed_upsert_leaves_the_version_before_it(spark, tmp_path):
@@ -132,7 +132,7 @@ def test_plain_files_keep_their_order_across_splits(spark, tmp_path):
     texts = [f"linha {number * 7 % 900} ç" for number in range(900)]
     landing = write_files(tmp_path, {"2024/q 1/a.jsonl": "\r\n".join(texts), "a.jsonl": "top", "x/b.jsonl": "other"})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"}):
-        lines = landed_file(read_landing(spark, landing), "a").orderBy("seq").collect()
+        lines = landed_files(read_landing(spark, landing), "a").orderBy("seq").collect()
     assert [(row.delivery, row.line_text) for row in lines] == [("", "top")] + [("2024/q 1", text) for text in texts]
     assert len({row.seq.offset for row in lines}) > 5
 
@@ -140,7 +140,7 @@ def test_plain_files_keep_their_order_across_splits(spark, tmp_path):
 def test_reading_one_name_opens_no_other_file(spark, tmp_path):
     # Made-up bytes that are no gzip stream, so that opening this file would fail the job.
     landing = write_files(tmp_path, {"d/a.jsonl": "{}", "d/b.gz": "not compressed"})
-    assert rows(landed_file(scan_landing(spark, landing), "a"), "line_text") == [("{}",)]
+    assert rows(landed_files(scan_landing(spark, landing), "a"), "line_text") == [("{}",)]
 
 
 def test_exports_keep_accents_and_null_fields(spark, tmp_path):
