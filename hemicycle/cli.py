@@ -176,7 +176,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hemicycle").setLevel(logging.INFO)
     try:
-        results = options.job(build_session(), options)
+        with runs.stage(options.job.__name__):
+            results = options.job(build_session(), options)
     except runs.StageFailed as failure:
         log.error("%s", failure)
         return 1

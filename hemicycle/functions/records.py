@@ -1,6 +1,6 @@
-"""Strict parsing of JSON records, and lenient reading of their fields.
+"""Strict recognition of JSON records, and lenient reading of their values.
 
-Parsed values are Spark variants, which remember whether a value was text, a number or something else.
+Where it matters whether a value was text, a number or something else, it is read as a Spark variant.
 """
 
 from __future__ import annotations
@@ -11,11 +11,15 @@ from pyspark.sql import types as T
 
 from hemicycle.functions.columns import as_column
 
+# What Spark's JSON reader allows by default, but JSON doesn't.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 _VARIANT = T.VariantType()
+_WRONG_CHARSET = "this JVM would garble accents in JSON text; start it with -Dfile.encoding=UTF-8"
 
 
 def accept_repeated_fields(spark: SparkSession) -> None:
-    """Let the last of two equally named JSON fields count. By default Spark rejects the whole record."""
+    """Let the last of two equally named JSON fields count in a variant. By default Spark rejects the record."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
@@ -24,20 +28,28 @@ def is_blank(line: Column | str) -> Column:
     return F.coalesce(F.ltrim(line, F.lit(" \t")), F.lit("")) == ""
 
 
-def json_object(text: Column | str) -> Column:
-    """The variant of text that is exactly one JSON object; null for any other text.
+def is_record(text: Column | str) -> Column:
+    """True for text that is exactly one JSON object; false for any other and for null.
 
-    Spark's parser stops after the first value and ignores what follows. The text is therefore parsed
+    Spark's parsers stop after the first value and ignore what follows. The text is therefore parsed
     as a list together with its own hash, which comes out second only if nothing stood in between.
     """
-    text = as_column(text)
     mark = F.xxhash64(text).cast("string")
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")))
-    intact = F.filter(
-        F.array(listed.try_cast("array<variant>")),
-        lambda items: (F.size(items) == 2) & (F.get(items, 1).try_cast("string") == mark),
-    )
-    return F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), F.get(F.get(intact, 0), 0))
+    listed = F.concat(F.lit("["), text, F.lit(',{"_own_hash":'), mark, F.lit("}]"))
+    hashes = F.from_json(listed, "array<struct<_own_hash: string>>", STRICT_JSON)["_own_hash"]
+    return F.array_position(hashes, mark).eqNullSafe(2) & F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+
+
+def from_variant(text: Column | str) -> Column:
+    """Pass on text that came out of a variant, or fail the job if it can't be trusted.
+
+    Spark decodes a variant with the JVM's default charset, which before Java 18 follows the machine's
+    locale. The test depends on the row so that it runs on the executor and not while planning.
+    """
+    text = as_column(text)
+    sample = F.parse_json(F.concat(F.lit('"é"'), F.left(text, F.lit(0)))).cast("string")
+    is_garbled = (F.octet_length(text) > F.length(text)) & (sample != "é")
+    return F.when(is_garbled, F.raise_error(_WRONG_CHARSET)).otherwise(text)
 
 
 def json_field(record: Column | str, path: str) -> Column:
@@ -45,7 +57,7 @@ def json_field(record: Column | str, path: str) -> Column:
     return F.try_variant_get(record, f"$.{path}", "variant")
 
 
-def is_json_object(value: Column) -> Column:
+def holds_object(value: Column) -> Column:
     """True for a variant that holds an object."""
     return value.try_cast("struct<_: variant>").isNotNull()
 
@@ -61,9 +73,13 @@ def json_kind(value: Column | str) -> Column:
     )
 
 
-def untyped_fields(fields: T.StructType) -> T.StructType:
-    """The same field names, each holding a variant."""
-    return T.StructType([T.StructField(name, _VARIANT) for name in fields.names])
+def read_number(text: Column, wanted: T.NumericType) -> Column:
+    """The number in text like ``-12.50``; null for other text, and for a number that the type can't hold."""
+    if isinstance(wanted, T.IntegralType):
+        fitting = F.when(text.rlike(r"^-?\d+(?:\.0+)?\z"), F.substring_index(text, ".", 1))
+    else:
+        fitting = F.when(text.rlike(r"^-?\d+(?:\.\d+(?:E-?\d+)?)?\z"), text)
+    return fitting.try_cast(wanted.simpleString())
 
 
 def read_as(value: Column, wanted: T.DataType, actual: T.DataType = _VARIANT) -> Column:
@@ -76,7 +92,8 @@ def read_as(value: Column, wanted: T.DataType, actual: T.DataType = _VARIANT) ->
         return value
     if isinstance(wanted, T.StructType):
         if actual == _VARIANT:
-            return _read_struct(value.try_cast(untyped_fields(wanted)), wanted, untyped_fields(wanted))
+            untyped = T.StructType([T.StructField(name, _VARIANT) for name in wanted.names])
+            return _read_struct(value.try_cast(untyped), wanted, untyped)
         if isinstance(actual, T.StructType):
             return _read_struct(value, wanted, actual)
     elif isinstance(wanted, T.ArrayType):
@@ -103,11 +120,5 @@ def _read_struct(value: Column, wanted: T.StructType, actual: T.StructType) -> C
 def _read_scalar(value: Column, wanted: T.DataType) -> Column:
     text = value.try_cast("string")
     if isinstance(wanted, T.StringType):
-        return F.when((F.schema_of_variant(value) == "STRING") | text.rlike(r"^-?\d+\z"), text)
-    if isinstance(wanted, T.IntegralType):
-        fitting = F.when(text.rlike(r"^-?\d+(?:\.0+)?\z"), F.substring_index(text, ".", 1))
-    elif isinstance(wanted, T.FractionalType):
-        fitting = F.when(text.rlike(r"^-?\d+(?:\.\d+)?\z") | (F.schema_of_variant(value) == "DOUBLE"), text)
-    else:
-        fitting = value
-    return fitting.try_cast(wanted.simpleString())
+        return F.when((F.schema_of_variant(value) == "STRING") | text.rlike(r"^-?\d+\z"), from_variant(text))
+    return read_number(text, wanted) if isinstance(wanted, T.NumericType) else value.try_cast(wanted)

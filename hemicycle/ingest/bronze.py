@@ -6,19 +6,20 @@ import logging
 import re
 from collections.abc import Iterable
 from datetime import datetime, timezone
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hemicycle.functions.columns import distinct_names
-from hemicycle.functions.records import is_blank
+from hemicycle.functions.records import from_variant, is_blank
 from hemicycle.functions.times import run_id_at
 from hemicycle.operators.reshape import stack
 from hemicycle.parallel import attempt_each
 from hemicycle.silver.conform import LOAD_STAMPS
 from hemicycle.silver.entities import ENTITIES, Entity
-from hemicycle.sources.jsonl import with_fields, with_record
+from hemicycle.sources.jsonl import mark_corrupt, with_fields, with_variant
 from hemicycle.sources.landing import jsonl_files, landed_files, with_line_numbers, with_line_order
 from hemicycle.sources.scratch import materialize
 from hemicycle.sources.tables import literal_table
@@ -50,27 +51,26 @@ def load_bronze(
     declared = {entity.name: entity.landed_fields for entity in expected}
     warehouse.create_schemas()
 
-    bad_text = F.when(F.isnull("record") & ~is_blank("line_text"), F.col("line_text"))
-    parsed = materialize(with_record(jsonl_files(lines)).withColumn("line_text", bad_text))
-    census = parsed.groupBy("endpoint").agg(
-        F.count("record").alias("records"),
-        F.count("line_text").alias("corrupt"),
-        F.schema_of_variant_agg("record").alias("shape"),
+    marked = materialize(mark_corrupt(jsonl_files(lines)))
+    census = with_variant(marked, _record_text()).groupBy("endpoint").agg(
+        F.count_if(~F.col("corrupt")).alias("records"),
+        F.count_if("corrupt").alias("corrupt"),
+        from_variant(F.schema_of_variant_agg("record")).alias("shape"),
     )
     # One row per table to be written.
     found = {row.endpoint: row for row in census.collect()}
     shapes = {name: row.shape for name, row in found.items() if row.records}
-    if isinstance(parsed.schema["seq"].dataType, T.StructType):
-        parsed = with_line_numbers(parsed, "seq", within="endpoint")
+    if isinstance(marked.schema["seq"].dataType, T.StructType):
+        marked = with_line_numbers(marked, "seq", within="endpoint")
 
     def load(name: str) -> int:
-        records = parsed.where((F.col("endpoint") == name) & F.isnotnull("record"))
+        records = marked.where((F.col("endpoint") == name) & ~F.col("corrupt"))
         stamps = {"ingest_ts": F.lit(started), "run_id": F.lit(run_id_at(started)), "endpoint": F.lit(name)}
         table = _as_columns(records, _fields_of(name, shapes.get(name), declared.get(name))).withColumns(stamps)
         return warehouse.write(BRONZE, table_name_for(name), table).count()
 
     loads = attempt_each(spark, load, sorted({*shapes, *declared}))
-    warehouse.write(AUDIT, CORRUPT_LINES, parsed.where(F.isnotnull("line_text")).drop("record"))
+    warehouse.write(AUDIT, CORRUPT_LINES, marked.where("corrupt").drop("corrupt"))
 
     report = []
     for name in sorted({*found, *declared}):
@@ -98,14 +98,16 @@ def scan_entity(warehouse: Warehouse, scanned: DataFrame, entity: Entity, stop_a
     fields, and its text is kept in the audit table ``corrupt_lines``, unless it is to stop the job.
     """
     lines = with_line_order(landed_files(scanned, entity.name).where(~is_blank("line_text")))
-    is_corrupt = F.isnull("record")
-    marks = {"corrupt": is_corrupt, "line_text": F.when(is_corrupt, F.col("line_text"))}
-    marked = with_record(lines, stop_at_corrupt=stop_at_corrupt).withColumns(marks)
-    stored = materialize(with_fields(marked, entity.landed_fields))
+    parsed = with_fields(mark_corrupt(lines, stop_at_corrupt), entity.landed_fields, _record_text())
+    stored = materialize(parsed.withColumn("line_text", F.when(F.col("corrupt"), F.col("line_text"))))
     warehouse.write(AUDIT, CORRUPT_LINES, stored.where("corrupt").select(*lines.columns))
     return with_line_numbers(stored.drop("line_text"), "record_no", within="delivery")
 
 
+def _record_text() -> Column:
+    return F.when(~F.col("corrupt"), F.col("line_text"))
+
+
 def _fields_of(name: str, shape: str | None, declared: T.StructType | None) -> list[T.StructField]:
     """The fields in a variant schema, and the declared ones that it lacks. Known fields come first."""
     ddl = _OBJECT_OUTSIDE_QUOTES.sub(lambda match: match[1] or "STRUCT<", shape or "OBJECT<>")
@@ -131,5 +133,6 @@ def _storable(kind: T.DataType) -> T.DataType:
 def _as_columns(records: DataFrame, fields: list[T.StructField]) -> DataFrame:
     names = distinct_names((field.name for field in fields), taken=("seq", *LOAD_STAMPS))
     columns = T.StructType([T.StructField(name, field.dataType) for name, field in zip(names, fields)])
-    opened = F.col("record").try_cast(T.StructType(fields)).cast(columns)
+    # No line here is corrupt, and no field of the source may be mistaken for the column that would say so.
+    opened = F.from_json("line_text", T.StructType(fields), {"columnNameOfCorruptRecord": uuid4().hex}).cast(columns)
     return records.withColumn("record", opened).select("seq", "record.*")

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hemicycle.functions.columns import distinct_names
-from hemicycle.functions.records import json_kind, read_as
+from hemicycle.functions.records import from_variant, json_kind, read_as
 from hemicycle.operators.joins import with_totals
-from hemicycle.sources.jsonl import records_in
+from hemicycle.sources.jsonl import records_in, with_variant
 from hemicycle.sources.landing import jsonl_files
 from hemicycle.sources.scratch import materialize
 from hemicycle.sources.versioned import AppendTable
@@ -25,7 +25,7 @@ _FIELDS = "map<string, variant>"
 
 def field_drift(lines: DataFrame) -> DataFrame:
     """Per endpoint and top-level field: how often it holds each kind of value or is absent, and when it was seen."""
-    values = records_in(jsonl_files(lines)).select(
+    values = with_variant(records_in(jsonl_files(lines))).select(
         "endpoint", "delivery", F.posexplode_outer(F.col("record").cast(_FIELDS)).alias("place", "field", "value")
     )
     counts = {f"n_{kind}": F.when(F.col("kind") == kind, F.col("values")).otherwise(0) for kind in _KINDS}
@@ -46,6 +46,7 @@ def field_drift(lines: DataFrame) -> DataFrame:
     return (
         with_totals(seen, ["endpoint"], records=F.sum("first_in"))
         .where(F.isnotnull("field"))
+        .withColumn("field", from_variant("field"))
         .select("endpoint", "field", *counts, absent.alias("n_absent"), "first_delivery", "last_delivery")
     )
 
@@ -56,9 +57,9 @@ def append_records(table: AppendTable, lines: DataFrame, types: Mapping[str, T.D
     A field named in ``types`` is read as that type once it occurs. Any other is stored as a variant,
     so that a later change of its type can neither fail a load nor lose a value.
     """
-    records = records_in(lines).select("delivery", "seq", F.col("record").cast(_FIELDS).alias("fields"))
+    records = with_variant(records_in(lines)).select("delivery", "seq", F.col("record").cast(_FIELDS).alias("fields"))
     seen = records.select(F.explode(F.map_keys("fields")).alias("field")).distinct()
-    fields = sorted(row.field for row in seen.head(MAX_COLUMNS + 1))
+    fields = sorted(row[0] for row in seen.select(from_variant("field")).head(MAX_COLUMNS + 1))
     if len(fields) > MAX_COLUMNS:
         raise ValueError(f"the records have more than {MAX_COLUMNS} different fields")
 

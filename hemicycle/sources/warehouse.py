@@ -143,6 +143,8 @@ class Warehouse:
         return f"{self.path(layer, name)}/{_RECEIPT}"
 
     def _receipt(self, layer: str, name: str) -> dict:
+        if not self.exists(layer, name):
+            raise FileNotFoundError(f"the table at {self.path(layer, name)} is missing or half-written")
         return files.read_json(self.spark, self._receipt_path(layer, name))
 
     def _scan(self, layer: str, name: str, schema: StructType) -> DataFrame:

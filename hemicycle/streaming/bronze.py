@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from hemicycle.sources.jsonl import parse_lines
+from hemicycle.sources.jsonl import mark_corrupt
 from hemicycle.sources.landing import jsonl_files
 from hemicycle.streaming.job import StreamJob
 
@@ -28,8 +28,8 @@ class NewFilesToBronze(StreamJob):
         self.load_run = load_run
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        stamps = {"corrupt": F.isnull("record"), "ingest_ts": F.current_timestamp(), "load_run": F.lit(self.load_run)}
-        lines = parse_lines(jsonl_files(stream)).withColumns(stamps).drop("record")
+        stamps = {"ingest_ts": F.current_timestamp(), "load_run": F.lit(self.load_run)}
+        lines = mark_corrupt(jsonl_files(stream)).where(F.isnotnull("corrupt")).withColumns(stamps)
         return lines.writeStream.format("parquet").option("path", f"{self.folder}/lines")
 
     def result(self) -> DataFrame:

@@ -20,6 +20,9 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # Tests run thousands of tiny plans once each, which never repays the optimising compiler.
+            "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parent.parent),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },

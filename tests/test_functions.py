@@ -12,10 +12,11 @@ from pyspark.sql import types as T
 from hemicycle.functions.columns import distinct_names
 from hemicycle.functions.links import linked_page
 from hemicycle.functions.money import money
-from hemicycle.functions.records import accept_repeated_fields, json_kind, json_object, read_as
+from hemicycle.functions.records import is_record, json_kind, read_as
 from hemicycle.functions.text import label_key, name_key, tax_key
 from hemicycle.functions.times import time_text, utc_date
 from hemicycle.silver.entities import INT, LONG, NUMBER, TEXT, record
+from hemicycle.sources.jsonl import with_fields
 from hemicycle.sources.tables import literal_table
 from tests.support import rows, settings
 
@@ -81,13 +82,12 @@ def test_linked_page(spark):
 
 
 def test_only_exactly_one_strict_json_object_is_a_record(spark):
-    accept_repeated_fields(spark)
-    records = {' {"a": 1}\t': '{"a":1}', "{}": "{}", '{"a": 1, "a": "z"}': '{"a":"z"}'}
+    records = [' {"a": 1}\t', "{}", '{"a": 1, "a": "z"}', '{"_own_hash": [1]}']
     # Made-up damage, of the kinds that lenient parsers let through.
     damaged = ['{"a": 1} x', '{"a": 1}{"b": 2}', '{"a": 1},{"b": 2}', '{"a": 1}]}', '{"a": 1},0]', '{"a": 1,}']
     damaged += ["{'a': 1}", "{a: 1}", '{"a": NaN}', '{"a": 01}', '{"a": [1', '{"a": "\t"}']
-    damaged += ['[{"a": 1}]', "null", "", None]
-    check(spark, lambda text: F.to_json(json_object(text)), {**records, **dict.fromkeys(damaged)})
+    damaged += ['[{"a": 1}]', '{"a": {"b": "\\x"}}', '{"a": [tru]}', '"{}"', "null", "", None]
+    check(spark, is_record, dict.fromkeys(records, True) | dict.fromkeys(damaged, False))
 
 
 def test_json_kinds(spark):
@@ -109,6 +109,9 @@ def test_json_kinds(spark):
 )
 def test_a_misfit_is_null_and_harms_no_other_field(spark, wanted, cases):
     check(spark, lambda text: read_as(F.parse_json(text), wanted), cases)
+    lines = [(f'{{"place": {place}, "value": 0, "value": {text}, "after": "é"}}',) for place, text in enumerate(cases)]
+    read = with_fields(literal_table(spark, lines, "line_text string"), record(place=INT, value=wanted, after=TEXT))
+    assert rows(read.drop("line_text")) == [(place, value, "é") for place, value in enumerate(cases.values())]
 
 
 def test_distinct_names_ignore_case():
