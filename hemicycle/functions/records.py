@@ -5,6 +5,8 @@ Where it matters whether a value was text, a number or something else, it is rea
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,14 +54,26 @@ def from_variant(text: Column | str) -> Column:
     return F.when(is_garbled, F.raise_error(_WRONG_CHARSET)).otherwise(text)
 
 
-def json_field(record: Column | str, path: str) -> Column:
-    """The variant at a dotted path of plain field names; null if it is absent."""
-    return F.try_variant_get(record, f"$.{path}", "variant")
-
+def objects_at(record: Column | str, field: str, lone_too: bool = False) -> Column:
+    """The objects in a record's list ``field``, each as compact JSON text; none if there is no such list.
 
-def holds_object(value: Column) -> Column:
-    """True for a variant that holds an object."""
-    return value.try_cast("struct<_: variant>").isNotNull()
+    With ``lone_too``, an object in place of the list counts as a list of one.
+    """
+    texts = F.from_json(record, f"{field} array<string>")[field]
+    value = F.try_variant_get(F.try_parse_json(record), f"$.{field}", "variant")
+    values = value.try_cast("array<variant>")
+    if lone_too:
+        texts = F.coalesce(texts, F.array(F.from_json(record, f"{field} string")[field]))
+        values = F.coalesce(values, F.array(value))
+    by_type = F.zip_with(texts, values, lambda text, item: F.when(F.schema_of_variant(item) != "STRING", text))
+    # Only where some string starts with a brace does it take a variant to tell it from an object.
+    candidates = F.when(as_column(record).rlike(r'"(?:\{|\\u007[bB])'), by_type).otherwise(texts)
+    return F.coalesce(F.filter(candidates, lambda text: text.startswith("{")), F.array())
+
+
+def text_at(record: Column | str, path: str) -> Column:
+    """The value at a dotted path of a record, as text; null if it is absent."""
+    return reduce(lambda text, name: F.from_json(text, f"{name} string")[name], path.split("."), record)
 
 
 def json_kind(value: Column | str) -> Column:

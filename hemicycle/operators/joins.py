@@ -67,10 +67,27 @@ def lookup(
     if has_small_input(facts) or fits_broadcast(dimension):
         return equi_join(facts, dimension, keys, how, null_safe)
     dimension = materialize(dimension)
-    hot = [] if fits_broadcast(dimension) else _frequent_keys(facts, keys)
-    if not hot:
+    if fits_broadcast(dimension):
         return equi_join(facts, dimension, keys, how, null_safe)
-    return equi_join(*_tiled(facts, dimension, keys, hot), [*keys, *_TILE], how, null_safe).drop(*_TILE)
+    return equi_join(*split_hot_keys(facts, dimension, keys), how, null_safe).drop(*_TILE)
+
+
+def split_hot_keys(facts: DataFrame, others: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Slice the facts of each hot key, and repeat that key's other rows for every slice.
+
+    Returns both sides, and the longer key on which they now meet.
+    """
+    hot = frequent_keys(facts, keys)
+    return (*_tiled(facts, others, keys, hot), [*keys, *_TILE]) if hot else (facts, others, keys)
+
+
+def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> list[HotKey]:
+    """The keys, null included, that have more rows than one task should, heaviest first."""
+    if has_small_input(rows):
+        return []
+    limit = rows_per_task(rows.sparkSession)
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    return [HotKey(row[:-1], _slices(row[-1], limit), 1) for row in _heaviest(sizes, F.col("_rows"), limit)]
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, on: str, hot: Sequence[HotKey] | None = None) -> DataFrame:
@@ -128,12 +145,6 @@ def with_mapped(rows: DataFrame, name: str, function: Callable[[str], Column], c
     return lookup(rows, materialize(dictionary), column, null_safe=True)
 
 
-def _frequent_keys(facts: DataFrame, keys: list[str]) -> list[HotKey]:
-    limit = rows_per_task(facts.sparkSession)
-    sizes = facts.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    return [HotKey(row[:-1], _slices(row[-1], limit), 1) for row in _heaviest(sizes, F.col("_rows"), limit)]
-
-
 def _heaviest(sizes: DataFrame, work: Column, limit: int) -> list:
     return sizes.where(work > limit).orderBy(work.desc()).limit(MAX_SPLIT_KEYS).collect()
 

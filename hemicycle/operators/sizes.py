@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 # Session settings, with their defaults.
-SMALL_INPUT_BYTES = ("spark.hemicycle.smallInputBytes", 32 * 2**20)
-ROWS_PER_TASK = ("spark.hemicycle.rowsPerTask", 500_000)
+SMALL_INPUT_BYTES = ("spark.hemicycle.smallInputBytes", 16 * 2**20)
+ROWS_PER_TASK = ("spark.hemicycle.rowsPerTask", 200_000)
 
 
 def _setting(spark: SparkSession, setting: tuple[str, int]) -> int:

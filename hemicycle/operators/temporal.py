@@ -1,8 +1,4 @@
-"""Versions that hold over half-open intervals of time, and joins against them.
-
-Windows run over one key's rows within an hour or a day. Only a row or two per such period meets the
-rest of the key, so a key with a very long history is shared among many tasks.
-"""
+"""Versions that hold over half-open intervals of time, and joins against them."""
 
 from __future__ import annotations
 
@@ -14,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hemicycle.functions.columns import any_null
 from hemicycle.functions.times import DAY, HOUR, period_number
+from hemicycle.operators.joins import frequent_keys, split_hot_keys
 from hemicycle.operators.reshape import stack
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
@@ -24,6 +21,9 @@ def versions_from(observations: DataFrame, key: Sequence[str], tracked: Sequence
 
     A key's first observation opens a version, as does each that differs from the one before in
     ``tracked``. Versions have ``valid_from``, the exclusive ``valid_to`` and ``is_current``.
+
+    Each hour of a key is worked through on its own, and only its first and last change meet the other
+    hours. A key with a very long history is therefore shared among many tasks.
     """
     state, hour = F.struct(*tracked), F.col("_hour")
     in_hour = Window.partitionBy(*key, hour).orderBy("valid_from")
@@ -57,46 +57,43 @@ def versions_at(versions: DataFrame, instants: Sequence[datetime]) -> DataFrame:
     return repeated.where((F.col("valid_from") <= as_of) & (F.isnull("valid_to") | (as_of < F.col("valid_to"))))
 
 
-def as_of_join(facts: DataFrame, states: DataFrame, key: Sequence[str], at: str, since: str) -> DataFrame:
+def as_of_join(facts: DataFrame, states: DataFrame, key: str, at: str, since: str) -> DataFrame:
     """Give each fact the columns of its key's last state that began at or before the fact's time.
 
     ``states`` has one row per key and ``since``. Facts without a key, a time or an earlier state get
     nulls. Facts and states are merged into one timeline rather than paired, so the work is linear
-    even for a key with many of both.
+    even for a key with many of both. A hot key's timeline is cut into days, and a hot day into slices.
     """
-    state = F.struct(*(name for name in states.columns if name not in key)).alias("_state")
-    changes = states.dropna(subset=[*key, since]).select(
-        *key, period_number(since, DAY).alias("_day"), F.col(since).alias("_at"), state
-    )
-    cannot_match = any_null([*key, at])
-    questions = facts.withColumns(
-        {
-            "_day": period_number(at, DAY),
-            "_at": F.col(at),
-            "_is_fact": F.lit(True),
-            "_lane": F.when(cannot_match, F.xxhash64(*facts.columns)),
-        }
+    state = F.struct(*(name for name in states.columns if name != key))
+    changes = states.dropna(subset=[key, since]).select(key, F.col(since).alias("_at"), state.alias("_state"))
+    questions = facts.withColumns({"_at": F.col(at), "_is_fact": F.lit(True)})
+    timeline = [key]
+    if hot := frequent_keys(stack([questions, changes]), [key]):
+        day = F.when(F.col(key).isin([each.values[0] for each in hot]), period_number("_at", DAY))
+        questions, changes = questions.withColumn("_day", day), changes.withColumn("_day", day)
+        changes = stack([changes, _mornings(stack([questions, changes]), key)])
+        questions, changes, timeline = split_hot_keys(questions, changes, [key, "_day"])
+
+    so_far = Window.partitionBy(*timeline).orderBy(F.asc_nulls_first("_at"), F.asc_nulls_first("_is_fact"))
+    return (
+        stack([questions, changes])
+        .withColumn("_state", F.last("_state", ignorenulls=True).over(so_far.rowsBetween(*_EARLIER_ROWS)))
+        .where("_is_fact")
+        .select(*facts.columns, "_state.*")
     )
 
-    # Each day with a fact starts from the state in which the last day with a change ended.
-    earlier_days = Window.partitionBy(*key).orderBy("_day").rowsBetween(*_EARLIER_ROWS)
-    mornings = (
-        stack([changes, questions.where(~cannot_match).select(*key, "_day", "_is_fact")])
-        .groupBy(*key, "_day")
-        .agg(F.max_by("_state", "_at").alias("_evening"), F.max("_is_fact").alias("_has_facts"))
-        .withColumn("_state", F.last("_evening", ignorenulls=True).over(earlier_days))
-        .where(F.col("_has_facts") & F.isnotnull("_state"))
-        .select(*key, "_day", "_state")
-    )
 
-    so_far = (
-        Window.partitionBy(*key, "_day", "_lane")
-        .orderBy(F.asc_nulls_first("_at"), F.asc_nulls_first("_is_fact"))
-        .rowsBetween(*_EARLIER_ROWS)
-    )
+def _mornings(timeline: DataFrame, key: str) -> DataFrame:
+    """For each day with a fact, the state in which the last earlier day with a change ended."""
+    earlier_days = Window.partitionBy(key).orderBy("_day").rowsBetween(*_EARLIER_ROWS)
     return (
-        stack([questions, changes, mornings])
-        .withColumn("_state", F.last("_state", ignorenulls=True).over(so_far))
-        .where("_is_fact")
-        .select(*facts.columns, "_state.*")
+        timeline.where(F.isnotnull("_day"))
+        .groupBy(key, "_day")
+        .agg(
+            F.max_by("_state", F.when(F.isnotnull("_state"), F.col("_at"))).alias("_evening"),
+            F.max("_is_fact").alias("_has_facts"),
+        )
+        .withColumn("_state", F.last("_evening", ignorenulls=True).over(earlier_days))
+        .where(F.col("_has_facts") & F.isnotnull("_state"))
+        .select(key, "_day", "_state")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from hemicycle.functions.columns import distinct_names
 from hemicycle.functions.links import linked_page
 from hemicycle.functions.money import money
-from hemicycle.functions.records import is_record, json_kind, read_as
+from hemicycle.functions.records import is_record, json_kind, objects_at, read_as
 from hemicycle.functions.text import label_key, name_key, tax_key
 from hemicycle.functions.times import time_text, utc_date
 from hemicycle.silver.entities import INT, LONG, NUMBER, TEXT, record
@@ -90,6 +90,19 @@ def test_only_exactly_one_strict_json_object_is_a_record(spark):
     check(spark, is_record, dict.fromkeys(records, True) | dict.fromkeys(damaged, False))
 
 
+def test_only_objects_are_taken_from_a_list_and_their_numbers_stay_as_they_are(spark):
+    cases = {
+        '{"d": [{"a": 2.0}, 7, null, [{}], "x", {}]}': ['{"a":2.0}', "{}"],
+        '{"d": ["{}", {"a": "é"}, "\\u007b}"]}': ['{"a":"é"}'],
+        '{"d": {"a": [1]}, "e": 1}': ['{"a":[1]}'],
+        '{"d": "{}"}': [],
+        '{"d": null}': [],
+        "{}": [],
+    }
+    check(spark, lambda text: objects_at(text, "d", lone_too=True), cases)
+    check(spark, lambda text: objects_at(text, "d"), {'{"d": {}}': [], '{"d": [{}]}': ["{}"]})
+
+
 def test_json_kinds(spark):
     cases = {"null": "null", '"1"': "text", "true": "other", "[1.5]": "other"}
     cases.update(dict.fromkeys(["1", "1.5", "1e3"], "number"))

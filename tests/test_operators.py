@@ -247,6 +247,9 @@ def test_as_of_join_finds_the_last_state_at_or_before_each_fact(spark, at_any_si
 
     states = {(random.choice([1] * 30 + [2, 3]), instant()): random.choice(["a", "b", None]) for _ in range(150)}
     facts = [(n, random.choice([1, 1, 2, 3, 4, None]), random.choice([instant()] * 9 + [None])) for n in range(300)]
+    facts += [(n, 1, NEW_YEAR + timedelta(days=9, hours=n % 24)) for n in range(300, 400)]
+    facts += [(400, 5, NEW_YEAR + timedelta(days=9)), (401, 5, None)]
+    states[5, NEW_YEAR] = "seldom asked for"
     expected = []
     for n, key, at in facts:
         since = max((since for owner, since in states if owner == key and at and since <= at), default=None)
@@ -254,7 +257,7 @@ def test_as_of_join_finds_the_last_state_at_or_before_each_fact(spark, at_any_si
     joined = as_of_join(
         literal_table(spark, facts, "n int, id int, at timestamp"),
         literal_table(spark, [(*key, state) for key, state in states.items()], "id int, since timestamp, state string"),
-        ["id"],
+        "id",
         at="at",
         since="since",
     )
