@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemicycle.analytics.spending import RECEIPT_COLUMNS
 from hemicycle.functions.columns import any_of
 from hemicycle.functions.money import money
 from hemicycle.operators.joins import lookup
-from hemicycle.operators.outliers import clip_outliers, is_beyond, with_zscores
+from hemicycle.operators.outliers import clip_outliers, group_moments, innermost_limits, is_beyond, zscore
 from hemicycle.silver.layer import Silver
+from hemicycle.sources.scratch import materialize
 
 PEERS = ("tipo_despesa", "sigla_uf")
 Z_THRESHOLD = 3.0
@@ -33,11 +34,29 @@ def amounts_by_state(expenses: DataFrame, members: DataFrame, *details: str) ->
     return located.select("id_deputado", "cod_documento", *PEERS, "valor_liquido", *details)
 
 
+def peer_moments(expenses: DataFrame, members: DataFrame) -> DataFrame:
+    """The size, range, mean and deviation of the amounts in each peer group."""
+    return group_moments(amounts_by_state(expenses, members), PEERS, "valor_liquido")
+
+
+def _suspects(silver: Silver, threshold: float, details: Sequence[str] = (), also: Column | bool = False) -> DataFrame:
+    """The expenses that may be beyond the threshold or meet ``also``, with member, peer moments and ``zscore``.
+
+    Most amounts are ordinary in every state. Their category tells that, so they never meet the members.
+    """
+    moments, amount = materialize(peer_moments(silver.expenses, silver.members)), F.col("valor_liquido")
+    priced = silver.expenses.select("id_deputado", "cod_documento", "tipo_despesa", "valor_liquido", *details)
+    unusual = lookup(priced, innermost_limits(moments, "tipo_despesa", threshold), "tipo_despesa").where(
+        (amount < F.col("low")) | (amount > F.col("high")) | also
+    )
+    labelled = lookup(unusual.drop("low", "high"), silver.member_labels, "id_deputado")
+    return lookup(labelled, moments, PEERS).withColumn("zscore", zscore(amount))
+
+
 def by_zscore(silver: Silver, threshold: float = Z_THRESHOLD) -> DataFrame:
     """Expenses more than ``threshold`` sample standard deviations above or below their peers' mean."""
-    scored = with_zscores(amounts_by_state(silver.expenses, silver.members, *RECEIPT_COLUMNS), PEERS, "valor_liquido")
-    flagged = scored.where(is_beyond("zscore", threshold))
-    return lookup(flagged, silver.member_labels.drop("sigla_uf"), "id_deputado").select(
+    flagged = _suspects(silver, threshold, RECEIPT_COLUMNS).where(is_beyond("zscore", threshold))
+    return flagged.select(
         "id_deputado",
         "cod_documento",
         "nome",
@@ -60,11 +79,13 @@ def guarded(
         F.col("tipo_despesa").eqNullSafe(category) & (F.col("valor_liquido") > ceiling)
         for category, ceiling in ceilings.items()
     )
-    amounts = amounts_by_state(silver.expenses, silver.members)
     return (
-        with_zscores(amounts, PEERS, "valor_liquido")
+        _suspects(silver, threshold, also=over_ceiling)
         .select(
-            *amounts.columns,
+            "id_deputado",
+            "cod_documento",
+            *PEERS,
+            "valor_liquido",
             F.col("size").alias("n_grupo"),
             F.when(F.col("size") >= min_peers, F.col("zscore")).alias("zscore"),
         )

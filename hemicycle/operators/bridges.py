@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemicycle.operators.joins import fan_out_join, lookup, productive_keys
+from hemicycle.operators.sizes import fits_broadcast, has_small_input
 from hemicycle.sources.scratch import materialize
 
 
@@ -17,7 +18,7 @@ def shared_tallies(
     """Sum ``measures`` for each occasion and group in which at least two members have a fact.
 
     ``facts`` has one row per ``occasion`` and member (``via``), ``bridge`` one per ``group`` and
-    member. The joined rows are summed in the tasks that make them and are never stored or shuffled.
+    member. The joined rows are never stored, and each task sums its own before the shuffle.
 
     A member who is in most occasions and most groups would alone yield the product of the two. One
     member can't make a tally count, though. So the heaviest is kept out of the join and is added
@@ -25,6 +26,9 @@ def shared_tallies(
     """
     hot = productive_keys(facts, bridge, via)
     sums = [F.count("*").alias("_members"), *(F.sum(name).alias(name) for name in measures)]
+    if fits_broadcast(bridge) and not has_small_input(facts):
+        # The join then leaves the facts in place, and an occasion's rows collapse in the task that makes them.
+        facts = facts.hint("rebalance", occasion)
     if not hot:
         tallies = facts.join(bridge, via).groupBy(occasion, group).agg(*sums)
         return tallies.where(F.col("_members") >= 2).drop("_members")

@@ -19,21 +19,37 @@ from hemicycle.sources.scratch import materialize
 _ROUNDING_SLACK = 1e-12
 
 
-def _moments(value: str) -> list[Column]:
+def group_moments(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """Each group's ``size``, ``least`` and ``greatest`` value, ``mean`` and sample ``deviation``.
+
+    The deviation is null if all values are equal. Rows with a null in ``groups`` belong to no group.
+    """
     number = F.col(value).cast("double")
-    return [
-        F.count(value).alias("size"),
-        F.avg(number).alias("mean"),
-        F.when(F.min(value) < F.max(value), F.stddev_samp(number)).alias("deviation"),
-    ]
+    return (
+        rows.dropna(subset=[*groups, value])
+        .groupBy(*groups)
+        .agg(
+            F.count("*").alias("size"),
+            F.min(number).alias("least"),
+            F.max(number).alias("greatest"),
+            F.avg(number).alias("mean"),
+            F.when(F.min(number) < F.max(number), F.stddev_samp(number)).alias("deviation"),
+        )
+    )
 
 
-def group_moments(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
-    """``size``, ``mean`` and sample ``deviation`` per group; the deviation is null if all values are equal.
+def innermost_limits(moments: DataFrame, by: str, threshold: float) -> DataFrame:
+    """For the groups that share a value of ``by``: every outlier is under ``low`` or over ``high``.
 
-    Rows with a null in ``groups`` belong to no group.
+    A limit is null if no group has an outlier on its side. Rows between the limits can be ruled out
+    before it is known which group they are in.
     """
-    return rows.dropna(subset=[*groups, value]).groupBy(*groups).agg(*_moments(value))
+    reach = threshold * F.col("deviation")
+    low, high = F.col("mean") - reach, F.col("mean") + reach
+    return moments.groupBy(by).agg(
+        F.max(F.when(F.col("least") < low, low)).alias("low"),
+        F.min(F.when(F.col("greatest") > high, high)).alias("high"),
+    )
 
 
 def zscore(value: Column | str, mean: Column | str = "mean", deviation: Column | str = "deviation") -> Column:
@@ -69,8 +85,7 @@ def clip_outliers(
     remaining, passes = rows, []
     for pass_no in range(1, max_passes + 1):
         narrowed = materialize(
-            remaining.groupBy(*groups)
-            .agg(*_moments("_number"), F.min(number).alias("least"), F.max(number).alias("greatest"))
+            group_moments(remaining, groups, "_number")
             .withColumns(interval)
             .where("low > least OR high < greatest")
             .select(*groups, F.struct(F.lit(pass_no).alias("pass_no"), *interval, "mean", "deviation").alias("_band"))

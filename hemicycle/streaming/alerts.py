@@ -7,11 +7,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemicycle.analytics.anomalies import PEERS, Z_THRESHOLD, amounts_by_state
+from hemicycle.analytics.anomalies import PEERS, Z_THRESHOLD, amounts_by_state, peer_moments
 from hemicycle.ingest.responses import is_answered
 from hemicycle.operators.dedup import keep_last
 from hemicycle.operators.joins import lookup
-from hemicycle.operators.outliers import group_moments, is_beyond, zscore
+from hemicycle.operators.outliers import is_beyond, zscore
 from hemicycle.silver.conform import deliveries
 from hemicycle.silver.entities import EXPENSES
 from hemicycle.sources.versioned import KeyedTable
@@ -34,7 +34,7 @@ class ExpenseAlerts(UpsertJob):
 
     def learn(self, past_expenses: DataFrame) -> None:
         """Store each peer group's mean and deviation over silver expenses, for later batches to be held against."""
-        moments = group_moments(amounts_by_state(past_expenses, self.members), PEERS, "valor_liquido")
+        moments = peer_moments(past_expenses, self.members)
         baseline = moments.select(*PEERS, F.col("mean").alias("media_grupo"), F.col("deviation").alias("desvio_grupo"))
         self.baseline.upsert(baseline, self.baseline.last_version() + 1)
 
