@@ -27,12 +27,15 @@ def _traits_of(claims: DataFrame) -> DataFrame:
     """One row per claim and ``trait``, by its place in ``TRAITS``: a hashed ``value`` within a hashed ``setting``."""
     amount, day = F.col("valor_liquido").cast("double"), utc_date("data_documento")
     category, anywhere = F.col("category"), F.lit("")
-    months_late = 12 * (F.col("ano").cast("bigint") - F.year(day)) + F.col("mes") - F.month(day)
+    lag = 12 * (F.col("ano").cast("bigint") - F.year(day)) + F.col("mes") - F.month(day)
+    # An impossible booking month or a missing date is a matter for the quality rules, not a habit.
+    is_plausible = F.col("mes").between(1, 12) & lag.between(-120, 120)
+    months_late = F.when(is_plausible, F.greatest(F.least(lag, F.lit(3)), F.lit(-1))).otherwise(0)
     traits = {
         "amount": (category, F.signum(amount) * F.ceil(F.log1p(F.abs(amount)))),
         "supplier": (category, F.col("supplier")),
         "category": (anywhere, category),
-        "timing": (anywhere, F.struct(F.weekday(day) >= 5, months_late)),
+        "timing": (anywhere, F.struct((F.weekday(day) >= 5).eqNullSafe(True), months_late)),
     }
 
     def hashed(name: str) -> Column:
@@ -97,4 +100,4 @@ def unusual_claims(silver: Silver, top: int | None = 100, z_threshold: float = Z
     scores = _scores(_traits_of(ordinary), _surprises(_traits_of(claims)))
     ranked = number_rows(scores, "posicao", [F.desc("score"), *map(F.asc_nulls_last, key)], top)
     details = ordinary.select(*key, *PEERS, "valor_liquido", "cnpj_fornecedor", "data_documento", "zscore")
-    return equi_join(ranked, details, key, null_safe=True)
+    return equi_join(ranked, details, key, null_safe=True).orderBy("posicao")

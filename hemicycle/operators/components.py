@@ -12,15 +12,16 @@ from hemicycle.sources.scratch import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """For every ``node`` linked to another, its ``component``: the least node that it is connected to.
 
-    ``links`` has two columns, the ends of an undirected link. In each step every node merges into
-    whichever of itself and its neighbours has the lowest hash. That shrinks the graph by a constant
-    factor, so even a long chain takes a logarithmic number of ever smaller steps. No node's
-    neighbours are gathered, and each step is stored, so a lost executor repeats only that step.
+    ``links`` has two columns, the ends of an undirected link. In each step every node picks as its
+    leader whichever of itself and its neighbours has the lowest hash, and merges into its leader's leader.
+    That shrinks the graph by a constant factor, so even a long chain takes a logarithmic number of ever
+    smaller steps. No node's neighbours are gathered, and each step is stored before the next.
     """
     links = _stored(links)
     merges = []
     while not links.isEmpty():
-        merge = materialize(_choose_leaders(links, seed=len(merges)))
+        chosen = _choose_leaders(links, seed=len(merges))
+        merge = materialize(_followed(chosen, chosen))
         merges.append(merge)
         half_moved = lookup(links, merge, "node", "inner").select("leader", "neighbour").toDF("neighbour", "node")
         links = _stored(lookup(half_moved, merge, "node", "inner").select("leader", "neighbour"))
@@ -29,8 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     leaders = merges.pop()
     for merge in reversed(merges):
-        followed = lookup(merge, leaders.toDF("leader", "_final"), "leader")
-        leaders = followed.select("node", F.coalesce("_final", "leader").alias("leader"))
+        leaders = _followed(merge, leaders)
     return with_totals(materialize(leaders), ["leader"], component=F.min("node")).select("node", "component")
 
 
@@ -40,6 +40,12 @@ def _stored(links: DataFrame) -> DataFrame:
     return materialize(ordered.distinct())
 
 
+def _followed(leaders: DataFrame, their_leaders: DataFrame) -> DataFrame:
+    """Replace each node's leader by that leader's own, where it has one."""
+    onward = lookup(leaders, their_leaders.toDF("leader", "_next"), "leader")
+    return onward.select("node", F.coalesce("_next", "leader").alias("leader"))
+
+
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     bids = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node")) for end in links.columns]
     return (

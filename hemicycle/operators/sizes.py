@@ -24,11 +24,15 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def has_small_input(frame: DataFrame) -> bool:
-    """Whether all files behind a DataFrame together are too small for skew to matter."""
+def input_bytes(frame: DataFrame) -> int:
+    """The size of all files behind a DataFrame."""
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(leaves.apply(place).stats().sizeInBytes())) for place in range(leaves.size()))
-    return size < _setting(frame.sparkSession, SMALL_INPUT_BYTES)
+    return sum(int(str(leaves.apply(place).stats().sizeInBytes())) for place in range(leaves.size()))
+
+
+def has_small_input(frame: DataFrame) -> bool:
+    """Whether a DataFrame reads too little for skew to matter."""
+    return input_bytes(frame) < _setting(frame.sparkSession, SMALL_INPUT_BYTES)
 
 
 def fits_broadcast(frame: DataFrame) -> bool:

@@ -43,8 +43,6 @@ def url_path(spark: SparkSession, path: str) -> str:
 def read_json(spark: SparkSession, path: str) -> dict:
     """The content of a small JSON file."""
     system, location = locate(spark, path)
-    if not system.exists(location):
-        raise FileNotFoundError(path)
     stream = system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))

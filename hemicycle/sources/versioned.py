@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from hemicycle.operators.dedup import keep_last
 from hemicycle.operators.joins import might_match
+from hemicycle.operators.sizes import input_bytes
 from hemicycle.sources import files
 
 _VERSION, _REMOVED = "_version", "_removed"
@@ -45,7 +46,10 @@ class _VersionedTable:
         return f"{self.path}/_versions/{version}.json"
 
     def _listing(self, version: int | None = None) -> dict:
-        return files.read_json(self.spark, self._listing_path(self.last_version() if version is None else version))
+        version = max(self.last_version(), 0) if version is None else version
+        if not self.has_version(version):
+            raise FileNotFoundError(f"the table at {self.path} has no version {version} yet")
+        return files.read_json(self.spark, self._listing_path(version))
 
     def _scan(self, listing: dict) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in listing["folders"]]
@@ -95,7 +99,7 @@ class KeyedTable(_VersionedTable):
 
     An upsert writes only the rows that it changes, so its cost follows the batch and not the table.
     Readers take each key from the newest folder that has it. Once there are ``max_folders``, the
-    next upsert folds them into one.
+    next upsert folds the changes into one folder, and into the first one only when they outweigh it.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_folders: int = 32):
@@ -130,9 +134,15 @@ class KeyedTable(_VersionedTable):
         changes = rows.withColumns({_VERSION: F.lit(version).cast("bigint"), _REMOVED: removed})
         listing = self._write_after(self._listing(version - 1) if version else None, changes)
         if len(listing["folders"]) > self.max_folders:
-            listing = self._write_after(None, self._live(self._scan(listing), listing))
+            listing = self._folded(listing)
         files.publish_json(self.spark, self._listing_path(version), listing)
 
+    def _folded(self, listing: dict) -> dict:
+        base, changes = ({**listing, "folders": part} for part in (listing["folders"][:1], listing["folders"][1:]))
+        if input_bytes(self._scan(changes)) < input_bytes(self._scan(base)):
+            return self._write_after(base, keep_last(self._scan(changes), self.key, _VERSION))
+        return self._write_after(None, self._live(self._scan(listing), listing))
+
     def _live(self, rows: DataFrame, listing: dict) -> DataFrame:
         newest = keep_last(rows, self.key, _VERSION) if len(listing["folders"]) > 1 else rows
         return newest.where(~F.col(_REMOVED))

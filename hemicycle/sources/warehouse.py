@@ -48,7 +48,10 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession, in_catalog: bool = False) -> Warehouse:
-        """An empty warehouse for a one-off run, whose catalog names clash with no other."""
+        """An empty warehouse for a one-off run, whose catalog names clash with no other.
+
+        A catalog that outlives the session keeps those names, all starting with ``scratch_``.
+        """
         prefix = f"scratch_{uuid4().hex[:12]}_" if in_catalog else None
         return cls(spark, scratch_folder(spark, "warehouse"), prefix)
 

@@ -76,6 +76,17 @@ def test_upserts_keep_every_version_readable_through_compaction(spark, tmp_path)
     assert rows(table.candidates(pairs(spark, (2, "x"), (None, "x")), before=2)) == [(None, "d")]
 
 
+def test_small_changes_are_folded_without_rewriting_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], max_folders=2)
+    table.upsert(spark.range(50_000), 0)
+    base = set(table.read().inputFiles())
+    for version in (1, 2, 3):
+        table.upsert(spark.range(version, version + 1), version, remove=F.lit(True))
+    assert base < set(table.read().inputFiles())
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert rows(table.read().where("id < 5")) == [(0,), (4,)]
+
+
 def test_a_failed_upsert_leaves_the_version_before_it(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.upsert(spark.range(2), 0)
