@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from hemicycle.operators.components import connected_components
 from hemicycle.operators.joins import lookup, with_totals
-from hemicycle.operators.overlap import shared_items, similarity_links
+from hemicycle.operators.overlap import Similarity, shared_items, similarity_links
 from hemicycle.operators.scores import herfindahl
 from hemicycle.silver.layer import Silver
 from hemicycle.sources.scratch import materialize
 
+STRONG_OVERLAP = Similarity(min_jaccard=Fraction(3, 10), min_shared=2)
+
 
 def atlas(silver: Silver) -> DataFrame:
     """Every membership with the member's current name, party and state, and the caucus's name and term.
@@ -85,10 +87,10 @@ def overlap(silver: Silver) -> DataFrame:
     )
 
 
-def families(silver: Silver, min_jaccard: Fraction = Fraction(3, 10), min_shared: int = 2) -> DataFrame:
+def families(silver: Silver, overlapping: Similarity = STRONG_OVERLAP) -> DataFrame:
     """Group caucuses that are connected by chains of strong overlap. A family is named by its lowest id."""
     sets = materialize(member_sets(silver))
-    linked = connected_components(similarity_links(sets, min_jaccard, min_shared)).toDF("id_frente", "id_familia")
+    linked = connected_components(similarity_links(sets, overlapping)).toDF("id_frente", "id_familia")
     assigned = materialize(
         silver.memberships.select("id_frente")
         .distinct()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,47 +49,64 @@ def shared_items_where_sets_meet(rows: DataFrame, places: DataFrame) -> DataFram
     return usual.union(through_crowded.select(*usual.columns)).groupBy(*pair).agg(F.sum("shared").alias("shared"))
 
 
-def similarity_links(rows: DataFrame, min_jaccard: Fraction, min_shared: int) -> DataFrame:
+class Similarity(NamedTuple):
+    """Two sets are similar if they share ``min_shared`` items and ``min_jaccard`` of their union."""
+
+    min_jaccard: Fraction
+    min_shared: int
+
+    def is_met(self, shared: Column, union: Column) -> Column:
+        """The test itself, in whole numbers."""
+        share, whole = self.min_jaccard.as_integer_ratio()
+        return (shared >= self.min_shared) & (shared * whole >= union * share)
+
+
+def similarity_links(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """Links (``set_id_a``, ``set_id_b``) that connect exactly what all similar pairs would connect.
 
-    Two sets are similar if they share ``min_shared`` items and ``min_jaccard`` of their union. Equal
-    sets, recognised by size and a 128-bit fingerprint, are linked to the first of them, and only
-    that one is compared with other sets.
+    Similar sets of one size that differ only in items which no other set has, if at all, are copies.
+    They are recognised by a 128-bit fingerprint and linked to the first of them, and only that one is
+    compared with other sets. A large group of copies therefore yields no large number of pairs.
     """
-    fingerprint = [F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(f"_print_{half}") for half in (0, 1)]
-    sets = rows.groupBy("set_id").agg(F.count("*").alias("size"), *fingerprint).where(F.col("size") >= min_shared)
-    sets = materialize(with_totals(sets, ["size", "_print_0", "_print_1"], original=F.min("set_id")))
-    is_original = F.col("set_id") == F.col("original")
-    copies = sets.where(~is_original).select(F.col("original").alias("set_id_a"), F.col("set_id").alias("set_id_b"))
-    originals = lookup(rows, sets.where(is_original).select("set_id", "size"), "set_id", "inner")
-    return _similar_pairs(originals, min_jaccard, min_shared).unionByName(copies)
+    rows = materialize(with_totals(rows, ["item"], frequency=F.count("*")))
+    is_common, size, common = F.col("frequency") > 1, F.col("size"), F.col("common")
+    prints = {f"_print_{half}": F.when(is_common, F.xxhash64(F.lit(half), "item")) for half in (0, 1)}
+    sets = rows.groupBy("set_id").agg(
+        F.count("*").alias("size"),
+        F.count_if(is_common).alias("common"),
+        *(F.bit_xor(hashed).alias(name) for name, hashed in prints.items()),
+    )
+    sets = with_totals(sets.where(similarity.is_met(common, size)), ["size", *prints], first=F.min("set_id"))
+    is_copy = (F.col("set_id") != F.col("first")) & similarity.is_met(common, 2 * size - common)
+    sets = materialize(sets.select("first", "set_id", "size", is_copy.alias("is_copy")))
 
+    originals = lookup(rows.where(is_common), sets.where("NOT is_copy").select("set_id", "size"), "set_id", "inner")
+    return _similar_pairs(originals, similarity).union(sets.where("is_copy").select("first", "set_id"))
 
-def _similar_pairs(rows: DataFrame, min_jaccard: Fraction, min_shared: int) -> DataFrame:
+
+def _similar_pairs(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """Exact similarity join by prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006).
 
     A set that must share k items can't share only its k - 1 most common ones. Those form its tail
     and propose no pairs, so an item that is in nearly every set costs nothing. Pairs proposed by the
     rarer items are completed by looking up the tail.
     """
-    share, whole = min_jaccard.numerator, min_jaccard.denominator
     size_a, size_b = F.col("size_a"), F.col("size_b")
 
     def is_enough(shared: Column) -> Column:
-        return (shared >= min_shared) & (shared * whole >= (size_a + size_b - shared) * share)
+        return similarity.is_met(shared, size_a + size_b - shared)
 
-    rows = materialize(with_totals(rows, ["item"], frequency=F.count("*")))
     # One row per distinct frequency in a set, of which n memberships allow about the square root of 2n.
     levels = rows.groupBy("set_id", "size", "frequency").agg(F.count("*").alias("_items"))
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("frequency"))
     commoner = F.col("_commoner")
     cuts = (
         levels.withColumn("_commoner", F.sum("_items").over(commonest_first) - F.col("_items"))
-        .where((commoner < min_shared) | (commoner * whole < F.col("size") * share))
+        .where(~similarity.is_met(commoner, F.col("size")))
         .groupBy("set_id")
         .agg(F.min("frequency").alias("cut"), F.max(commoner).alias("tail"))
     )
-    rows = materialize(lookup(rows.where(F.col("frequency") > 1), cuts, "set_id", "inner"))
+    rows = materialize(lookup(rows, cuts, "set_id", "inner"))
     in_tail = F.col("frequency") > F.col("cut")
 
     # Every shared item that wasn't counted lies in the tail of the set with the lower cut.

@@ -62,6 +62,7 @@ class IngestAlerts(UpsertJob):
     """An alert for each endpoint and span of the request log in which too many attempts failed.
 
     Spark's state holds two counts per endpoint and span, which grows with time and not with traffic.
+    Start it in a session with few shuffle partitions, since each costs a state file per batch.
     By default a row counts however late it comes; ``lateness``, like ``"30 days"``, lets older spans go.
     """
 

@@ -19,7 +19,7 @@ from hemicycle.operators.dedup import keep_any, keep_last
 from hemicycle.operators.joins import equi_join, fan_out_join, lookup, might_match
 from hemicycle.operators.ordering import number_rows
 from hemicycle.operators.outliers import clip_outliers, is_beyond, with_zscores
-from hemicycle.operators.overlap import shared_items_where_sets_meet, similarity_links
+from hemicycle.operators.overlap import Similarity, shared_items_where_sets_meet, similarity_links
 from hemicycle.operators.reshape import flatten, row_counts
 from hemicycle.operators.scores import with_blended_score
 from hemicycle.operators.temporal import as_of_join, versions_from
@@ -178,18 +178,24 @@ def test_an_item_in_every_set_pairs_only_the_sets_that_meet(spark, as_if_large):
 
 
 @pytest.mark.parametrize("seed", [0, 1])
-def test_similarity_links_are_the_similar_pairs_of_distinct_sets_and_the_copies(spark, at_any_size, seed):
+def test_similarity_links_are_the_similar_pairs_of_originals_and_one_link_per_copy(spark, at_any_size, seed):
+    def are_similar(one: set, other: set) -> bool:
+        return len(one & other) >= max(2, Fraction(3, 10) * len(one | other))
+
     random = Random(seed)
     sets = [{0} | {int(random.paretovariate(0.7)) for _ in range(random.randrange(14))} for _ in range(70)]
     sets += [{90, 91, 92}, {90, 91, 92, *range(1000, 1007)}, {90, 91, 92, *range(2000, 2008)}] + [sets[3]] * 5
-    originals = [place for place, items in enumerate(sets) if sets.index(items) == place]
-    copies = [place for place, items in enumerate(sets) if place not in originals and len(items) >= 2]
-    expected = [(sets.index(sets[place]), place) for place in copies]
-    for a, b in combinations(originals, 2):
-        if len(sets[a] & sets[b]) >= max(2, Fraction(3, 10) * len(sets[a] | sets[b])):
-            expected.append((a, b))
-    seats = as_rows(spark, sets, "set_id int, item long")
-    assert rows(similarity_links(seats, Fraction(3, 10), 2)) == sorted(expected)
+    sets += [{90, 91, 92, *range(3000, 3007)}, {80, 81, 4000}, {80, 81, 4001}, {80, 81, 4002}]
+    common = {item for item, uses in Counter(item for items in sets for item in items).items() if uses > 1}
+    shapes = [(len(items), items & common) for items in sets]
+    copies = [(shapes.index(shape), place) for place, shape in enumerate(shapes)]
+    copies = [(first, place) for first, place in copies if first < place and are_similar(sets[first], sets[place])]
+    originals = sorted(set(range(len(sets))) - {place for _, place in copies})
+
+    links = rows(similarity_links(as_rows(spark, sets, "set_id int, item long"), Similarity(Fraction(3, 10), 2)))
+    assert links == sorted(copies + [(a, b) for a, b in combinations(originals, 2) if are_similar(sets[a], sets[b])])
+    all_pairs = [(a, b) for a, b in combinations(range(len(sets)), 2) if are_similar(sets[a], sets[b])]
+    assert components_of(links) == components_of(all_pairs)
 
 
 def test_components_of_a_chain_a_star_and_scattered_links(spark, at_any_size):
