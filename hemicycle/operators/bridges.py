@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hemicycle.operators.joins import fan_out_join, lookup, productive_keys
-from hemicycle.operators.sizes import fits_broadcast, has_small_input
+from hemicycle.operators.joins import HotKey, fan_out_join, lookup, productive_keys
+from hemicycle.operators.sizes import has_small_input
 from hemicycle.sources.scratch import materialize
 
 
@@ -26,15 +26,12 @@ def shared_tallies(
     """
     hot = productive_keys(facts, bridge, via)
     sums = [F.count("*").alias("_members"), *(F.sum(name).alias(name) for name in measures)]
-    if fits_broadcast(bridge) and not has_small_input(facts):
-        # The join then leaves the facts in place, and an occasion's rows collapse in the task that makes them.
-        facts = facts.hint("rebalance", occasion)
     if not hot:
-        tallies = facts.join(bridge, via).groupBy(occasion, group).agg(*sums)
+        tallies = _joined(facts, bridge, via, occasion, hot).groupBy(occasion, group).agg(*sums)
         return tallies.where(F.col("_members") >= 2).drop("_members")
 
     is_heaviest = F.col(via) == hot[0].values[0]
-    others = fan_out_join(facts.where(~is_heaviest), bridge.where(~is_heaviest), via, hot[1:])
+    others = _joined(facts.where(~is_heaviest), bridge.where(~is_heaviest), via, occasion, hot[1:])
     tallies = materialize(others.groupBy(occasion, group).agg(*sums))
     its_groups = bridge.where(is_heaviest).select(group, F.lit(True).alias("_belongs"))
     its_facts = facts.where(is_heaviest).select(occasion, F.struct(*measures).alias("_fact"))
@@ -45,3 +42,19 @@ def shared_tallies(
         group,
         *(F.coalesce(F.col(name) + addition[name], name, addition[name]).alias(name) for name in measures),
     )
+
+
+def _joined(facts: DataFrame, bridge: DataFrame, via: str, occasion: str, hot: Sequence[HotKey]) -> DataFrame:
+    """Each fact once for every group of its member.
+
+    A member who isn't hot has a bounded number of groups. They travel with the fact as one list, which
+    is unpacked only after each occasion's facts are together, so that the rows collapse where they are made.
+    """
+    is_hot = F.col(via).isin([key.values[0] for key in hot])
+    details = F.struct(*(name for name in bridge.columns if name != via))
+    lists = bridge.where(F.isnotnull(via) & ~is_hot).groupBy(via).agg(F.collect_list(details).alias("_groups"))
+    packed = facts.where(~is_hot).join(lists, via)
+    if not has_small_input(facts):
+        packed = packed.hint("rebalance", occasion)
+    joined = packed.select(*facts.columns, F.inline("_groups"))
+    return joined.unionByName(fan_out_join(facts.where(is_hot), bridge.where(is_hot), via, hot)) if hot else joined

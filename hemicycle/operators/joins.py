@@ -108,12 +108,13 @@ def productive_keys(left: DataFrame, right: DataFrame, on: str) -> list[HotKey]:
     """The keys of a many-to-many join that yield more rows than one task should, heaviest first."""
     limit = rows_per_task(left.sparkSession)
     sides = left.select(on, F.lit(True).alias("_is_left")).union(right.select(on, F.lit(False)))
-    is_left = F.col("_is_left")
-    sizes = sides.dropna().groupBy(on).agg(F.count_if(is_left).alias("_left"), F.count_if(~is_left).alias("_right"))
+    # A key without a partner yields nothing, but its rows would still all be shuffled to one task.
+    n_left, n_right = (F.greatest(F.count_if(F.col("_is_left") == is_left), F.lit(1)) for is_left in (True, False))
+    sizes = sides.dropna().groupBy(on).agg(n_left.alias("_left"), n_right.alias("_right"))
     edge = isqrt(limit)
     return [
-        HotKey((key,), _slices(n_left, max(edge, limit // n_right)), _slices(n_right, max(edge, limit // n_left)))
-        for key, n_left, n_right in _heaviest(sizes, F.col("_left").cast("double") * F.col("_right"), limit)
+        HotKey((key,), _slices(lefts, max(edge, limit // rights)), _slices(rights, max(edge, limit // lefts)))
+        for key, lefts, rights in _heaviest(sizes, F.col("_left").cast("double") * F.col("_right"), limit)
     ]
 
 

@@ -16,7 +16,7 @@ from hemicycle.operators.bridges import shared_tallies
 from hemicycle.operators.chains import follow_chains
 from hemicycle.operators.components import connected_components
 from hemicycle.operators.dedup import keep_any, keep_last
-from hemicycle.operators.joins import equi_join, fan_out_join, lookup, might_match
+from hemicycle.operators.joins import equi_join, fan_out_join, lookup, might_match, productive_keys
 from hemicycle.operators.ordering import number_rows
 from hemicycle.operators.outliers import clip_outliers, is_beyond, with_zscores
 from hemicycle.operators.overlap import Similarity, shared_items_where_sets_meet, similarity_links
@@ -96,6 +96,11 @@ def test_fan_out_join_makes_every_pair_once_and_spreads_them(spark, as_if_large)
     assert largest_task_share(joined) < 0.3
 
 
+def test_a_key_without_partners_is_hot_if_it_has_too_many_rows(spark, as_if_large):
+    left, right = spark.range(40).selectExpr("if(id < 33, 1, id) AS key"), spark.range(30, 40).toDF("key")
+    assert productive_keys(left, right, "key") == [((1,), 3, 1)]
+
+
 def test_might_match_keeps_every_match_across_nulls_and_integer_widths_and_few_others(spark):
     stored = spark.range(200_000).selectExpr("nullif(id, 7) AS key")
     kept = set(rows(might_match(stored, spark.range(0, 70_000, 7).selectExpr("int(nullif(id, 7)) AS key"), ["key"])))
