@@ -2,7 +2,7 @@ WITH RECURSIVE logged AS (SELECT *, (run_id, endpoint, parent_id, ano)::VARCHAR
 answers AS (
     SELECT request, pagina,
         [piece FOR piece IN string_split(link_header, ',') IF contains(piece, 'rel="next"')][1] AS link,
-        coalesce(try_cast(regexp_extract(link, '[?&]pagina=(-?\d+)[&#>]', 1) AS BIGINT), pagina + 1) AS target
+        coalesce(try_cast(regexp_extract(link, '[?&]pagina=(-?\d+)[&#>]', 1) AS BIGINT), pagina + 1::BIGINT) AS target
     FROM logged WHERE status = 200
     QUALIFY row_number() OVER (PARTITION BY request, pagina ORDER BY seq) = 1
 ),

@@ -32,7 +32,7 @@ def group_moments(rows: DataFrame, groups: Sequence[str], value: str) -> DataFra
             F.count("*").alias("size"),
             F.min(number).alias("least"),
             F.max(number).alias("greatest"),
-            F.avg(number).alias("mean"),
+            (F.sum(value).cast("double") / F.count("*")).alias("mean"),
             F.when(F.min(number) < F.max(number), F.stddev_samp(number)).alias("deviation"),
         )
     )
