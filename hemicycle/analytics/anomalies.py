@@ -44,8 +44,9 @@ def _suspects(silver: Silver, threshold: float, details: Sequence[str] = (), als
 
     Most amounts are ordinary in every state. Their category tells that, so they never meet the members.
     """
-    moments, amount = materialize(peer_moments(silver.expenses, silver.members)), F.col("valor_liquido")
     priced = silver.expenses.select("id_deputado", "cod_documento", "tipo_despesa", "valor_liquido", *details)
+    priced = silver.for_reuse(priced)
+    moments, amount = materialize(peer_moments(priced, silver.members)), F.col("valor_liquido")
     unusual = lookup(priced, innermost_limits(moments, "tipo_despesa", threshold), "tipo_despesa").where(
         (amount < F.col("low")) | (amount > F.col("high")) | also
     )
@@ -71,6 +72,11 @@ def by_zscore(silver: Silver, threshold: float = Z_THRESHOLD) -> DataFrame:
     )
 
 
+def keys_by_zscore(silver: Silver, threshold: float = Z_THRESHOLD) -> DataFrame:
+    """Only the member and document code of those expenses, which takes less reading."""
+    return _suspects(silver, threshold).where(is_beyond("zscore", threshold)).select("id_deputado", "cod_documento")
+
+
 def guarded(
     silver: Silver, threshold: float = Z_THRESHOLD, min_peers: int = 30, ceilings: Mapping[str, int] = CEILINGS
 ) -> DataFrame:

@@ -71,9 +71,10 @@ def absenteeism(silver: Silver) -> DataFrame:
     ``taxa_ausencia`` measures against the ballots that have single votes. ``taxa_ausencia_geral``
     measures against all listed ballots, most of which nobody can vote in by name.
     """
-    voted = silver.votes.groupBy("id_deputado").agg(F.count("id_votacao").alias("n_votou"))
+    votes = silver.for_reuse(silver.votes.select("id_votacao", "id_deputado"))
+    voted = votes.groupBy("id_deputado").agg(F.count("id_votacao").alias("n_votou"))
     ballots = {
-        "roll_calls": silver.votes.agg(F.count_distinct("id_votacao")).scalar(),
+        "roll_calls": votes.agg(F.count_distinct("id_votacao")).scalar(),
         "listed": silver.ballots.agg(F.count("id_votacao")).scalar(),
     }
     missed = F.col("roll_calls") - F.col("n_votou")
@@ -92,7 +93,7 @@ def scorecard(silver: Silver) -> DataFrame:
         "n_frentes": silver.memberships,
         "n_presencas": silver.attendance,
         "n_votos": silver.votes,
-        "n_anomalias": anomalies.by_zscore(silver),
+        "n_anomalias": anomalies.keys_by_zscore(silver),
     }
     spending = silver.expenses.groupBy("id_deputado").agg(
         F.count("*").alias("n_despesas"), money_sum("valor_liquido").alias("valor_total")

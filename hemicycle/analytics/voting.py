@@ -46,11 +46,18 @@ def counted_votes(silver: Silver, labels: VoteLabels = VoteLabels()) -> DataFram
     return silver.votes.where(F.col("tipo_voto").isin(*labels.yes, *labels.no)).withColumns(labels.marks())
 
 
+def _reused_votes(silver: Silver, labels: VoteLabels, *columns: str) -> DataFrame:
+    return silver.for_reuse(counted_votes(silver, labels).select("id_votacao", "id_deputado", "sim", "nao", *columns))
+
+
 def ballot_cohesion(silver: Silver, group: str = "sigla_partido", labels: VoteLabels = VoteLabels()) -> DataFrame:
     """Tally and cohesion per ballot and ``group``, a column of the vote such as its party or state."""
+    return _tallies(counted_votes(silver, labels), group)
+
+
+def _tallies(votes: DataFrame, group: str) -> DataFrame:
     return (
-        counted_votes(silver, labels)
-        .where(F.isnotnull(group))
+        votes.where(F.isnotnull(group))
         .groupBy("id_votacao", group)
         .agg(F.sum("sim").alias("sim"), F.sum("nao").alias("nao"), F.count("*").alias("total"))
         .where(F.col("total") >= 2)
@@ -62,7 +69,7 @@ def caucus_tallies(silver: Silver, votes: DataFrame, *further_measures: str) ->
     """Tally and cohesion per ballot and caucus, counting each vote in every caucus of its voter."""
     measures = ["sim", "nao", *further_measures]
     tallies = shared_tallies(
-        materialize(votes.select("id_votacao", "id_deputado", *measures)),
+        votes.select("id_votacao", "id_deputado", *measures),
         silver.memberships.select("id_frente", "id_deputado"),
         via="id_deputado",
         occasion="id_votacao",
@@ -90,8 +97,8 @@ def party_loyalty(silver: Silver, labels: VoteLabels = VoteLabels()) -> DataFram
     Ballots in which the others were absent or evenly split don't count.
     """
     party_in_ballot = ["id_votacao", "sigla_partido"]
-    choice = (F.col("sim") - F.col("nao")).alias("choice")
-    votes = counted_votes(silver, labels).select(*party_in_ballot, "id_deputado", choice).dropna(subset=party_in_ballot)
+    votes = _reused_votes(silver, labels, "sigla_partido").dropna(subset=party_in_ballot)
+    votes = votes.withColumn("choice", F.col("sim") - F.col("nao"))
     others_side = F.signum(F.col("margin") - F.col("choice"))
     return (
         with_totals(votes, party_in_ballot, margin=F.sum("choice"))
@@ -104,7 +111,7 @@ def party_loyalty(silver: Silver, labels: VoteLabels = VoteLabels()) -> DataFram
 
 def caucus_cohesion(silver: Silver, labels: VoteLabels = VoteLabels()) -> DataFrame:
     """Each caucus's mean cohesion over its ballots."""
-    means = _mean_cohesion(caucus_tallies(silver, counted_votes(silver, labels)), "id_frente")
+    means = _mean_cohesion(caucus_tallies(silver, _reused_votes(silver, labels)), "id_frente")
     return means.join(silver.caucus_names, "id_frente", "left")
 
 
@@ -121,8 +128,9 @@ def weighted_cohesion(silver: Silver, labels: VoteLabels = VoteLabels()) -> Data
         label = [F.lit(kind).alias("group_kind"), F.col(group).cast("string").alias("group_id")]
         return totals.select(*label, "qtd_votacoes", "votos", "alinhamento_ponderado")
 
-    parties = weighted(ballot_cohesion(silver, labels=labels), "partido", "sigla_partido")
-    caucuses = weighted(caucus_tallies(silver, counted_votes(silver, labels)), "frente", "id_frente")
+    counted = _reused_votes(silver, labels, "sigla_partido")
+    parties = weighted(_tallies(counted, "sigla_partido"), "partido", "sigla_partido")
+    caucuses = weighted(caucus_tallies(silver, counted), "frente", "id_frente")
     return parties.unionByName(caucuses)
 
 
@@ -131,11 +139,11 @@ def caucus_vs_party_cohesion(silver: Silver, labels: VoteLabels = VoteLabels())
 
     A caucus that scores above its parties unites its members beyond what party lines explain.
     """
-    on = ["id_votacao", "sigla_partido"]
-    of_party = ballot_cohesion(silver, labels=labels).select(
+    on, counted = ["id_votacao", "sigla_partido"], _reused_votes(silver, labels, "sigla_partido")
+    of_party = _tallies(counted, "sigla_partido").select(
         *on, F.col("alinhamento").alias("party_cohesion"), F.lit(1).alias("party_votes")
     )
-    votes = lookup(counted_votes(silver, labels).select(*on, "id_deputado", "sim", "nao"), of_party, on)
+    votes = materialize(lookup(counted, of_party, on).drop("sigla_partido"))
     return (
         caucus_tallies(silver, votes, "party_cohesion", "party_votes")
         .where(F.col("party_votes") > 0)
@@ -154,7 +162,7 @@ def opposed_caucuses(silver: Silver, min_ballots: int = 5, labels: VoteLabels =
     Only caucuses with a common member are compared, 64 ballots at a time, starting from whichever of
     the two has the shorter record.
     """
-    sides = _sides_as_bits(caucus_tallies(silver, counted_votes(silver, labels)))
+    sides = _sides_as_bits(caucus_tallies(silver, _reused_votes(silver, labels)))
     active = (
         sides.groupBy("set_id")
         .agg(F.count("*").alias("words"), F.sum(F.bit_count("took_side")).alias("ballots"))

@@ -86,7 +86,7 @@ def votes_with_affiliation(silver: Silver, versions: DataFrame) -> DataFrame:
     """Every vote with the party and state that its member had when it was cast."""
     votes = silver.votes.select("id_votacao", "id_deputado", "tipo_voto", "data_registro_voto")
     states = versions.select(*MEMBER, *TRACKED, "valid_from")
-    return as_of_join(votes, states, "id_deputado", at="data_registro_voto", since="valid_from")
+    return as_of_join(silver.for_reuse(votes), states, "id_deputado", at="data_registro_voto", since="valid_from")
 
 
 def spend_then_and_now(silver: Silver, versions: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def spend_then_and_now(silver: Silver, versions: DataFrame) -> DataFrame:
     expenses = silver.expenses.select("id_deputado", "cod_documento", "ano", "data_documento", "valor_liquido")
     states = versions.select(*MEMBER, F.col("sigla_partido").alias("party_then"), "valid_from")
     per_member = (
-        as_of_join(expenses, states, "id_deputado", at="data_documento", since="valid_from")
+        as_of_join(silver.for_reuse(expenses), states, "id_deputado", at="data_documento", since="valid_from")
         .groupBy("id_deputado", "ano", "party_then")
         .agg(F.count("*").alias("qtd"), F.sum("valor_liquido").alias("total"))
         .join(silver.members.select("id_deputado", F.col("sigla_partido").alias("party_now")), "id_deputado", "left")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemicycle.functions.columns import any_of
@@ -42,11 +42,20 @@ class Rule:
         return F.expr(f"({self.condition}) IS NOT TRUE")
 
 
-def breaks(rules: Sequence[Rule], *policies: Policy) -> Column:
-    """True for rows that break a rule with one of the policies."""
+def _breaks(rules: Sequence[Rule], *policies: Policy) -> Column:
     return any_of(rule.is_broken() for rule in rules if rule.policy in policies)
 
 
+def passing(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The rows that no rule drops or sets aside."""
+    return rows.where(~_breaks(rules, Policy.DROP, Policy.QUARANTINE))
+
+
+def set_aside(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The rows that a rule sets aside, with all their ``failed_rules``."""
+    return rows.where(_breaks(rules, Policy.QUARANTINE)).withColumn("failed_rules", broken_rule_names(rules))
+
+
 def broken_rule_names(rules: Sequence[Rule]) -> Column:
     """The names of the rules that a row breaks, in the rules' order, joined by commas."""
     return F.concat_ws(",", *(F.when(rule.is_broken(), rule.name) for rule in rules))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hemicycle.functions.times import utc_date
 from hemicycle.operators.dedup import keep_last
 from hemicycle.operators.joins import equi_join
-from hemicycle.operators.rules import Policy, Rule, breach_counts, breaks, broken_rule_names
+from hemicycle.operators.rules import Policy, Rule, breach_counts, broken_rule_names, passing, set_aside
 from hemicycle.silver.conform import deliveries, renamed, with_types
 from hemicycle.silver.entities import EXPENSES, TERM_YEARS
 from hemicycle.sources.scratch import materialize
@@ -26,6 +26,7 @@ QUARANTINE_RULES = (IN_TERM, HAS_DATE, HAS_MEMBER, NOT_NEGATIVE)
 
 PUBLISHED = "despesas_publicadas"
 RULE_COUNTS = "expense_rule_counts"
+SET_ASIDE = "expenses_set_aside"
 QUARANTINE = "expense_quarantine"
 
 
@@ -34,7 +35,8 @@ def publish_checked_loads(warehouse: Warehouse, raw: DataFrame, rules: Sequence[
 
     The counts per load go to the audit table ``expense_rule_counts``, with ``failed_by`` naming the
     rules that failed it. The rows that passing loads keep go to the silver table
-    ``despesas_publicadas``. Returns the counts with ``rows_published`` as read back.
+    ``despesas_publicadas``, and rows that a rule sets aside to the audit table ``expenses_set_aside``.
+    Returns the counts with ``rows_published`` as read back.
     """
     # Cut from the date's text, which unlike a formatted timestamp knows no session time zone.
     month = F.substring(utc_date("ingest_ts").cast("string"), 1, 7)
@@ -47,10 +49,11 @@ def publish_checked_loads(warehouse: Warehouse, raw: DataFrame, rules: Sequence[
         .withColumn("failed", F.isnotnull("failed_by"))
     )
     verdicts = warehouse.write(AUDIT, RULE_COUNTS, verdicts)
+    warehouse.write(AUDIT, SET_ASIDE, set_aside(rows, rules))
 
     # The calendar bounds the verdicts at twelve rows a year.
     failed = F.broadcast(verdicts.where("failed").select("load_month"))
-    kept = rows.where(~breaks(rules, Policy.DROP, Policy.QUARANTINE))
+    kept = passing(rows, rules)
     published = warehouse.write(SILVER, PUBLISHED, equi_join(kept, failed, ["load_month"], "left_anti", null_safe=True))
     counts = published.groupBy("load_month").agg(F.count("*").alias("rows_published"))
     return equi_join(verdicts, counts, ["load_month"], "left", null_safe=True).fillna(0, ["rows_published"])
@@ -59,7 +62,9 @@ def publish_checked_loads(warehouse: Warehouse, raw: DataFrame, rules: Sequence[
 def quarantine(warehouse: Warehouse, raw: DataFrame, rules: Sequence[Rule] = QUARANTINE_RULES) -> DataFrame:
     """Divide the latest expenses between the silver table and the audit table ``expense_quarantine``.
 
-    Rules are tested after deduplication, so an older valid version never stands in for a bad one.
+    Breaking any rule sets a row aside, whatever the rule's policy. Rules are tested after
+    deduplication, so an older valid version never stands in for a bad one.
+
     Returns the quarantined rows, whole, with their date as written and their ``failed_rules``.
     """
     latest = keep_last(renamed(raw, EXPENSES), EXPENSES.key).withColumn("data_texto", F.col("data_documento"))

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemicycle.functions.columns import any_null
+from hemicycle.operators.sizes import has_small_input
 from hemicycle.parallel import attempt_each
 from hemicycle.silver import entities
 from hemicycle.silver.conform import conform
 from hemicycle.silver.entities import ENTITIES, Entity
+from hemicycle.sources.scratch import materialize
 from hemicycle.sources.tables import literal_table, read_raw
 from hemicycle.sources.warehouse import SILVER, Warehouse
 
@@ -44,8 +46,9 @@ class Silver:
     votes = _table_of(entities.VOTES)
     expenses = _table_of(entities.EXPENSES)
 
-    def __init__(self, read: TableReader):
+    def __init__(self, read: TableReader, cleans_on_the_fly: bool = False):
         self.table = cache(read)
+        self.cleans_on_the_fly = cleans_on_the_fly
 
     @classmethod
     def stored(cls, warehouse: Warehouse) -> Silver:
@@ -55,7 +58,11 @@ class Silver:
     @classmethod
     def over_raw(cls, spark: SparkSession, data_dir: str) -> Silver:
         """Views that clean a folder of raw tables on the fly, reading only the columns a query uses."""
-        return cls(lambda name: conform(read_raw(spark, data_dir, name), ENTITIES[name]))
+        return cls(lambda name: conform(read_raw(spark, data_dir, name), ENTITIES[name]), cleans_on_the_fly=True)
+
+    def for_reuse(self, selection: DataFrame) -> DataFrame:
+        """Prepare a selection from a table for several reads, so that a large one is cleaned only once."""
+        return materialize(selection) if self.cleans_on_the_fly and not has_small_input(selection) else selection
 
     @property
     def member_labels(self) -> DataFrame:

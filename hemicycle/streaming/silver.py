@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hemicycle.history.members import MemberHistory
 from hemicycle.operators.dedup import keep_last
-from hemicycle.operators.rules import Policy, Rule, RuleViolation, breach_counts, breaks, broken_rule_names
+from hemicycle.operators.rules import Policy, Rule, RuleViolation, breach_counts, passing, set_aside
 from hemicycle.quality.expense_rules import HAS_MEMBER, IN_TERM, NOT_NEGATIVE
 from hemicycle.silver.conform import deliveries
 from hemicycle.silver.entities import EXPENSES, VOTES, Entity
@@ -44,10 +44,8 @@ class RawToSilver(UpsertJob):
             raise RuleViolation(f"batch {number} of {self.entity.name} breaks {', '.join(fatal)}")
         self.breaches.upsert(literal_table(self.spark, [counts], counting.schema), number)
 
-        set_aside = batch.where(breaks(broken, Policy.QUARANTINE)).withColumn("failed_rules", broken_rule_names(broken))
-        self.quarantine.upsert(keep_last(set_aside, self.quarantine.key), number)
-        passed = batch.where(~breaks(broken, Policy.DROP, Policy.QUARANTINE))
-        self.table.upsert(newer_rows(self.table, passed, number).drop("replaced"), number)
+        self.quarantine.upsert(keep_last(set_aside(batch, broken), self.quarantine.key), number)
+        self.table.upsert(newer_rows(self.table, passing(batch, broken), number).drop("replaced"), number)
 
     def result(self) -> DataFrame:
         return self.table.read()

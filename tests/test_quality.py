@@ -3,7 +3,14 @@
 from __future__ import annotations
 
 from hemicycle.operators.rules import Policy, Rule
-from hemicycle.quality.expense_rules import PUBLISHED, QUARANTINE, RULE_COUNTS, publish_checked_loads, quarantine
+from hemicycle.quality.expense_rules import (
+    PUBLISHED,
+    QUARANTINE,
+    RULE_COUNTS,
+    SET_ASIDE,
+    publish_checked_loads,
+    quarantine,
+)
 from hemicycle.silver.entities import EXPENSES
 from hemicycle.sources.warehouse import AUDIT, SILVER
 from tests.support import raw_table, rows
@@ -25,8 +32,9 @@ def test_rules_warn_drop_or_fail_their_own_load_only(spark, warehouse):
     stored_counts = [("2024-01", 3, 1, 1, 0, None, False), ("2024-02", 2, 0, 0, 1, "ano_valido", True)]
     assert rows(warehouse.read(AUDIT, RULE_COUNTS)) == stored_counts
 
-    report = publish_checked_loads(warehouse, raw, [Rule("short_code", "length(cod_documento) < 8", Policy.DROP)])
+    report = publish_checked_loads(warehouse, raw, [Rule("short_code", "length(cod_documento) < 8", Policy.QUARANTINE)])
     assert rows(report, "short_code", "failed", "rows_published") == [(1, False, 1), (1, False, 2)]
+    assert rows(warehouse.read(AUDIT, SET_ASIDE), "cod_documento") == [("innocent",), ("nobody's",)]
 
 
 def test_every_latest_expense_is_clean_or_quarantined_and_a_rerun_replaces_both(spark, warehouse):
