@@ -66,4 +66,4 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     spark = next(iter(tables.values())).sparkSession
     zeros = literal_table(spark, [(name, 0) for name in tables], "tabela string, linhas bigint")
     ones = (rows.select(F.lit(name).alias("tabela"), F.lit(1).alias("linhas")) for name, rows in tables.items())
-    return stack([zeros, *ones]).groupBy("tabela").agg(F.sum("linhas").alias("linhas"))
+    return reduce(DataFrame.union, ones, zeros).groupBy("tabela").agg(F.sum("linhas").alias("linhas"))
