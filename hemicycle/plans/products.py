@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from hemicycle.analytics import anomalies, caucuses, engagement, events, inquiries, spending, suppliers, voting
 from hemicycle.parallel import run_each
 from hemicycle.silver.layer import Silver
+from hemicycle.sources.scratch import scratch_scope
 from hemicycle.sources.warehouse import GOLD, Warehouse
 
 
@@ -52,4 +53,9 @@ def products(settings: ProductSettings = ProductSettings()) -> dict[str, Callabl
 def build_products(warehouse: Warehouse, settings: ProductSettings = ProductSettings()) -> dict[str, DataFrame]:
     """Replace all products from the stored silver layer, and return them as stored."""
     silver, analyses = Silver.stored(warehouse), products(settings)
-    return run_each(warehouse.spark, lambda name: warehouse.write(GOLD, name, analyses[name](silver)), analyses)
+
+    def build(name: str) -> DataFrame:
+        with scratch_scope(warehouse.spark):
+            return warehouse.write(GOLD, name, analyses[name](silver))
+
+    return run_each(warehouse.spark, build, analyses)

@@ -13,7 +13,7 @@ from hemicycle.operators.joins import equi_join
 from hemicycle.operators.rules import Policy, Rule, breach_counts, broken_rule_names, passing, set_aside
 from hemicycle.silver.conform import deliveries, renamed, with_types
 from hemicycle.silver.entities import EXPENSES, TERM_YEARS
-from hemicycle.sources.scratch import materialize
+from hemicycle.sources.scratch import materialize, scratch_scope
 from hemicycle.sources.warehouse import AUDIT, SILVER, Warehouse
 
 NOT_NEGATIVE = Rule("valor_positivo", "valor_liquido >= 0")
@@ -68,7 +68,8 @@ def quarantine(warehouse: Warehouse, raw: DataFrame, rules: Sequence[Rule] = QUA
     Returns the quarantined rows, whole, with their date as written and their ``failed_rules``.
     """
     latest = keep_last(renamed(raw, EXPENSES), EXPENSES.key).withColumn("data_texto", F.col("data_documento"))
-    checked = materialize(with_types(latest, EXPENSES).withColumn("failed_rules", broken_rule_names(rules)))
     is_clean = F.col("failed_rules") == ""
-    warehouse.write(SILVER, EXPENSES.name, checked.where(is_clean).drop("_audit", "data_texto", "failed_rules"))
-    return warehouse.write(AUDIT, QUARANTINE, checked.where(~is_clean))
+    with scratch_scope(warehouse.spark):
+        checked = materialize(with_types(latest, EXPENSES).withColumn("failed_rules", broken_rule_names(rules)))
+        warehouse.write(SILVER, EXPENSES.name, checked.where(is_clean).drop("_audit", "data_texto", "failed_rules"))
+        return warehouse.write(AUDIT, QUARANTINE, checked.where(~is_clean))

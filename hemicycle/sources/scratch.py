@@ -52,7 +52,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch space taken inside the block at its end, as a long-running stream must."""
+    """Free the scratch space taken inside the block at its end. Its results must be stored elsewhere by then."""
     folder = scratch_folder(spark, "scope")
     token = _scope_folder.set(folder)
     try:

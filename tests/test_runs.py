@@ -69,6 +69,21 @@ def test_the_command_line_runs_from_the_request_log_to_the_reports(spark, data_r
         runs.verify(warehouse)
 
 
+def test_each_stage_runs_alone_from_the_command_line(spark, data_root, tmp_path):
+    landing = ["--landing", str(tmp_path / "landing")]
+    staged, rebuilt = (["--warehouse", str(tmp_path / name), "--schema-prefix", name] for name in ("one_", "two_"))
+    assert main(["gold", *staged]) == 1
+
+    assert main(["collect", "--replay", f"{data_root}/sf0.001/{REQUEST_LOG}.parquet", "--years", "2024", *landing]) == 0
+    for command in (["bronze", *landing], ["resume"], ["silver"], ["gold", "--as-of", "2024-01-01T00:00-03:00"]):
+        assert main([*command, *staged]) == 0
+    assert main(["rebuild", "--skip-collection", *landing, *rebuilt, "--as-of", "2024-01-01T03:00"]) == 0
+
+    for table in ("fato_despesa", "fato_voto", "gold_eventos_futuros", "gold_engajamento"):
+        assert rows(spark.table(f"one_gold.{table}")) == rows(spark.table(f"two_gold.{table}")) != []
+    assert rows(spark.table("one_bronze.deputado_despesas").where("_audit.source_url NOT LIKE '%ano=2024%'")) == []
+
+
 def test_a_failed_stage_is_named_and_stops_the_later_ones(spark, data_root, tmp_path):
     class NoSilverVotes(Warehouse):
         def write(self, layer, name, *args, **kwargs):

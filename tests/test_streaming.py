@@ -138,3 +138,22 @@ def test_late_rows_can_withdraw_and_raise_ingest_alerts(spark, folder):
 
     assert alerts((0, 503), (9, None), *[(5, 200)] * 3, *[(10, 503)] * 4, (99_999, 200)) == [(noon, 5, 2)]
     assert alerts(*[(1, 200)] * 5, (19, 200)) == [(noon + timedelta(minutes=10), 5, 4)]
+
+
+def test_a_running_stream_with_a_lateness_limit_lets_old_spans_go(spark, tmp_path, folder):
+    inbox, schema = str(tmp_path / "inbox"), "endpoint string, requested_at timestamp, status int"
+    july, august = datetime(2026, 7, 1), datetime(2026, 8, 1)
+
+    def log_failures(*instants: datetime) -> None:
+        literal_table(spark, [("eventos", at, 503) for at in instants], schema).write.mode("append").parquet(inbox)
+
+    log_failures(july, august)
+    job = IngestAlerts(spark, folder, min_attempts=1, lateness="1 day")
+    running = job.start(spark.readStream.schema(schema).parquet(inbox), every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        log_failures(july, august)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows(job.result(), "window_start", "attempts") == [(july, 1), (august, 2)]
