@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hemicycle.analytics.caucuses import member_sets
 from hemicycle.operators.bridges import shared_tallies
 from hemicycle.operators.joins import fan_out_join, lookup, with_totals
-from hemicycle.operators.overlap import shared_items_where_sets_meet
+from hemicycle.operators.overlap import first_of_equals, shared_items_where_sets_meet
 from hemicycle.silver.layer import Silver
 from hemicycle.sources.scratch import materialize
 
@@ -159,8 +159,8 @@ def caucus_vs_party_cohesion(silver: Silver, labels: VoteLabels = VoteLabels())
 def opposed_caucuses(silver: Silver, min_ballots: int = 5, labels: VoteLabels = VoteLabels()) -> DataFrame:
     """Caucuses that share members and yet take opposite sides in most ballots where both take one.
 
-    Only caucuses with a common member are compared, 64 ballots at a time, starting from whichever of
-    the two has the shorter record.
+    Only caucuses with a common member are compared. Of those with the same members, which always agree
+    with each other, only the first is, and the others inherit its opponents.
     """
     sides = _sides_as_bits(caucus_tallies(silver, _reused_votes(silver, labels)))
     active = (
@@ -169,27 +169,34 @@ def opposed_caucuses(silver: Silver, min_ballots: int = 5, labels: VoteLabels =
         .where(F.col("ballots") >= min_ballots)
         .drop("ballots")
     )
+    all_seats = silver.for_reuse(member_sets(silver))
+    equals = materialize(first_of_equals(all_seats).join(active, "set_id"))
+    seats = materialize(lookup(all_seats, equals.where("set_id = first").drop("first"), "set_id", "inner"))
+    pairs = shared_items_where_sets_meet(seats, sides.select("set_id", F.col("word").alias("place")))
+
+    ballots, opposite = F.col("qtd_votacoes"), F.col("qtd_opostas")
+    opposed = materialize(_compared(pairs, sides).where((ballots >= min_ballots) & (2 * opposite > ballots)))
+    for end in ("set_id", "rival"):
+        copies = equals.select("first", F.col("set_id").alias(end))
+        opposed = fan_out_join(opposed.withColumnRenamed(end, "first"), copies, "first").drop("first")
+    in_order = [F.least("set_id", "rival").alias("id_frente_a"), F.greatest("set_id", "rival").alias("id_frente_b")]
+    return opposed.select(*in_order, "n_comuns", ballots, opposite)
+
+
+def _compared(pairs: DataFrame, sides: DataFrame) -> DataFrame:
+    """Count each pair's common and opposite sides, 64 ballots at a time, along the shorter of its two records."""
     a, b, a_is_shorter = F.col("set_id_a"), F.col("set_id_b"), F.col("words_a") <= F.col("words_b")
-    seats = materialize(lookup(member_sets(silver), active, "set_id", "inner"))
-    pairs = materialize(
-        shared_items_where_sets_meet(seats, sides.select("set_id", F.col("word").alias("place"))).select(
-            F.when(a_is_shorter, a).otherwise(b).alias("set_id"),
-            F.when(a_is_shorter, b).otherwise(a).alias("rival"),
-            F.col("shared").alias("n_comuns"),
-        )
+    pairs = pairs.select(
+        F.when(a_is_shorter, a).otherwise(b).alias("set_id"),
+        F.when(a_is_shorter, b).otherwise(a).alias("rival"),
+        F.col("shared").alias("n_comuns"),
     )
     rivals = sides.toDF("rival", "word", "rival_took_side", "rival_said_yes")
-    compared = lookup(fan_out_join(pairs, sides, "set_id"), rivals, ["rival", "word"], "inner")
+    words = lookup(fan_out_join(materialize(pairs), sides, "set_id"), rivals, ["rival", "word"], "inner")
     both = F.col("took_side").bitwiseAND(F.col("rival_took_side"))
     differing = both.bitwiseAND(F.col("said_yes").bitwiseXOR(F.col("rival_said_yes")))
-    return (
-        compared.groupBy(
-            F.least("set_id", "rival").alias("id_frente_a"),
-            F.greatest("set_id", "rival").alias("id_frente_b"),
-            "n_comuns",
-        )
-        .agg(F.sum(F.bit_count(both)).alias("qtd_votacoes"), F.sum(F.bit_count(differing)).alias("qtd_opostas"))
-        .where((F.col("qtd_votacoes") >= min_ballots) & (2 * F.col("qtd_opostas") > F.col("qtd_votacoes")))
+    return words.groupBy(*pairs.columns).agg(
+        F.sum(F.bit_count(both)).alias("qtd_votacoes"), F.sum(F.bit_count(differing)).alias("qtd_opostas")
     )
 
 

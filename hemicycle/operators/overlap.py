@@ -17,6 +17,18 @@ def _side(rows: DataFrame, suffix: str) -> DataFrame:
     return rows.withColumnsRenamed({name: f"{name}_{suffix}" for name in rows.columns if name != "item"})
 
 
+def _fingerprint(counts: Column) -> Column:
+    """Aggregate the items that count into 128 bits, which are equal for equal sets."""
+    halves = (F.bit_xor(F.when(counts, F.xxhash64(F.lit(half), "item"))) for half in (0, 1))
+    return F.concat_ws(":", *halves).alias("fingerprint")
+
+
+def first_of_equals(rows: DataFrame) -> DataFrame:
+    """For every ``set_id``, the ``first``: the least id of a set with the same items."""
+    sets = rows.groupBy("set_id").agg(_fingerprint(F.lit(True)))
+    return with_totals(sets, ["fingerprint"], first=F.min("set_id")).select("set_id", "first")
+
+
 def shared_items(rows: DataFrame, may_pair: Column | None = None, hot: Sequence[HotKey] | None = None) -> DataFrame:
     """Count the items (``shared``) of every two sets that have any in common, as ``set_id_a`` < ``set_id_b``.
 
@@ -65,18 +77,15 @@ def similarity_links(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """Links (``set_id_a``, ``set_id_b``) that connect exactly what all similar pairs would connect.
 
     Similar sets of one size that differ only in items which no other set has, if at all, are copies.
-    They are recognised by a 128-bit fingerprint and linked to the first of them, and only that one is
+    They are recognised by their fingerprint and linked to the first of them, and only that one is
     compared with other sets. A large group of copies therefore yields no large number of pairs.
     """
     rows = materialize(with_totals(rows, ["item"], frequency=F.count("*")))
     is_common, size, common = F.col("frequency") > 1, F.col("size"), F.col("common")
-    prints = {f"_print_{half}": F.when(is_common, F.xxhash64(F.lit(half), "item")) for half in (0, 1)}
     sets = rows.groupBy("set_id").agg(
-        F.count("*").alias("size"),
-        F.count_if(is_common).alias("common"),
-        *(F.bit_xor(hashed).alias(name) for name, hashed in prints.items()),
+        F.count("*").alias("size"), F.count_if(is_common).alias("common"), _fingerprint(is_common)
     )
-    sets = with_totals(sets.where(similarity.is_met(common, size)), ["size", *prints], first=F.min("set_id"))
+    sets = with_totals(sets.where(similarity.is_met(common, size)), ["size", "fingerprint"], first=F.min("set_id"))
     is_copy = (F.col("set_id") != F.col("first")) & similarity.is_met(common, 2 * size - common)
     sets = materialize(sets.select("first", "set_id", "size", is_copy.alias("is_copy")))
 

@@ -81,6 +81,20 @@ def test_both_spellings_of_no_count_unless_the_labels_say_otherwise(spark):
     assert rows(voting.party_cohesion(silver, voting.VoteLabels(no=("Nao",)))) == [("SOL", 3 / 4, 1)]
 
 
+def test_caucuses_with_the_same_members_share_their_opponents(spark, at_any_size):
+    camps = {"Sim": [1, 2], "Não": [3, 4]}
+    votes = [vote(str(ballot), member(who), side) for ballot in range(5) for side in camps for who in camps[side]]
+    for_yes, for_no = range(0, 12, 2), range(1, 12, 2)
+    seats = [
+        {"_parent_id": caucus, "id": who}
+        for side, its_caucuses in (("Sim", for_yes), ("Não", for_no))
+        for caucus in its_caucuses
+        for who in (*camps[side], 9)
+    ]
+    opposed = voting.opposed_caucuses(silver_of(spark, votacao_votos=votes, frente_membros=seats))
+    assert rows(opposed) == sorted((min(a, b), max(a, b), 1, 5, 5) for a in for_yes for b in for_no)
+
+
 def test_an_unknown_member_is_a_party_for_the_index_and_a_state_but_no_counted_party(spark):
     seats = [{"_parent_id": 10, "id": 1}, {"_parent_id": 10, "id": 99, "siglaPartido": "SOL"}]
     silver = silver_of(spark, deputados=[member(1)], frente_membros=seats)
