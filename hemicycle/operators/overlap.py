@@ -13,8 +13,17 @@ from hemicycle.operators.joins import HotKey, fan_out_join, lookup, productive_k
 from hemicycle.sources.scratch import materialize
 
 
-def _side(rows: DataFrame, suffix: str) -> DataFrame:
-    return rows.withColumnsRenamed({name: f"{name}_{suffix}" for name in rows.columns if name != "item"})
+def _meetings(some: DataFrame, others: DataFrame, hot: Sequence[HotKey] | None = None) -> DataFrame:
+    """One row for each item that a set of ``some`` (columns ``*_a``) shares with one of ``others`` (``*_b``)."""
+
+    def side(rows: DataFrame, suffix: str) -> DataFrame:
+        return rows.withColumnsRenamed({name: f"{name}_{suffix}" for name in rows.columns if name != "item"})
+
+    return fan_out_join(side(some, "a"), side(others, "b"), "item", hot).drop("item")
+
+
+def _counted(meetings: DataFrame) -> DataFrame:
+    return meetings.groupBy(*meetings.columns).agg(F.count("*").alias("shared"))
 
 
 def _fingerprint(counts: Column) -> Column:
@@ -29,18 +38,14 @@ def first_of_equals(rows: DataFrame) -> DataFrame:
     return with_totals(sets, ["fingerprint"], first=F.min("set_id")).select("set_id", "first")
 
 
-def shared_items(rows: DataFrame, may_pair: Column | None = None, hot: Sequence[HotKey] | None = None) -> DataFrame:
+def shared_items(rows: DataFrame, may_pair: Column | bool = True, hot: Sequence[HotKey] | None = None) -> DataFrame:
     """Count the items (``shared``) of every two sets that have any in common, as ``set_id_a`` < ``set_id_b``.
 
     Other columns must describe the set; they come along with the same suffixes, and ``may_pair`` can
     test them. Sets meet only through an item they share, so disjoint ones are never compared, and an
     item that is in very many sets is spread over many tasks.
     """
-    met = fan_out_join(_side(rows, "a"), _side(rows, "b"), "item", hot).drop("item")
-    met = met.where(F.col("set_id_a") < F.col("set_id_b"))
-    if may_pair is not None:
-        met = met.where(may_pair)
-    return met.groupBy(*met.columns).agg(F.count("*").alias("shared"))
+    return _counted(_meetings(rows, rows, hot).where((F.col("set_id_a") < F.col("set_id_b")) & may_pair))
 
 
 def shared_items_where_sets_meet(rows: DataFrame, places: DataFrame) -> DataFrame:
@@ -72,6 +77,10 @@ class Similarity(NamedTuple):
         share, whole = self.min_jaccard.as_integer_ratio()
         return (shared >= self.min_shared) & (shared * whole >= union * share)
 
+    def is_met_by_pair(self, shared: Column) -> Column:
+        """The test for two sets of ``size_a`` and ``size_b`` items."""
+        return self.is_met(shared, F.col("size_a") + F.col("size_b") - shared)
+
 
 def similarity_links(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """Links (``set_id_a``, ``set_id_b``) that connect exactly what all similar pairs would connect.
@@ -97,41 +106,61 @@ def _similar_pairs(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """Exact similarity join by prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006).
 
     A set that must share k items can't share only its k - 1 most common ones. Those form its tail
-    and propose no pairs, so an item that is in nearly every set costs nothing. Pairs proposed by the
-    rarer items are completed by looking up the tail.
+    and propose no pairs, so an item that is in nearly every set costs nothing. Where an item still
+    proposes too many, two sets that both resemble its anchor are connected already and aren't paired.
     """
-    size_a, size_b = F.col("size_a"), F.col("size_b")
+    rows = materialize(_with_tails(rows, similarity))
+    heads = rows.where("frequency <= cut").drop("frequency")
+    hot = productive_keys(heads, heads, "item")
+    if not hot:
+        return _confirmed(_meetings(heads, heads, hot), rows, similarity)
 
-    def is_enough(shared: Column) -> Column:
-        return similarity.is_met(shared, size_a + size_b - shared)
+    crowded = heads.where(F.col("item").isin([key.values[0] for key in hot]))
+    anchors = materialize(crowded.groupBy("item").agg(F.min_by("set_id", F.xxhash64("set_id")).alias("anchor")))
+    sized = rows.select("set_id", "item", "size")
+    of_anchors = lookup(sized, anchors.select("anchor").toDF("set_id"), "set_id", "left_semi")
+    near_anchors = _counted(_meetings(of_anchors, sized)).where(similarity.is_met_by_pair(F.col("shared")))
+    near_anchors = materialize(near_anchors.select("set_id_a", "set_id_b"))
 
+    is_near = near_anchors.toDF("anchor", "set_id").withColumn("is_near", F.lit(True))
+    marked = materialize(lookup(lookup(heads, anchors, "item"), is_near, ["anchor", "set_id"]))
+    near, far = (marked.where(test).select(*heads.columns) for test in ("is_near", "is_near IS NULL"))
+    return _confirmed(_meetings(far, heads).unionByName(_meetings(near, far)), rows, similarity).union(near_anchors)
+
+
+def _with_tails(rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add each set's ``cut``, the frequency above which its items are in its tail, and the ``tail``'s length."""
     # One row per distinct frequency in a set, of which n memberships allow about the square root of 2n.
     levels = rows.groupBy("set_id", "size", "frequency").agg(F.count("*").alias("_items"))
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("frequency"))
-    commoner = F.col("_commoner")
     cuts = (
         levels.withColumn("_commoner", F.sum("_items").over(commonest_first) - F.col("_items"))
-        .where(~similarity.is_met(commoner, F.col("size")))
+        .where(~similarity.is_met(F.col("_commoner"), F.col("size")))
         .groupBy("set_id")
-        .agg(F.min("frequency").alias("cut"), F.max(commoner).alias("tail"))
+        .agg(F.min("frequency").alias("cut"), F.max("_commoner").alias("tail"))
     )
-    rows = materialize(lookup(rows, cuts, "set_id", "inner"))
-    in_tail = F.col("frequency") > F.col("cut")
+    return lookup(rows, cuts, "set_id", "inner")
+
 
-    # Every shared item that wasn't counted lies in the tail of the set with the lower cut.
+def _confirmed(meetings: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs that are similar once their tails are looked up too.
+
+    Every shared item that wasn't met lies in the tail of the set with the lower cut.
+    """
+    a, b, shared = F.col("set_id_a"), F.col("set_id_b"), F.col("shared")
     a_is_cut_first = F.col("cut_a") <= F.col("cut_b")
+    unseen = F.when(a_is_cut_first, F.col("tail_a")).otherwise(F.col("tail_b"))
     proposed = materialize(
-        shared_items(rows.where(~in_tail).drop("frequency"), is_enough(F.least(size_a, size_b)))
-        .where(is_enough(F.col("shared") + F.when(a_is_cut_first, F.col("tail_a")).otherwise(F.col("tail_b"))))
-        .withColumn("set_id", F.when(a_is_cut_first, F.col("set_id_a")).otherwise(F.col("set_id_b")))
+        _counted(meetings.where((a < b) & similarity.is_met_by_pair(F.least("size_a", "size_b"))))
+        .where(similarity.is_met_by_pair(shared + unseen))
+        .withColumn("set_id", F.when(a_is_cut_first, a).otherwise(b))
     )
-    pair = ["set_id_a", "set_id_b", "size_a", "size_b"]
-    other_set = F.when(F.col("set_id") == F.col("set_id_a"), F.col("set_id_b")).otherwise(F.col("set_id_a"))
+    pair, tails = ["set_id_a", "set_id_b", "size_a", "size_b"], rows.where("frequency > cut").select("set_id", "item")
     found_in_tail = (
-        fan_out_join(proposed.select(*pair, "set_id"), rows.where(in_tail).select("set_id", "item"), "set_id")
-        .withColumn("set_id", other_set)
+        fan_out_join(proposed.select(*pair, "set_id"), tails, "set_id")
+        .withColumn("set_id", F.when(F.col("set_id") == a, b).otherwise(a))
         .join(rows, ["set_id", "item"], "left_semi")
         .select(*pair, F.lit(1).alias("shared"))
     )
-    totals = proposed.select(*pair, "shared").union(found_in_tail).groupBy(*pair).agg(F.sum("shared").alias("shared"))
-    return totals.where(is_enough(F.col("shared"))).select("set_id_a", "set_id_b")
+    totals = proposed.select(*pair, shared).union(found_in_tail).groupBy(*pair).agg(F.sum(shared).alias("shared"))
+    return totals.where(similarity.is_met_by_pair(shared)).select(a, b)

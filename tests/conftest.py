@@ -62,4 +62,4 @@ def as_if_large(spark):
 def at_any_size(request, spark):
     """Run a test twice: with the plans for small data, and with those for large data."""
     with settings(spark, LARGE_DATA_SETTINGS if request.param == "large" else {}):
-        yield
+        yield request.param

@@ -198,11 +198,25 @@ def test_similarity_links_are_the_similar_pairs_of_originals_and_one_link_per_co
     originals = sorted(set(range(len(sets))) - {place for _, place in copies})
 
     links = rows(similarity_links(as_rows(spark, sets, "set_id int, item long"), Similarity(Fraction(3, 10), 2)))
-    assert links == sorted(copies + [(a, b) for a, b in combinations(originals, 2) if are_similar(sets[a], sets[b])])
+    expected = sorted(copies + [(a, b) for a, b in combinations(originals, 2) if are_similar(sets[a], sets[b])])
+    if at_any_size == "small":
+        assert links == expected
+    # With crowded items, a similar pair may instead be joined through an anchor that both resemble.
+    anchors_of = {place: {place} | {a for a, b in links if b == place} for place in range(len(sets))}
+    assert all(anchors_of[a] & anchors_of[b] for a, b in expected)
+    assert all(are_similar(sets[a], sets[b]) for a, b in links)
     all_pairs = [(a, b) for a, b in combinations(range(len(sets)), 2) if are_similar(sets[a], sets[b])]
     assert components_of(links) == components_of(all_pairs)
 
 
+def test_near_copies_are_linked_to_anchors_instead_of_to_each_other(spark, as_if_large):
+    random = Random(8)
+    sets = [set(random.sample(range(20), 16)) for _ in range(120)]
+    links = rows(similarity_links(as_rows(spark, sets, "set_id int, item long"), Similarity(Fraction(3, 10), 2)))
+    assert components_of(links) == dict.fromkeys(range(120), 0)
+    assert len(links) < 6 * len(sets)
+
+
 def test_components_of_a_chain_a_star_and_scattered_links(spark, at_any_size):
     random = Random(3)
     links = [(n, n + 1) for n in range(40)] + [(500, n) for n in range(400, 460)] + [(900, 900)]
