@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hemicycle.analytics.spending import RECEIPT_COLUMNS
 from hemicycle.functions.columns import any_of
 from hemicycle.functions.money import money
-from hemicycle.operators.joins import lookup
+from hemicycle.operators.joins import Lookup, lookup
 from hemicycle.operators.outliers import clip_outliers, group_moments, innermost_limits, is_beyond, zscore
 from hemicycle.silver.layer import Silver
 from hemicycle.sources.scratch import materialize
@@ -39,25 +39,30 @@ def peer_moments(expenses: DataFrame, members: DataFrame) -> DataFrame:
     return group_moments(amounts_by_state(expenses, members), PEERS, "valor_liquido")
 
 
-def _suspects(silver: Silver, threshold: float, details: Sequence[str] = (), also: Column | bool = False) -> DataFrame:
+def reused_amounts(silver: Silver, *details: str) -> DataFrame:
+    """Every expense's key, category, amount and the named further columns, prepared for several reads."""
+    amounts = silver.expenses.select("id_deputado", "cod_documento", "tipo_despesa", "valor_liquido", *details)
+    return silver.for_reuse(amounts)
+
+
+def _suspects(silver: Silver, amounts: DataFrame, threshold: float, also: Column | bool = False) -> DataFrame:
     """The expenses that may be beyond the threshold or meet ``also``, with member, peer moments and ``zscore``.
 
-    Most amounts are ordinary in every state. Their category tells that, so they never meet the members.
+    Most amounts are ordinary in every state. Their category tells that, so they meet the members only once.
     """
-    priced = silver.expenses.select("id_deputado", "cod_documento", "tipo_despesa", "valor_liquido", *details)
-    priced = silver.for_reuse(priced)
-    moments, amount = materialize(peer_moments(priced, silver.members)), F.col("valor_liquido")
-    unusual = lookup(priced, innermost_limits(moments, "tipo_despesa", threshold), "tipo_despesa").where(
+    members, amount = Lookup(amounts, silver.member_labels, "id_deputado"), F.col("valor_liquido")
+    located = members.join(amounts.select("id_deputado", "cod_documento", "tipo_despesa", amount))
+    moments = materialize(group_moments(located, PEERS, "valor_liquido"))
+    unusual = lookup(amounts, innermost_limits(moments, "tipo_despesa", threshold), "tipo_despesa").where(
         (amount < F.col("low")) | (amount > F.col("high")) | also
     )
-    labelled = lookup(unusual.drop("low", "high"), silver.member_labels, "id_deputado")
-    return lookup(labelled, moments, PEERS).withColumn("zscore", zscore(amount))
+    return lookup(members.join(unusual.drop("low", "high")), moments, PEERS).withColumn("zscore", zscore(amount))
 
 
 def by_zscore(silver: Silver, threshold: float = Z_THRESHOLD) -> DataFrame:
     """Expenses more than ``threshold`` sample standard deviations above or below their peers' mean."""
-    flagged = _suspects(silver, threshold, RECEIPT_COLUMNS).where(is_beyond("zscore", threshold))
-    return flagged.select(
+    suspects = _suspects(silver, reused_amounts(silver, *RECEIPT_COLUMNS), threshold)
+    return suspects.where(is_beyond("zscore", threshold)).select(
         "id_deputado",
         "cod_documento",
         "nome",
@@ -72,9 +77,10 @@ def by_zscore(silver: Silver, threshold: float = Z_THRESHOLD) -> DataFrame:
     )
 
 
-def keys_by_zscore(silver: Silver, threshold: float = Z_THRESHOLD) -> DataFrame:
-    """Only the member and document code of those expenses, which takes less reading."""
-    return _suspects(silver, threshold).where(is_beyond("zscore", threshold)).select("id_deputado", "cod_documento")
+def keys_by_zscore(silver: Silver, amounts: DataFrame, threshold: float = Z_THRESHOLD) -> DataFrame:
+    """Only the member and document code of those expenses, for a caller that has the :func:`reused_amounts`."""
+    flagged = _suspects(silver, amounts, threshold).where(is_beyond("zscore", threshold))
+    return flagged.select("id_deputado", "cod_documento")
 
 
 def guarded(
@@ -86,7 +92,7 @@ def guarded(
         for category, ceiling in ceilings.items()
     )
     return (
-        _suspects(silver, threshold, also=over_ceiling)
+        _suspects(silver, reused_amounts(silver), threshold, also=over_ceiling)
         .select(
             "id_deputado",
             "cod_documento",

@@ -89,13 +89,14 @@ def absenteeism(silver: Silver) -> DataFrame:
 
 def scorecard(silver: Silver) -> DataFrame:
     """One row per identified member: caucuses, attendances, votes, spending and anomalous expenses."""
+    amounts = anomalies.reused_amounts(silver)
     counted = {
         "n_frentes": silver.memberships,
         "n_presencas": silver.attendance,
         "n_votos": silver.votes,
-        "n_anomalias": anomalies.keys_by_zscore(silver),
+        "n_anomalias": anomalies.keys_by_zscore(silver, amounts),
     }
-    spending = silver.expenses.groupBy("id_deputado").agg(
+    spending = amounts.groupBy("id_deputado").agg(
         F.count("*").alias("n_despesas"), money_sum("valor_liquido").alias("valor_total")
     )
     members = silver.member_labels.where(F.isnotnull("id_deputado"))

@@ -6,13 +6,14 @@ needs at least two such votes; abstentions and other kinds of vote don't count.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemicycle.analytics.caucuses import member_sets
-from hemicycle.operators.bridges import shared_tallies
+from hemicycle.operators.bridges import Tallies
 from hemicycle.operators.joins import fan_out_join, lookup, with_totals
 from hemicycle.operators.overlap import first_of_equals, shared_items_where_sets_meet
 from hemicycle.silver.layer import Silver
@@ -35,10 +36,10 @@ class VoteLabels:
         }
 
 
-def cohesion() -> Column:
-    """The cohesion of a tally with the columns ``sim`` and ``nao``; null under two votes."""
-    total = F.col("sim") + F.col("nao")
-    return F.when(total >= 2, F.greatest("sim", "nao") / total)
+def cohesion(tally: Column | None = None) -> Column:
+    """The cohesion of a struct of ``sim`` and ``nao``, by default of these columns; null under two votes."""
+    yes, no = (F.col(name) if tally is None else tally[name] for name in ("sim", "nao"))
+    return F.when(yes + no >= 2, F.greatest(yes, no) / (yes + no))
 
 
 def counted_votes(silver: Silver, labels: VoteLabels = VoteLabels()) -> DataFrame:
@@ -65,29 +66,25 @@ def _tallies(votes: DataFrame, group: str) -> DataFrame:
     )
 
 
-def caucus_tallies(silver: Silver, votes: DataFrame, *further_measures: str) -> DataFrame:
-    """Tally and cohesion per ballot and caucus, counting each vote in every caucus of its voter."""
+def _caucus_totals(
+    silver: Silver, votes: DataFrame, scores: Callable[[Column], Mapping[str, Column]], *further_measures: str
+) -> DataFrame:
+    """Sum the scores of each caucus's tallies over its ballots, counting each vote in every caucus of its voter."""
     measures = ["sim", "nao", *further_measures]
-    tallies = shared_tallies(
-        votes.select("id_votacao", "id_deputado", *measures),
-        silver.memberships.select("id_frente", "id_deputado"),
-        via="id_deputado",
-        occasion="id_votacao",
-        group="id_frente",
-        measures=measures,
-    )
-    return tallies.withColumn("alinhamento", cohesion())
+    seats = silver.memberships.select("id_frente", "id_deputado")
+    tallies = Tallies(via="id_deputado", occasion="id_votacao", group="id_frente", measures=measures)
+    return tallies.totals(votes.select("id_votacao", "id_deputado", *measures), seats, scores)
 
 
-def _mean_cohesion(tallies: DataFrame, group: str) -> DataFrame:
-    return tallies.groupBy(group).agg(
-        F.avg("alinhamento").alias("alinhamento_medio"), F.count("*").alias("qtd_votacoes")
-    )
+def _mean_over_ballots(total: str) -> Column:
+    """The mean of cohesions from their sum, which rounding must not push out of their range."""
+    return F.least(F.greatest(F.col(total) / F.col("qtd_votacoes"), F.lit(0.5)), F.lit(1.0)).alias(total)
 
 
 def party_cohesion(silver: Silver, labels: VoteLabels = VoteLabels()) -> DataFrame:
     """Each party's mean cohesion over its ballots, by the party recorded on the vote."""
-    return _mean_cohesion(ballot_cohesion(silver, labels=labels), "sigla_partido")
+    parties = ballot_cohesion(silver, labels=labels).groupBy("sigla_partido")
+    return parties.agg(F.avg("alinhamento").alias("alinhamento_medio"), F.count("*").alias("qtd_votacoes"))
 
 
 def party_loyalty(silver: Silver, labels: VoteLabels = VoteLabels()) -> DataFrame:
@@ -111,27 +108,32 @@ def party_loyalty(silver: Silver, labels: VoteLabels = VoteLabels()) -> DataFram
 
 def caucus_cohesion(silver: Silver, labels: VoteLabels = VoteLabels()) -> DataFrame:
     """Each caucus's mean cohesion over its ballots."""
-    means = _mean_cohesion(caucus_tallies(silver, _reused_votes(silver, labels)), "id_frente")
+    totals = _caucus_totals(
+        silver,
+        _reused_votes(silver, labels),
+        lambda tally: {"alinhamento_medio": cohesion(tally), "qtd_votacoes": F.lit(1)},
+    )
+    means = totals.select("id_frente", _mean_over_ballots("alinhamento_medio"), "qtd_votacoes")
     return means.join(silver.caucus_names, "id_frente", "left")
 
 
 def weighted_cohesion(silver: Silver, labels: VoteLabels = VoteLabels()) -> DataFrame:
     """Cohesion of parties and caucuses with each ballot weighted by its voters, so tiny turnouts count little."""
 
-    def weighted(tallies: DataFrame, kind: str, group: str) -> DataFrame:
-        votes = F.sum(F.col("sim") + F.col("nao"))
-        totals = tallies.groupBy(group).agg(
-            F.count("*").alias("qtd_votacoes"),
-            votes.alias("votos"),
-            (F.sum(F.greatest("sim", "nao")) / votes).alias("alinhamento_ponderado"),
-        )
+    def scores(tally: Column) -> dict[str, Column]:
+        yes, no = tally["sim"], tally["nao"]
+        return {"qtd_votacoes": F.lit(1), "votos": yes + no, "majority": F.greatest(yes, no)}
+
+    def weighted(totals: DataFrame, kind: str, group: str) -> DataFrame:
         label = [F.lit(kind).alias("group_kind"), F.col(group).cast("string").alias("group_id")]
-        return totals.select(*label, "qtd_votacoes", "votos", "alinhamento_ponderado")
+        share = (F.col("majority") / F.col("votos")).alias("alinhamento_ponderado")
+        return totals.select(*label, "qtd_votacoes", "votos", share)
 
     counted = _reused_votes(silver, labels, "sigla_partido")
-    parties = weighted(_tallies(counted, "sigla_partido"), "partido", "sigla_partido")
-    caucuses = weighted(caucus_tallies(silver, counted), "frente", "id_frente")
-    return parties.unionByName(caucuses)
+    sums = (F.sum(score).alias(name) for name, score in scores(F.struct("sim", "nao")).items())
+    parties = _tallies(counted, "sigla_partido").groupBy("sigla_partido").agg(*sums)
+    caucuses = _caucus_totals(silver, counted, scores)
+    return weighted(parties, "partido", "sigla_partido").unionByName(weighted(caucuses, "frente", "id_frente"))
 
 
 def caucus_vs_party_cohesion(silver: Silver, labels: VoteLabels = VoteLabels()) -> DataFrame:
@@ -139,57 +141,73 @@ def caucus_vs_party_cohesion(silver: Silver, labels: VoteLabels = VoteLabels())
 
     A caucus that scores above its parties unites its members beyond what party lines explain.
     """
+
+    def scores(tally: Column) -> dict[str, Column]:
+        has_benchmark = tally["party_votes"] > 0
+        return {
+            "qtd_votacoes": F.when(has_benchmark, 1),
+            "alinhamento_frente": F.when(has_benchmark, cohesion(tally)),
+            "alinhamento_partidos": F.try_divide(tally["party_cohesion"], tally["party_votes"]),
+        }
+
     on, counted = ["id_votacao", "sigla_partido"], _reused_votes(silver, labels, "sigla_partido")
     of_party = _tallies(counted, "sigla_partido").select(
         *on, F.col("alinhamento").alias("party_cohesion"), F.lit(1).alias("party_votes")
     )
     votes = materialize(lookup(counted, of_party, on).drop("sigla_partido"))
-    return (
-        caucus_tallies(silver, votes, "party_cohesion", "party_votes")
-        .where(F.col("party_votes") > 0)
-        .groupBy("id_frente")
-        .agg(
-            F.count("*").alias("qtd_votacoes"),
-            F.avg("alinhamento").alias("alinhamento_frente"),
-            F.avg(F.col("party_cohesion") / F.col("party_votes")).alias("alinhamento_partidos"),
-        )
-    )
+    totals = _caucus_totals(silver, votes, scores, "party_cohesion", "party_votes").where("qtd_votacoes > 0")
+    means = map(_mean_over_ballots, ("alinhamento_frente", "alinhamento_partidos"))
+    return totals.select("id_frente", "qtd_votacoes", *means)
 
 
 def opposed_caucuses(silver: Silver, min_ballots: int = 5, labels: VoteLabels = VoteLabels()) -> DataFrame:
     """Caucuses that share members and yet take opposite sides in most ballots where both take one.
 
-    Only caucuses with a common member are compared. Of those with the same members, which always agree
-    with each other, only the first is, and the others inherit its opponents.
+    Caucuses with the same record of sides can't be opposed, and have the same opponents. So only records are
+    compared, and only those whose caucuses have a member in common. Members are counted for opposed ones alone.
     """
-    sides = _sides_as_bits(caucus_tallies(silver, _reused_votes(silver, labels)))
-    active = (
-        sides.groupBy("set_id")
-        .agg(F.count("*").alias("words"), F.sum(F.bit_count("took_side")).alias("ballots"))
-        .where(F.col("ballots") >= min_ballots)
-        .drop("ballots")
-    )
-    all_seats = silver.for_reuse(member_sets(silver))
-    equals = materialize(first_of_equals(all_seats).join(active, "set_id"))
-    seats = materialize(lookup(all_seats, equals.where("set_id = first").drop("first"), "set_id", "inner"))
-    pairs = shared_items_where_sets_meet(seats, sides.select("set_id", F.col("word").alias("place")))
+    seats = materialize(member_sets(silver))
+    sides, records = _records(seats, _reused_votes(silver, labels), min_ballots)
+    seats = materialize(lookup(seats, records, "set_id", "inner"))
+    of_records = materialize(seats.select(F.col("record").alias("set_id"), "item", "words").distinct())
+    pairs = shared_items_where_sets_meet(of_records, sides.select("set_id", F.col("word").alias("place")))
 
     ballots, opposite = F.col("qtd_votacoes"), F.col("qtd_opostas")
     opposed = materialize(_compared(pairs, sides).where((ballots >= min_ballots) & (2 * opposite > ballots)))
+    members = of_records.drop("words")
+    shared = fan_out_join(opposed, members, "set_id")
+    shared = lookup(shared, members.toDF("rival", "item"), ["rival", "item"], "left_semi")
     for end in ("set_id", "rival"):
-        copies = equals.select("first", F.col("set_id").alias(end))
-        opposed = fan_out_join(opposed.withColumnRenamed(end, "first"), copies, "first").drop("first")
+        holders = seats.select("record", "item", F.col("set_id").alias(end))
+        shared = materialize(shared.withColumnRenamed(end, "record"))
+        shared = fan_out_join(shared, holders, ["record", "item"]).drop("record")
     in_order = [F.least("set_id", "rival").alias("id_frente_a"), F.greatest("set_id", "rival").alias("id_frente_b")]
-    return opposed.select(*in_order, "n_comuns", ballots, opposite)
+    counted = shared.groupBy(*in_order, ballots, opposite).agg(F.count("*").alias("n_comuns"))
+    return counted.select("id_frente_a", "id_frente_b", "n_comuns", ballots, opposite)
+
+
+def _records(seats: DataFrame, votes: DataFrame, min_ballots: int) -> tuple[DataFrame, DataFrame]:
+    """The sides of some caucuses, and for each that took enough, its ``record``: one of those with the same sides.
+
+    Of caucuses that differ only in members who never vote, just the first is tallied.
+    """
+    voters = votes.select(F.col("id_deputado").alias("item")).distinct()
+    seats = materialize(lookup(seats, voters, "item", "left_semi"))
+    equals = materialize(first_of_equals(seats))
+    sides = _sides_as_bits(votes, materialize(lookup(seats, equals.where("set_id = first"), "set_id", "left_semi")))
+
+    lengths = sides.groupBy("set_id").agg(F.count("*").alias("words"), F.sum(F.bit_count("took_side")).alias("taken"))
+    words = sides.select("set_id", F.struct("word", "took_side", "said_yes").alias("item"))
+    records = first_of_equals(words).join(lengths.where(F.col("taken") >= min_ballots), "set_id")
+    records = records.drop("taken").toDF("first", "record", "words")
+    return sides, lookup(equals, records, "first", "inner").drop("first")
 
 
 def _compared(pairs: DataFrame, sides: DataFrame) -> DataFrame:
     """Count each pair's common and opposite sides, 64 ballots at a time, along the shorter of its two records."""
     a, b, a_is_shorter = F.col("set_id_a"), F.col("set_id_b"), F.col("words_a") <= F.col("words_b")
     pairs = pairs.select(
-        F.when(a_is_shorter, a).otherwise(b).alias("set_id"),
-        F.when(a_is_shorter, b).otherwise(a).alias("rival"),
-        F.col("shared").alias("n_comuns"),
+        F.when(a_is_shorter, a).otherwise(b).alias("set_id"), F.when(a_is_shorter, b).otherwise(a).alias("rival")
     )
     rivals = sides.toDF("rival", "word", "rival_took_side", "rival_said_yes")
     words = lookup(fan_out_join(materialize(pairs), sides, "set_id"), rivals, ["rival", "word"], "inner")
@@ -200,15 +218,16 @@ def _compared(pairs: DataFrame, sides: DataFrame) -> DataFrame:
     )
 
 
-def _sides_as_bits(tallies: DataFrame) -> DataFrame:
+def _sides_as_bits(votes: DataFrame, seats: DataFrame) -> DataFrame:
     """Per caucus (``set_id``) and ``word`` of 64 ballots, bits for where it ``took_side`` and ``said_yes``."""
-    yes, no = F.col("sim"), F.col("nao")
-    decided = materialize(tallies.where(yes != no).select("id_votacao", "id_frente", (yes > no).alias("for_yes")))
-    ballots = decided.select("id_votacao").distinct().orderBy("id_votacao")
+    ballots = votes.select("id_votacao").distinct().orderBy("id_votacao")
     slots = materialize(ballots.withColumn("slot", F.monotonically_increasing_id()))
-    bit = F.expr("shiftleft(1L, int(slot & 63))")
+    votes = lookup(votes, slots, "id_votacao", "inner", null_safe=True).withColumnRenamed("id_deputado", "item")
+    tallies = Tallies(via="item", occasion="slot", group="set_id", measures=["sim", "nao"])
+    yes, no, bit = F.col("sim"), F.col("nao"), F.expr("shiftleft(1L, int(slot & 63))")
     return materialize(
-        lookup(decided, slots, "id_votacao", "inner", null_safe=True)
-        .groupBy(F.col("id_frente").alias("set_id"), F.shiftright("slot", 6).alias("word"))
-        .agg(F.bit_or(bit).alias("took_side"), F.bit_or(F.when(F.col("for_yes"), bit).otherwise(0)).alias("said_yes"))
+        tallies.listed(votes.drop("id_votacao"), seats)
+        .where(yes != no)
+        .groupBy("set_id", F.shiftright("slot", 6).alias("word"))
+        .agg(F.bit_or(bit).alias("took_side"), F.bit_or(F.when(yes > no, bit).otherwise(0)).alias("said_yes"))
     )

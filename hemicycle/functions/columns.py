@@ -6,7 +6,7 @@ import operator
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -30,6 +30,17 @@ def any_null(names: Iterable[str]) -> Column:
     return any_of(F.isnull(name) for name in names)
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all the columns of a row that Spark can hash."""
+    return F.xxhash64(*(quoted(name) for name, kind in rows.dtypes if "variant" not in kind and "map<" not in kind))
+
+
+def set_fingerprint(item: Column | str) -> Column:
+    """Aggregate distinct items, nulls apart, into 128 bits that are equal for equal sets."""
+    halves = (F.bit_xor(F.when(F.isnotnull(item), F.xxhash64(F.lit(half), item))) for half in (0, 1))
+    return F.concat_ws(":", *halves)
+
+
 def distinct_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
     """Add underscores to names until they differ, ignoring case, from each other and from ``taken``."""
     used = {"", *(name.lower() for name in taken)}

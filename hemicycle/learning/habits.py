@@ -83,7 +83,7 @@ def _scores(traits: DataFrame, surprises: DataFrame) -> DataFrame:
     )
 
 
-def unusual_claims(silver: Silver, top: int | None = 100, z_threshold: float = Z_THRESHOLD) -> DataFrame:
+def unusual_claims(silver: Silver, top: int | None = None, z_threshold: float = Z_THRESHOLD) -> DataFrame:
     """Rank the claims that the z-score test passes by how far they depart from their member's habits.
 
     ``score`` adds up the surprise, in nats, of the claim's amount and supplier within its category, of

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hemicycle.analytics.voting import VoteLabels, counted_votes
 from hemicycle.operators.joins import lookup, with_totals
 from hemicycle.silver.layer import Silver
-from hemicycle.sources.scratch import materialize
+from hemicycle.sources.scratch import discard, materialize
 
 _GRID = 2**12
 # Keeps a ballot with few or like-minded voters from getting a steep slope.
@@ -57,7 +57,9 @@ def _fit_axis(choices: DataFrame, passes: int, seed: int) -> DataFrame:
     agreement = _on_grid(F.coalesce(F.try_divide(F.sum(slope * unexplained), scale), F.lit(0.0)))
     for _ in range(passes):
         lines = lookup(choices, points.drop("n_votos"), "id_deputado", "inner").groupBy("id_votacao").agg(*line)
-        points = _per_member(choices, lines, agreement.alias("ideal_point"))
+        refined = _per_member(choices, lines, agreement.alias("ideal_point"))
+        discard(points)
+        points = refined
     return points
 
 

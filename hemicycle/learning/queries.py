@@ -33,5 +33,5 @@ def disallowance_risk(
 
 
 def expense_pattern_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred claims that depart most from their member's habits while passing the z-score test."""
+    """Every claim that passes the z-score test, ranked by how far it departs from its member's habits."""
     return habits.unusual_claims(Silver.over_raw(spark, data_dir))

@@ -1,60 +1,123 @@
-"""Summing facts over a many-to-many bridge."""
+"""Summing facts over a many-to-many bridge.
+
+``facts`` has one row per occasion and member, and the bridge one per group and member. A tally is the sum
+of the facts of one group's members on one occasion. It counts only if at least two members have a fact.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hemicycle.operators.joins import HotKey, fan_out_join, lookup, productive_keys
-from hemicycle.operators.sizes import has_small_input
+from hemicycle.functions.columns import set_fingerprint
+from hemicycle.operators.joins import fan_out_join, heaviest_key, hot_and_cold, lookup, productive_keys, tiled_join
 from hemicycle.sources.scratch import materialize
 
+_MEMBERS = "_members"
+
+
+@dataclass(frozen=True)
+class Tallies:
+    """Which columns are the member (``via``), the ``occasion``, the ``group`` and the ``measures`` to sum."""
+
+    via: str
+    occasion: str
+    group: str
+    measures: Sequence[str]
+
+    def listed(self, facts: DataFrame, bridge: DataFrame) -> DataFrame:
+        """One row per tally. The joined rows are never stored, and each task sums its own before the shuffle.
+
+        A member who is in most occasions and most groups would alone yield the product of the two. One
+        member can't make a tally count, though. So the heaviest is kept out of the join and is added
+        afterwards to the tallies that others began.
+        """
+        cell, hot = [self.occasion, self.group], productive_keys(facts, bridge, self.via)
+        if hot is None:
+            return self._summed(self._packed_join(facts, bridge), cell).where(_counts()).drop(_MEMBERS)
+
+        is_heaviest = F.col(self.via) == heaviest_key(hot)[0]
+        (hot_facts, cold_facts), (hot_seats, cold_seats) = hot_and_cold(facts, hot), hot_and_cold(bridge, hot)
+        heavy = tiled_join(hot_facts.where(~is_heaviest), hot_seats.where(~is_heaviest), self.via, hot)
+        tallies = self._summed(self._packed_join(cold_facts, cold_seats).unionByName(heavy), cell)
+        its_groups = bridge.where(is_heaviest).select(self.group, F.lit(True).alias("_belongs"))
+        its_fact = F.struct(F.lit(1).alias(_MEMBERS), *self.measures).alias("_fact")
+        its_facts = facts.where(is_heaviest).select(self.occasion, its_fact)
+        tallies = lookup(tallies, its_groups, self.group, null_safe=True)
+        tallies = lookup(tallies, its_facts, self.occasion, null_safe=True)
+        whole = self._plus(F.when(F.col("_belongs"), F.col("_fact")))
+        return tallies.select(*cell, *whole).where(_counts()).drop(_MEMBERS)
+
+    def totals(
+        self, facts: DataFrame, bridge: DataFrame, scores: Callable[[Column], Mapping[str, Column]]
+    ) -> DataFrame:
+        """For each group with a tally, the sums of the ``scores`` that are made from a struct of a tally's measures.
+
+        Hot members would yield a tally for nearly every occasion and group. So groups with the same hot members
+        form a class, as do occasions on which those members did the same, and only classes are tallied. The
+        cells in which another member has a fact then correct the result of their class.
+        """
+
+        def scored(tally: Column) -> dict[str, Column]:
+            return {name: F.when(_counts(tally), score) for name, score in scores(tally).items()}
+
+        def sums(rows: DataFrame, by: str, values: Mapping[str, Column]) -> DataFrame:
+            return rows.groupBy(by).agg(*(F.sum(value).alias(name) for name, value in values.items()))
+
+        cell, own = [self.occasion, self.group], F.struct(_MEMBERS, *self.measures)
+        hot = productive_keys(facts, bridge, self.via)
+        if hot is None:
+            return sums(self._summed(self._packed_join(facts, bridge), cell).where(_counts()), self.group, scores(own))
+
+        (hot_facts, cold_facts), (hot_seats, cold_seats) = hot_and_cold(facts, hot), hot_and_cold(bridge, hot)
+        classes = ["_occasion_class", "_group_class"]
+        occasions, class_facts = _classes(hot_facts, self.occasion, [self.via, *self.measures], classes[0])
+        groups, class_seats = _classes(hot_seats, self.group, [self.via], classes[1])
+        class_tallies = materialize(self._summed(fan_out_join(class_facts, class_seats, self.via), classes))
+
+        weights = occasions.groupBy(classes[0]).agg(F.count("*").alias("_weight"))
+        weighted = {name: score * F.col("_weight") for name, score in scores(own).items()}
+        of_class = sums(lookup(class_tallies.where(_counts()), weights, classes[0]), classes[1], weighted)
+        inherited = lookup(groups, of_class, classes[1], "inner").drop(classes[1])
+
+        cells = materialize(self._summed(self._packed_join(cold_facts, cold_seats), cell))
+        cells = lookup(lookup(cells, occasions, self.occasion, null_safe=True), groups, self.group, null_safe=True)
+        cells = lookup(cells, class_tallies.select(*classes, own.alias("_hot")), classes)
+        whole, before = F.struct(*self._plus(F.col("_hot"))), scored(F.col("_hot"))
+        changes = (
+            (F.zeroifnull(score) - F.zeroifnull(before[name])).alias(name) for name, score in scores(whole).items()
+        )
+        corrections = cells.where(_counts(whole)).select(self.group, *changes)
+        return sums(inherited.unionByName(corrections), self.group, {name: F.col(name) for name in before})
+
+    def _summed(self, joined: DataFrame, cell: Sequence[str]) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in self.measures)
+        return joined.groupBy(*cell).agg(F.count("*").alias(_MEMBERS), *sums)
+
+    def _plus(self, other: Column) -> list[Column]:
+        names = [_MEMBERS, *self.measures]
+        return [F.coalesce(F.col(name) + other[name], name, other[name]).alias(name) for name in names]
+
+    def _packed_join(self, facts: DataFrame, bridge: DataFrame) -> DataFrame:
+        """Each fact once for every group of its member, none of whom is hot.
+
+        Such a member has a bounded number of groups. They travel with the fact as one list, which is unpacked
+        only after each occasion's facts are together, so that the rows collapse where they are made.
+        """
+        groups = F.collect_list(F.struct(self.group)).alias("_groups")
+        lists = bridge.where(F.isnotnull(self.via)).groupBy(self.via).agg(groups)
+        return facts.join(lists, self.via).hint("rebalance", self.occasion).select(*facts.columns, F.inline("_groups"))
+
+
+def _counts(tally: Column | None = None) -> Column:
+    return (F.col(_MEMBERS) if tally is None else tally[_MEMBERS]) >= 2
+
 
-def shared_tallies(
-    facts: DataFrame, bridge: DataFrame, via: str, occasion: str, group: str, measures: Sequence[str]
-) -> DataFrame:
-    """Sum ``measures`` for each occasion and group in which at least two members have a fact.
-
-    ``facts`` has one row per ``occasion`` and member (``via``), ``bridge`` one per ``group`` and
-    member. The joined rows are never stored, and each task sums its own before the shuffle.
-
-    A member who is in most occasions and most groups would alone yield the product of the two. One
-    member can't make a tally count, though. So the heaviest is kept out of the join and is added
-    afterwards to the tallies that others began.
-    """
-    hot = productive_keys(facts, bridge, via)
-    sums = [F.count("*").alias("_members"), *(F.sum(name).alias(name) for name in measures)]
-    if not hot:
-        tallies = _joined(facts, bridge, via, occasion, hot).groupBy(occasion, group).agg(*sums)
-        return tallies.where(F.col("_members") >= 2).drop("_members")
-
-    is_heaviest = F.col(via) == hot[0].values[0]
-    others = _joined(facts.where(~is_heaviest), bridge.where(~is_heaviest), via, occasion, hot[1:])
-    tallies = materialize(others.groupBy(occasion, group).agg(*sums))
-    its_groups = bridge.where(is_heaviest).select(group, F.lit(True).alias("_belongs"))
-    its_facts = facts.where(is_heaviest).select(occasion, F.struct(*measures).alias("_fact"))
-    tallies = lookup(lookup(tallies, its_groups, group, null_safe=True), its_facts, occasion, null_safe=True)
-    addition = F.when(F.col("_belongs"), F.col("_fact"))
-    return tallies.where((F.col("_members") >= 2) | addition.isNotNull()).select(
-        occasion,
-        group,
-        *(F.coalesce(F.col(name) + addition[name], name, addition[name]).alias(name) for name in measures),
-    )
-
-
-def _joined(facts: DataFrame, bridge: DataFrame, via: str, occasion: str, hot: Sequence[HotKey]) -> DataFrame:
-    """Each fact once for every group of its member.
-
-    A member who isn't hot has a bounded number of groups. They travel with the fact as one list, which
-    is unpacked only after each occasion's facts are together, so that the rows collapse where they are made.
-    """
-    is_hot = F.col(via).isin([key.values[0] for key in hot])
-    details = F.struct(*(name for name in bridge.columns if name != via))
-    lists = bridge.where(F.isnotnull(via) & ~is_hot).groupBy(via).agg(F.collect_list(details).alias("_groups"))
-    packed = facts.where(~is_hot).join(lists, via)
-    if not has_small_input(facts):
-        packed = packed.hint("rebalance", occasion)
-    joined = packed.select(*facts.columns, F.inline("_groups"))
-    return joined.unionByName(fan_out_join(facts.where(is_hot), bridge.where(is_hot), via, hot)) if hot else joined
+def _classes(rows: DataFrame, owner: str, content: Sequence[str], name: str) -> tuple[DataFrame, DataFrame]:
+    """The class of each owner, which it shares with all that have the same rows, and the rows of each class."""
+    rows = materialize(rows)
+    owners = materialize(rows.groupBy(owner).agg(set_fingerprint(F.to_json(F.struct(*content))).alias(name)))
+    return owners, materialize(lookup(rows, owners, owner, null_safe=True).select(name, *content).distinct())

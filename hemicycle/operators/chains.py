@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemicycle.operators.joins import lookup
-from hemicycle.sources.scratch import materialize
+from hemicycle.sources.scratch import discard, materialize
 
 # At most 2 ** 8 consecutive steps of a chain are gathered in one row.
 _BLOCK_BITS = 8
@@ -41,7 +41,9 @@ def follow_chains(hops: DataFrame, chain: Sequence[str], start: int) -> DataFram
         before = F.struct(*joined).alias("_before")
         unfinished = legs.where("goes_on").select(*chain, F.col("target").alias("entry"), before)
         extended = lookup(unfinished, legs, [*chain, "entry"], "inner", null_safe=True).withColumns(joined)
-        legs = materialize(legs.where("NOT goes_on").unionByName(extended.drop("_before")))
+        longer = materialize(legs.where("NOT goes_on").unionByName(extended.drop("_before")))
+        discard(legs)
+        legs = longer
     return legs.where(from_start).drop("entry", "goes_on")
 
 

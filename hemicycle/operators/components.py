@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemicycle.operators.joins import lookup, with_totals
-from hemicycle.sources.scratch import materialize
+from hemicycle.sources.scratch import discard, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,11 +20,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = _stored(links)
     merges = []
     while not links.isEmpty():
-        chosen = _choose_leaders(links, seed=len(merges))
+        chosen = materialize(_choose_leaders(links, seed=len(merges)))
         merge = materialize(_followed(chosen, chosen))
+        discard(chosen)
         merges.append(merge)
         half_moved = lookup(links, merge, "node", "inner").select("leader", "neighbour").toDF("neighbour", "node")
-        links = _stored(lookup(half_moved, merge, "node", "inner").select("leader", "neighbour"))
+        contracted = _stored(lookup(half_moved, merge, "node", "inner").select("leader", "neighbour"))
+        discard(links)
+        links = contracted
     if not merges:
         return links.toDF("node", "component")
 

@@ -1,44 +1,29 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows.
+"""Equi-joins that stay balanced when some keys hold a large share of the rows.
 
 Adaptive execution splits a skewed join only if both sides come straight out of a shuffle, which a
 deduplicated or aggregated side doesn't. These joins therefore split hot keys themselves. A hot key's
 rows are cut into slices on each side, and every pair of slices, a tile, is joined on its own. Slices
 are chosen by a hash of the row, so a task that is run again sends every row the same way.
+
+The hot keys are a stored table of any length: the key columns and the number of slices on each side.
+Where there is no hot key, ``None`` stands for that table, and the join is a plain one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from math import ceil, isqrt
-from typing import NamedTuple
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
-
-from hemicycle.functions.columns import quoted
-from hemicycle.operators.sizes import fits_broadcast, has_small_input, rows_per_task, shuffle_tasks
-from hemicycle.sources.scratch import materialize
-from hemicycle.sources.tables import literal_table
 
-# Only the heaviest keys are split, which bounds the list that is collected and broadcast. Every
-# other key is joined whole, and holds at most a thousandth of the work.
-MAX_SPLIT_KEYS = 1000
-MAX_SLICES = 4096
-# A key filter has at most 2 ** 20 words of 64 bits.
-_WORD_BITS = 20
+from hemicycle.functions.columns import row_hash
+from hemicycle.operators.sizes import fits_broadcast, rows_per_task, shuffle_tasks
+from hemicycle.sources.scratch import materialize, materialize_if_any
 
 _LEFT_SLICE, _RIGHT_SLICE = _TILE = ("_left_slice", "_right_slice")
 
 
-class HotKey(NamedTuple):
-    """A key that is too much for one task, and into how many slices each side of it is cut."""
-
-    values: tuple
-    left_slices: int
-    right_slices: int
-
-
 def equi_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", null_safe: bool = False
 ) -> DataFrame:
@@ -50,26 +35,28 @@ def equi_join(
     return left.join(right.withColumnsRenamed(partners), same_key, how).drop(*partners.values())
 
 
-def lookup(
-    facts: DataFrame,
-    dimension: DataFrame,
-    on: str | Sequence[str],
-    how: str = "left",
-    null_safe: bool = False,
-) -> DataFrame:
-    """Join facts, whose keys may be skewed, to a table with one or a few rows per key.
+class Lookup:
+    """A table with one or a few rows per key, prepared for joins with skewed facts or any selection of them.
 
     A dimension that is measured to be small is left for Spark to broadcast, and the facts are not
-    shuffled. For any other, the facts' keys are counted first and the hot ones, null included, are
-    split. Select the needed columns of both sides beforehand.
+    shuffled. For any other, the facts' keys are counted once and the hot ones, null included, are split.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    if has_small_input(facts) or fits_broadcast(dimension):
-        return equi_join(facts, dimension, keys, how, null_safe)
-    dimension = materialize(dimension)
-    if fits_broadcast(dimension):
-        return equi_join(facts, dimension, keys, how, null_safe)
-    return equi_join(*split_hot_keys(facts, dimension, keys), how, null_safe).drop(*_TILE)
+
+    def __init__(self, facts: DataFrame, dimension: DataFrame, on: str | Sequence[str]):
+        self.keys = _names(on)
+        self.dimension = dimension if fits_broadcast(dimension) else materialize(dimension)
+        self.hot = None if fits_broadcast(self.dimension) else frequent_keys(facts, self.keys)
+
+    def join(self, facts: DataFrame, how: str = "left", null_safe: bool = False) -> DataFrame:
+        """The facts with the dimension's columns."""
+        return equi_join(*_tiled(facts, self.dimension, self.keys, self.hot), how, null_safe).drop(*_TILE)
+
+
+def lookup(
+    facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left", null_safe: bool = False
+) -> DataFrame:
+    """One join through a :class:`Lookup`. Select the needed columns of both sides beforehand."""
+    return Lookup(facts, dimension, on).join(facts, how, null_safe)
 
 
 def split_hot_keys(facts: DataFrame, others: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame, list[str]]:
@@ -77,58 +64,57 @@ def split_hot_keys(facts: DataFrame, others: DataFrame, keys: list[str]) -> tupl
 
     Returns both sides, and the longer key on which they now meet.
     """
-    hot = frequent_keys(facts, keys)
-    return (*_tiled(facts, others, keys, hot), [*keys, *_TILE]) if hot else (facts, others, keys)
+    return _tiled(facts, others, keys, frequent_keys(facts, keys))
 
 
-def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> list[HotKey]:
-    """The keys, null included, that have more rows than one task should, heaviest first."""
-    if has_small_input(rows):
-        return []
-    limit = rows_per_task(rows.sparkSession)
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    return [HotKey(row[:-1], _slices(row[-1], limit), 1) for row in _heaviest(sizes, F.col("_rows"), limit)]
+def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys, null included, that have more rows than one task should."""
+    slices = F.ceil(F.count("*") / rows_per_task(rows.sparkSession))
+    return _split_at_all(rows.groupBy(*keys).agg(slices.alias(_LEFT_SLICE), F.lit(1).alias(_RIGHT_SLICE)))
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, on: str, hot: Sequence[HotKey] | None = None) -> DataFrame:
-    """An inner many-to-many join in which no task produces much more than its share of the rows.
+def fan_out_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """An inner many-to-many join in which no task produces much more than its share of the rows."""
+    return tiled_join(left, right, on, productive_keys(left, right, on))
 
-    Pass ``hot`` if :func:`productive_keys` was already computed.
-    """
-    hot = productive_keys(left, right, on) if hot is None else hot
-    if not hot:
-        return left.join(right, on)
-    # A fixed partition count stops Spark from merging tiles that are small to read but large to join.
-    tasks = shuffle_tasks(left.sparkSession)
-    left, right = (side.repartition(tasks, on, *_TILE) for side in _tiled(left, right, [on], hot))
-    return left.join(right, [on, *_TILE]).drop(*_TILE)
-
-
-def productive_keys(left: DataFrame, right: DataFrame, on: str) -> list[HotKey]:
-    """The keys of a many-to-many join that yield more rows than one task should, heaviest first."""
-    limit = rows_per_task(left.sparkSession)
-    sides = left.select(on, F.lit(True).alias("_is_left")).union(right.select(on, F.lit(False)))
+
+def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], hot: DataFrame | None) -> DataFrame:
+    """A :func:`fan_out_join` whose :func:`productive_keys` are known already."""
+    left, right, keys = _tiled(left, right, _names(on), hot)
+    if hot is not None:
+        # A fixed partition count stops Spark from merging tiles that are small to read but large to join.
+        left, right = (side.repartition(shuffle_tasks(side.sparkSession), *keys) for side in (left, right))
+    return left.join(right, keys).drop(*_TILE)
+
+
+def productive_keys(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame | None:
+    """The keys of a many-to-many join that yield more rows than one task should."""
+    keys, limit = _names(on), rows_per_task(left.sparkSession)
+    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
     # A key without a partner yields nothing, but its rows would still all be shuffled to one task.
     n_left, n_right = (F.greatest(F.count_if(F.col("_is_left") == is_left), F.lit(1)) for is_left in (True, False))
-    sizes = sides.dropna().groupBy(on).agg(n_left.alias("_left"), n_right.alias("_right"))
-    edge = isqrt(limit)
-    return [
-        HotKey((key,), _slices(lefts, max(edge, limit // rights)), _slices(rights, max(edge, limit // lefts)))
-        for key, lefts, rights in _heaviest(sizes, F.col("_left").cast("double") * F.col("_right"), limit)
-    ]
 
+    def slices(own: Column, other: Column) -> Column:
+        return F.ceil(own / F.greatest(F.lit(isqrt(limit)), F.floor(limit / other)))
 
-def might_match(rows: DataFrame, probe: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows whose key is in ``probe``, null included, and those of a few other keys. ``rows`` isn't shuffled.
+    sizes = slices(n_left, n_right).alias(_LEFT_SLICE), slices(n_right, n_left).alias(_RIGHT_SLICE)
+    return _split_at_all(sides.dropna().groupBy(*keys).agg(*sizes))
 
-    The probe's keys set bits in a table of fixed size, so its broadcast is bounded however many they
-    are; a million keys let through one other key in 67. The same keys always let through the same others.
-    """
-    key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
-    place = {"_word": F.shiftrightunsigned(key_hash, 64 - _WORD_BITS), "_bit": key_hash.bitwiseAND(63).cast("int")}
-    words = probe.withColumns(place).groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit)) AS _bits"))
-    tested = rows.withColumns(place).join(F.broadcast(words), "_word")
-    return tested.where(F.getbit("_bits", "_bit") == 1).drop("_bits", *place)
+
+def heaviest_key(hot: DataFrame) -> tuple:
+    """The values of the hot key with the most tiles."""
+    return hot.orderBy(-F.col(_LEFT_SLICE) * F.col(_RIGHT_SLICE), *hot.columns).drop(*_TILE).first()
+
+
+def with_hot_flag(rows: DataFrame, hot: DataFrame, name: str) -> DataFrame:
+    """Add a column that tells whether a row's key is hot."""
+    return _with_slice_counts(rows, hot).withColumn(name, F.isnotnull(_LEFT_SLICE)).select(*rows.columns, name)
+
+
+def hot_and_cold(rows: DataFrame, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the hot keys, and all others."""
+    flagged = with_hot_flag(rows, hot, "_is_hot")
+    return flagged.where("_is_hot").drop("_is_hot"), flagged.where("NOT _is_hot").drop("_is_hot")
 
 
 def with_totals(rows: DataFrame, within: Sequence[str], **totals: Column) -> DataFrame:
@@ -146,26 +132,38 @@ def with_mapped(rows: DataFrame, name: str, function: Callable[[str], Column], c
     return lookup(rows, materialize(dictionary), column, null_safe=True)
 
 
-def _heaviest(sizes: DataFrame, work: Column, limit: int) -> list:
-    return sizes.where(work > limit).orderBy(work.desc()).limit(MAX_SPLIT_KEYS).collect()
+def _names(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
+def _split_at_all(sizes: DataFrame) -> DataFrame | None:
+    return materialize_if_any(sizes.where(F.greatest(*_TILE) > 1))
 
 
-def _slices(rows: int, rows_per_slice: int) -> int:
-    return min(ceil(rows / rows_per_slice), MAX_SLICES)
+def _with_slice_counts(rows: DataFrame, hot: DataFrame) -> DataFrame:
+    """Join the hot keys to rows. If they are too many to broadcast, each is repeated to meet its rows in many tasks."""
+    keys, spark = hot.drop(*_TILE).columns, rows.sparkSession
+    if fits_broadcast(hot):
+        return equi_join(rows, hot, keys, "left", null_safe=True)
+    salts = min(shuffle_tasks(spark), rows_per_task(spark))
+    rows = rows.withColumn("_salt", F.pmod(row_hash(rows), F.lit(salts)).cast("int"))
+    hot = hot.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return equi_join(rows, hot, [*keys, "_salt"], "left", null_safe=True).drop("_salt")
 
 
-def _tiled(left: DataFrame, right: DataFrame, keys: list[str], hot: Sequence[HotKey]) -> tuple[DataFrame, DataFrame]:
+def _tiled(
+    left: DataFrame, right: DataFrame, keys: list[str], hot: DataFrame | None
+) -> tuple[DataFrame, DataFrame, list[str]]:
     """Put each row into one slice of its own side, and repeat it for every slice of the other side."""
-    schema = StructType([*left.select(*keys).schema, *(StructField(name, IntegerType()) for name in _TILE)])
-    slices = literal_table(left.sparkSession, [(*key.values, *key[1:]) for key in hot], schema)
 
     def cut(side: DataFrame, own: str, other: str) -> DataFrame:
-        hashable = [quoted(name) for name, kind in side.dtypes if "variant" not in kind and "map<" not in kind]
         return (
-            equi_join(side, F.broadcast(slices), keys, "left", null_safe=True)
+            _with_slice_counts(side, hot)
             .fillna(1, _TILE)
-            .withColumn(own, F.pmod(F.xxhash64(*hashable), F.col(own)).cast("int"))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .withColumn(own, F.pmod(row_hash(side), F.col(own)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other).cast("bigint") - 1)))
         )
 
-    return cut(left, _LEFT_SLICE, _RIGHT_SLICE), cut(right, _RIGHT_SLICE, _LEFT_SLICE)
+    if hot is None:
+        return left, right, keys
+    return cut(left, _LEFT_SLICE, _RIGHT_SLICE), cut(right, _RIGHT_SLICE, _LEFT_SLICE), [*keys, *_TILE]

@@ -2,50 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hemicycle.operators.joins import HotKey, fan_out_join, lookup, productive_keys, with_totals
+from hemicycle.functions.columns import set_fingerprint
+from hemicycle.operators.joins import fan_out_join, hot_and_cold, lookup, productive_keys, tiled_join, with_totals
 from hemicycle.sources.scratch import materialize
 
 
-def _meetings(some: DataFrame, others: DataFrame, hot: Sequence[HotKey] | None = None) -> DataFrame:
-    """One row for each item that a set of ``some`` (columns ``*_a``) shares with one of ``others`` (``*_b``)."""
+def _sides(some: DataFrame, others: DataFrame) -> list[DataFrame]:
+    return [
+        rows.withColumnsRenamed({name: f"{name}_{suffix}" for name in rows.columns if name != "item"})
+        for rows, suffix in ((some, "a"), (others, "b"))
+    ]
 
-    def side(rows: DataFrame, suffix: str) -> DataFrame:
-        return rows.withColumnsRenamed({name: f"{name}_{suffix}" for name in rows.columns if name != "item"})
 
-    return fan_out_join(side(some, "a"), side(others, "b"), "item", hot).drop("item")
+def _meetings(some: DataFrame, others: DataFrame) -> DataFrame:
+    """One row for each item that a set of ``some`` (columns ``*_a``) shares with one of ``others`` (``*_b``)."""
+    return fan_out_join(*_sides(some, others), "item").drop("item")
 
 
 def _counted(meetings: DataFrame) -> DataFrame:
     return meetings.groupBy(*meetings.columns).agg(F.count("*").alias("shared"))
 
 
-def _fingerprint(counts: Column) -> Column:
-    """Aggregate the items that count into 128 bits, which are equal for equal sets."""
-    halves = (F.bit_xor(F.when(counts, F.xxhash64(F.lit(half), "item"))) for half in (0, 1))
-    return F.concat_ws(":", *halves).alias("fingerprint")
-
-
 def first_of_equals(rows: DataFrame) -> DataFrame:
     """For every ``set_id``, the ``first``: the least id of a set with the same items."""
-    sets = rows.groupBy("set_id").agg(_fingerprint(F.lit(True)))
+    sets = materialize(rows.groupBy("set_id").agg(set_fingerprint("item").alias("fingerprint")))
     return with_totals(sets, ["fingerprint"], first=F.min("set_id")).select("set_id", "first")
 
 
-def shared_items(rows: DataFrame, may_pair: Column | bool = True, hot: Sequence[HotKey] | None = None) -> DataFrame:
+def merge_equal_items(rows: DataFrame) -> DataFrame:
+    """Of the items that are in exactly the same sets, keep the least, with their number as its ``weight``."""
+    items = rows.groupBy("item").agg(set_fingerprint("set_id").alias("fingerprint"))
+    kept = items.groupBy("fingerprint").agg(F.min("item").alias("item"), F.count("*").alias("weight"))
+    return lookup(rows, kept.drop("fingerprint"), "item", "inner")
+
+
+def shared_items(rows: DataFrame) -> DataFrame:
     """Count the items (``shared``) of every two sets that have any in common, as ``set_id_a`` < ``set_id_b``.
 
-    Other columns must describe the set; they come along with the same suffixes, and ``may_pair`` can
-    test them. Sets meet only through an item they share, so disjoint ones are never compared, and an
-    item that is in very many sets is spread over many tasks.
+    Other columns must describe the set; they come along with the same suffixes. Sets meet only through an
+    item they share, so disjoint ones are never compared. Items that are in the same sets pair them once
+    between them, and an item that is in very many sets is spread over many tasks.
     """
-    return _counted(_meetings(rows, rows, hot).where((F.col("set_id_a") < F.col("set_id_b")) & may_pair))
+    merged = materialize(merge_equal_items(rows))
+    meetings = _meetings(merged, merged.drop("weight")).where("set_id_a < set_id_b")
+    return meetings.groupBy(*meetings.drop("weight_a").columns).agg(F.sum("weight_a").alias("shared"))
 
 
 def shared_items_where_sets_meet(rows: DataFrame, places: DataFrame) -> DataFrame:
@@ -54,14 +60,18 @@ def shared_items_where_sets_meet(rows: DataFrame, places: DataFrame) -> DataFram
     ``places`` has distinct (``set_id``, ``place``) rows. An item that is in very many sets would pair
     them all, so it pairs only those that meet in a place.
     """
+
+    def pairs(some: DataFrame) -> DataFrame:
+        return _counted(tiled_join(*_sides(some, some), "item", None).where("set_id_a < set_id_b").drop("item"))
+
     hot = productive_keys(rows, rows, "item")
-    if not hot:
-        return shared_items(rows, hot=hot)
-    crowded = F.col("item").isin([key.values[0] for key in hot])
-    usual = shared_items(rows.where(~crowded))
-    visits = fan_out_join(rows.where(crowded), places, "set_id")
-    visits = visits.withColumns({"via": F.col("item"), "item": F.xxhash64("item", "place")}).drop("place")
-    through_crowded = shared_items(visits, F.col("via_a") == F.col("via_b")).withColumn("shared", F.lit(1))
+    if hot is None:
+        return pairs(rows)
+    crowded, others = hot_and_cold(rows, hot)
+    usual, visits = pairs(others), fan_out_join(materialize(merge_equal_items(crowded)), places, "set_id")
+    visits = materialize(visits.withColumns({"via": F.col("item"), "item": F.xxhash64("item", "place")}).drop("place"))
+    met = _meetings(visits, visits).where("set_id_a < set_id_b AND via_a = via_b").distinct()
+    through_crowded = met.withColumn("shared", F.col("weight_a"))
     pair = [name for name in usual.columns if name != "shared"]
     return usual.union(through_crowded.select(*usual.columns)).groupBy(*pair).agg(F.sum("shared").alias("shared"))
 
@@ -91,9 +101,8 @@ def similarity_links(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """
     rows = materialize(with_totals(rows, ["item"], frequency=F.count("*")))
     is_common, size, common = F.col("frequency") > 1, F.col("size"), F.col("common")
-    sets = rows.groupBy("set_id").agg(
-        F.count("*").alias("size"), F.count_if(is_common).alias("common"), _fingerprint(is_common)
-    )
+    fingerprint = set_fingerprint(F.when(is_common, F.col("item"))).alias("fingerprint")
+    sets = rows.groupBy("set_id").agg(F.count("*").alias("size"), F.count_if(is_common).alias("common"), fingerprint)
     sets = with_totals(sets.where(similarity.is_met(common, size)), ["size", "fingerprint"], first=F.min("set_id"))
     is_copy = (F.col("set_id") != F.col("first")) & similarity.is_met(common, 2 * size - common)
     sets = materialize(sets.select("first", "set_id", "size", is_copy.alias("is_copy")))
@@ -112,10 +121,10 @@ def _similar_pairs(rows: DataFrame, similarity: Similarity) -> DataFrame:
     rows = materialize(_with_tails(rows, similarity))
     heads = rows.where("frequency <= cut").drop("frequency")
     hot = productive_keys(heads, heads, "item")
-    if not hot:
-        return _confirmed(_meetings(heads, heads, hot), rows, similarity)
+    if hot is None:
+        return _confirmed(tiled_join(*_sides(heads, heads), "item", None).drop("item"), rows, similarity)
 
-    crowded = heads.where(F.col("item").isin([key.values[0] for key in hot]))
+    crowded, _ = hot_and_cold(heads, hot)
     anchors = materialize(crowded.groupBy("item").agg(F.min_by("set_id", F.xxhash64("set_id")).alias("anchor")))
     sized = rows.select("set_id", "item", "size")
     of_anchors = lookup(sized, anchors.select("anchor").toDF("set_id"), "set_id", "left_semi")

@@ -1,22 +1,13 @@
-"""Size checks that decide how a join is run. They read plan statistics and start no job."""
+"""Sizes that decide how a join is spread over tasks. They come from settings and plan statistics, and start no job."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Session settings, with their defaults.
-SMALL_INPUT_BYTES = ("spark.hemicycle.smallInputBytes", 16 * 2**20)
-ROWS_PER_TASK = ("spark.hemicycle.rowsPerTask", 200_000)
-
-
-def _setting(spark: SparkSession, setting: tuple[str, int]) -> int:
-    name, default = setting
-    return int(spark.conf.get(name, str(default)))
-
 
 def rows_per_task(spark: SparkSession) -> int:
     """How many joined rows one key may put into one task before it is split."""
-    return _setting(spark, ROWS_PER_TASK)
+    return int(spark.conf.get("spark.hemicycle.rowsPerTask", "200000"))
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -24,17 +15,6 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def input_bytes(frame: DataFrame) -> int:
-    """The size of all files behind a DataFrame."""
-    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(place).stats().sizeInBytes())) for place in range(leaves.size()))
-
-
-def has_small_input(frame: DataFrame) -> bool:
-    """Whether a DataFrame reads too little for skew to matter."""
-    return input_bytes(frame) < _setting(frame.sparkSession, SMALL_INPUT_BYTES)
-
-
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether a DataFrame is known to be within ``spark.sql.autoBroadcastJoinThreshold``."""
     size = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hemicycle.functions.columns import any_null
 from hemicycle.functions.times import DAY, HOUR, period_number
-from hemicycle.operators.joins import frequent_keys, split_hot_keys
+from hemicycle.operators.joins import frequent_keys, split_hot_keys, with_hot_flag
 from hemicycle.operators.reshape import stack
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
@@ -68,9 +68,9 @@ def as_of_join(facts: DataFrame, states: DataFrame, key: str, at: str, since: st
     changes = states.dropna(subset=[key, since]).select(key, F.col(since).alias("_at"), state.alias("_state"))
     questions = facts.withColumns({"_at": F.col(at), "_is_fact": F.lit(True)})
     timeline = [key]
-    if hot := frequent_keys(stack([questions, changes]), [key]):
-        day = F.when(F.col(key).isin([each.values[0] for each in hot]), period_number("_at", DAY))
-        questions, changes = questions.withColumn("_day", day), changes.withColumn("_day", day)
+    if (hot := frequent_keys(stack([questions, changes]), [key])) is not None:
+        day = F.when(F.col("_day"), period_number("_at", DAY))
+        questions, changes = (with_hot_flag(rows, hot, "_day").withColumn("_day", day) for rows in (questions, changes))
         changes = stack([changes, _mornings(stack([questions, changes]), key)])
         questions, changes, timeline = split_hot_keys(questions, changes, [key, "_day"])
 

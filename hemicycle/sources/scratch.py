@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from threading import Lock
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ from hemicycle.sources import files
 
 _application_folders: dict[str, str] = {}
 _application_lock = Lock()
+_stored_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -67,9 +69,29 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a result once into a scratch table and continue from there.
 
     This cuts the lineage like ``checkpoint()``. In addition, later steps read only the columns
-    they need and choose their joins by the table's true size.
+    they need and choose their joins by the table's true size. A scratch table is returned as it is.
     """
+    if frame in _stored_at:
+        return frame
     spark = frame.sparkSession
     path = scratch_folder(spark, "step")
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    _stored_at[stored] = path
+    return stored
+
+
+def materialize_if_any(frame: DataFrame) -> DataFrame | None:
+    """Like :func:`materialize`, but ``None`` for a result without rows."""
+    stored = materialize(frame)
+    if not stored.isEmpty():
+        return stored
+    discard(stored)
+    return None
+
+
+def discard(stored: DataFrame) -> None:
+    """Free a table that :func:`materialize` made and that nothing will read again. Any other is left alone."""
+    if path := _stored_at.pop(stored, None):
+        system, location = files.locate(stored.sparkSession, path)
+        system.delete(location, True)

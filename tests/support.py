@@ -19,7 +19,6 @@ from hemicycle.sources.tables import LANDED_LINES, REQUEST_LOG, literal_table
 
 LARGE_DATA_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.hemicycle.smallInputBytes": "0",
     "spark.hemicycle.rowsPerTask": "16",
 }
 

@@ -12,14 +12,20 @@ from statistics import mean, stdev
 import pytest
 from pyspark.sql import functions as F
 
-from hemicycle.operators.bridges import shared_tallies
+from hemicycle.operators.bridges import Tallies
 from hemicycle.operators.chains import follow_chains
 from hemicycle.operators.components import connected_components
 from hemicycle.operators.dedup import keep_any, keep_last
-from hemicycle.operators.joins import equi_join, fan_out_join, lookup, might_match, productive_keys
+from hemicycle.operators.joins import equi_join, fan_out_join, frequent_keys, lookup, productive_keys
 from hemicycle.operators.ordering import number_rows
 from hemicycle.operators.outliers import clip_outliers, is_beyond, with_zscores
-from hemicycle.operators.overlap import Similarity, shared_items_where_sets_meet, similarity_links
+from hemicycle.operators.overlap import (
+    Similarity,
+    merge_equal_items,
+    shared_items,
+    shared_items_where_sets_meet,
+    similarity_links,
+)
 from hemicycle.operators.reshape import flatten, row_counts
 from hemicycle.operators.scores import with_blended_score
 from hemicycle.operators.temporal import as_of_join, versions_from
@@ -98,36 +104,59 @@ def test_fan_out_join_makes_every_pair_once_and_spreads_them(spark, as_if_large)
 
 def test_a_key_without_partners_is_hot_if_it_has_too_many_rows(spark, as_if_large):
     left, right = spark.range(40).selectExpr("if(id < 33, 1, id) AS key"), spark.range(30, 40).toDF("key")
-    assert productive_keys(left, right, "key") == [((1,), 3, 1)]
+    assert rows(productive_keys(left, right, "key")) == [(1, 3, 1)]
+
 
+def test_every_hot_key_is_split_however_many_there_are(spark, as_if_large):
+    facts = spark.range(1500 * 40).selectExpr("id % 1500 AS key", "id")
+    assert rows(frequent_keys(facts, ["key"])) == [(key, 3, 1) for key in range(1500)]
+    with settings(spark, UNMERGED_TASKS):
+        joined = lookup(facts, spark.range(1500).selectExpr("id AS key", "-id AS x"), "key")
+        placed = rows(joined.select("key", "x", F.spark_partition_id()))
+    assert len(placed) == 1500 * 40 and all(x == -key for key, x, _ in placed)
+    # Three slices fall into the same one of eight tasks once in 64 times.
+    assert sum(tasks > 1 for tasks in Counter(key for key, *_ in set(placed)).values()) > 1450
 
-def test_might_match_keeps_every_match_across_nulls_and_integer_widths_and_few_others(spark):
-    stored = spark.range(200_000).selectExpr("nullif(id, 7) AS key")
-    kept = set(rows(might_match(stored, spark.range(0, 70_000, 7).selectExpr("int(nullif(id, 7)) AS key"), ["key"])))
-    matches = {(None if key == 7 else key,) for key in range(0, 70_000, 7)}
-    assert matches <= kept and len(kept - matches) < 100
 
+@pytest.mark.parametrize("busy", [(0,), (0, 1, 2)])
+def test_tallies_with_hot_members_equal_counting_every_cell(spark, at_any_size, busy):
+    def members() -> list[int]:
+        return [member for member in busy if random.random() < 0.8] + random.choices(range(3, 30), k=2)
 
-def test_shared_tallies_add_the_heaviest_member_to_the_tallies_of_others(spark, at_any_size):
-    random = Random(2)
-    present = [(occasion, member) for occasion in range(12) for member in (0, 1, random.randrange(9))]
-    facts = {fact: random.choice([None, 1, 5]) for fact in present}
-    seats = {(group, member) for group in range(12) for member in (0, random.randrange(9), random.randrange(9))}
+    random, places = Random(2), [*range(14), None]
+    facts = {(occasion, member): random.choice([None, 1, 5]) for occasion in places for member in members()}
+    seats = {(group, member) for group in places for member in members()}
     found = defaultdict(list)
     for (occasion, member), value in facts.items():
         for group in (group for group, seated in seats if seated == member):
             found[occasion, group].append(value)
-    expected = [(*cell, sum(filter(None, values)) or None) for cell, values in found.items() if len(values) >= 2]
+    cells = {(*cell, sum(filter(None, values)) or None) for cell, values in found.items() if len(values) >= 2}
+    squares = defaultdict(list)
+    for _, group, total in cells:
+        squares[group].append((total or 0) ** 2)
 
-    tallies = shared_tallies(
+    tallies = Tallies(via="member", occasion="occasion", group="team", measures=["x"])
+    tables = (
         literal_table(spark, [(*key, value) for key, value in facts.items()], "occasion int, member int, x int"),
         literal_table(spark, seats, "team int, member int"),
-        via="member",
-        occasion="occasion",
-        group="team",
-        measures=["x"],
     )
-    assert rows(tallies) == sorted(expected)
+    assert Counter(rows(tallies.listed(*tables))) == Counter(cells)
+    totals = tallies.totals(*tables, lambda tally: {"n": F.lit(1), "squares": F.zeroifnull(tally["x"] * tally["x"])})
+    assert Counter(rows(totals)) == Counter((group, len(own), sum(own)) for group, own in squares.items())
+
+
+def test_hot_members_cost_their_facts_and_not_occasions_times_groups(spark):
+    seats = spark.range(3 * 60_000).selectExpr("id div 3 AS team", "id % 3 AS member")
+    facts = seats.selectExpr("team AS occasion", "member", "team % 2 AS x")
+    totals = Tallies("member", "occasion", "team", ["x"]).totals(facts, seats, lambda tally: {"x": tally["x"]})
+    assert rows(totals.groupBy("x").count()) == [(90_000, 60_000)]
+
+
+def test_items_in_the_same_sets_pair_them_once_and_still_count_each(spark):
+    sets = [{*range(50), 100 + n // 2, 200 + n} for n in range(4)]
+    given = as_rows(spark, sets, "set_id int, item long")
+    assert rows(merge_equal_items(given).where("set_id = 0"), "item", "weight") == [(0, 50), (100, 1), (200, 1)]
+    assert rows(shared_items(given)) == [(a, b, len(sets[a] & sets[b])) for a, b in combinations(range(4), 2)]
 
 
 def test_rows_are_numbered_without_gaps_across_tasks(spark):
