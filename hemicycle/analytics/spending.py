@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hemicycle.functions.money import TOTAL, money_sum
 from hemicycle.functions.text import tax_key
+from hemicycle.functions.times import utc_date
 from hemicycle.silver.layer import Silver
 
 # What identifies a receipt to someone who wants to look it up.
@@ -55,20 +56,21 @@ def largest_per_category(silver: Silver, top: int = 10) -> DataFrame:
 
 
 def repeated_receipts(silver: Silver) -> DataFrame:
-    """Invoices that were claimed under more than one expense key, by one member or by several.
+    """Receipts that were claimed under more than one expense key, by one member or by several.
 
-    An invoice is a supplier's tax id and an invoice number. Refunds repeat an invoice by design, so only
-    paid claims count. ``valor_repetido`` is what was paid beyond the largest claim.
+    A receipt is a supplier's tax id, an invoice number and a day. All three must be known, and an id or
+    number without a digit from 1 to 9, such as ``S/N`` or ``000``, is a placeholder. Refunds repeat a receipt
+    by design, so only paid claims count. ``valor_repetido`` is what was paid beyond the largest claim.
     """
-    paid = F.col("valor_liquido")
+    paid, day = F.col("valor_liquido"), utc_date("data_documento").alias("data_documento")
     return (
-        silver.expenses.where((paid > 0) & (F.col("num_documento") != ""))
-        .groupBy(tax_key("cnpj_fornecedor").alias("tax_key"), "num_documento")
+        silver.expenses.where((paid > 0) & F.col("num_documento").rlike("[1-9]") & F.isnotnull("data_documento"))
+        .groupBy(tax_key("cnpj_fornecedor").alias("tax_key"), "num_documento", day)
         .agg(
             F.count("*").alias("qtd_despesas"),
             (F.min("id_deputado") < F.max("id_deputado")).eqNullSafe(True).alias("varios_deputados"),
             money_sum(paid).alias("valor_total"),
             (F.sum(paid) - F.max(paid)).cast(TOTAL).alias("valor_repetido"),
         )
-        .where(F.isnotnull("tax_key") & (F.col("qtd_despesas") > 1))
+        .where(F.col("tax_key").rlike("[1-9]") & (F.col("qtd_despesas") > 1))
     )
