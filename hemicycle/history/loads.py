@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemicycle.operators.joins import equi_join
+from hemicycle.sources.committed import AppendTable, KeyedTable
 from hemicycle.sources.scratch import materialize
-from hemicycle.sources.versioned import AppendTable, KeyedTable
 
 PAYLOAD_HASH = "payload_hash"
 
@@ -25,13 +25,14 @@ def merge_by_hash(table: KeyedTable, load: DataFrame) -> DataFrame:
     ``load`` has one row per key. Returns each of its keys with the ``action`` taken: ``inserted``,
     ``updated`` or ``unchanged``.
     """
-    version = table.last_version() + 1
+    batch = table.last_batch() + 1
     hashed = load.withColumn(PAYLOAD_HASH, payload_hash(load.columns))
-    if version == 0:
-        table.upsert(hashed, version)
-        return table.read(version).select(*table.key, F.lit("inserted").alias("action"))
+    if batch == 0:
+        table.upsert(hashed, batch)
+        return load.select(*table.key, F.lit("inserted").alias("action"))
 
-    stored = table.candidates(hashed, before=version).select(*table.key, F.col(PAYLOAD_HASH).alias("stored_hash"))
+    hashed = materialize(hashed)
+    stored = table.matching(hashed).select(*table.key, F.col(PAYLOAD_HASH).alias("stored_hash"))
     action = (
         F.when(F.isnull("stored_hash"), "inserted")
         .when(F.col("stored_hash") != F.col(PAYLOAD_HASH), "updated")
@@ -39,7 +40,7 @@ def merge_by_hash(table: KeyedTable, load: DataFrame) -> DataFrame:
     )
     compared = equi_join(hashed, stored, table.key, "left", null_safe=True)
     compared = materialize(compared.withColumn("action", action).drop("stored_hash"))
-    table.upsert(compared.where(F.col("action") != "unchanged").drop("action"), version)
+    table.upsert(compared.where(F.col("action") != "unchanged").drop("action"), batch)
     return compared.select(*table.key, "action")
 
 

@@ -12,8 +12,8 @@ from hemicycle.operators.temporal import as_of_join, versions_from
 from hemicycle.silver.conform import deliveries
 from hemicycle.silver.entities import MEMBERS
 from hemicycle.silver.layer import Silver
+from hemicycle.sources.committed import KeyedTable
 from hemicycle.sources.scratch import materialize
-from hemicycle.sources.versioned import KeyedTable
 
 MEMBER = MEMBERS.key
 TRACKED = ("sigla_partido", "sigla_uf")
@@ -35,12 +35,12 @@ class MemberHistory:
 
     The observations are stored beside it, because a late one can split, move or remove versions in
     ways that the versions alone don't tell. A merge rebuilds only the members that its load names,
-    and writes only the versions that differ.
+    and rewrites only the buckets in which a version differs.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.observations = KeyedTable(spark, f"{folder}/observations", [*MEMBER, "ingest_ts"])
-        self.versions = KeyedTable(spark, f"{folder}/versions", [*MEMBER, "valid_from"])
+        self.observations = KeyedTable(spark, f"{folder}/observations", [*MEMBER, "ingest_ts"], bucket_by=MEMBER)
+        self.versions = KeyedTable(spark, f"{folder}/versions", [*MEMBER, "valid_from"], bucket_by=MEMBER)
 
     def read(self) -> DataFrame:
         """All versions, with ``valid_from``, ``valid_to`` and ``is_current``."""
@@ -51,16 +51,15 @@ class MemberHistory:
 
         Whatever the order of loads, and however often one is repeated, the result is that of a full rebuild.
         """
-        load = self.versions.last_version() + 1 if load is None else load
-        arrived = observations(raw)
-        known = self.observations.candidates(arrived, before=load, on=MEMBER)
+        load = self.versions.last_batch() + 1 if load is None else load
+        arrived = materialize(observations(raw))
+        known = self.observations.matching(arrived)
         seen = known.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
         seen = materialize(keep_last(seen, self.observations.key))
         self.observations.upsert(seen.where("is_new").drop("is_new"), load)
 
         rebuilt = materialize(affiliations(seen))
-        # These members let through exactly the members that the load did, so none is left without a rebuild.
-        stored = self.versions.candidates(rebuilt, before=load, on=MEMBER)
+        stored = self.versions.matching(rebuilt)
         content = F.struct(*TRACKED, "valid_to", "is_current")
         compared = rebuilt.join(stored.select(*self.versions.key, content.alias("stored")), self.versions.key, "full")
         changed = compared.where(~content.eqNullSafe(F.col("stored"))).select(*rebuilt.columns)

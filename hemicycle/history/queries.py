@@ -23,9 +23,9 @@ from hemicycle.plans.star import EXPENSE_FACT, reload_expense_year, store_star_t
 from hemicycle.silver.conform import conform, deliveries
 from hemicycle.silver.entities import EXPENSES, MEMBERS, VOTES
 from hemicycle.silver.layer import Silver
+from hemicycle.sources.committed import AppendTable, KeyedTable
 from hemicycle.sources.scratch import materialize, scratch_folder
 from hemicycle.sources.tables import literal_table, read_raw
-from hemicycle.sources.versioned import AppendTable, KeyedTable
 from hemicycle.sources.warehouse import GOLD, Warehouse
 
 

@@ -11,13 +11,10 @@ from pyspark.sql import types as T
 from hemicycle.functions.columns import distinct_names
 from hemicycle.functions.records import from_variant, json_kind, read_as
 from hemicycle.operators.joins import with_totals
+from hemicycle.sources.committed import AppendTable
 from hemicycle.sources.jsonl import records_in, with_variant
 from hemicycle.sources.landing import jsonl_files
 from hemicycle.sources.scratch import materialize
-from hemicycle.sources.versioned import AppendTable
-
-# More field names than this are data, not a schema, and the load is refused.
-MAX_COLUMNS = 2000
 
 _KINDS = ("null", "text", "number", "other")
 _FIELDS = "map<string, variant>"
@@ -59,11 +56,9 @@ def append_records(table: AppendTable, lines: DataFrame, types: Mapping[str, T.D
     """
     records = with_variant(records_in(lines)).select("delivery", "seq", F.col("record").cast(_FIELDS).alias("fields"))
     seen = records.select(F.explode(F.map_keys("fields")).alias("field")).distinct()
-    fields = sorted(row[0] for row in seen.select(from_variant("field")).head(MAX_COLUMNS + 1))
-    if len(fields) > MAX_COLUMNS:
-        raise ValueError(f"the records have more than {MAX_COLUMNS} different fields")
+    fields = sorted(row[0] for row in seen.select(from_variant("field")).collect())
 
-    stored = table.read().schema if table.has_version(0) else T.StructType()
+    stored = table.read().schema if table.last_batch() >= 0 else T.StructType()
     names = {column.metadata["field"]: column.name for column in stored if "field" in column.metadata}
     new = [field for field in fields if field not in names]
     names.update(zip(new, distinct_names(new, taken=["delivery", "seq", *stored.names])))

@@ -50,14 +50,33 @@ def read_json(spark: SparkSession, path: str) -> dict:
         stream.close()
 
 
-def publish_json(spark: SparkSession, path: str, content: dict) -> None:
-    """Create a small JSON file that appears whole or not at all, and never replaces another."""
+def is_empty(spark: SparkSession, path: str) -> bool:
+    """Whether a file has no bytes."""
     system, location = locate(spark, path)
-    draft = location.suffix(f".{uuid4().hex}.draft")
-    stream = system.create(draft)
+    return system.getFileStatus(location).getLen() == 0
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file or folder to a path that isn't taken."""
+    (system, location), (_, new_location) = locate(spark, path), locate(spark, target)
+    system.mkdirs(new_location.getParent())
+    if system.exists(new_location) or not system.rename(location, new_location):
+        raise FileExistsError(target)
+
+
+def publish_json(spark: SparkSession, path: str, content: dict, replace: bool = False) -> None:
+    """Write a small JSON file that appears whole or not at all. It takes another's place only with ``replace``."""
+    draft = f"{path}.{uuid4().hex}.draft"
+    system, location = locate(spark, draft)
+    stream = system.create(location)
     try:
         stream.write(json.dumps(content).encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(path)
+    if not replace:
+        move(spark, draft, path)
+        return
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(location, hadoop.Path(path), options)

@@ -14,7 +14,7 @@ from hemicycle.operators.joins import lookup
 from hemicycle.operators.outliers import is_beyond, zscore
 from hemicycle.silver.conform import deliveries
 from hemicycle.silver.entities import EXPENSES
-from hemicycle.sources.versioned import KeyedTable
+from hemicycle.sources.committed import KeyedTable
 from hemicycle.streaming.job import UpsertJob
 
 
@@ -36,7 +36,7 @@ class ExpenseAlerts(UpsertJob):
         """Store each peer group's mean and deviation over silver expenses, for later batches to be held against."""
         moments = peer_moments(past_expenses, self.members)
         baseline = moments.select(*PEERS, F.col("mean").alias("media_grupo"), F.col("deviation").alias("desvio_grupo"))
-        self.baseline.upsert(baseline, self.baseline.last_version() + 1)
+        self.baseline.upsert(baseline, self.baseline.last_batch() + 1)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return deliveries(stream, EXPENSES).select("seq", *EXPENSES.key, "tipo_despesa", "valor_liquido")

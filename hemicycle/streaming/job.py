@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hemicycle.operators.reshape import stack
+from hemicycle.sources.committed import KeyedTable
 from hemicycle.sources.scratch import scratch_scope
-from hemicycle.sources.versioned import KeyedTable
 
 
 class StreamJob(ABC):
@@ -39,10 +39,10 @@ class StreamJob(ABC):
 
 
 class UpsertJob(StreamJob):
-    """A job that turns each batch into one version of its tables.
+    """A job that upserts each batch into its tables.
 
-    The batch number is the version number, and a batch reads only earlier versions. A batch that is
-    replayed after a crash therefore computes the same rows and completes only what is missing.
+    Each table remembers the number of its last batch, so one that is replayed after a crash completes only
+    what is missing. A table from which the changes to others are computed must therefore be written last.
     """
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -54,7 +54,7 @@ class UpsertJob(StreamJob):
 
     @abstractmethod
     def apply(self, batch: DataFrame, number: int) -> None:
-        """Bring the tables to the version ``number``."""
+        """Upsert the batch with this number."""
 
     def _apply_and_tidy(self, batch: DataFrame, number: int) -> None:
         # Without the cache, every step of a batch would read and clean all of its columns again.
@@ -66,7 +66,7 @@ class UpsertJob(StreamJob):
             batch.unpersist()
 
 
-def newer_rows(table: KeyedTable, batch: DataFrame, number: int) -> DataFrame:
+def newer_rows(table: KeyedTable, batch: DataFrame) -> DataFrame:
     """Each key's last row in a batch, if its ``seq`` is above the stored row's, which comes along as ``replaced``.
 
     Since ``seq`` decides and not the batch, late and repeated rows need no watermark.
@@ -76,7 +76,7 @@ def newer_rows(table: KeyedTable, batch: DataFrame, number: int) -> DataFrame:
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(*table.key, payload.alias(name), F.col("seq").alias(f"{name}_seq"))
 
-    both = stack([side(batch, "arrived"), side(table.candidates(batch, before=number), "stored")])
+    both = stack([side(batch, "arrived"), side(table.matching(batch), "stored")])
     compared = both.groupBy(*table.key).agg(
         F.max_by("arrived", "arrived_seq").alias("latest"),
         F.max_by("stored", "stored_seq").alias("replaced"),

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from hemicycle.history.members import MemberHistory
 from hemicycle.operators.dedup import keep_last
 from hemicycle.operators.rules import Policy, Rule, RuleViolation, breach_counts, passing, set_aside
-from hemicycle.quality.expense_rules import HAS_MEMBER, IN_TERM, NOT_NEGATIVE
+from hemicycle.quality.expense_rules import HAS_MEMBER, NOT_NEGATIVE, in_term
 from hemicycle.silver.conform import deliveries
 from hemicycle.silver.entities import EXPENSES, VOTES, Entity
+from hemicycle.sources.committed import KeyedTable
 from hemicycle.sources.tables import literal_table
-from hemicycle.sources.versioned import KeyedTable
 from hemicycle.streaming.job import UpsertJob, newer_rows
 
 
@@ -45,15 +45,17 @@ class RawToSilver(UpsertJob):
         self.breaches.upsert(literal_table(self.spark, [counts], counting.schema), number)
 
         self.quarantine.upsert(keep_last(set_aside(batch, broken), self.quarantine.key), number)
-        self.table.upsert(newer_rows(self.table, passing(batch, broken), number).drop("replaced"), number)
+        self.table.upsert(newer_rows(self.table, passing(batch, broken)).drop("replaced"), number)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
 
-def expenses_to_silver(spark: SparkSession, folder: str, outside_term: Policy = Policy.QUARANTINE) -> RawToSilver:
-    """Expenses: negative amounts are counted, rows without a member dropped, and other years set aside."""
-    rules = [NOT_NEGATIVE, HAS_MEMBER.under(Policy.DROP), IN_TERM.under(outside_term)]
+def expenses_to_silver(
+    spark: SparkSession, folder: str, outside_term: Policy = Policy.QUARANTINE, years: Sequence[int] | None = None
+) -> RawToSilver:
+    """Expenses: negative amounts are counted, rows without a member dropped, and other ``years`` set aside."""
+    rules = [NOT_NEGATIVE, HAS_MEMBER.under(Policy.DROP), in_term(years).under(outside_term)]
     return RawToSilver(spark, folder, EXPENSES, rules)
 
 

@@ -13,8 +13,8 @@ from hemicycle.functions.money import TOTAL
 from hemicycle.operators.joins import lookup
 from hemicycle.silver.conform import deliveries
 from hemicycle.silver.entities import EXPENSES, VOTES
+from hemicycle.sources.committed import KeyedTable
 from hemicycle.sources.scratch import materialize
-from hemicycle.sources.versioned import KeyedTable
 from hemicycle.streaming.job import UpsertJob, newer_rows
 
 
@@ -22,7 +22,7 @@ class CorrectedTotals(UpsertJob):
     """Sums per group over the latest version of each record.
 
     A batch adds its new versions and takes back those they replace, from whichever group they were
-    in. Only the groups it touches are written, and a group that loses its last record is removed.
+    in. A group that loses its last record is removed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, record_key: Sequence[str], group: Sequence[str]):
@@ -35,16 +35,15 @@ class CorrectedTotals(UpsertJob):
         """What one record adds to each total; never null."""
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        changes = materialize(newer_rows(self.records, batch, number))
-        self.records.upsert(changes.drop("replaced"), number)
-
+        changes = materialize(newer_rows(self.records, batch))
         group, measures = self.totals.key, {**self.measures(), "records": F.lit(1).cast("bigint")}
         added = changes.select(*group, *(value.alias(name) for name, value in measures.items()))
         replaced = changes.where(F.isnotnull("replaced")).select(*self.records.key, "replaced.*")
         moves = added.union(replaced.select(*group, *(-value for value in measures.values())))
         sums = [F.sum(name).cast(moves.schema[name].dataType).alias(name) for name in measures]
-        totals = moves.unionByName(self.totals.candidates(moves, before=number)).groupBy(*group).agg(*sums)
+        totals = moves.unionByName(self.totals.matching(moves)).groupBy(*group).agg(*sums)
         self.totals.upsert(totals, number, remove=F.col("records") == 0)
+        self.records.upsert(changes.drop("replaced"), number)
 
     def result(self) -> DataFrame:
         return self.totals.read().drop("records")

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from hemicycle.history.loads import append_past_cursor, merge_by_hash
 from hemicycle.history.members import MemberHistory, affiliations, observations
-from hemicycle.operators import joins
 from hemicycle.silver.entities import MEMBERS
+from hemicycle.sources.committed import AppendTable, KeyedTable
 from hemicycle.sources.tables import literal_table
-from hemicycle.sources.versioned import AppendTable, KeyedTable
 from tests.support import raw_table, rows
 
 
@@ -59,11 +58,10 @@ def test_late_observations_split_move_and_remove_stored_versions(spark, tmp_path
     assert merged((3, 4, "MAR"), (4, 1, "SOL")) == [(1, None, "SOL")]
 
 
-def test_members_that_the_key_filter_lets_through_by_chance_keep_their_history(spark, tmp_path, monkeypatch):
+def test_members_that_only_share_a_bucket_with_a_load_keep_their_history(spark, tmp_path):
     def seen(members: range, day: int, party: str) -> list[dict]:
         return [{"id": member, "siglaPartido": party, "_audit": {"ingest_ts": f"2025-01-0{day}"}} for member in members]
 
-    monkeypatch.setattr(joins, "_WORD_BITS", 1)
     history, loads = MemberHistory(spark, str(tmp_path)), [seen(range(300), 1, "SOL"), seen(range(280, 320), 2, "MAR")]
     for load in loads:
         history.merge(raw_table(spark, MEMBERS, load))

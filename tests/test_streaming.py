@@ -93,10 +93,10 @@ def test_monthly_spend_is_right_after_a_crash_between_its_two_tables(spark, mess
     first, second, third = overlapping_waves(read_raw(spark, messy_dir, EXPENSES.name))
     deliver(LiveMonthlySpend(spark, folder, members), first)
     doomed = LiveMonthlySpend(spark, folder, members)
-    doomed.totals.upsert = crash
+    doomed.records.upsert = crash
     with pytest.raises(StreamingQueryException, match="power cut"):
         deliver(doomed, second)
-    assert (doomed.records.last_version(), doomed.totals.last_version()) == (1, 0)
+    assert (doomed.totals.last_batch(), doomed.records.last_batch()) == (1, 0)
 
     totals = deliver(LiveMonthlySpend(spark, folder, members), third)
     assert_matches_statement(totals, messy_dir, statement("analytics", "monthly_spend"))
