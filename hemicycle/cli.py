@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime, timezone
 from functools import partial
 
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemicycle.ingest.collect import collect_all
-from hemicycle.ingest.endpoints import Scope
+from hemicycle.ingest.endpoints import ENDPOINTS, Scope
 from hemicycle.ingest.service import LiveSource, RecordedSource, Source
 from hemicycle.plans import runs
 from hemicycle.plans.products import ProductSettings
@@ -21,7 +22,6 @@ from hemicycle.quality.consistency import orphans
 from hemicycle.quality.profile import profile
 from hemicycle.reports.catalog import REPORTS, run_report, table_counts
 from hemicycle.session import build_session
-from hemicycle.silver.entities import TERM_YEARS
 from hemicycle.silver.layer import Silver
 from hemicycle.sources.warehouse import BRONZE, Warehouse
 
@@ -91,19 +91,21 @@ def report(spark: SparkSession, options: Options) -> Tables:
 
 
 def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
-    return Warehouse(spark, options.warehouse, options.schema_prefix)
+    return Warehouse(spark, options.warehouse, options.schema_prefix, options.format)
 
 
 def _source(spark: SparkSession, options: Options) -> Source | None:
     if options.replay:
         return RecordedSource(spark.read.parquet(options.replay))
     if options.base_url:
-        return LiveSource(options.base_url, connections=options.connections, log_folder=options.request_log)
+        source = LiveSource(options.base_url, connections=options.connections, log_folder=options.request_log)
+        return replace(source, run_id=options.run_id or source.run_id)
     return None
 
 
 def _scope(options: Options) -> Scope:
-    return Scope(years=options.years, max_pages=options.max_pages, max_parents=options.max_parents)
+    endpoints = [each for each in ENDPOINTS if not options.endpoints or each.name in options.endpoints]
+    return Scope(endpoints, options.years, options.max_pages, options.max_parents)
 
 
 def _settings(options: Options) -> ProductSettings:
@@ -118,6 +120,7 @@ def _instant(text: str) -> datetime:
 def _add_warehouse(command: argparse.ArgumentParser) -> None:
     command.add_argument("--warehouse", required=True, help="folder of the bronze, silver and gold tables")
     command.add_argument("--schema-prefix", default="", help="put before the layers' names in the SQL catalog")
+    command.add_argument("--format", default="parquet", help="format in which Spark writes tables (default: parquet)")
 
 
 def _add_landing(command: argparse.ArgumentParser) -> None:
@@ -139,8 +142,10 @@ def _add_source(command: argparse.ArgumentParser, skippable: bool = False) -> No
     source.add_argument("--base-url", help="address of the open-data service")
     source.add_argument("--replay", help="Parquet request log to take the answers from instead")
     command.add_argument("--connections", type=int, default=4, help="parallel requests to the service (default: 4)")
+    command.add_argument("--run-id", help="earlier run whose endpoints to collect again (default: a new run)")
     command.add_argument("--request-log", help="Parquet table to which the service's answers are appended")
-    command.add_argument("--years", type=int, nargs="+", default=TERM_YEARS, help="years of expenses to collect")
+    command.add_argument("--years", type=int, nargs="+", help="years of expenses (default: all up to this one)")
+    command.add_argument("--endpoints", nargs="+", choices=[each.name for each in ENDPOINTS], help="default: all")
     command.add_argument("--max-pages", type=int, help="pages per list (default: all)")
     command.add_argument("--max-parents", type=int, help="parents per child endpoint (default: all)")
 
@@ -160,7 +165,7 @@ _COMMANDS: dict[Callable[[SparkSession, Options], Tables], list[Callable]] = {
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hemicycle", description=__doc__)
-    parser.add_argument("--show", type=int, default=50, help="rows to print of each result (default: 50)")
+    parser.add_argument("--show", type=int, help="rows to print of each result (default: all)")
     commands = parser.add_subparsers(required=True, metavar="command")
     for job, option_groups in _COMMANDS.items():
         command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
@@ -183,5 +188,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 1
     for title, table in results.items():
         print(title)
-        table.show(options.show, truncate=60)
+        table.show(table.count() if options.show is None else options.show, truncate=60)
     return 0

@@ -92,15 +92,17 @@ def read_number(text: Column, wanted: T.NumericType) -> Column:
     if isinstance(wanted, T.IntegralType):
         fitting = F.when(text.rlike(r"^-?\d+(?:\.0+)?\z"), F.substring_index(text, ".", 1))
     else:
-        fitting = F.when(text.rlike(r"^-?\d+(?:\.\d+(?:E-?\d+)?)?\z"), text)
+        fitting = F.when(text.rlike(r"^-?\d+(?:\.\d+)?\z"), text)
     return fitting.try_cast(wanted.simpleString())
 
 
 def read_as(value: Column, wanted: T.DataType, actual: T.DataType = _VARIANT) -> Column:
     """Read a value of type ``actual`` as ``wanted``. A misfit becomes null and harms no other field.
 
-    A whole number fits where text is due, and text like ``-12.50`` where a number is due. Absent
-    nested fields become typed nulls, and further fields of a struct are kept.
+    This is the one rule for typing JSON, and it looks at nothing but the value. A number counts by its
+    value, however it is written: ``1e3`` and ``1000.0`` are whole. A whole number fits where text is due,
+    as its digits, and text like ``-12.50`` where a number is due. Absent nested fields become typed
+    nulls, and further fields of a struct are kept.
     """
     if actual.simpleString() == wanted.simpleString():
         return value
@@ -132,7 +134,11 @@ def _read_struct(value: Column, wanted: T.StructType, actual: T.StructType) -> C
 
 
 def _read_scalar(value: Column, wanted: T.DataType) -> Column:
-    text = value.try_cast("string")
+    kind, written, number = F.schema_of_variant(value), value.try_cast("string"), value.try_cast("double")
+    digits = F.when(number % 1 == 0, number.try_cast("decimal(38, 0)").cast("string"))
+    text = F.when(kind == "DOUBLE", digits).otherwise(written)
     if isinstance(wanted, T.StringType):
-        return F.when((F.schema_of_variant(value) == "STRING") | text.rlike(r"^-?\d+\z"), from_variant(text))
-    return read_number(text, wanted) if isinstance(wanted, T.NumericType) else value.try_cast(wanted)
+        return F.when(kind == "STRING", from_variant(written)).when(text.rlike(r"^-?\d+\z"), text)
+    if isinstance(wanted, T.FractionalType):
+        return F.when(kind == "DOUBLE", number.try_cast(wanted)).otherwise(read_number(written, wanted))
+    return read_number(text, wanted) if isinstance(wanted, T.IntegralType) else value.try_cast(wanted)

@@ -20,7 +20,7 @@ from hemicycle.parallel import attempt_each
 from hemicycle.silver.conform import LOAD_STAMPS
 from hemicycle.silver.entities import ENTITIES, Entity
 from hemicycle.sources.jsonl import mark_corrupt, with_fields, with_variant
-from hemicycle.sources.landing import jsonl_files, landed_files, with_line_numbers, with_line_order
+from hemicycle.sources.landing import empty_endpoints, jsonl_files, landed_files, with_line_numbers, with_line_order
 from hemicycle.sources.scratch import materialize
 from hemicycle.sources.tables import literal_table
 from hemicycle.sources.warehouse import AUDIT, BRONZE, Warehouse, table_name_for
@@ -43,7 +43,8 @@ def load_bronze(
     their line number as ``seq``, the load's ``ingest_ts`` and ``run_id``, and their ``endpoint``.
 
     Corrupt lines go to the audit table ``corrupt_lines``. A name fails if it has no other lines, or with
-    a ``reason`` if its table can't be written. That doesn't stop the others.
+    a ``reason`` if its table can't be written. That doesn't stop the others. A name that isn't loaded
+    loses the table of an earlier load, so that nobody takes old rows for new ones.
 
     The ``expected`` entities always get a table with all their declared fields, even without records.
     """
@@ -73,8 +74,10 @@ def load_bronze(
     warehouse.write(AUDIT, CORRUPT_LINES, marked.where("corrupt").drop("corrupt"))
 
     report = []
-    for name in sorted({*found, *declared}):
+    for name in sorted({*found, *declared, *empty_endpoints(lines, besides=found)}):
         corrupt = found[name].corrupt if name in found else 0
+        if name not in loads or loads[name].exception():
+            warehouse.withdraw(BRONZE, table_name_for(name))
         if name in loads and (error := loads[name].exception()):
             log.warning("bronze table %s was not loaded: %s", name, error)
             report.append((name, 0, corrupt, "failed", str(error)))
@@ -118,7 +121,12 @@ def _fields_of(name: str, shape: str | None, declared: T.StructType | None) -> l
 
 
 def _storable(kind: T.DataType) -> T.DataType:
-    """Replace what Parquet can't hold: types of only nulls, and objects without distinct field names."""
+    """Replace what Parquet can't hold: types of only nulls, and objects without distinct field names.
+
+    Where a field has fractions, each number keeps its own kind, so that one record can't change the others.
+    """
+    if isinstance(kind, T.FractionalType):
+        return T.VariantType()
     if isinstance(kind, T.NullType):
         return T.StringType()
     if isinstance(kind, T.ArrayType):

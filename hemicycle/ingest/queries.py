@@ -12,23 +12,25 @@ from hemicycle.ingest.endpoints import Scope
 from hemicycle.ingest.requests import PAGE, REQUEST, child_requests
 from hemicycle.ingest.service import RecordedSource
 from hemicycle.operators.reshape import with_declared_columns
-from hemicycle.silver.entities import ENTITIES, EVENTS, EXPENSES, LONG, TEXT, record
+from hemicycle.silver.entities import ENTITIES, EVENTS, EXPENSES, LONG, TERM_YEARS, TEXT, record
+from hemicycle.sources.committed import AppendTable
 from hemicycle.sources.jsonl import read_jsonl, write_jsonl
 from hemicycle.sources.landing import landed_files
 from hemicycle.sources.scratch import scratch_folder
 from hemicycle.sources.tables import LANDED_LINES, REQUEST_LOG, read_raw
-from hemicycle.sources.versioned import AppendTable
 from hemicycle.sources.warehouse import Warehouse
 
+ONE_TERM = Scope(years=TERM_YEARS)
 
-def collect_list_endpoints(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
+
+def collect_list_endpoints(spark: SparkSession, data_dir: str, scope: Scope = ONE_TERM) -> DataFrame:
     """Replay the six lists of every logged run into a landing folder, and tell how each went."""
     source = RecordedSource(read_raw(spark, data_dir, REQUEST_LOG))
     report = collect.collect_lists(spark, source, scratch_folder(spark, "landing"), scope)
     return report.select("run_id", "endpoint", "pages", "records", "attempts", "failed")
 
 
-def collect_child_endpoints(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
+def collect_child_endpoints(spark: SparkSession, data_dir: str, scope: Scope = ONE_TERM) -> DataFrame:
     """Replay the lists and then every parent's memberships, attendance, votes and expenses."""
     source, landing = RecordedSource(read_raw(spark, data_dir, REQUEST_LOG)), scratch_folder(spark, "landing")
     collect.collect_lists(spark, source, landing, scope)
@@ -36,7 +38,7 @@ def collect_child_endpoints(spark: SparkSession, data_dir: str, scope: Scope = S
     return report.select(*REQUEST, "times", "pages", "records", "failed")
 
 
-def fanout_requests(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
+def fanout_requests(spark: SparkSession, data_dir: str, scope: Scope = ONE_TERM) -> DataFrame:
     """The child requests that the raw parent lists call for."""
     return child_requests(partial(read_raw, spark, data_dir), scope).drop("last_page")
 

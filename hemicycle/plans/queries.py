@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from hemicycle.analytics.queries import REPORTING_DAY
 from hemicycle.functions.money import money_sum
+from hemicycle.ingest.queries import ONE_TERM
 from hemicycle.ingest.service import RecordedSource
 from hemicycle.operators.reshape import row_counts
 from hemicycle.plans import runs, star
 from hemicycle.plans.products import ProductSettings, build_products
 from hemicycle.silver.entities import ENTITIES, PARTIES
 from hemicycle.silver.layer import Silver
-from hemicycle.sources.scratch import scratch_folder
+from hemicycle.sources.scratch import materialize, scratch_folder
 from hemicycle.sources.tables import REQUEST_LOG, read_raw
 from hemicycle.sources.warehouse import GOLD, Warehouse
 
@@ -27,14 +28,16 @@ PRODUCT_SOURCES = tuple(name for name in ENTITIES if name != PARTIES.name)
 def run_end_to_end(spark: SparkSession, data_dir: str, settings: ProductSettings = ON_REPORTING_DAY) -> DataFrame:
     """Replay the request log through landing, bronze, silver and gold, and count every stored table."""
     source = RecordedSource(read_raw(spark, data_dir, REQUEST_LOG))
-    return runs.run_all(Warehouse.scratch(spark), source, scratch_folder(spark, "landing"), settings=settings)
+    return runs.run_all(Warehouse.scratch(spark), source, scratch_folder(spark, "landing"), ONE_TERM, settings)
 
 
 def gold_build_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver and the star schema, and sum up the eight tables as SQL finds them by name."""
-    warehouse = Warehouse.scratch(spark, in_catalog=True)
-    runs.silver_from(warehouse, partial(read_raw, spark, data_dir), [entity.name for entity, _ in star.STAR.values()])
-    return star.star_summary({name: warehouse.table(GOLD, name) for name in star.build_star(warehouse)})
+    sources = [entity.name for entity, _ in star.STAR.values()]
+    with Warehouse.scratch_in_catalog(spark) as warehouse:
+        runs.silver_from(warehouse, partial(read_raw, spark, data_dir), sources)
+        by_name = {name: warehouse.table(GOLD, name) for name in star.build_star(warehouse)}
+        return materialize(star.star_summary(by_name))
 
 
 def gold_build_products(spark: SparkSession, data_dir: str, settings: ProductSettings = ON_REPORTING_DAY) -> DataFrame:

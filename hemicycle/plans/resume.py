@@ -1,7 +1,8 @@
 """A silver and star load that picks up where a stopped attempt left off.
 
 All progress is in the warehouse. An attempt signs in under ``_attempts`` and notes its number on the
-receipt of each table it completes. A table without a receipt is written again from the start.
+receipt of each table it completes. Every receipt also names the load of the table that it was made from, so
+a table that an earlier load left behind is as unfinished as one without a receipt.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from hemicycle.silver.entities import ENTITIES
 from hemicycle.silver.layer import Silver, TableReader
 from hemicycle.sources import files
 from hemicycle.sources.tables import literal_table
-from hemicycle.sources.warehouse import GOLD, SILVER, Warehouse
+from hemicycle.sources.warehouse import GOLD, SILVER, Warehouse, load_id
 
 
 def resume_star_load(warehouse: Warehouse, raw: TableReader, tables: Sequence[str] = MEMBER_STAR) -> int | None:
@@ -27,22 +28,27 @@ def resume_star_load(warehouse: Warehouse, raw: TableReader, tables: Sequence[st
 
     Returns the number of this attempt, or ``None`` if there was nothing left to do.
     """
-    sources = [STAR[name][0].name for name in tables]
-    silver_due = [name for name in sources if not warehouse.exists(SILVER, name)]
-    gold_due = [name for name in tables if not warehouse.exists(GOLD, name)]
-    if not silver_due and not gold_due:
+    sources, silver = {name: STAR[name][0].name for name in tables}, Silver.stored(warehouse)
+
+    def is_due(layer: str, name: str, read: TableReader, source: str) -> bool:
+        return not warehouse.exists(layer, name) or warehouse.notes(layer, name).get("source") != load_id(read(source))
+
+    silver_due = [name for name in sources.values() if is_due(SILVER, name, raw, name)]
+    gold_due = [name for name, of in sources.items() if of in silver_due or is_due(GOLD, name, silver.table, of)]
+    if not gold_due:
         return None
 
-    notes = {"attempt": _sign_in(warehouse)}
-    run_each(
-        warehouse.spark,
-        lambda name: warehouse.write(SILVER, name, conform(raw(name), ENTITIES[name]), notes=notes),
-        silver_due,
-    )
-    silver = Silver.stored(warehouse)
+    attempt = _sign_in(warehouse)
+
+    def store_source(name: str) -> None:
+        rows = raw(name)
+        notes = {"attempt": attempt, "source": load_id(rows)}
+        warehouse.write(SILVER, name, conform(rows, ENTITIES[name]), notes=notes)
+
+    run_each(warehouse.spark, store_source, silver_due)
     for name in gold_due:
-        store_star_table(warehouse, silver, name, notes)
-    return notes["attempt"]
+        store_star_table(warehouse, silver, name, {"attempt": attempt})
+    return attempt
 
 
 def load_report(warehouse: Warehouse, tables: Sequence[str] = MEMBER_STAR) -> DataFrame:

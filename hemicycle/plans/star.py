@@ -12,7 +12,7 @@ from hemicycle.operators.reshape import stack
 from hemicycle.parallel import run_each
 from hemicycle.silver import entities
 from hemicycle.silver.layer import Silver
-from hemicycle.sources.warehouse import GOLD, Warehouse
+from hemicycle.sources.warehouse import GOLD, Warehouse, load_id
 
 EXPENSE_FACT = "fato_despesa"
 
@@ -41,8 +41,8 @@ def star_table(silver: Silver, name: str) -> DataFrame:
 
 
 def store_star_table(warehouse: Warehouse, silver: Silver, name: str, notes: Mapping | None = None) -> DataFrame:
-    """Replace one dimension or fact. The expense fact gets a folder per year."""
-    rows = star_table(silver, name)
+    """Replace one dimension or fact, and note which load it was made from. The expense fact gets a folder per year."""
+    rows, notes = star_table(silver, name), {"source": load_id(silver.table(STAR[name][0].name)), **(notes or {})}
     if name == EXPENSE_FACT:
         return warehouse.write(GOLD, name, _clustered(rows), partition_by="ano", notes=notes)
     return warehouse.write(GOLD, name, rows, notes=notes)

@@ -12,25 +12,37 @@ from hemicycle.operators.dedup import keep_last
 from hemicycle.operators.joins import equi_join
 from hemicycle.operators.rules import Policy, Rule, breach_counts, broken_rule_names, passing, set_aside
 from hemicycle.silver.conform import deliveries, renamed, with_types
-from hemicycle.silver.entities import EXPENSES, TERM_YEARS
+from hemicycle.silver.entities import EXPENSES, years_so_far
 from hemicycle.sources.scratch import materialize, scratch_scope
 from hemicycle.sources.warehouse import AUDIT, SILVER, Warehouse
 
 NOT_NEGATIVE = Rule("valor_positivo", "valor_liquido >= 0")
 HAS_MEMBER = Rule("tem_deputado", "id_deputado IS NOT NULL")
-IN_TERM = Rule("ano_valido", f"ano BETWEEN {TERM_YEARS[0]} AND {TERM_YEARS[-1]}")
 HAS_DATE = Rule("data_valida", "data_documento IS NOT NULL")
 
-LOAD_RULES = (NOT_NEGATIVE, HAS_MEMBER.under(Policy.DROP), IN_TERM.under(Policy.FAIL))
-QUARANTINE_RULES = (IN_TERM, HAS_DATE, HAS_MEMBER, NOT_NEGATIVE)
-
 PUBLISHED = "despesas_publicadas"
 RULE_COUNTS = "expense_rule_counts"
 SET_ASIDE = "expenses_set_aside"
 QUARANTINE = "expense_quarantine"
 
 
-def publish_checked_loads(warehouse: Warehouse, raw: DataFrame, rules: Sequence[Rule] = LOAD_RULES) -> DataFrame:
+def in_term(years: Sequence[int] | None = None) -> Rule:
+    """The booking year lies from the first of ``years`` to the last, which by default is the current year."""
+    years = years or years_so_far()
+    return Rule("ano_valido", f"ano BETWEEN {min(years)} AND {max(years)}")
+
+
+def load_rules(years: Sequence[int] | None = None) -> list[Rule]:
+    """Count negative amounts, drop rows without a member, and fail a load that has another year."""
+    return [NOT_NEGATIVE, HAS_MEMBER.under(Policy.DROP), in_term(years).under(Policy.FAIL)]
+
+
+def quarantine_rules(years: Sequence[int] | None = None) -> list[Rule]:
+    """All four rules."""
+    return [in_term(years), HAS_DATE, HAS_MEMBER, NOT_NEGATIVE]
+
+
+def publish_checked_loads(warehouse: Warehouse, raw: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
     """Check each month's collected expenses against the rules, and publish the loads that pass.
 
     The counts per load go to the audit table ``expense_rule_counts``, with ``failed_by`` naming the
@@ -38,6 +50,7 @@ def publish_checked_loads(warehouse: Warehouse, raw: DataFrame, rules: Sequence[
     ``despesas_publicadas``, and rows that a rule sets aside to the audit table ``expenses_set_aside``.
     Returns the counts with ``rows_published`` as read back.
     """
+    rules = load_rules() if rules is None else rules
     # Cut from the date's text, which unlike a formatted timestamp knows no session time zone.
     month = F.substring(utc_date("ingest_ts").cast("string"), 1, 7)
     rows = deliveries(raw, EXPENSES).withColumn("load_month", month)
@@ -59,7 +72,7 @@ def publish_checked_loads(warehouse: Warehouse, raw: DataFrame, rules: Sequence[
     return equi_join(verdicts, counts, ["load_month"], "left", null_safe=True).fillna(0, ["rows_published"])
 
 
-def quarantine(warehouse: Warehouse, raw: DataFrame, rules: Sequence[Rule] = QUARANTINE_RULES) -> DataFrame:
+def quarantine(warehouse: Warehouse, raw: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
     """Divide the latest expenses between the silver table and the audit table ``expense_quarantine``.
 
     Breaking any rule sets a row aside, whatever the rule's policy. Rules are tested after
@@ -67,6 +80,7 @@ def quarantine(warehouse: Warehouse, raw: DataFrame, rules: Sequence[Rule] = QUA
 
     Returns the quarantined rows, whole, with their date as written and their ``failed_rules``.
     """
+    rules = quarantine_rules() if rules is None else rules
     latest = keep_last(renamed(raw, EXPENSES), EXPENSES.key).withColumn("data_texto", F.col("data_documento"))
     is_clean = F.col("failed_rules") == ""
     with scratch_scope(warehouse.spark):

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from hemicycle.quality import categories, consistency, expense_rules, lineage, profile
-from hemicycle.silver.entities import EXPENSES
+from hemicycle.silver.entities import EXPENSES, TERM_YEARS
 from hemicycle.silver.layer import Silver
 from hemicycle.sources.tables import LANDED_LINES, read_raw
 from hemicycle.sources.warehouse import Warehouse
@@ -15,13 +15,14 @@ from hemicycle.sources.warehouse import Warehouse
 
 def expense_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monthly expense load's rule breaches, whether it failed, and the rows it published."""
-    raw = read_raw(spark, data_dir, EXPENSES.name)
-    return expense_rules.publish_checked_loads(Warehouse.scratch(spark), raw).drop("failed_by")
+    raw, rules = read_raw(spark, data_dir, EXPENSES.name), expense_rules.load_rules(TERM_YEARS)
+    return expense_rules.publish_checked_loads(Warehouse.scratch(spark), raw, rules).drop("failed_by")
 
 
 def expense_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expenses that are kept out of silver, with the rules that they break."""
-    set_aside = expense_rules.quarantine(Warehouse.scratch(spark), read_raw(spark, data_dir, EXPENSES.name))
+    raw, rules = read_raw(spark, data_dir, EXPENSES.name), expense_rules.quarantine_rules(TERM_YEARS)
+    set_aside = expense_rules.quarantine(Warehouse.scratch(spark), raw, rules)
     return set_aside.select("seq", *EXPENSES.key, "ano", "data_texto", "valor_liquido", "failed_rules")
 
 

@@ -13,7 +13,8 @@ from hemicycle.plans.runs import silver_from
 from hemicycle.plans.star import MEMBER_STAR, store_star_table
 from hemicycle.reports.catalog import REPORTS, report_pack, table_counts
 from hemicycle.silver.layer import Silver
-from hemicycle.sources.tables import read_raw
+from hemicycle.sources.scratch import materialize
+from hemicycle.sources.tables import literal_table, read_raw
 from hemicycle.sources.warehouse import AUDIT, Warehouse
 
 
@@ -64,9 +65,10 @@ def report_most_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the member dimension and the three facts, and count their rows, largest first."""
-    warehouse = Warehouse.scratch(spark, in_catalog=True)
-    run_each(spark, partial(store_star_table, warehouse, Silver.over_raw(spark, data_dir)), MEMBER_STAR)
-    return table_counts(warehouse)
+    with Warehouse.scratch_in_catalog(spark) as warehouse:
+        run_each(spark, partial(store_star_table, warehouse, Silver.over_raw(spark, data_dir)), MEMBER_STAR)
+        counts = table_counts(warehouse)
+        return literal_table(spark, counts.collect(), counts.schema)
 
 
 def analytics_report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,9 +76,9 @@ def analytics_report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The row counts of the member dimension and the facts go to the audit table ``table_counts``.
     """
-    warehouse = Warehouse.scratch(spark, in_catalog=True)
-    silver_from(warehouse, partial(read_raw, spark, data_dir), PRODUCT_SOURCES)
-    build_products(warehouse, ON_REPORTING_DAY)
-    run_each(spark, partial(store_star_table, warehouse, Silver.stored(warehouse)), MEMBER_STAR)
-    warehouse.write(AUDIT, "table_counts", table_counts(warehouse))
-    return report_pack(warehouse)
+    with Warehouse.scratch_in_catalog(spark) as warehouse:
+        silver_from(warehouse, partial(read_raw, spark, data_dir), PRODUCT_SOURCES)
+        build_products(warehouse, ON_REPORTING_DAY)
+        run_each(spark, partial(store_star_table, warehouse, Silver.stored(warehouse)), MEMBER_STAR)
+        warehouse.write(AUDIT, "table_counts", table_counts(warehouse))
+        return materialize(report_pack(warehouse))

@@ -15,6 +15,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Of a JSON field that is named twice, the last counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Before Java 18 the default charset, with which Spark decodes variants, follows the machine's locale.
+    "spark.driver.defaultJavaOptions": "-Dfile.encoding=UTF-8",
+    "spark.executor.defaultJavaOptions": "-Dfile.encoding=UTF-8",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

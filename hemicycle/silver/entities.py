@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date, datetime, timezone
 
 from pyspark.sql import types as T
 
@@ -240,7 +241,12 @@ ENTITIES = {
     for entity in (PARTIES, MEMBERS, CAUCUSES, MEMBERSHIPS, BODIES, EVENTS, ATTENDANCE, BALLOTS, VOTES, EXPENSES)
 }
 
-# The years of the legislative term that is collected.
+# The years of the first legislative term that was collected.
 TERM_YEARS = range(2023, 2027)
 # A ballot whose description holds this text announces a count, and so was a roll call.
 ROLL_CALL_MARK = "Total:"
+
+
+def years_so_far(today: date | None = None) -> range:
+    """The years from the start of that term to the current one."""
+    return range(TERM_YEARS[0], (today or datetime.now(timezone.utc)).year + 1)

@@ -11,14 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemicycle.functions.columns import any_null
-from hemicycle.operators.sizes import has_small_input
 from hemicycle.parallel import attempt_each
 from hemicycle.silver import entities
 from hemicycle.silver.conform import conform
 from hemicycle.silver.entities import ENTITIES, Entity
 from hemicycle.sources.scratch import materialize
 from hemicycle.sources.tables import literal_table, read_raw
-from hemicycle.sources.warehouse import SILVER, Warehouse
+from hemicycle.sources.warehouse import SILVER, Warehouse, load_id
 
 log = logging.getLogger(__name__)
 
@@ -61,8 +60,8 @@ class Silver:
         return cls(lambda name: conform(read_raw(spark, data_dir, name), ENTITIES[name]), cleans_on_the_fly=True)
 
     def for_reuse(self, selection: DataFrame) -> DataFrame:
-        """Prepare a selection from a table for several reads, so that a large one is cleaned only once."""
-        return materialize(selection) if self.cleans_on_the_fly and not has_small_input(selection) else selection
+        """Prepare a selection from a table for several reads, so that it is cleaned only once."""
+        return materialize(selection) if self.cleans_on_the_fly else selection
 
     @property
     def member_labels(self) -> DataFrame:
@@ -76,8 +75,8 @@ class Silver:
 
 
 def store_silver(warehouse: Warehouse, raw: DataFrame, entity: Entity, zone: str = "UTC") -> DataFrame:
-    """Replace one silver table, and return it as stored."""
-    return warehouse.write(SILVER, entity.name, conform(raw, entity, zone))
+    """Replace one silver table, note which load it was made from, and return it as stored."""
+    return warehouse.write(SILVER, entity.name, conform(raw, entity, zone), notes={"source": load_id(raw)})
 
 
 def build_silver(

@@ -1,9 +1,10 @@
-"""The bronze, silver and gold layers as Parquet folders, optionally named in the SQL catalog."""
+"""The bronze, silver and gold layers as folders of Parquet or other files, optionally named in the SQL catalog."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from hashlib import sha256
 from uuid import uuid4
@@ -31,12 +32,19 @@ def table_name_for(label: str) -> str:
     return f"t_{re.sub('[^a-z0-9]+', '_', label.lower())}_{sha256(label.encode()).hexdigest()[:12]}"
 
 
+def load_id(stored: DataFrame) -> str:
+    """What tells one write of a table from another: Spark names the files of every write differently."""
+    return sha256("/".join(sorted(url.rpartition("/")[2] for url in stored.inputFiles())).encode()).hexdigest()[:32]
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Tables at ``<root>/<layer>/<name>``.
 
-    A write ends with a receipt that holds the table's schema. A table without one is half-written
-    and doesn't exist for readers, and an empty table keeps its columns.
+    A write goes to a folder under ``<root>/_aside`` and ends with a receipt that holds the table's schema, so
+    that an empty table keeps its columns. Only then does it change places with the table. A failed write
+    therefore leaves the last good table, and a replaced one stays aside until the next write takes its folder.
+    ``table_format`` is any file format that the session can write.
 
     With a ``schema_prefix``, which may be empty, tables are also registered in the session's
     catalog as ``<prefix><layer>.<name>``.
@@ -45,15 +53,23 @@ class Warehouse:
     spark: SparkSession
     root: str
     schema_prefix: str | None = None
+    table_format: str = "parquet"
 
     @classmethod
-    def scratch(cls, spark: SparkSession, in_catalog: bool = False) -> Warehouse:
-        """An empty warehouse for a one-off run, whose catalog names clash with no other.
+    def scratch(cls, spark: SparkSession) -> Warehouse:
+        """An empty warehouse for a one-off run."""
+        return cls(spark, scratch_folder(spark, "warehouse"))
 
-        A catalog that outlives the session keeps those names, all starting with ``scratch_``.
-        """
-        prefix = f"scratch_{uuid4().hex[:12]}_" if in_catalog else None
-        return cls(spark, scratch_folder(spark, "warehouse"), prefix)
+    @classmethod
+    @contextmanager
+    def scratch_in_catalog(cls, spark: SparkSession) -> Iterator[Warehouse]:
+        """A scratch warehouse with new schemas of its own, which go with their tables at the end of the block."""
+        warehouse = cls(spark, scratch_folder(spark, "warehouse"), f"scratch_{uuid4().hex[:12]}_")
+        try:
+            yield warehouse
+        finally:
+            for layer in LAYERS:
+                spark.sql(f"DROP SCHEMA IF EXISTS {warehouse._schema_name(layer)} CASCADE")
 
     def path(self, layer: str, name: str) -> str:
         """The folder of a table."""
@@ -75,7 +91,7 @@ class Warehouse:
 
     def read(self, layer: str, name: str) -> DataFrame:
         """A stored table, by path. Raises ``FileNotFoundError`` if it is missing or half-written."""
-        return self._scan(layer, name, StructType.fromJson(self._receipt(layer, name)["schema"]))
+        return self._scan(layer, name, self._receipt(layer, name))
 
     def table(self, layer: str, name: str) -> DataFrame:
         """A stored table, by its name in SQL. It is registered first if this session doesn't know it."""
@@ -92,23 +108,37 @@ class Warehouse:
         notes: Mapping | None = None,
     ) -> DataFrame:
         """Replace a table's rows and schema, and return the table as stored."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(layer, name), partitionBy=partition_by)
-        schema = rows.schema.toNullable()
-        receipt = {"schema": schema.jsonValue(), "partition_by": partition_by, "notes": dict(notes or {})}
-        files.publish_json(self.spark, self._receipt_path(layer, name), receipt)
+        receipt = {
+            "schema": rows.schema.toNullable().jsonValue(),
+            "format": self.table_format,
+            "partition_by": partition_by,
+            "notes": dict(notes or {}),
+        }
+
+        def store(folder: str) -> None:
+            rows.write.save(folder, self.table_format, "overwrite", partition_by, partitionOverwriteMode="static")
+            files.publish_json(self.spark, f"{folder}/{_RECEIPT}", receipt)
+
+        self._swap_in(self.path(layer, name), store)
         self.register(layer, name)
-        return self._scan(layer, name, schema)
+        return self._scan(layer, name, receipt)
 
     def replace_partition(self, layer: str, name: str, value: int, rows: DataFrame) -> None:
         """Replace one partition by those of ``rows`` that belong in it, even none. Other files stay."""
-        column = self._receipt(layer, name)["partition_by"]
+        receipt = self._receipt(layer, name)
+        column = receipt["partition_by"]
         if column is None:
             raise ValueError(f"{layer}.{name} is not partitioned")
-        inside = rows.where(F.col(column) == value).drop(column)
-        inside.write.mode("overwrite").parquet(f"{self.path(layer, name)}/{column}={value:d}")
+        writer = rows.where(F.col(column) == value).drop(column).write.format(receipt["format"]).mode("overwrite")
+        self._swap_in(f"{self.path(layer, name)}/{column}={value:d}", writer.save)
         self.register(layer, name)
 
+    def withdraw(self, layer: str, name: str) -> None:
+        """Stop serving a table, by path and by name. Its files are kept aside."""
+        if self.exists(layer, name):
+            self._set_aside(self.path(layer, name))
+            self._unregister(layer, name)
+
     def create_schemas(self, layers: tuple[str, ...] = LAYERS) -> None:
         """Create the layers' catalog schemas where absent."""
         if self.schema_prefix is None:
@@ -122,16 +152,35 @@ class Warehouse:
         if self.schema_prefix is None or layer not in LAYERS:
             return
         self.create_schemas((layer,))
-        catalog, table, receipt = self.spark.catalog, self.sql_name(layer, name), self._receipt(layer, name)
-        if catalog.tableExists(table):
-            if catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{table} is taken by a table or view that this warehouse doesn't own")
-            self.spark.sql(f"DROP TABLE {table}")
+        self._unregister(layer, name)
+        table, receipt = self.sql_name(layer, name), self._receipt(layer, name)
         columns, location = StructType.fromJson(receipt["schema"]).toDDL(), self._location(self.path(layer, name))
         layout = f"PARTITIONED BY ({quoted(receipt['partition_by'])})" if receipt["partition_by"] else ""
-        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {layout} {location}")
+        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING {receipt['format']} {layout} {location}")
         if layout:
-            catalog.recoverPartitions(table)
+            self.spark.catalog.recoverPartitions(table)
+
+    def _unregister(self, layer: str, name: str) -> None:
+        catalog = self.spark.catalog
+        if self.schema_prefix is not None and catalog.tableExists(table := self.sql_name(layer, name)):
+            if catalog.getTable(table).tableType != "EXTERNAL":
+                raise ValueError(f"{table} is taken by a table or view that this warehouse doesn't own")
+            self.spark.sql(f"DROP TABLE {table}")
+
+    def _swap_in(self, folder: str, store: Callable[[str], None]) -> None:
+        spare = self._spares(folder)[0]
+        store(spare)
+        self._set_aside(folder)
+        files.move(self.spark, spare, folder)
+
+    def _set_aside(self, folder: str) -> None:
+        if files.exists(self.spark, folder):
+            files.move(self.spark, folder, self._spares(folder)[-1])
+
+    def _spares(self, folder: str) -> list[str]:
+        """A folder's two places aside, one that is taken first. While the folder is there, at most one is."""
+        places = [f"{self.root}/_aside{folder.removeprefix(self.root)}.{side}" for side in "ab"]
+        return sorted(places, key=lambda place: not files.exists(self.spark, place))
 
     def _location(self, path: str) -> str:
         """The SQL clause for a folder. The catalog would take a relative path as relative to its own."""
@@ -148,8 +197,9 @@ class Warehouse:
     def _receipt(self, layer: str, name: str) -> dict:
         if not self.exists(layer, name):
             raise FileNotFoundError(f"the table at {self.path(layer, name)} is missing or half-written")
-        return files.read_json(self.spark, self._receipt_path(layer, name))
+        return {"format": "parquet", **files.read_json(self.spark, self._receipt_path(layer, name))}
 
-    def _scan(self, layer: str, name: str, schema: StructType) -> DataFrame:
-        table = self.spark.read.schema(schema).parquet(self.path(layer, name))
+    def _scan(self, layer: str, name: str, receipt: dict) -> DataFrame:
+        schema = StructType.fromJson(receipt["schema"])
+        table = self.spark.read.load(self.path(layer, name), receipt["format"], schema)
         return table if table.columns == schema.names else table.select(*map(quoted, schema.names))

@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             # Tests run thousands of tiny plans once each, which never repays the optimising compiler.
-            "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.stage.maxConsecutiveAttempts": "100",
             "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parent.parent),

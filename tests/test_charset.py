@@ -8,6 +8,8 @@ import subprocess
 import sys
 from pathlib import Path
 
+import pytest
+
 from tests.support import write_files
 
 SCRIPT = """
@@ -20,28 +22,29 @@ from hemicycle.sources.jsonl import with_fields
 from hemicycle.sources.landing import read_landing
 from hemicycle.sources.warehouse import BRONZE, Warehouse
 
-spark = build_session("local[1]")
+spark = build_session("local[1]", json.loads(sys.argv[2]))
 lines, warehouse = read_landing(spark, sys.argv[1]), Warehouse.scratch(spark)
 load_bronze(warehouse, lines)
 silver = conform(warehouse.read(BRONZE, PARTIES.name), PARTIES)
 found = [with_fields(lines, PARTIES.fields).first().nome, silver.select("nome_partido").dropna().first()[0]]
 try:
-    silver.select("sigla_partido").collect()
+    found.append(max(name for name, in silver.select("sigla_partido").collect()))
 except Exception as error:
     found.append("-Dfile.encoding=UTF-8" in str(error))
 print(json.dumps(found))
 """
 
 
-def test_text_is_read_whole_and_a_column_of_mixed_types_fails_rather_than_garbles(tmp_path):
+@pytest.mark.parametrize("settings, mixed", [({}, "É"), ({"spark.driver.defaultJavaOptions": ""}, True)])
+def test_a_column_of_mixed_types_is_read_whole_or_fails_rather_than_garbles(tmp_path, settings, mixed):
     lines = '{"id": 1, "nome": "Maré", "sigla": "É"}\n{"id": 2, "sigla": 5}'
     landing = write_files(tmp_path, {"partidos.jsonl": lines})
     finished = subprocess.run(
-        [sys.executable, "-c", SCRIPT, landing],
+        [sys.executable, "-c", SCRIPT, landing, json.dumps(settings)],
         cwd=Path(__file__).parent.parent,
         env={**os.environ, "JAVA_TOOL_OPTIONS": "-Dfile.encoding=US-ASCII"},
         capture_output=True,
         timeout=300,
     )
     assert finished.returncode == 0, finished.stderr[-2000:]
-    assert json.loads(finished.stdout.splitlines()[-1]) == ["Maré", "Maré", True]
+    assert json.loads(finished.stdout.splitlines()[-1]) == ["Maré", "Maré", mixed]

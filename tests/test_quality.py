@@ -11,7 +11,7 @@ from hemicycle.quality.expense_rules import (
     publish_checked_loads,
     quarantine,
 )
-from hemicycle.silver.entities import EXPENSES
+from hemicycle.silver.entities import EXPENSES, years_so_far
 from hemicycle.sources.warehouse import AUDIT, SILVER
 from tests.support import raw_table, rows
 
@@ -47,3 +47,8 @@ def test_every_latest_expense_is_clean_or_quarantined_and_a_rerun_replaces_both(
 
     assert quarantine(warehouse, raw_table(spark, EXPENSES, [claim("spoilt")])).count() == 0
     assert rows(warehouse.read(SILVER, EXPENSES.name), "cod_documento") == [("spoilt",)]
+
+
+def test_the_default_rules_accept_the_current_year_and_not_the_next(spark, warehouse):
+    claims = [claim("now", ano=years_so_far()[-1]), claim("ahead", ano=years_so_far()[-1] + 1)]
+    assert rows(quarantine(warehouse, raw_table(spark, EXPENSES, claims)), "cod_documento") == [("ahead",)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from functools import partial
 from itertools import pairwise
@@ -14,16 +15,16 @@ from pyspark.sql import functions as F
 
 from hemicycle.cli import main
 from hemicycle.crosscheck import statement
-from hemicycle.ingest.service import RecordedSource
+from hemicycle.ingest.service import ATTEMPT_FIELDS, RecordedSource
 from hemicycle.plans import runs
 from hemicycle.plans.products import products
-from hemicycle.plans.queries import ON_REPORTING_DAY
+from hemicycle.plans.queries import ON_REPORTING_DAY, run_end_to_end
 from hemicycle.plans.resume import load_report, resume_star_load
 from hemicycle.plans.star import EXPENSE_FACT, STAR, reload_expense_year, store_star_table
 from hemicycle.reports.catalog import REPORTS
-from hemicycle.silver.entities import ENTITIES
+from hemicycle.silver.entities import ENTITIES, TERM_YEARS
 from hemicycle.silver.layer import Silver
-from hemicycle.sources.tables import LANDED_LINES, REQUEST_LOG, read_raw
+from hemicycle.sources.tables import LANDED_LINES, REQUEST_LOG, literal_table, read_raw
 from hemicycle.sources.warehouse import AUDIT, BRONZE, GOLD, SILVER, Warehouse
 from tests.by_hand import Collector, as_raw_rows, json_object
 from tests.messy_tables import write_raw_tables
@@ -53,7 +54,8 @@ def assert_gold_is_built_from(warehouse: Warehouse, records: dict[str, list[dict
 def test_the_command_line_runs_from_the_request_log_to_the_reports(spark, data_root, tmp_path, capsys):
     log = f"{data_root}/sf0.01/{REQUEST_LOG}.parquet"
     place = ["--warehouse", str(tmp_path / "warehouse"), "--schema-prefix", "cli_"]
-    assert main(["run", "--replay", log, "--landing", str(tmp_path / "landing"), "--as-of", "2026-07-01", *place]) == 0
+    source = ["--replay", log, "--years", *map(str, TERM_YEARS), "--landing", str(tmp_path / "landing")]
+    assert main(["run", *source, "--as-of", "2026-07-01", *place]) == 0
 
     warehouse, landed = Warehouse(spark, str(tmp_path / "warehouse")), Collector(pq.read_table(log).to_pylist()).landed
     counts = {(layer, name): count for layer, name, count in rows(warehouse.read(AUDIT, "row_counts"))}
@@ -74,7 +76,8 @@ def test_each_stage_runs_alone_from_the_command_line(spark, data_root, tmp_path)
     staged, rebuilt = (["--warehouse", str(tmp_path / name), "--schema-prefix", name] for name in ("one_", "two_"))
     assert main(["gold", *staged]) == 1
 
-    assert main(["collect", "--replay", f"{data_root}/sf0.001/{REQUEST_LOG}.parquet", "--years", "2024", *landing]) == 0
+    collect = ["collect", "--replay", f"{data_root}/sf0.001/{REQUEST_LOG}.parquet", *landing]
+    assert main(collect) == main([*collect, "--endpoints", "deputado_despesas", "--years", "2024"]) == 0
     for command in (["bronze", *landing], ["resume"], ["silver"], ["gold", "--as-of", "2024-01-01T00:00-03:00"]):
         assert main([*command, *staged]) == 0
     assert main(["rebuild", "--skip-collection", *landing, *rebuilt, "--as-of", "2024-01-01T03:00"]) == 0
@@ -140,6 +143,37 @@ def test_a_stopped_load_is_finished_without_redoing_finished_tables(spark, wareh
     assert data_files(warehouse.root) == complete
 
 
+def test_a_stopped_second_load_is_finished_too(spark, warehouse):
+    def load_bronze(size: int) -> None:
+        raw = spark.range(size).selectExpr("id AS seq", "id", "id AS _parent_id")
+        for name in ("deputados", "evento_deputados", "frentes"):
+            warehouse.write(BRONZE, name, raw)
+
+    tables, bronze = ["dim_deputado", "fato_presenca", "dim_frente"], partial(warehouse.read, BRONZE)
+    load_bronze(1)
+    resume_star_load(warehouse, bronze, tables)
+    load_bronze(2)
+    runs.silver_from(warehouse, bronze, ["deputados", "evento_deputados"])
+    store_star_table(warehouse, Silver.stored(warehouse), "dim_deputado")
+
+    assert resume_star_load(warehouse, bronze, tables) == 2
+    finished = [("dim_deputado", 2, None), ("dim_frente", 2, 2), ("fato_presenca", 2, 2)]
+    assert rows(load_report(warehouse, tables)) == finished
+    assert resume_star_load(warehouse, bronze, tables) is None
+
+
+def test_one_odd_number_costs_no_other_expense_its_key(spark, tmp_path):
+    def page(endpoint: str, parent: str | None, year: int | None, records: list[dict]) -> tuple:
+        return "run", endpoint, parent, year, 1, "url", None, 1, 200, None, json.dumps({"dados": records})
+
+    claims = [{"codDocumento": code} for code in (*range(7_000_000, 7_000_050), 12345678.5)]
+    log = [page("deputados", None, None, [{"id": 1}]), page("deputado_despesas", "1", 2024, claims)]
+    numbered = literal_table(spark, log, ATTEMPT_FIELDS).withColumn("seq", F.lit(1))
+    numbered.write.parquet(f"{tmp_path}/{REQUEST_LOG}.parquet")
+    counts = run_end_to_end(spark, str(tmp_path)).where("tabela IN ('deputado_despesas', 'fato_despesa')")
+    assert rows(counts, "linhas") == [(51,)] * 3
+
+
 def test_the_expense_fact_is_divided_by_year_and_clustered_by_member(spark, warehouse, data_root):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         stored = store_star_table(warehouse, Silver.over_raw(spark, f"{data_root}/sf0.01"), EXPENSE_FACT)

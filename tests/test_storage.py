@@ -1,4 +1,4 @@
-"""The warehouse, versioned tables, scratch space and the landing folder."""
+"""The warehouse, keyed and growing tables, scratch space and the landing folder."""
 
 from __future__ import annotations
 
@@ -10,13 +10,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from hemicycle.sources.committed import AppendTable, KeyedTable
 from hemicycle.sources.jsonl import write_jsonl
 from hemicycle.sources.landing import landed_files, read_landing, scan_landing, write_landing
-from hemicycle.sources.scratch import materialize, scratch_scope, shared_folder
+from hemicycle.sources.scratch import discard, materialize, scratch_scope, shared_folder
 from hemicycle.sources.tables import literal_table
-from hemicycle.sources.versioned import AppendTable, KeyedTable
 from hemicycle.sources.warehouse import GOLD, Warehouse, table_name_for
-from tests.support import data_files, rows, settings, write_files
+from tests.support import data_files, physical_plan, rows, settings, write_files
 
 LINES = "seq int, delivery string, file_name string, line_text string"
 
@@ -45,14 +45,36 @@ def test_a_name_that_another_table_holds_is_not_taken(spark, tmp_path):
     assert spark.table("taken_gold.t").count() == 2
 
 
-def test_a_table_whose_write_failed_does_not_exist(spark, warehouse):
-    warehouse.write(GOLD, "t", spark.range(3))
+def test_a_failed_write_leaves_the_last_good_table_or_partition(spark, warehouse):
+    failing = spark.range(3).selectExpr("1 AS key", "if(id = 2, raise_error('stop'), 'new') AS value")
     with pytest.raises(PySparkException):
-        warehouse.write(GOLD, "t", spark.range(3).selectExpr("if(id = 2, raise_error('stop'), id) AS id"))
-    assert not warehouse.exists(GOLD, "t")
+        warehouse.write(GOLD, "t", failing)
     with pytest.raises(FileNotFoundError):
         warehouse.read(GOLD, "t")
 
+    warehouse.write(GOLD, "t", pairs(spark, (1, "a"), (2, "b")), partition_by="key")
+    with pytest.raises(PySparkException):
+        warehouse.write(GOLD, "t", failing)
+    with pytest.raises(PySparkException):
+        warehouse.replace_partition(GOLD, "t", 1, failing)
+    assert rows(warehouse.read(GOLD, "t")) == [(1, "a"), (2, "b")]
+
+
+def test_a_table_in_another_format_can_be_rewritten_from_itself_in_twice_its_space(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), "orc_", table_format="orc")
+    stored = warehouse.write(GOLD, "t", spark.range(1).coalesce(1))
+    for _ in range(3):
+        stored = warehouse.write(GOLD, "t", stored.selectExpr("id + 1 AS id"))
+    assert rows(Warehouse(spark, str(tmp_path)).read(GOLD, "t")) == rows(spark.table("orc_gold.t")) == [(3,)]
+    assert [Path(path).suffix for path in data_files(tmp_path)] == [".orc", ".orc"]
+
+
+def test_a_scratch_warehouse_leaves_no_schema_behind(spark):
+    with Warehouse.scratch_in_catalog(spark) as warehouse:
+        warehouse.write(GOLD, "t", spark.range(2))
+        assert spark.table(warehouse.sql_name(GOLD, "t")).count() == 2
+    assert spark.catalog.listDatabases("scratch_*") == []
+
 
 def test_names_from_data_cannot_leave_their_layer(warehouse):
     names = [table_name_for(label) for label in ("eventos", "Eventos", "..", "", "a b", "a-b")]
@@ -62,37 +84,38 @@ def test_names_from_data_cannot_leave_their_layer(warehouse):
         warehouse.path(GOLD, "..")
 
 
-def test_upserts_keep_every_version_readable_through_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], max_folders=2)
+def test_upserts_replace_and_remove_keys_and_ignore_a_replay(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
     table.upsert(pairs(spark, (1, "a"), (2, "b"), (None, "c")), 0)
     table.upsert(pairs(spark, (2, "gone"), (None, "d")), 1, remove=F.col("value") == "gone")
     table.upsert(pairs(spark, (9, "replayed")), 1)
     table.upsert(pairs(spark, (3, None)), 2, remove=F.col("value") == "gone")
-    table.upsert(pairs(spark, (2, "back")), 3)
-    assert rows(table.read(0)) == [(1, "a"), (2, "b"), (None, "c")]
-    assert rows(table.read(2)) == [(1, "a"), (3, None), (None, "d")]
-    assert len({Path(file).parent for file in table.read(2).inputFiles()}) == 1
-    assert rows(table.read()) == [(1, "a"), (2, "back"), (3, None), (None, "d")]
-    assert rows(table.candidates(pairs(spark, (2, "x"), (None, "x")), before=2)) == [(None, "d")]
-
-
-def test_small_changes_are_folded_without_rewriting_a_large_table(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["id"], max_folders=2)
-    table.upsert(spark.range(50_000), 0)
-    base = set(table.read().inputFiles())
-    for version in (1, 2, 3):
-        table.upsert(spark.range(version, version + 1), version, remove=F.lit(True))
-    assert base < set(table.read().inputFiles())
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
-    assert rows(table.read().where("id < 5")) == [(0,), (4,)]
-
-
-def test_a_failed_upsert_leaves_the_version_before_it(spark, tmp_path):
+    assert rows(table.read()) == [(1, "a"), (3, None), (None, "d")]
+    assert rows(table.matching(pairs(spark, (2, "x"), (None, "x")))) == [(None, "d")]
+    table.upsert(table.read(), 3, remove=F.lit(True))
+    assert rows(table.read()) == []
+    table.upsert(pairs(spark, (2, "back")), 4)
+    assert rows(table.read()) == [(2, "back")]
+
+
+def test_a_batch_of_one_key_reads_and_rewrites_one_bucket(spark, tmp_path):
+    table, one_key = KeyedTable(spark, str(tmp_path), ["id"]), spark.sql("SELECT 7 AS id")
+    table.upsert(spark.range(5000), 0)
+    before = set(table.read().inputFiles())
+    assert len(before) == 16 and len(table.matching(one_key).inputFiles()) == 1
+    assert rows(table.matching(one_key)) == [(7,)]
+    for batch in (1, 2, 3):
+        table.upsert(spark.range(7, 8), batch, remove=F.lit(batch == 3))
+    assert len(before - set(table.read().inputFiles())) == 1 and len(data_files(tmp_path)) == 17
+    assert physical_plan(table.read()).count("\n") <= 2 and table.read().count() == 4999
+
+
+def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.upsert(spark.range(2), 0)
     with pytest.raises(PySparkException):
         table.upsert(spark.range(9).selectExpr("if(id = 8, raise_error('stop'), id) AS id"), 1)
-    assert table.last_version() == 0 and rows(table.read()) == [(0,), (1,)]
+    assert table.last_batch() == 0 and rows(table.read()) == [(0,), (1,)]
 
 
 def test_appends_add_columns_and_rewrite_nothing(spark, tmp_path):
@@ -118,6 +141,14 @@ def test_scratch_space_lies_in_the_shared_folder_and_a_scope_frees_only_its_own(
     assert lasting.exists() and not passing.exists()
 
 
+def test_only_a_scratch_table_can_be_discarded(spark, warehouse):
+    tables = [materialize(spark.range(3)), warehouse.write(GOLD, "t", spark.range(3))]
+    paths = [Path(urlparse(table.inputFiles()[0]).path) for table in tables]
+    for table in tables:
+        discard(table)
+    assert [path.exists() for path in paths] == [False, True]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
