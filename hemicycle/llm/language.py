@@ -150,7 +150,8 @@ def suffix_automaton(reference: bytes) -> Automaton:
     rows = [{}, *moves[1:], *(moves[moves[0][byte]] for byte in alphabet), {}]
     table = np.empty((len(rows), padding + 1), np.min_scalar_type(len(rows)))
     table[:] = [*range(len(moves), len(rows)), 0]
-    states, symbols, targets = np.array([(state, *move) for state, row in enumerate(rows) for move in row.items()]).T
+    transitions = [(state, *move) for state, row in enumerate(rows) for move in row.items()]
+    states, symbols, targets = np.array(transitions, np.int64).reshape(-1, 3).T
     table[states, columns[symbols]] = targets
     return Automaton(columns, table, len(moves))
 

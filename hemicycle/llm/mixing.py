@@ -27,6 +27,8 @@ from hemicycle.sources.scratch import materialize
 TOKEN = r"[a-z\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
 
 _STEP_LENGTHS = (1 / 4, 1, 2, 4, 8, 32, 128)
+# Not quite all of a domain can be had, since some of it lies in documents that mostly belong to others.
+_REACHABLE = 0.98
 
 
 @dataclass(frozen=True)
@@ -104,7 +106,7 @@ def with_rates(
 
     ``members`` has ``doc_id``, ``n_tokens`` and ``memberships``. The targets are ``total_tokens`` shared out by
     ``weights``; a domain without a weight has target 0, and one that no document has is left out. The default
-    total is the most for which no domain needs more than ``max_rate`` times its tokens. The descent stops when
+    total takes 98 % of the tokens that the scarcest domain has at ``max_rate``. The descent stops when
     no target is missed by more than ``tolerance`` of the total, or at the nearest mix if they can't be met.
 
     A null token count is 0 and a null membership none. Documents of no domain, which is all of them if no
@@ -122,7 +124,8 @@ def with_rates(
     if wanted.any():
         wanted /= wanted.sum()
         if total_tokens is None:
-            total_tokens = max_rate * min(supply[domain] / share for domain, share in zip(domains, wanted) if share)
+            scarcest = min(supply[domain] / share for domain, share in zip(domains, wanted) if share)
+            total_tokens = _REACHABLE * max_rate * scarcest
         descent = _Descent(domains, min(total_tokens / sum(supply.values()), max_rate), max_rate)
         descent.run(members, wanted * total_tokens, tolerance * total_tokens, max_steps)
         rate = descent.rate()

@@ -20,7 +20,7 @@ NEIGHBOURS = 20
 SHARDS = 24
 TOKENIZER_FILE = "piece_bpe_32k.model"
 # A little noisy and toxic text stays, so that a model learns to recognise it.
-DOMAIN_WEIGHTS = {"clean": 0.93, "noisy": 0.05, "toxic": 0.02}
+DOMAIN_WEIGHTS = {"clean": 0.90, "noisy": 0.07, "toxic": 0.03}
 
 
 def load_vocabulary(folder: str | None = None) -> Vocabulary:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from hemicycle.functions.columns import distinct_names, quoted
+from hemicycle.functions.columns import distinct_names, quoted, row_hash
 from hemicycle.llm.pigeonhole import BITS, spanning_links
 from hemicycle.operators.components import connected_components
 from hemicycle.operators.joins import lookup, with_totals
@@ -74,8 +74,7 @@ def drop_near_duplicates(
     It is the one with the smallest id, null last. Between rows with the same id, a hash of the row decides.
     """
     key = distinct_names(["row_id", "row_hash"], docs.columns)
-    hashable = [quoted(name) for name, kind in docs.dtypes if "variant" not in kind and "map<" not in kind]
-    keyed = docs.withColumns(dict(zip(key, [F.coalesce("doc_id", F.lit(0)), F.xxhash64(*hashable)])))
+    keyed = docs.withColumns(dict(zip(key, [F.coalesce("doc_id", F.lit(0)), row_hash(docs)])))
     rank = F.struct(F.isnull("doc_id").alias("is_null"), *key).alias("rank")
     prints = materialize(keyed.select(rank, fingerprint("text", shingle_words).alias("fingerprint")))
     leaders = _leaders(prints, F.col("rank"), max_distance)

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from hemicycle.llm.batches import bounds_of, flat_bytes, row_ranges
+from hemicycle.llm.batches import flat_bytes, row_ranges
 
 # A longer run without a natural cut is cut every so many bytes, which bounds the work and memory per pre-token.
 PRETOKEN_BYTES = 256
