@@ -11,6 +11,7 @@ from hemicycle.analytics import anomalies, caucuses, engagement, events, inquiri
 from hemicycle.crosscheck import self_contained
 from hemicycle.functions.times import utc
 from hemicycle.reports.catalog import REPORTS
+from hemicycle.silver.layer import Silver
 from hemicycle.sources.tables import literal_table
 from tests.support import assert_same_rows, rows, run_duckdb, silver_of
 
@@ -176,3 +177,11 @@ def test_estimated_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, da
         for share, value in zip(anomalies.QUANTILES.values(), quantiles):
             assert sum(amount < value for amount in amounts) <= (share + 0.005) * n + 1
             assert sum(amount <= value for amount in amounts) >= (share - 0.005) * n - 1
+
+
+def test_many_near_copies_without_opponents_are_never_paired(spark):
+    seats = spark.range(4 * 20_000).selectExpr("id div 4 AS id_frente", "if(id % 4 < 3, id % 4, id) AS id_deputado")
+    regulars = spark.range(3 * 64).selectExpr("string(id div 3) AS id_votacao", "id % 3 AS id_deputado")
+    occasional = spark.range(3, 4 * 20_000, 8).selectExpr("string(id % 64)", "id")
+    votes = regulars.union(occasional).selectExpr("*", "'Sim' AS tipo_voto")
+    assert rows(voting.opposed_caucuses(Silver({"frente_membros": seats, "votacao_votos": votes}.get))) == []
