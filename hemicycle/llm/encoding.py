@@ -5,19 +5,20 @@ A corpus has far fewer distinct pre-tokens ("words") than running ones, so each
 1. Every task rewrites its texts as blocks: a list of the block's distinct words, and compressed codes into it.
    The blocks are stored in buckets and never shuffled.
 2. The distinct words of all blocks are segmented by :func:`segment_words`.
-3. Each block is sent the ids of its own words, and expands its codes.
+3. Each block is sent the ids of its own words in compressed parcels, and expands its codes.
 
 A word is shuffled once per block however often it occurs, so frequent words and copies make no hot keys.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -33,6 +34,10 @@ from hemicycle.sources.tables import literal_table
 _BLOCK = "lengths array<int>, codes binary, words array<string>"
 _MOST_BUCKETS = 100_000
 _ROWS_AT_ONCE = 256
+_SHELVES_PER_TASK = 4
+# Block numbers that agree above this bit come from 1,024 tasks. Those blocks share one segmentation of a word,
+# which bounds the list of blocks that ask for it.
+_COHORT_BIT = 43
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 32 * 2**20) -> DataFrame:
@@ -49,39 +54,33 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 32 * 2**2
     block_type = StructType.fromDDL(_BLOCK).add("rows", ArrayType(row_type))
     blocks = _stored_in_buckets(texts.mapInArrow(partial(_pack, vocabulary, block_bytes), block_type))
 
-    # A fixed number of tasks stops Spark from merging partitions of few words but many substrings.
-    needed = blocks.select("block", F.posexplode("words").alias("code", "word"))
-    needed = needed.repartition(shuffle_tasks(docs.sparkSession), "word")
-    spellings = (
-        needed.join(segment_words(needed.select("word").distinct(), vocabulary).hint("merge"), "word")
-        .groupBy("block")
-        .agg(F.sort_array(F.collect_list(F.struct("code", "ids")))["ids"].alias("spellings"))
-    )
-    ready = blocks.join(spellings.hint("merge"), "block", "left").select("rows", "lengths", "codes", "spellings")
+    ready = blocks.join(_parcels(blocks, vocabulary).hint("merge"), "block", "left")
+    ready = ready.select("rows", "lengths", "codes", "parcels")
     encoded = ready.mapInArrow(_unpack, StructType().add("row", row_type).add("ids", ArrayType.fromDDL("array<int>")))
     return encoded.select("row.*", F.when(F.col("row.text"), F.col("ids")).alias("ids")).drop("text")
 
 
-def segment_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The cheapest ``ids`` for each distinct, non-empty ``word``.
+def segment_words(words: DataFrame, vocabulary: Vocabulary, key: Sequence[str] = ("word",)) -> DataFrame:
+    """Add the cheapest ``ids`` of the non-empty ``word`` to a table with one row per ``key``.
 
     Every substring no longer than the longest piece is joined to the piece table, which the vocabulary's size
     bounds. The matches, and single characters without one, are the edges of the word's lattice.
     """
     listing = zip(vocabulary.pieces, vocabulary.ids, vocabulary.costs)
     pieces = literal_table(words.sparkSession, listing, "piece string, id int, cost bigint")
-    start, end = F.col("start"), F.col("end")
+    start, end, others = F.col("start"), F.col("end"), F.struct(*map(quoted, words.drop(*key).columns))
     edges = (
-        words.sortWithinPartitions("word")
-        .select("word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("end"))
+        words.select(*key, others.alias("row"), F.explode(F.sequence(F.lit(1), F.length("word"))).alias("end"))
         .withColumn("start", F.explode(F.sequence(F.greatest(end - vocabulary.longest_piece, F.lit(0)), end - 1)))
         .withColumn("piece", F.substring("word", start + 1, end - start))
         .join(F.broadcast(pieces), "piece", "left")
         .where(F.isnotnull("id") | (end - start == 1))
         .fillna({"cost": vocabulary.fallback_cost})
+        .withColumn("row", F.when(end == 1, F.col("row")))
     )
     lattice = F.sort_array(F.collect_list(F.struct("end", "start", "cost", "id")))
-    return edges.groupBy("word").agg(_viterbi(lattice, F.col("word"), vocabulary).alias("ids"))
+    best = _viterbi(lattice, F.col("word"), vocabulary).alias("ids")
+    return edges.groupBy(*key).agg(F.first("row", ignorenulls=True).alias("row"), best).select(*key, "row.*", "ids")
 
 
 def _viterbi(lattice: Column, word: Column, vocabulary: Vocabulary) -> Column:
@@ -145,23 +144,52 @@ def _pack(vocabulary: Vocabulary, block_bytes: int, batches: Iterator[pa.RecordB
             distinct, codes, lengths = vocabulary.pretokens(batch["text"][rows])
             # Frequent words get the low codes, whose high bytes then compress to almost nothing.
             by_frequency = np.argsort(-np.bincount(codes))
-            planes = np.argsort(by_frequency).astype("<i4").take(codes).view(np.uint8).reshape(-1, 4).T
             yield pa.record_batch(
                 {
                     "lengths": as_list(pa.array(lengths, pa.int32())),
-                    "codes": [pa.compress(planes.tobytes(), "zstd", asbytes=True)],
+                    "codes": [_compressed(np.argsort(by_frequency).astype(np.int32).take(codes))],
                     "words": as_list(distinct.take(by_frequency)),
                     "rows": as_list(batch["row"][rows]),
                 }
             )
 
 
+def _parcels(blocks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """For each block, ``parcels`` that list its words' ids, each word headed by the complement of its code."""
+
+    @F.arrow_udf("binary")
+    def compressed(lists: pa.Array) -> pa.Array:
+        return pa.array([_compressed(numbers.values.to_numpy()) for numbers in lists], pa.binary())
+
+    tasks = shuffle_tasks(blocks.sparkSession)
+    shelf = F.pmod(F.xxhash64("word", F.shiftright("block", _COHORT_BIT)), F.lit(_SHELVES_PER_TASK * tasks))
+    asked = blocks.select("block", F.posexplode("words").alias("code", "word")).withColumn("shelf", shelf)
+    # This one shuffle serves the next three groupings. Its fixed number of tasks stops Spark from merging
+    # partitions that have few words but many substrings.
+    words = asked.repartition(tasks, "shelf").groupBy("word", "shelf")
+    words = words.agg(F.collect_list(F.struct("block", "code")).alias("askers"))
+    answers = segment_words(words, vocabulary, ["word", "shelf"]).select("shelf", "ids", F.inline("askers"))
+    entries = F.flatten(F.collect_list(F.array_prepend("ids", F.bitwise_not("code")))).alias("entries")
+    parcels = answers.groupBy("block", "shelf").agg(entries).select("block", compressed("entries").alias("parcel"))
+    return parcels.groupBy("block").agg(F.collect_list("parcel").alias("parcels"))
+
+
+def _compressed(numbers: np.ndarray) -> bytes:
+    """All lowest bytes, then all second ones and so on, which compress far better than whole numbers do."""
+    return zstandard.compress(numbers.astype("<i4", copy=False).view(np.uint8).reshape(-1, 4).T.tobytes(), level=1)
+
+
+def _expanded(packed: bytes) -> np.ndarray:
+    return np.frombuffer(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.tobytes(), "<i4")
+
+
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, lengths, packed, spellings in (block for batch in batches for block in zip(*batch.columns)):
-        bounds = bounds_of(lengths.values.to_numpy())
-        planes = np.frombuffer(pa.decompress(packed.as_buffer(), 4 * int(bounds[-1]), "zstd"), np.uint8)
-        codes = np.frombuffer(planes.reshape(4, -1).T.tobytes(), "<i4")
-        words = spellings.values if spellings.is_valid else pa.array([], pa.list_(pa.int32()))
+    for rows, lengths, packed, parcels in (block for batch in batches for block in zip(*batch.columns)):
+        bounds, codes = bounds_of(lengths.values.to_numpy()), _expanded(packed.as_py())
+        entries = np.concatenate([codes[:0], *map(_expanded, parcels.as_py() or ())])
+        heads, pieces = np.flatnonzero(entries < 0), entries[entries >= 0]
+        words = pa.ListArray.from_arrays(np.append(heads - np.arange(len(heads)), len(pieces)), pieces)
+        words = words.take(np.argsort(~entries[heads]))
         for first in range(0, len(rows), _ROWS_AT_ONCE):
             own = bounds[first : first + _ROWS_AT_ONCE + 1]
             spelled = words.take(codes[own[0] : own[-1]])
