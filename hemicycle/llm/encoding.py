@@ -24,16 +24,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from hemicycle.functions.columns import quoted
-from hemicycle.llm.batches import bounds_of, row_ranges
+from hemicycle.llm.batches import row_ranges
 from hemicycle.llm.expressions import bind, matches
 from hemicycle.llm.vocabulary import Vocabulary
 from hemicycle.operators.sizes import shuffle_tasks
 from hemicycle.sources.scratch import scratch_folder
 from hemicycle.sources.tables import literal_table
 
-_BLOCK = "lengths array<int>, codes binary, words array<string>"
+_BLOCK = "runs array<struct<codes: binary, bounds: array<int>>>, words array<string>"
+_RUN = pa.struct({"codes": pa.binary(), "bounds": pa.list_(pa.int32())})
 _MOST_BUCKETS = 100_000
-_ROWS_AT_ONCE = 256
 _SHELVES_PER_TASK = 4
 # Block numbers that agree above this bit come from 1,024 tasks. Those blocks share one segmentation of a word,
 # which bounds the list of blocks that ask for it.
@@ -54,8 +54,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 32 * 2**2
     block_type = StructType.fromDDL(_BLOCK).add("rows", ArrayType(row_type))
     blocks = _stored_in_buckets(texts.mapInArrow(partial(_pack, vocabulary, block_bytes), block_type))
 
-    ready = blocks.join(_parcels(blocks, vocabulary).hint("merge"), "block", "left")
-    ready = ready.select("rows", "lengths", "codes", "parcels")
+    ready = blocks.join(_parcels(blocks, vocabulary).hint("merge"), "block", "left").select("rows", "runs", "parcels")
     encoded = ready.mapInArrow(_unpack, StructType().add("row", row_type).add("ids", ArrayType.fromDDL("array<int>")))
     return encoded.select("row.*", F.when(F.col("row.text"), F.col("ids")).alias("ids")).drop("text")
 
@@ -141,13 +140,15 @@ def _pack(vocabulary: Vocabulary, block_bytes: int, batches: Iterator[pa.RecordB
 
     for batch in batches:
         for rows in row_ranges(batch["text"], block_bytes):
-            distinct, codes, lengths = vocabulary.pretokens(batch["text"][rows])
+            distinct, runs = vocabulary.pretokens(batch["text"][rows])
             # Frequent words get the low codes, whose high bytes then compress to almost nothing.
-            by_frequency = np.argsort(-np.bincount(codes))
+            by_frequency = np.argsort(-sum(np.bincount(run.codes, minlength=len(distinct)) for run in runs))
+            ranks = np.argsort(by_frequency)
+            runs = [(_compressed(ranks.take(codes)), bounds.tolist()) for codes, bounds in runs]
+            pa.default_memory_pool().release_unused()
             yield pa.record_batch(
                 {
-                    "lengths": as_list(pa.array(lengths, pa.int32())),
-                    "codes": [_compressed(np.argsort(by_frequency).astype(np.int32).take(codes))],
+                    "runs": as_list(pa.array(runs, _RUN)),
                     "words": as_list(distinct.take(by_frequency)),
                     "rows": as_list(batch["row"][rows]),
                 }
@@ -184,14 +185,13 @@ def _expanded(packed: bytes) -> np.ndarray:
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, lengths, packed, parcels in (block for batch in batches for block in zip(*batch.columns)):
-        bounds, codes = bounds_of(lengths.values.to_numpy()), _expanded(packed.as_py())
-        entries = np.concatenate([codes[:0], *map(_expanded, parcels.as_py() or ())])
+    for rows, runs, parcels in (block for batch in batches for block in zip(*batch.columns)):
+        entries = np.concatenate([np.zeros(0, np.int32), *map(_expanded, parcels.as_py() or ())])
         heads, pieces = np.flatnonzero(entries < 0), entries[entries >= 0]
         words = pa.ListArray.from_arrays(np.append(heads - np.arange(len(heads)), len(pieces)), pieces)
-        words = words.take(np.argsort(~entries[heads]))
-        for first in range(0, len(rows), _ROWS_AT_ONCE):
-            own = bounds[first : first + _ROWS_AT_ONCE + 1]
-            spelled = words.take(codes[own[0] : own[-1]])
-            ids = pa.ListArray.from_arrays(spelled.offsets.take(own - own[0]), spelled.values)
-            yield pa.record_batch({"row": rows.values.slice(first, _ROWS_AT_ONCE), "ids": ids})
+        words, waiting = words.take(np.argsort(~entries[heads])), rows.values
+        for run in runs:
+            spelled = words.take(_expanded(run["codes"].as_py()))
+            ids = pa.ListArray.from_arrays(spelled.offsets.take(run["bounds"].values), spelled.values)
+            yield pa.record_batch({"row": waiting[: len(ids)], "ids": ids})
+            waiting = waiting[len(ids) :]

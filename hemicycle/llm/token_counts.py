@@ -69,8 +69,9 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def count(texts: pa.Array) -> pa.Array:
         counts = np.zeros(len(texts), np.int64)
         for rows in row_ranges(texts, _TRIE_BYTES):
-            distinct, codes, lengths = vocabulary.pretokens(texts[rows])
-            counts[rows] = sums_between(terminal_counts(distinct, pieces).take(codes), bounds_of(lengths))
+            distinct, runs = vocabulary.pretokens(texts[rows])
+            terminals = terminal_counts(distinct, pieces)
+            counts[rows] = np.concatenate([sums_between(terminals.take(codes), bounds) for codes, bounds in runs])
         return pa.array(counts)
 
     return docs.withColumn("n_tokens", count(F.make_valid_utf8("text")))

@@ -25,15 +25,14 @@ PRETOKEN_BYTES = 256
 _SPACE_MARK = "▁"
 _COST_UNITS = 10**6
 _FALLBACK_PENALTY = 10 * _COST_UNITS
-_BYTES_AT_ONCE = 2 * 2**20
+_BYTES_AT_ONCE = 2**20
 
 
-class Pretokens(NamedTuple):
-    """The ``distinct`` pre-tokens of some texts, all texts in a row as ``codes`` into them, and each text's share."""
+class CodedTexts(NamedTuple):
+    """Some consecutive texts as ``codes`` into a list of distinct pre-tokens, and the ``bounds`` between the texts."""
 
-    distinct: pa.Array
     codes: np.ndarray
-    lengths: np.ndarray
+    bounds: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -89,12 +88,11 @@ class Vocabulary:
         is_cut[:, 0x80:0xC0] = False
         return is_cut
 
-    def pretokens(self, texts: pa.Array) -> Pretokens:
-        """Cut texts, of which there must be at least one. A null or empty text has no pre-tokens."""
-        chunks, lengths = zip(*(self._cut(texts[rows]) for rows in row_ranges(texts, _BYTES_AT_ONCE)))
-        coded = pa.chunked_array([chunk for chunk in chunks if len(chunk)] or chunks[:1]).unify_dictionaries()
-        codes = np.concatenate([chunk.indices.to_numpy() for chunk in coded.chunks])
-        return Pretokens(coded.chunk(0).dictionary, codes, np.concatenate(lengths))
+    def pretokens(self, texts: pa.Array) -> tuple[pa.Array, list[CodedTexts]]:
+        """The distinct pre-tokens of at least one text, and the texts in small runs. A null or empty one has none."""
+        chunks, bounds = zip(*(self._cut(texts[rows]) for rows in row_ranges(texts, _BYTES_AT_ONCE)))
+        chunks = pa.chunked_array(chunks).unify_dictionaries().chunks
+        return chunks[0].dictionary, [CodedTexts(chunk.indices.to_numpy(), own) for chunk, own in zip(chunks, bounds)]
 
     def _cut(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         prefix, nothing = (pa.scalar(text, texts.type) for text in (self.prefix, ""))
@@ -111,4 +109,4 @@ class Vocabulary:
             is_start[cuts] = True
         starts = np.flatnonzero(is_start).astype(np.int32)
         pretokens = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
-        return pretokens.dictionary_encode(), np.diff(np.searchsorted(starts, bounds))
+        return pretokens.dictionary_encode(), np.searchsorted(starts, bounds)

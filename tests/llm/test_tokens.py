@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 import re
 import struct
-from itertools import product
+from itertools import pairwise, product
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -112,7 +113,12 @@ def test_decoding_skips_what_spells_nothing_and_marks_broken_bytes(spark, vocabu
 @settings(deadline=None, database=None)
 @given(st.lists(st.none() | st.builds(str.__mul__, st.text(), st.integers(1, 300)), min_size=1))
 def test_pretokens_are_bounded_and_add_up_to_their_texts(vocabulary, texts):
-    distinct, codes, lengths = vocabulary.pretokens(pa.array(texts, pa.string()))
-    assert all(0 < len(word.encode()) < PRETOKEN_BYTES + 4 for word in distinct.to_pylist())
-    words = iter(distinct.take(codes).to_pylist())
-    assert ["".join(next(words) for _ in range(n)) for n in lengths] == [f" {text}" if text else "" for text in texts]
+    distinct, [(codes, bounds)] = vocabulary.pretokens(pa.array(texts, pa.string()))
+    words = distinct.take(codes).to_pylist()
+    assert all(0 < len(word.encode()) < PRETOKEN_BYTES + 4 for word in words)
+    assert ["".join(words[start:end]) for start, end in pairwise(bounds)] == [f" {t}" if t else "" for t in texts]
+
+
+def test_a_run_of_only_null_texts_keeps_its_place(vocabulary):
+    _, runs = vocabulary.pretokens(pa.array(["a " * 2**20, None, ""]))
+    assert [np.diff(bounds).tolist() for _, bounds in runs] == [[2**20 + 1], [0, 0]]
