@@ -13,7 +13,7 @@ from hemicycle.llm import encoding, language, mixing, simhash
 from hemicycle.llm.pii import redaction
 from hemicycle.llm.pii.examples import made_up_examples
 from hemicycle.llm.queries import DOMAIN_WEIGHTS, domain_labels, load_vocabulary
-from hemicycle.sources.scratch import materialize
+from hemicycle.sources.scratch import discard, materialize
 from hemicycle.sources.tables import read_raw
 
 LEAST_LANGUAGE_SCORE = 0.3
@@ -69,7 +69,9 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is stored as Parquet before the next stage reads it."""
     docs = read_raw(spark, data_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir))
+        result = materialize(stage(spark, docs, data_dir))
+        discard(docs)
+        docs = result
     return docs
 
 
