@@ -18,16 +18,20 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _STATE_CLASS = re.compile(r"(?:^|[-_])(?:has|is|no|with|without|tag|category)[-_]")
+# Numbers that count pages, as in post-7, unlike those that tell the parts of a layout apart, as in col-8.
+_SERIAL_NUMBER = re.compile(r"((?:article|entry|id|item|node|page|post|story)[-_]?|[-_](?=\d{3}))\d+")
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CONTAINERS = frozenset("article center div form main section td".split())
 _PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
-_ITEMS = frozenset("dd dt li td th tr".split())
+# Tags whose end tag is optional, with the open elements that their start ends.
+_TERMS, _CELLS = ("dd", "dt"), ("td", "th")
+_ITEMS = {"li": ("li",), "dd": _TERMS, "dt": _TERMS, "td": _CELLS, "th": _CELLS, "tr": ("tr", *_CELLS)}
 _OTHER_BLOCKS = """
     address aside body br caption details dialog dl fieldset figcaption figure footer header hr menu nav ol summary
     table ul
 """
-_BLOCKS = _CONTAINERS | _PROSE | _ITEMS | frozenset(_OTHER_BLOCKS.split())
+_BLOCKS = _CONTAINERS | _PROSE | {*_ITEMS, *_OTHER_BLOCKS.split()}
 
 # Tags that never hold the article, and words in a class, id or role that suggest as much.
 _FURNITURE_TAGS = frozenset("aside button dialog footer label menu nav object select svg template".split())
@@ -42,7 +46,9 @@ _FURNITURE_WORDS = frozenset(
     comment commentlist comments discussion replies reply respond responses
     """.split()
 )
+# Whole names of the article itself, and of wrappers that hold it whatever else they are called.
 _ARTICLE_NAMES = frozenset("article articlebody entry hentry post story".split())
+_MAIN_NAMES = frozenset("content main main-content".split())
 
 _CONTENT, _SUSPECT, _FURNITURE = range(3)
 # What a block's length adds to its container and the two above it, and to the article it lies in at any depth.
@@ -53,17 +59,22 @@ _PATH_DEPTH = 48
 
 class _Kind(NamedTuple):
     step: str
+    plural: bool
     doubt: int
     is_article: bool
 
 
 @dataclass(slots=True)
 class Container:
-    """An element with the blocks ``first`` up to ``end``. If it is ``plural``, siblings like it belong with it."""
+    """An element with the blocks from ``start`` up to ``end``. If it is ``plural``, siblings like it belong with it.
+
+    Its text begins at ``first``, which is earlier if a headline leads in to it and it has none of its own.
+    """
 
     path: str
     plural: bool
     first: int
+    start: int
     end: int = 0
     score: float = 0.0
 
@@ -78,24 +89,26 @@ class _Element(NamedTuple):
 
 @lru_cache(maxsize=4096)
 def _kind_of(tag: str, attributes: str) -> _Kind:
-    """What a start tag tells. Its path step leaves out digits and state classes, which differ from page to page."""
+    """What a start tag tells. Its path step leaves out serial numbers and state classes, which differ by page."""
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     classes, labels = (
         [name for name in names.split() if not _STATE_CLASS.search(name)]
         for names in (values.get("class", ""), " ".join(values.get(key, "") for key in ("id", "role", "itemprop")))
     )
     names = {*classes, *labels}
+    words = set(re.findall("[a-z]+", " ".join(names))) - ({"header"} if tag in _PROSE else set())
     hidden = "hidden" in values or re.search(r"display:\s*none|visibility:\s*hidden", values.get("style", ""))
     if tag in ("html", "body", "main"):
         doubt = _CONTENT
     elif hidden or tag in _FURNITURE_TAGS or values.get("aria-hidden") == "true":
         doubt = _FURNITURE
-    elif tag in ("form", "header") or _FURNITURE_WORDS.intersection(re.findall("[a-z]+", " ".join(names))):
+    elif tag in ("form", "header") or words & _FURNITURE_WORDS and not names & _MAIN_NAMES:
         doubt = _SUSPECT
     else:
         doubt = _CONTENT
-    step = ".".join([tag, *sorted({re.sub(r"\d+", "#", name) for name in classes or labels})])
-    return _Kind(step, doubt, tag == "article" or not _ARTICLE_NAMES.isdisjoint(names))
+    step = ".".join([tag, *sorted({_SERIAL_NUMBER.sub(r"\1#", name) for name in classes or labels})])
+    is_article = tag == "article" or bool(names & _ARTICLE_NAMES)
+    return _Kind(step, not is_article and (tag == "section" or step != tag and "#" not in step), doubt, is_article)
 
 
 class Page:
@@ -103,9 +116,10 @@ class Page:
 
     def __init__(self, html: str):
         self.blocks: list[str] = []
-        self.containers = [Container("page", False, 0)]
+        self.containers = [Container("page", False, 0, 0)]
         self._stack = [_Element("", "", _CONTENT, (self.containers[0],), None)]
-        self._open, self._headlines = Counter(), set()
+        self._open = Counter()
+        self._headline: tuple[int, Container] | None = None
         self._runs, self._linked = [], 0
 
         parts = _MARKUP.split(html)
@@ -124,18 +138,16 @@ class Page:
         self._end_block()
         for container in self._stack[-1].containers:
             container.end = len(self.blocks)
-        for container in self.containers:
-            # A headline right before a container is that container's, unless it begins with its own.
-            if container.first - 1 in self._headlines and container.first not in self._headlines:
-                container.first -= 1
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _VOID or attributes.endswith((" /", '"/', "'/")) or attributes == "/":
             return
         if tag in _BLOCKS:
             self._close("p")
-        if tag == "a" or tag in _ITEMS and tag == self._stack[-1].block_tag:
+        if tag == "a":
             self._close(tag)
+        while self._stack[-1].block_tag in _ITEMS.get(tag, ()):
+            self._close(self._stack[-1].block_tag)
         parent, kind = self._stack[-1], _kind_of(tag, attributes)
         # A suspicious name on something that holds the main content only describes the layout.
         if parent.doubt == _SUSPECT and (tag == "main" or tag == "h1" and (parent.article or self._open["form"])):
@@ -146,14 +158,20 @@ class Page:
             parent = self._stack[-1]
         containers, article = parent.containers, parent.article
         if tag in _CONTAINERS and len(containers) < _PATH_DEPTH:
-            plural = not kind.is_article and (tag == "section" or kind.step != tag)
-            self.containers.append(Container(f"{containers[0].path}>{kind.step}", plural, len(self.blocks)))
+            path = f"{containers[0].path}>{kind.step}"
+            self.containers.append(Container(path, kind.plural, self._lead_in(containers[0]), len(self.blocks)))
             containers = (self.containers[-1], *containers)
             article = containers[0] if kind.is_article and (tag == "article" or not article) else article
         block_tag = tag if tag in _BLOCKS else parent.block_tag
         self._stack.append(_Element(tag, block_tag, max(parent.doubt, kind.doubt), containers, article))
         self._open[tag] += 1
 
+    def _lead_in(self, parent: Container) -> int:
+        """Where the text of a new container begins: at a headline right before it or in its parent, else here."""
+        place, holder = self._headline or (len(self.blocks), None)
+        leads_in = place == len(self.blocks) - 1 or holder is parent is not self.containers[0]
+        return place if leads_in else len(self.blocks)
+
     def _close(self, tag: str) -> None:
         """Close the innermost open element of this name, if there is one, and all that were left open inside it."""
         still_open = self._open.get(tag)
@@ -180,7 +198,9 @@ class Page:
         if not text or 3 * linked > 2 * len(text) and element.block_tag not in _PROSE:
             return
         if element.block_tag == "h1":
-            self._headlines.add(len(self.blocks))
+            self._headline = len(self.blocks), element.containers[0]
+            for container in element.containers:
+                container.first = container.start
         self.blocks.append(text)
         weight = max(len(text) - linked, 1)
         for container, credit in zip(element.containers, _CREDITS):

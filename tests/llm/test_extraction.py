@@ -47,18 +47,32 @@ def test_the_sample_gives_exactly_its_articles(spark, sample_dir):
 
 def test_a_host_outvotes_a_page_whose_chatter_is_longer_than_its_story(spark, at_any_size):
     def page(number: int, words: int) -> str:
-        story = f'<h1>No. {number}</h1><div class="c{number} x"><p>{prose(number, words)}</p></div>'
+        story = f'<h1>No. {number}</h1><div class="c-100{number} x"><p>{prose(number, words)}</p></div>'
         return f'<div class="w">{story}</div><div class="y"><p>{prose(-number - 9, 40)}</p></div>'
 
     given = [(n, f"https://{'WWW.' * (n % 2)}news.example:8{n}/a", page(n, 90)) for n in range(3)]
     given += [(3, "http://me@news.example?b", page(3, 5))] * 5 + [(4, "https://other.example/", page(3, 5))]
     given += [(5, "https://news.example/about", "<div><p>Another template</p></div><div>x</div>")]
     pages = literal_table(spark, given, PAGES)
-    assert rows(host_paths(pages)) == [("news.example", ["page>div.w>div.c#.x"])]
+    assert rows(host_paths(pages)) == [("news.example", ["page>div.w>div.c-#.x"])]
     texts = dict(rows(extract_text(pages), "page_id", "text"))
     assert [texts[n] for n in (3, 4, 5)] == [f"No. 3\n{prose(3, 5)}", prose(-12, 40), "Another template"]
 
 
+def test_layouts_without_telling_names(spark):
+    body, other = f"<p>{prose(1, 60)}</p>", f"<p>{prose(2, 12)}</p>"
+    layouts = {
+        f'<div class="col-4">{other}</div><div class="col-8"><h1>T</h1>{body}</div>': ["T", "B"],
+        f"<table><tr><td>{other}<td><h1>T</h1>{body}<tr><td>{other}</table>": ["T", "B"],
+        f'<div><h1>T</h1><div class="lead">L</div><div class="b">{body}</div><div>{other}</div></div>': ["T", "L", "B"],
+        f'<h1>Site</h1><div class="content sidebar-left"><h1>T</h1><h2 class="header">L</h2>{body}': ["T", "L", "B"],
+        f'<div class="part">{body}</div><div class="z">{other}</div><div class="part">L</div>': ["B", "L"],
+        f"<article>{other}</article><article><h1>T</h1><section>{body}</section><p>L</article>": ["T", "B", "L"],
+    }
+    found = rows(extract_text(literal_table(spark, [(n, None, html) for n, html in enumerate(layouts)], PAGES)))
+    assert [text.replace(prose(1, 60), "B").split("\n") for _, _, text, _ in found] == list(layouts.values())
+
+
 def test_odd_long_and_repeated_pages(spark):
     given = [(0, None, None), (1, "", ""), (2, "?", "bare text"), (2, "?", "bare text"), (3, None, "<nav>menu")]
     given += [(4, "//h", "<div>" * 20_000 + "deep"), (5, "//h", "<p>line" * 30_000 + '<a href="' + "x" * 100_000)]
