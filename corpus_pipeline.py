@@ -24,10 +24,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     A document without a label gets the predicted one. If no document has a label, all with a letter stay.
     """
-    references = language.learn_references(docs)
-    if not references:
+    specimens = language.learn_specimens(docs)
+    if not specimens:
         return docs.where(language.has_letter("text"))
-    judged = language.identify_language(_wrapped(docs), references)
+    judged = language.identify_language(_wrapped(docs), specimens)
     labelled = F.col("row").withField("lang", F.coalesce("row.lang", "language.lang"))
     return judged.where(F.col("language.score") >= LEAST_LANGUAGE_SCORE).select(labelled.alias("row")).select("row.*")
 

@@ -1,7 +1,7 @@
 """Language identification by cross-parsing (Ziv and Merhav, IEEE Trans. Inf. Theory, 1993).
 
-A text is cut greedily into the longest phrases that occur in a language's reference text, by walking that
-reference's suffix automaton. Phrases times log2 of the reference's length estimate the bits that the text costs
+A text is cut greedily into the longest phrases that occur in a language's specimen text, by walking that
+specimen's suffix automaton. Phrases times log2 of the specimen's length estimate the bits that the text costs
 in that language, whatever that length is, and the cheapest language wins. Prediction shuffles nothing.
 """
 
@@ -53,10 +53,10 @@ def has_letter(text: Column | str) -> Column:
     return or_empty(text).rlike(r"\p{L}")
 
 
-def learn_references(
+def learn_specimens(
     labelled: DataFrame, sample_documents: int = 128, sample_chars: int = 2**15, max_languages: int = 256
 ) -> dict[str, bytes]:
-    """A reference text for each ``lang``: up to ``sample_chars`` characters from up to ``sample_documents`` texts.
+    """A specimen text for each ``lang``: up to ``sample_chars`` characters from up to ``sample_documents`` texts.
 
     The sample depends on the texts alone, and copies of a text count once. Rows without a ``lang`` or without a
     letter teach nothing, so the result may be empty. More than ``max_languages`` labels are a ``ValueError``.
@@ -71,33 +71,33 @@ def learn_references(
     passage = F.explode(matches(F.col("text"), f"(?s).{{1,{_PASSAGE_CHARS}}}"))
     passages = sample(documents.select("lang", passage.alias("text")), max(1, sample_chars // _PASSAGE_CHARS))
     joined = passages.groupBy("lang").agg(F.array_join(F.sort_array(F.collect_list("text")), " "))
-    references = joined.limit(max_languages + 1).collect()
-    if len(references) > max_languages:
+    specimens = joined.limit(max_languages + 1).collect()
+    if len(specimens) > max_languages:
         raise ValueError(f"the labels name more than {max_languages} languages")
-    return {lang: normalised(pa.array([text]))[0].tobytes() for lang, text in sorted(references)}
+    return {lang: normalised(pa.array([text]))[0].tobytes() for lang, text in sorted(specimens)}
 
 
-def identify_language(docs: DataFrame, references: Mapping[str, bytes]) -> DataFrame:
+def identify_language(docs: DataFrame, specimens: Mapping[str, bytes]) -> DataFrame:
     """Add ``language``: a struct of the predicted ``lang`` and a ``score`` from 0 to 1, both from ``text`` alone.
 
     The score is the winner's posterior times the share of bytes that continue a phrase. It is about 0.8 for
     prose in a known language, and low for a text that fits several languages equally, or none.
 
     Texts are parsed whole. One that is null or has no letter is ``und`` with score 0, as is every text if there
-    are no references. A tie goes to the language that sorts first. Every row stays, repeated ones too, and an
+    are no specimens. A tie goes to the language that sorts first. Every row stays, repeated ones too, and an
     empty table gives an empty one. Other columns pass through, except that one named ``language`` is replaced.
     """
-    references = dict(sorted(references.items()))
+    specimens = dict(sorted(specimens.items()))
 
     @F.arrow_udf("lang string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        winners, scores = np.full(len(texts), len(references)), np.zeros(len(texts))
-        if references:
+        winners, scores = np.full(len(texts), len(specimens)), np.zeros(len(texts))
+        if specimens:
             for rows in row_ranges(texts, _BYTES_AT_ONCE):
-                winners[rows], scores[rows] = _cheapest(texts[rows], references)
+                winners[rows], scores[rows] = _cheapest(texts[rows], specimens)
         blank = texts.is_null().to_numpy(zero_copy_only=False)
-        winners[blank], scores[blank] = len(references), 0
-        names = pa.array([*references, UNDETERMINED]).take(winners)
+        winners[blank], scores[blank] = len(specimens), 0
+        names = pa.array([*specimens, UNDETERMINED]).take(winners)
         return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang", "score"])
 
     # Spark would otherwise parse each text once for a filter on the result, and again for the result itself.
@@ -116,30 +116,30 @@ def normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[kept[:-1]], bounds - np.searchsorted(np.flatnonzero(~kept), bounds)
 
 
-def count_phrases(data: np.ndarray, bounds: np.ndarray, references: Mapping[str, bytes]) -> np.ndarray:
+def count_phrases(data: np.ndarray, bounds: np.ndarray, specimens: Mapping[str, bytes]) -> np.ndarray:
     """How many phrases each normalised text (row) needs in each language (column)."""
     segment_bounds = bounds_of(-(-np.diff(bounds) // SEGMENT_BYTES))
     padded = np.full(segment_bounds[-1] * SEGMENT_BYTES, _PADDING, np.uint8)
     for place, start, end in zip(segment_bounds * SEGMENT_BYTES, bounds, bounds[1:]):
         padded[place : place + end - start] = data[start:end]
     segments = np.ascontiguousarray(padded.reshape(-1, SEGMENT_BYTES).T)
-    counts = (suffix_automaton(reference).phrases(segments) for reference in references.values())
+    counts = (suffix_automaton(specimen).phrases(segments) for specimen in specimens.values())
     return np.column_stack([sums_between(each, segment_bounds) for each in counts])
 
 
-def _cheapest(texts: pa.Array, references: Mapping[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _cheapest(texts: pa.Array, specimens: Mapping[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
     data, bounds = normalised(texts)
-    phrases = count_phrases(data, bounds, references)
-    bits = phrases * np.log2([len(reference) for reference in references.values()])
+    phrases = count_phrases(data, bounds, specimens)
+    bits = phrases * np.log2([len(specimen) for specimen in specimens.values()])
     winners = bits.argmin(axis=1)
     posterior = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
     return winners, posterior * (1 - phrases[np.arange(len(texts)), winners] / np.maximum(np.diff(bounds), 1))
 
 
 @lru_cache(maxsize=256)
-def suffix_automaton(reference: bytes) -> Automaton:
-    """The automaton of a reference text. Each Python worker builds it once, so only the text is shipped."""
-    moves = _suffix_moves(reference)
+def suffix_automaton(specimen: bytes) -> Automaton:
+    """The automaton of a specimen text. Each Python worker builds it once, so only the text is shipped."""
+    moves = _suffix_moves(specimen)
     alphabet = sorted(moves[0])
     unknown, padding = len(alphabet), len(alphabet) + 1
     columns = np.full(256, unknown, np.uint16)

@@ -131,7 +131,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, learned from four fifths of them. The others are ``held_out``."""
     docs = read_raw(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    predicted = language.identify_language(docs, language.learn_references(docs.where(~held_out)))
+    predicted = language.identify_language(docs, language.learn_specimens(docs.where(~held_out)))
     return predicted.select(
         "doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score"
     )
