@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as that system knows it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
