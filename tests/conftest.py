@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from threading import Event, Thread
 
 import pytest
 
@@ -60,6 +61,25 @@ def as_if_large(spark):
 
 @pytest.fixture(params=["small", "large"])
 def at_any_size(request, spark):
-    """Run a test twice: with the plans for small data, and with those for large data."""
+    """Run a test twice: as it is, and with broadcasts off and keys of a few rows counting as hot."""
     with settings(spark, LARGE_DATA_SETTINGS if request.param == "large" else {}):
         yield request.param
+
+
+@pytest.fixture
+def losing_executors(spark):
+    """Make all shuffle outputs vanish again and again, as they do with a lost executor."""
+    outputs, finished = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker(), Event()
+
+    def lose_all_now_and_then() -> None:
+        for _ in range(15):
+            if finished.wait(0.7):
+                return
+            outputs.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+
+    losses = Thread(target=lose_all_now_and_then)
+    losses.start()
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+    finished.set()
+    losses.join()
