@@ -64,19 +64,24 @@ def move(spark: SparkSession, path: str, target: str) -> None:
         raise FileExistsError(target)
 
 
-def publish_json(spark: SparkSession, path: str, content: dict, replace: bool = False) -> None:
-    """Write a small JSON file that appears whole or not at all. It takes another's place only with ``replace``."""
-    draft = f"{path}.{uuid4().hex}.draft"
-    system, location = locate(spark, draft)
-    stream = system.create(location)
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file at a path that isn't taken."""
+    system, location = locate(spark, path)
+    stream = system.create(location, False)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(content)
     finally:
         stream.close()
+
+
+def publish_json(spark: SparkSession, path: str, content: dict, replace: bool = False) -> None:
+    """Write a small JSON file that appears whole or not at all. It takes another's place only with ``replace``."""
+    draft = f"{path}.{uuid4().hex}.draft"
+    write_bytes(spark, draft, json.dumps(content).encode())
     if not replace:
         move(spark, draft, path)
         return
-    hadoop = spark._jvm.org.apache.hadoop.fs
+    hadoop, (system, location) = spark._jvm.org.apache.hadoop.fs, locate(spark, draft)
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE
     hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(location, hadoop.Path(path), options)

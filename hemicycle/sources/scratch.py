@@ -35,7 +35,8 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """This application's own folder on shared storage, which is removed when it ends."""
     application = spark.sparkContext.applicationId
     with _application_lock:
         if application not in _application_folders:
@@ -49,7 +50,7 @@ def _application_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path on shared storage. What is written there lasts until the application ends."""
-    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+    return f"{_scope_folder.get() or application_folder(spark)}/{label}-{uuid4().hex}"
 
 
 @contextmanager
