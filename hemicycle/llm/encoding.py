@@ -26,6 +26,7 @@ from pyspark.sql.types import ArrayType, StructType
 from hemicycle.functions.columns import quoted
 from hemicycle.llm.batches import row_ranges
 from hemicycle.llm.expressions import bind, matches
+from hemicycle.llm.shipping import ship_package
 from hemicycle.llm.vocabulary import Vocabulary
 from hemicycle.operators.sizes import shuffle_tasks
 from hemicycle.sources.scratch import scratch_folder
@@ -47,6 +48,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 32 * 2**2
     an empty one. Other columns pass through, except that one named ``ids`` is replaced. A block holds about
     ``block_bytes`` of text, which bounds a task's memory and doesn't change the result.
     """
+    ship_package(docs.sparkSession)
     others = [quoted(name) for name in docs.columns if name.lower() not in ("text", "ids")]
     row = F.struct(*others, F.isnotnull("text").alias("text"))
     texts = docs.select(row.alias("row"), F.make_valid_utf8("text").alias("text"))

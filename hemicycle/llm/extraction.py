@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from hemicycle.functions.columns import distinct_names
 from hemicycle.llm.expressions import bind
 from hemicycle.llm.markup import Page
+from hemicycle.llm.shipping import ship_package
 from hemicycle.operators.joins import lookup
 
 _OUTLINE = """
@@ -31,6 +32,7 @@ def host_paths(pages: DataFrame, least_votes: int = 2, templates: int = 8) -> Da
     Pages with the same main text have one vote between them, so neither copies nor a notice that stands on every
     page can win. A tie goes to the path that sorts first. Pages without a host or any text don't vote.
     """
+    ship_package(pages.sparkSession)
     outlines = pages.select(_host("url").alias("host"), _outline("html").alias("outline"))
     best = outlines.select("host", "outline.blocks", F.array_max("outline.containers").alias("best"))
     ballots = best.where((F.col("host") != "") & (F.col("best.score") > 0)).select(
@@ -53,6 +55,7 @@ def extract_text(pages: DataFrame, winners: DataFrame | None = None) -> DataFram
     has an empty text. Every row stays, repeated ones too, and an empty table gives an empty one. Other columns
     pass through, except that ones named ``text`` or ``path`` are replaced.
     """
+    ship_package(pages.sparkSession)
     host, paths, outline, chosen = distinct_names(["host", "paths", "outline", "chosen"], pages.columns)
     winners = (host_paths(pages) if winners is None else winners).select("host", "paths").toDF(host, paths)
     advised = lookup(pages.withColumn(host, _host("url")), winners, host).withColumn(outline, _outline("html"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from hemicycle.llm.batches import bounds_of, flat_bytes, row_ranges, sums_between
 from hemicycle.llm.expressions import matches, or_empty
+from hemicycle.llm.shipping import ship_package
 
 UNDETERMINED = "und"
 # A phrase also ends after this many bytes of a text, so that all segments of all texts are parsed side by side.
@@ -87,6 +88,7 @@ def identify_language(docs: DataFrame, specimens: Mapping[str, bytes]) -> DataFr
     are no specimens. A tie goes to the language that sorts first. Every row stays, repeated ones too, and an
     empty table gives an empty one. Other columns pass through, except that one named ``language`` is replaced.
     """
+    ship_package(docs.sparkSession)
     specimens = dict(sorted(specimens.items()))
 
     @F.arrow_udf("lang string, score double")

@@ -9,7 +9,7 @@ The estimates decide only the cost, never the result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import combinations
 from math import comb, log2
@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hemicycle.llm.shipping import ship_package
 from hemicycle.operators.joins import fan_out_join, with_totals
 from hemicycle.sources.scratch import materialize
 
@@ -61,6 +62,7 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, parts: int | None
     their count unless it is given. A crowded key's fingerprints are compared in chunks, spread over many tasks,
     and each task reduces its matches to a forest, so the pairs of a large group are never rows.
     """
+    ship_package(fingerprints.sparkSession)
     count = fingerprints.count()
     if count < 2:
         return fingerprints.select("fingerprint", F.col("fingerprint").alias("other")).limit(0)
@@ -144,7 +146,7 @@ def _values(bits: np.ndarray, run: np.ndarray) -> np.ndarray:
     return bits[:, run] @ (1 << np.arange(len(run)))
 
 
-def _summed(fingerprints: DataFrame, counter) -> np.ndarray:
+def _summed(fingerprints: DataFrame, counter: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """Add up an array of counts of fixed length, which ``counter`` makes from the bits of each batch."""
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from hemicycle.llm.expressions import bind, or_empty, running
 from hemicycle.llm.pii import boosting
 from hemicycle.llm.pii.candidates import FEATURES, GENERATORS, candidates
 
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 @dataclass(frozen=True)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from hemicycle.llm.shipping import ship_package
 from hemicycle.sources.scratch import materialize
 
 _LEAF_SIZE = 128
@@ -48,6 +49,7 @@ def top_k_search(
     with zeros. Rows that repeat id and vector count once; different queries under one id share one ranking.
     If either table is empty, so is the result.
     """
+    ship_package(queries.sparkSession)
     whole = all(isinstance(t.schema["embedding"].dataType.elementType, IntegralType) for t in (queries, candidates))
     number = "bigint" if whole else "double"
     queries, candidates = (materialize(_usable(table, number)) for table in (queries, candidates))

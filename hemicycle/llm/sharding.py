@@ -90,7 +90,8 @@ def plan_transfers(
         network.connect(("zone", zone), "backbone", total, _CROSSING_COST)
         network.connect("backbone", ("zone", zone), total)
     moved = Counter()
-    for (_, old), *_, (_, new), _, size in ((*path, size) for path, size in network.cheapest_flow("source", "sink")):
+    for path, size in network.cheapest_flow("source", "sink"):
+        (_, old), (_, new) = path[0], path[-2]
         moved[old, new] += size
     return sorted(Transfer(*ends, size) for ends, size in moved.items())
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemicycle.llm.batches import bounds_of, flat_bytes, row_ranges, sums_between
+from hemicycle.llm.shipping import ship_package
 from hemicycle.llm.vocabulary import Vocabulary
 
 _TRIE_BYTES = 16 * 2**20
@@ -63,6 +64,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty text has 0. Every row stays, repeated ones too, and an empty table gives an empty one.
     Other columns pass through, except that one named ``n_tokens`` is replaced.
     """
+    ship_package(docs.sparkSession)
     pieces = PieceTrie.of(vocabulary)
 
     @F.arrow_udf("bigint")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hemicycle.sources.tables import literal_table
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "x", "a b c \U0001f600 É\x00 ▁ ﻿  d\n\n", "日本語のテキスト"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "x", "a\u00a0b\u2003c \U0001f600 É\x00 ▁ \ufeff  d\n\n", "日本語のテキスト"]
 
 
 def corpus(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:

@@ -74,7 +74,7 @@ def test_examples_that_the_model_never_saw_are_found(spark, model):
 def test_context_decides_and_overlapping_spans_become_one_mark(spark, model):
     cases = {
         "Call me at 2025550143 today": "Call me at [PHONE] today",
-        "﻿\U0001f600 ann [at] example [dot] org ﻿or (202) 555-0143.": "﻿\U0001f600 [EMAIL] ﻿or [PHONE].",
+        "\ufeff\U0001f600 al [at] mail [dot] io \ufeffor (202) 555-0143.": "\ufeff\U0001f600 [EMAIL] \ufeffor [PHONE].",
         "root@10.0.0.1 password=k3x9Qw7z1a": "[EMAIL] password=[SECRET]",
         "a +1 (202) 555-0143 4111111111111111 b": "a [PHONE] [CARD] b",
     }

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from urllib.parse import urlparse
+from zipfile import ZipFile
+
 import pytest
 
 from hemicycle.llm import queries
+from hemicycle.llm.shipping import ship_package
 from tests.support import rows
 
 
@@ -13,3 +17,11 @@ def test_results_survive_the_loss_of_all_shuffle_outputs(spark, data_root, reque
     undisturbed = rows(query(spark, f"{data_root}/sf0.001"))
     request.getfixturevalue("losing_executors")
     assert rows(query(spark, f"{data_root}/sf0.001")) == undisturbed
+
+
+def test_a_new_executor_finds_the_sources_among_the_applications_files(spark):
+    ship_package(spark)
+    ship_package(spark)
+    [url] = spark.sparkContext.listFiles
+    with ZipFile(urlparse(url).path) as archive:
+        assert "hemicycle/llm/markup.py" in archive.namelist()
