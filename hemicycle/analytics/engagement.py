@@ -71,10 +71,12 @@ def absenteeism(silver: Silver) -> DataFrame:
     ``taxa_ausencia`` measures against the ballots that have single votes. ``taxa_ausencia_geral``
     measures against all listed ballots, most of which nobody can vote in by name.
     """
-    votes = silver.for_reuse(silver.votes.select("id_votacao", "id_deputado"))
-    voted = votes.groupBy("id_deputado").agg(F.count("id_votacao").alias("n_votou"))
+    # One pass over the votes gives a row per member and a row per ballot.
+    both = silver.votes.groupingSets([["id_deputado"], ["id_votacao"]], "id_deputado", "id_votacao")
+    counts = materialize(both.agg(F.count("id_votacao").alias("n_votou")))
+    voted = counts.where(F.isnotnull("id_deputado")).drop("id_votacao")
     ballots = {
-        "roll_calls": votes.agg(F.count_distinct("id_votacao")).scalar(),
+        "roll_calls": counts.agg(F.count("id_votacao")).scalar(),
         "listed": silver.ballots.agg(F.count("id_votacao")).scalar(),
     }
     missed = F.col("roll_calls") - F.col("n_votou")
