@@ -35,7 +35,8 @@ from hemicycle.sources.tables import literal_table
 _BLOCK = "runs array<struct<codes: binary, bounds: array<int>>>, words array<string>"
 _RUN = pa.struct({"codes": pa.binary(), "bounds": pa.list_(pa.int32())})
 _MOST_BUCKETS = 100_000
-_SHELVES_PER_TASK = 4
+# A word makes some thirty edges, so words are spread wider than other rows.
+_SHELVES_PER_TASK = 2
 # Block numbers that agree above this bit come from 1,024 tasks. Those blocks share one segmentation of a word,
 # which bounds the list of blocks that ask for it.
 _COHORT_BIT = 43
@@ -164,12 +165,12 @@ def _parcels(blocks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def compressed(lists: pa.Array) -> pa.Array:
         return pa.array([_compressed(numbers.values.to_numpy()) for numbers in lists], pa.binary())
 
-    tasks = shuffle_tasks(blocks.sparkSession)
-    shelf = F.pmod(F.xxhash64("word", F.shiftright("block", _COHORT_BIT)), F.lit(_SHELVES_PER_TASK * tasks))
+    shelves = _SHELVES_PER_TASK * shuffle_tasks(blocks.sparkSession)
+    shelf = F.pmod(F.xxhash64("word", F.shiftright("block", _COHORT_BIT)), F.lit(shelves)).cast("int")
     asked = blocks.select("block", F.posexplode("words").alias("code", "word")).withColumn("shelf", shelf)
-    # This one shuffle serves the next three groupings. Its fixed number of tasks stops Spark from merging
-    # partitions that have few words but many substrings.
-    words = asked.repartition(tasks, "shelf").groupBy("word", "shelf")
+    # This one shuffle serves the next three groupings. With one task per shelf the tasks are even, and Spark
+    # doesn't merge partitions that have few words but many substrings.
+    words = asked.repartitionById(shelves, "shelf").groupBy("word", "shelf")
     words = words.agg(F.collect_list(F.struct("block", "code")).alias("askers"))
     answers = segment_words(words, vocabulary, ["word", "shelf"]).select("shelf", "ids", F.inline("askers"))
     entries = F.flatten(F.collect_list(F.array_prepend("ids", F.bitwise_not("code")))).alias("entries")

@@ -81,7 +81,7 @@ def test_a_unigram_model_gives_the_ids_of_the_library(spark, vocabulary, sample,
 def test_the_sample_is_counted_encoded_and_decoded_alike(spark, data_root, library):
     data_dir = f"{data_root}/sf0.001"
     result = token_ids(spark, data_dir)
-    assert len(re.findall("Exchange hashpartitioning", physical_plan(result))) == 2
+    assert len(re.findall(r"\bExchange", physical_plan(result))) == 2
     encoded = rows(result)
     texts = [text for _, text in rows(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", "text")]
     assert all(round_trip for *_, round_trip in encoded)
@@ -107,7 +107,7 @@ def test_an_empty_table_has_no_tokens(spark, vocabulary):
 def test_decoding_skips_what_spells_nothing_and_marks_broken_bytes(spark, vocabulary, library):
     # Made-up damage: a null, two ids that don't exist, and half a character.
     ids = [1, *library.encode("to be"), None, -1, 10**6, vocabulary.first_byte_id + 0xC3, 2]
-    assert rows(decode(literal_table(spark, [(ids,)], "ids array<int>"), vocabulary), "text") == [("to be�",)]
+    assert rows(decode(literal_table(spark, [(ids,)], "ids array<int>"), vocabulary), "text") == [("to be\ufffd",)]
 
 
 @settings(deadline=None, database=None)
