@@ -34,6 +34,7 @@ from hemicycle.sources.tables import literal_table
 
 _BLOCK = "runs array<struct<codes: binary, bounds: array<int>>>, words array<string>"
 _RUN = pa.struct({"codes": pa.binary(), "bounds": pa.list_(pa.int32())})
+_PATH = "struct<cost: bigint, ids: array<int>, winners: array<struct<start: int, cost: bigint>>>"
 _MOST_BUCKETS = 100_000
 # A word makes some thirty edges, so words are spread wider than other rows.
 _SHELVES_PER_TASK = 2
@@ -63,7 +64,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 32 * 2**2
 
 
 def segment_words(words: DataFrame, vocabulary: Vocabulary, key: Sequence[str] = ("word",)) -> DataFrame:
-    """Add the cheapest ``ids`` of the non-empty ``word`` to a table with one row per ``key``.
+    """Add the ``ids`` of the non-empty ``word`` to a table with one row per ``key``.
 
     Every substring no longer than the longest piece is joined to the piece table, which the vocabulary's size
     bounds. The matches, and single characters without one, are the edges of the word's lattice.
@@ -80,13 +81,22 @@ def segment_words(words: DataFrame, vocabulary: Vocabulary, key: Sequence[str] =
         .fillna({"cost": vocabulary.fallback_cost})
         .withColumn("row", F.when(end == 1, F.col("row")))
     )
-    lattice = F.sort_array(F.collect_list(F.struct("end", "start", "cost", "id")))
+    lattice = F.sort_array(F.collect_list(F.struct("end", (end - start).alias("length"), "start", "cost", "id")))
     best = _viterbi(lattice, F.col("word"), vocabulary).alias("ids")
     return edges.groupBy(*key).agg(F.first("row", ignorenulls=True).alias("row"), best).select(*key, "row.*", "ids")
 
 
 def _viterbi(lattice: Column, word: Column, vocabulary: Vocabulary) -> Column:
-    """Fold edges, ordered by end and start, into the best path to each position, and take the last of these."""
+    """Fold edges, ordered by end and length, into the best path to each position, and take the last of these."""
+
+    def costs_no_more(best: Column, edge: Column) -> Column:
+        return best[edge["start"]]["cost"] + edge["cost"] <= best[edge["end"]]["cost"]
+
+    def merges_first(best: Column, edge: Column) -> Column:
+        # The pieces that were formed to the left of the last one. Each was used up by the next.
+        formed = best[F.element_at(best[edge["end"]]["winners"], -1)["start"]]["winners"]
+        place = F.array_position(formed["start"], edge["start"]).cast("int")
+        return (place > 0) & F.coalesce(edge["cost"] < F.get(formed, place)["cost"], F.lit(True))
 
     def relax(best: Column, edge: Column) -> Column:
         before, end = best[edge["start"]], edge["end"]
@@ -94,16 +104,18 @@ def _viterbi(lattice: Column, word: Column, vocabulary: Vocabulary) -> Column:
             matches(F.hex(F.substring(word, end, 1)), ".."),
             lambda byte: F.conv(byte, 16, 10).cast("int") + vocabulary.first_byte_id,
         )
-        cost = before["cost"] + edge["cost"]
         ids = F.concat(before["ids"], F.when(F.isnull(edge["id"]), in_bytes).otherwise(F.array(edge["id"])))
-        path = F.struct(cost.alias("cost"), ids.alias("ids"))
-        return (
-            F.when(F.size(best) == end, F.array_append(best, path))
-            .when(cost < best[end]["cost"], F.array_append(F.slice(best, 1, end), path))
-            .otherwise(best)
-        )
+        winner = F.struct(edge["start"].alias("start"), edge["cost"].alias("cost"))
+
+        def path(winners: Column) -> Column:
+            return F.struct((before["cost"] + edge["cost"]).alias("cost"), ids.alias("ids"), winners.alias("winners"))
+
+        better = F.array_append(F.slice(best, 1, end), path(F.array_append(best[end]["winners"], winner)))
+        first = F.array_append(best, path(F.array(winner)))
+        return F.when(edge["length"] == 1, first).when(wins(best, edge), better).otherwise(best)
 
-    nothing = F.array(F.struct(F.lit(0), F.array())).cast("array<struct<cost: bigint, ids: array<int>>>")
+    wins = merges_first if vocabulary.merges else costs_no_more
+    nothing = F.array(F.struct(F.lit(0), F.array(), F.array()).cast(_PATH))
     return F.aggregate(lattice, nothing, relax, lambda best: F.element_at(best, -1)["ids"])
 
 

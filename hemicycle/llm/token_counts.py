@@ -7,6 +7,7 @@ its pre-tokens end. The trie is grown a level at a time, all nodes of a level at
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +34,8 @@ class PieceTrie(NamedTuple):
     targets: np.ndarray
     costs: np.ndarray
     fallback_cost: int
+    longest_piece: int
+    merges: bool
 
     @classmethod
     def of(cls, vocabulary: Vocabulary) -> PieceTrie:
@@ -46,7 +49,8 @@ class PieceTrie(NamedTuple):
             ends.append(state)
         costs = np.full(len(targets) + 2, _NO_PIECE)
         costs[ends] = vocabulary.costs
-        return cls(*np.array(sorted(targets.items())).T.copy(), costs, vocabulary.fallback_cost)
+        edges = np.array(sorted(targets.items())).T.copy()
+        return cls(*edges, costs, vocabulary.fallback_cost, vocabulary.longest_piece, vocabulary.merges)
 
     def advance(self, states: np.ndarray, characters: np.ndarray) -> np.ndarray:
         """Move each row of states on by that row's character."""
@@ -80,32 +84,30 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def terminal_counts(pretokens: pa.Array, pieces: PieceTrie) -> np.ndarray:
-    """The number of tokens in the cheapest segmentation of each pre-token.
+    """The number of tokens in each pre-token.
 
     Row n of the three tables belongs to node n of the current level, and its columns to that node's last
-    ancestors, the node itself last: their forward scores, their token counts, and where the characters after
-    them have led in the trie of pieces.
+    ancestors, the node itself last: their forward values, their token counts, and where the characters after
+    them have led in the trie of pieces. A forward value is a unigram score or, with merges, the last piece.
     """
     characters = np.frombuffer(flat_bytes(pretokens)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
     bounds = bounds_of(pc.utf8_length(pretokens).to_numpy())
     terminals = np.zeros(len(pretokens), np.int32)
     words, nodes, depth = np.arange(len(pretokens)), np.zeros(len(pretokens), np.int64), 0
-    scores, counts, states = np.zeros((1, 1), np.int64), np.zeros((1, 1), np.int32), np.full((1, 1), _ROOT)
+    values, counts, states = np.zeros((1, 1), np.int64), np.zeros((1, 1), np.int32), np.full((1, 1), _ROOT)
+    choose = _Merges(pieces).last_piece if pieces.merges else partial(_cheapest_last_piece, pieces)
     while len(words):
         edges, nodes = np.unique(nodes << _CHARACTER_BITS | characters[bounds[words] + depth], return_inverse=True)
         parents, last = np.divmod(edges, 1 << _CHARACTER_BITS)
-        scores, counts, states = scores[parents], counts[parents], pieces.advance(states[parents], last)
-
-        costs = pieces.costs[states]
-        in_bytes = costs[:, -1] == _NO_PIECE
-        costs[in_bytes, -1] = pieces.fallback_cost
-        costs += scores
-        best = np.arange(len(edges)), costs.argmin(axis=1)
-        in_bytes &= best[1] == states.shape[1] - 1
-        count = counts[best] + np.where(in_bytes, np.searchsorted(_UTF8_LIMITS, last, "right"), 1).astype(np.int32)
-
-        open_pieces = states.any(axis=0)
-        scores = np.column_stack([scores[:, open_pieces], costs[best]])
+        values, counts, states = values[parents], counts[parents], pieces.advance(states[parents], last)
+
+        lengths, value = choose(values, states)
+        in_bytes = (lengths == 1) & (pieces.costs[states[:, -1]] == _NO_PIECE)
+        tokens = np.where(in_bytes, np.searchsorted(_UTF8_LIMITS, last, "right"), 1).astype(np.int32)
+        count = counts[np.arange(len(edges)), -lengths] + tokens
+
+        open_pieces = np.logical_or.accumulate(states.any(axis=0))
+        values = np.column_stack([values[:, open_pieces], value])
         counts = np.column_stack([counts[:, open_pieces], count])
         states = np.column_stack([states[:, open_pieces], np.full(len(edges), _ROOT)])
         depth += 1
@@ -113,3 +115,35 @@ def terminal_counts(pretokens: pa.Array, pieces: PieceTrie) -> np.ndarray:
         terminals[words[ended]] = count[nodes[ended]]
         words, nodes = words[~ended], nodes[~ended]
     return terminals
+
+
+def _cheapest_last_piece(pieces: PieceTrie, scores: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each node, the length of its last piece and its unigram forward score."""
+    costs = pieces.costs[states]
+    costs[:, -1] = np.minimum(costs[:, -1], pieces.fallback_cost)
+    costs += scores
+    return states.shape[1] - costs.argmin(axis=1), costs.min(axis=1)
+
+
+class _Merges:
+    """The rank at which each ending of a piece, by its length, is used up; 0 for one that is never formed.
+
+    A piece is formed the same way wherever it occurs, so its row is filled when it is met.
+    """
+
+    def __init__(self, pieces: PieceTrie):
+        self.ranks = pieces.costs
+        self.used_up = np.zeros((len(pieces.costs), pieces.longest_piece + 2), np.int64)
+        self.used_up[:, 1] = _NO_PIECE
+
+    def last_piece(self, last_pieces: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each node, the length of its last piece and that piece."""
+        nodes, lengths = np.arange(len(states)), np.ones(len(states), np.int64)
+        for longer in range(2, states.shape[1] + 1):
+            ranks = self.ranks[states[:, -longer]]
+            won = np.flatnonzero(ranks < self.used_up[last_pieces[nodes, -lengths], longer - lengths])
+            merged, shorter = states[won, -longer], lengths[won]
+            self.used_up[merged] = self.used_up[states[won, -shorter]]
+            self.used_up[merged, shorter], self.used_up[merged, longer] = ranks[won], _NO_PIECE
+            lengths[won] = longer
+        return lengths, states[nodes, -lengths]

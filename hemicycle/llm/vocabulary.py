@@ -1,9 +1,13 @@
 """A SentencePiece vocabulary as piece costs, and the cutting of texts into pre-tokens that no piece spans.
 
-Token counts and encoding both choose, for each pre-token, the pieces of least total cost; a tie goes to the
-longer last piece. For a unigram model that is the model's own segmentation. A BPE model has merge ranks instead
-of probabilities, and they are read as Zipf frequencies: the ids are valid and decode exactly, but need not be
-those that replaying the merges would give. Texts are taken as they are, without Unicode normalisation.
+Token counts and encoding both make one Viterbi pass over a pre-token, which keeps one path for each prefix. The
+kind of model decides when a longer last piece takes the place of a shorter one:
+
+- In a unigram model, if its path costs no more.
+- In a BPE model, where a cost is a merge rank, if the rest of the piece is formed to the left of the shorter one
+  and no merge of lower or equal rank uses it up there. That gives the pieces of replaying all merges in order.
+
+Texts are taken as they are, without Unicode normalisation.
 """
 
 from __future__ import annotations
@@ -37,7 +41,10 @@ class CodedTexts(NamedTuple):
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Pieces with their ids and whole-number costs. A character without a piece is spelled in byte tokens."""
+    """Pieces with their ids and whole-number costs, which are ranks if it has ``merges`` and else surprisals.
+
+    A character without a piece is spelled in byte tokens.
+    """
 
     pieces: tuple[str, ...]
     ids: tuple[int, ...]
@@ -45,6 +52,7 @@ class Vocabulary:
     size: int
     first_byte_id: int
     prefix: str
+    merges: bool = False
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
@@ -56,9 +64,6 @@ class Vocabulary:
         special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
         ids = [each for each in range(len(model)) if not any(test(each) for test in special)]
         scores = np.array(model.get_score(ids))
-        if np.all(scores == scores.round()):
-            frequencies = 1 / (1 + np.array(ids))
-            scores = np.log(frequencies / frequencies.sum())
         return cls(
             pieces=tuple(piece.replace(_SPACE_MARK, " ") for piece in model.id_to_piece(ids)),
             ids=tuple(ids),
@@ -66,6 +71,7 @@ class Vocabulary:
             size=len(model),
             first_byte_id=first_byte_id,
             prefix=" " if "".join(model.encode("a", out_type=str)).startswith(_SPACE_MARK) else "",
+            merges=bool(np.all(scores == scores.round())),
         )
 
     @cached_property

@@ -6,6 +6,8 @@ import os
 import re
 import struct
 from itertools import pairwise, product
+from math import log
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +47,7 @@ def spellings(word: str):
 
 
 def unigram_model(vocabulary: Vocabulary) -> bytes:
-    """The same pieces and costs as a unigram model file, in the protocol buffer format of SentencePiece."""
+    """The same pieces with made-up Zipf frequencies, as a unigram model in the file format of SentencePiece."""
 
     def message(number: int, content: bytes) -> bytes:
         return bytes([number << 3 | 2, len(content)]) + content
@@ -55,7 +57,7 @@ def unigram_model(vocabulary: Vocabulary) -> bytes:
 
     special = [piece("<unk>", 0, 2), piece("<s>", 0, 3), piece("</s>", 0, 3)]
     special += [piece(f"<0x{byte:02X}>", 0, 6) for byte in range(256)]
-    normal = [piece(text.replace(" ", "▁"), -cost / 1e6, 1) for text, cost in zip(vocabulary.pieces, vocabulary.costs)]
+    normal = [piece(text.replace(" ", "▁"), -log(5 * n), 1) for text, n in zip(vocabulary.pieces, vocabulary.ids)]
     with_byte_fallback, keeping_spaces = message(2, b"\x18\x01\x98\x02\x01"), message(3, b"\x20\x00")
     return b"".join([*special, *normal, with_byte_fallback, keeping_spaces])
 
@@ -71,7 +73,9 @@ def test_a_unigram_model_gives_the_ids_of_the_library(spark, vocabulary, sample,
     path = tmp_path / "unigram.model"
     path.write_bytes(unigram_model(vocabulary))
     texts = [" ".join(sample[doc]["text"].split()[:12]) for doc in range(150)] + ["Olá  mundo!\n\t① 日本語 12,5 %"]
-    found = rows(encode(corpus(spark, texts), Vocabulary.load(str(path))))
+    docs, unigram = corpus(spark, texts), Vocabulary.load(str(path))
+    found = rows(encode(docs, unigram))
+    assert rows(count_tokens(docs, unigram), "doc_id", "n_tokens") == [(doc, len(ids)) for doc, ids in found]
     pairs = list(zip((ids for _, ids in found), SentencePieceProcessor(model_file=str(path)).encode(texts)))
     # The library's 32-bit sums may order equally good pieces, like those of "###", the other way round.
     assert all(ours == theirs or re.search(r"(.)\1\1", text) for text, (ours, theirs) in zip(texts, pairs))
@@ -85,9 +89,18 @@ def test_the_sample_is_counted_encoded_and_decoded_alike(spark, data_root, libra
     encoded = rows(result)
     texts = [text for _, text in rows(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", "text")]
     assert all(round_trip for *_, round_trip in encoded)
-    assert library.decode([ids for _, ids, *_ in encoded]) == texts
+    assert [ids for _, ids, *_ in encoded] == library.encode(texts)
     assert rows(token_count(spark, data_dir)) == [(doc, count) for doc, _, count, _ in encoded]
-    assert sum(row[2] for row in encoded) == pytest.approx(sum(map(len, library.encode(texts))), rel=0.03)
+
+
+def test_a_bpe_model_gives_the_ids_of_the_library_for_glued_and_repeated_pieces(spark, vocabulary, library):
+    random = Random(1)
+    pools = [vocabulary.pieces, vocabulary.pieces[:600], " -=*a.\n"]
+    texts = ["".join(random.choices(pools[n % 3], k=6)) for n in range(1500)]
+    texts += [piece * n + "x" for piece in (" ", "-", "*", "a", "ab") for n in range(1, 40)]
+    docs, expected = corpus(spark, texts), library.encode(texts)
+    assert rows(encode(docs, vocabulary)) == list(enumerate(expected))
+    assert rows(count_tokens(docs, vocabulary), "doc_id", "n_tokens") == list(enumerate(map(len, expected)))
 
 
 def test_odd_long_and_repeated_rows_make_the_round_trip_in_any_blocks(spark, vocabulary):
