@@ -32,10 +32,10 @@ def test_soft_members_meet_the_targets_with_rates_that_reach_both_bounds(spark):
     random = np.random.default_rng(1)
     posteriors, tokens = random.dirichlet([0.6, 0.2, 0.1], 600), random.integers(1, 500, 600)
     given = [(n, int(tokens[n]), dict(zip("abc", posteriors[n]))) for n in range(600)]
-    rated = with_rates(literal_table(spark, given, MEMBERS), {"a": 1, "b": 2, "c": 2}, 60_000, max_rate=2.5)
+    rated = with_rates(literal_table(spark, given, MEMBERS), {"a": 1, "b": 2, "c": 2}, 60_000, max_rate=2)
     rates, copies = np.array([row[1:] for row in rows(rated, "doc_id", "rate", "copies")]).T
     assert (rates * tokens) @ posteriors == pytest.approx([12_000, 24_000, 24_000], abs=6)
-    assert 0 <= rates.min() < 0.01 and 2.49 < rates.max() <= 2.5 and np.abs(copies - rates).max() < 1
+    assert 0 <= rates.min() < 0.01 and 1.99 < rates.max() <= 2 and np.abs(copies - rates).max() < 1
     assert resample(rated).count() == copies.sum() == pytest.approx(rates.sum(), rel=0.08)
 
 
