@@ -12,8 +12,11 @@ Texts are taken as they are, without Unicode normalisation.
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from math import inf
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +26,7 @@ from sentencepiece import SentencePieceProcessor
 
 from hemicycle.llm.batches import flat_bytes, row_ranges
 
-# A longer run without a natural cut is cut every so many bytes, which bounds the work and memory per pre-token.
+# A longer run without a natural cut is cut between its pieces. That bounds the work per pre-token and changes no id.
 PRETOKEN_BYTES = 256
 
 _SPACE_MARK = "▁"
@@ -94,6 +97,10 @@ class Vocabulary:
         is_cut[:, 0x80:0xC0] = False
         return is_cut
 
+    @cached_property
+    def _cost_of(self) -> dict[str, int]:
+        return dict(zip(self.pieces, self.costs))
+
     def pretokens(self, texts: pa.Array) -> tuple[pa.Array, list[CodedTexts]]:
         """The distinct pre-tokens of at least one text, and the texts in small runs. A null or empty one has none."""
         chunks, bounds = zip(*(self._cut(texts[rows]) for rows in row_ranges(texts, _BYTES_AT_ONCE)))
@@ -109,10 +116,36 @@ class Vocabulary:
         is_start[bounds] = True
         starts = np.flatnonzero(is_start)
         for run in np.flatnonzero(np.diff(starts) > PRETOKEN_BYTES):
-            cuts = np.arange(starts[run], starts[run + 1], PRETOKEN_BYTES)[1:]
-            for _ in range(3):
-                cuts -= data[cuts] & 0xC0 == 0x80
-            is_start[cuts] = True
+            inside = slice(starts[run], starts[run + 1])
+            is_start[inside] = self._starts_piece(data[inside])
         starts = np.flatnonzero(is_start).astype(np.int32)
         pretokens = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
         return pretokens.dictionary_encode(), np.searchsorted(starts, bounds)
+
+    def _starts_piece(self, run: np.ndarray) -> np.ndarray:
+        """For each byte of a run, whether a piece of the run's best path begins there."""
+        lengths = np.fromiter(self._last_pieces(run.tobytes().decode()), np.uint16)
+        on_path, end = np.zeros(len(lengths), bool), len(lengths)
+        while end:
+            end -= lengths.item(end - 1)
+            on_path[end] = True
+        starts = np.zeros(len(run), bool)
+        starts[run & 0xC0 != 0x80] = on_path
+        return starts
+
+    def _last_pieces(self, run: str) -> Iterator[int]:
+        """The length of each prefix's last piece. The pass looks back one piece, so it takes linear time."""
+        scores, endings = deque([0], self.longest_piece), deque([{}], self.longest_piece)
+        for end, character in enumerate(run, 1):
+            length, score, used_up = 1, scores[-1] + self._cost_of.get(character, self.fallback_cost), {1: inf}
+            for longer in range(2, len(scores) + 1):
+                if (cost := self._cost_of.get(run[end - longer : end])) is None:
+                    continue
+                total = scores[-longer] + cost
+                wins = cost < endings[-length].get(longer - length, -inf) if self.merges else total <= score
+                if wins:
+                    used_up[length], used_up[longer] = cost, inf
+                    length, score = longer, total
+            scores.append(score)
+            endings.append(used_up)
+            yield length

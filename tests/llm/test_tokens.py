@@ -103,6 +103,22 @@ def test_a_bpe_model_gives_the_ids_of_the_library_for_glued_and_repeated_pieces(
     assert rows(count_tokens(docs, vocabulary), "doc_id", "n_tokens") == list(enumerate(map(len, expected)))
 
 
+def test_long_runs_without_a_natural_cut_give_the_ids_of_the_library(spark, vocabulary, library):
+    random = Random(2)
+    texts = [unit * n + "x" for unit in (" ", "-", "=", "a", "ab", "the", "ст", "é") for n in (255, 257, 1001, 5003)]
+    texts += ["".join(random.choices(letters, k=20_000)) for letters in ("ACGT", "etaoins", "оеанти", "-=*")]
+    docs, expected = corpus(spark, texts), library.encode(texts)
+    assert rows(encode(docs, vocabulary)) == list(enumerate(expected))
+    assert rows(count_tokens(docs, vocabulary), "doc_id", "n_tokens") == list(enumerate(map(len, expected)))
+
+
+def test_cutting_a_long_run_leaves_its_cheapest_spelling_as_it_is(spark):
+    random = Random(3)
+    texts = sorted("".join(random.choices("ab", k=PRETOKEN_BYTES + 50)) + "bé" for _ in range(20))
+    whole = rows(segment_words(literal_table(spark, zip(texts), "word string"), TOY))
+    assert rows(encode(corpus(spark, texts), TOY)) == [(doc, ids) for doc, (_, ids) in enumerate(whole)]
+
+
 def test_odd_long_and_repeated_rows_make_the_round_trip_in_any_blocks(spark, vocabulary):
     texts = [*ODD_TEXTS, " lead", "é" * 100_000, " " * 1000, prose(1, 60_000), None]
     docs = corpus(spark, texts).selectExpr("nullif(doc_id, 11) AS doc_id", "text")
