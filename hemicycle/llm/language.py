@@ -22,9 +22,9 @@ from hemicycle.llm.expressions import matches, or_empty
 from hemicycle.llm.shipping import ship_package
 
 UNDETERMINED = "und"
-# A phrase also ends after this many bytes of a text, so that all segments of all texts are parsed side by side.
-SEGMENT_BYTES = 256
 
+# All segments of all texts are parsed side by side. Neither length changes a result.
+_SEGMENT_BYTES, _RUN_UP_BYTES = 256, 64
 _PASSAGE_CHARS = 128
 _BYTES_AT_ONCE = 4 * 2**20
 _PADDING, _SPACE = 0, ord(" ")
@@ -38,15 +38,36 @@ class Automaton(NamedTuple):
     table: np.ndarray
     restarts: int
 
-    def phrases(self, segments: np.ndarray) -> np.ndarray:
-        """The number of phrases in each column of bytes."""
-        states = np.zeros(segments.shape[1], self.table.dtype)
+    def phrases(self, segments: np.ndarray, continues: np.ndarray) -> np.ndarray:
+        """The number of phrases that begin in each column of bytes, which ``continues`` the column before it or not.
+
+        Greedy parses from different starts soon agree, so the last bytes of a column nearly always tell in which
+        state the next one is entered. Where they mislead, as in periodic text, it is parsed again from the true one.
+        """
+        _, guesses = self._walk_all(segments[-_RUN_UP_BYTES:], np.zeros(len(continues), self.table.dtype))
+        entries = np.roll(guesses, 1) * continues
+        counts, exits = self._walk_all(segments, entries)
+        for column in np.flatnonzero(continues & (entries != np.roll(exits, 1))).tolist():
+            while column < len(continues) and continues[column] and entries[column] != exits[column - 1]:
+                entries[column] = exits[column - 1]
+                counts[column], exits[column] = self._walk(segments[:, column], entries.item(column))
+                column += 1
+        return counts
+
+    def _walk(self, segment: np.ndarray, state: int) -> tuple[int, int]:
+        count = 0
+        for symbol in self.columns.take(segment).tolist():
+            state = self.table.item(state, symbol)
+            count += state >= self.restarts
+        return count, state
+
+    def _walk_all(self, segments: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         counts = np.zeros(segments.shape[1], np.uint16)
         width = np.int64(self.table.shape[1])
         for row in segments:
             states = self.table.take(states * width + self.columns.take(row))
             counts += states >= self.restarts
-        return counts
+        return counts, states
 
 
 def has_letter(text: Column | str) -> Column:
@@ -120,12 +141,13 @@ def normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def count_phrases(data: np.ndarray, bounds: np.ndarray, specimens: Mapping[str, bytes]) -> np.ndarray:
     """How many phrases each normalised text (row) needs in each language (column)."""
-    segment_bounds = bounds_of(-(-np.diff(bounds) // SEGMENT_BYTES))
-    padded = np.full(segment_bounds[-1] * SEGMENT_BYTES, _PADDING, np.uint8)
-    for place, start, end in zip(segment_bounds * SEGMENT_BYTES, bounds, bounds[1:]):
+    segment_bounds = bounds_of(-(-np.diff(bounds) // _SEGMENT_BYTES))
+    padded = np.full(segment_bounds[-1] * _SEGMENT_BYTES, _PADDING, np.uint8)
+    for place, start, end in zip(segment_bounds * _SEGMENT_BYTES, bounds, bounds[1:]):
         padded[place : place + end - start] = data[start:end]
-    segments = np.ascontiguousarray(padded.reshape(-1, SEGMENT_BYTES).T)
-    counts = (suffix_automaton(specimen).phrases(segments) for specimen in specimens.values())
+    segments = np.ascontiguousarray(padded.reshape(-1, _SEGMENT_BYTES).T)
+    continues = np.isin(np.arange(segment_bounds[-1]), segment_bounds, invert=True)
+    counts = (suffix_automaton(specimen).phrases(segments, continues) for specimen in specimens.values())
     return np.column_stack([sums_between(each, segment_bounds) for each in counts])
 
 
