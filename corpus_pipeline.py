@@ -17,6 +17,7 @@ from hemicycle.sources.scratch import discard, materialize
 from hemicycle.sources.tables import read_raw
 
 LEAST_LANGUAGE_SCORE = 0.3
+OPTIONAL_DOMAINS = ("noisy", "toxic")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,10 +45,13 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Thin out the domains that exceed their weight. No document is repeated, and without any label all stay."""
+    """Thin out the domains that exceed their weight. No document is repeated, and without any label all stay.
+
+    Clean text isn't given up because noisy or toxic text is too scarce for its weight.
+    """
     classifier = mixing.fit_domain_classifier(docs, domain_labels(spark, data_dir))
     members = mixing.with_memberships(_wrapped(docs), classifier).drop("text")
-    return mixing.resample(mixing.with_rates(members, DOMAIN_WEIGHTS)).select("row.*")
+    return mixing.resample(mixing.with_rates(members, DOMAIN_WEIGHTS, optional=OPTIONAL_DOMAINS)).select("row.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

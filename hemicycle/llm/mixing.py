@@ -8,7 +8,7 @@ all documents, of which only a few numbers per domain come back; no document or
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,8 +27,8 @@ from hemicycle.sources.scratch import materialize
 TOKEN = r"[a-z\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
 
 _STEP_LENGTHS = (1 / 4, 1, 2, 4, 8, 32, 128)
-# Not quite all of a domain can be had, since some of it lies in documents that mostly belong to others.
-_REACHABLE = 0.98
+# Not quite all of a domain can be had, since some of it lies in documents that mostly belong to thinned ones.
+_HEADROOM = 0.02
 
 
 @dataclass(frozen=True)
@@ -101,13 +101,17 @@ def with_rates(
     tolerance: float = 1e-4,
     max_steps: int = 20,
     seed: int = 0,
+    optional: Collection[str] = (),
 ) -> DataFrame:
     """Add each document's ``rate``, from 0 to ``max_rate``, and ``copies``: the rate rounded up or down by lot.
 
     ``members`` has ``doc_id``, ``n_tokens`` and ``memberships``. The targets are ``total_tokens`` shared out by
-    ``weights``; a domain without a weight has target 0, and one that no document has is left out. The default
-    total takes 98 % of the tokens that the scarcest domain has at ``max_rate``. The descent stops when
-    no target is missed by more than ``tolerance`` of the total, or at the nearest mix if they can't be met.
+    ``weights``; a domain without a weight has target 0, and one that no document has is left out. The descent stops
+    when no target is missed by more than ``tolerance`` of the total, or at the nearest mix if they can't be met.
+
+    Without ``total_tokens``, the mix takes at least 98 % of what the scarcest domain has at ``max_rate``, and all
+    of a corpus that is on target already. An ``optional`` domain that is scarce then stays below its weight,
+    instead of thinning out all others.
 
     A null token count is 0 and a null membership none. Documents of no domain, which is all of them if no
     weighted domain has tokens, keep the starting rate. Equal posteriors get equal rates, and rows with the same id
@@ -124,10 +128,12 @@ def with_rates(
     if wanted.any():
         wanted /= wanted.sum()
         if total_tokens is None:
-            scarcest = min(supply[domain] / share for domain, share in zip(domains, wanted) if share)
-            total_tokens = _REACHABLE * max_rate * scarcest
-        descent = _Descent(domains, min(total_tokens / sum(supply.values()), max_rate), max_rate)
-        descent.run(members, wanted * total_tokens, tolerance * total_tokens, max_steps)
+            available = max_rate * np.array([supply[domain] for domain in domains])
+            targets = _largest_mix(available, wanted, np.array([domain in optional for domain in domains]))
+        else:
+            targets = wanted * total_tokens
+        descent = _Descent(domains, min(targets.sum() / sum(supply.values()), max_rate), max_rate)
+        descent.run(members, targets, tolerance * targets.sum(), max_steps)
         rate = descent.rate()
     lot = uniform(F.lit(seed), "doc_id", "n_tokens")
     return members.withColumn("rate", rate).withColumn("copies", F.ceil(F.col("rate") - lot).cast("int"))
@@ -138,6 +144,15 @@ def resample(rated: DataFrame) -> DataFrame:
     return rated.withColumn("copies", F.explode(F.array_repeat(F.lit(0), "copies"))).drop("copies")
 
 
+def _largest_mix(available: np.ndarray, shares: np.ndarray, is_optional: np.ndarray) -> np.ndarray:
+    """Each domain's tokens in the largest mix that can be filled. If all are optional, none is treated so."""
+    needed = (shares > 0) & ~is_optional
+    needed = needed if needed.any() else shares > 0
+    targets = np.minimum(shares * (available[needed] / shares[needed]).min(), available)
+    surplus = available.sum() / targets.sum() - 1 if targets.any() else 0
+    return targets * (1 - min(_HEADROOM, surplus))
+
+
 class _Descent:
     """The rates are never stored. A step moves a document by its posterior times one vector, so they are replayed."""
 

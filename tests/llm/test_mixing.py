@@ -50,6 +50,22 @@ def test_hard_members_get_the_obvious_rates_and_odd_rows_do_no_harm(spark):
         with_rates(members, {"a": 0})
 
 
+@pytest.mark.parametrize(
+    ("tokens", "optional", "expected"),
+    [
+        ((800, 100, 100), "", [1, 1, 1]),
+        ((800, 400, 10), "", [0.098, 0.0245, 0.98]),
+        ((800, 400, 10), "abc", [0.098, 0.0245, 0.98]),
+        ((800, 400, 10), "bc", [0.98, 0.245, 0.98]),
+        ((800, 50, 10), "bc", [1, 1, 1]),
+    ],
+)
+def test_only_a_needed_domain_that_is_scarce_thins_out_the_others(spark, tokens, optional, expected):
+    members = literal_table(spark, [(n, tokens[n], {domain: 1.0}) for n, domain in enumerate("abc")], MEMBERS)
+    rated = with_rates(members, {"a": 8, "b": 1, "c": 1}, optional=set(optional))
+    assert [rate for _, rate in rows(rated, "doc_id", "rate")] == pytest.approx(expected)
+
+
 def test_targets_out_of_reach_end_at_the_nearest_mix(spark):
     alike = literal_table(spark, [(n, 10, {"a": 0.5, "b": 0.5}) for n in range(10)], MEMBERS)
     assert [rate for rate, in rows(with_rates(alike, {"a": 1}, 40), "rate")] == pytest.approx([0.4] * 10)

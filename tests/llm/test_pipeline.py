@@ -7,7 +7,7 @@ import re
 import corpus_pipeline
 from hemicycle.llm.encoding import decode
 from hemicycle.sources.scratch import materialize
-from hemicycle.sources.tables import literal_table
+from hemicycle.sources.tables import literal_table, read_raw
 from tests.llm.support import prose, stored, with_clashes
 from tests.support import rows
 
@@ -29,6 +29,14 @@ def test_the_sample_loses_its_copies_addresses_and_most_toxic_text_and_keeps_the
     assert sum(clean) > 0.97 * len(clean) and sum(toxic) < 0.25 * len(toxic)
 
 
+def test_mixing_keeps_a_corpus_that_has_next_to_no_toxic_text(spark, sample_dir, sample):
+    clean = {doc for doc, row in sample.items() if (row.get("quality"), row.get("toxic")) == (1, 0)}
+    shortest_toxic = min((len(row["text"]), doc) for doc, row in sample.items() if row.get("toxic"))[1]
+    docs = read_raw(spark, sample_dir, "documents")
+    mixed = corpus_pipeline.mix_domains(spark, docs.where(docs.doc_id.isin(*clean, shortest_toxic)), sample_dir)
+    assert clean <= {doc for doc, in rows(mixed, "doc_id")}
+
+
 def test_each_stage_takes_odd_rows_and_keeps_clashing_columns(spark, tmp_path, vocabulary):
     labels = literal_table(spark, [(1, None, None)], "doc_id bigint, quality int, toxic int")
     folder = stored(labels, tmp_path, "labels")
