@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from hemicycle.llm.shipping import ship_package
-from hemicycle.sources.scratch import materialize
+from hemicycle.operators.sizes import shuffle_tasks
+from hemicycle.sources.scratch import discard, materialize
 
 _LEAF_SIZE = 128
 _WAVE_GROWTH = 8
+# Shards and blocks with fewer rows aren't worth a task, and ones with more numbers would strain its memory.
+_LEAST_SHARD_ROWS, _LEAST_BLOCK_ROWS, _MOST_NUMBERS = 8192, 4096, 2**23
 # Relative allowance for rounding, so that floating-point bounds never cut off a true result.
 _SLACK = 1e-9
 _NO_ID = np.iinfo(np.int64).max
@@ -37,7 +40,7 @@ class Ball(NamedTuple):
 
 
 def top_k_search(
-    queries: DataFrame, candidates: DataFrame, k: int, shard_rows: int = 8192, block_queries: int = 4096
+    queries: DataFrame, candidates: DataFrame, k: int, shard_rows: int | None = None, block_queries: int | None = None
 ) -> DataFrame:
     """For each query, the ``k`` candidates of highest inner product: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -48,12 +51,16 @@ def top_k_search(
     Rows with a null id, a null vector, or a null or non-finite component take no part. A shorter vector is padded
     with zeros. Rows that repeat id and vector count once; different queries under one id share one ranking.
     If either table is empty, so is the result.
+
+    Every shard is shuffled once per block and every block once per shard. So unless their sizes are given, both
+    grow with the tables as far as a task's memory allows. The sizes don't change the result.
     """
     ship_package(queries.sparkSession)
     whole = all(isinstance(t.schema["embedding"].dataType.elementType, IntegralType) for t in (queries, candidates))
     number = "bigint" if whole else "double"
-    queries, candidates = (materialize(_usable(table, number)) for table in (queries, candidates))
-    blocks, shards = max(1, ceil(queries.count() / block_queries)), max(1, ceil(candidates.count() / shard_rows))
+    queries, candidates = inputs = [materialize(_usable(table, number)) for table in (queries, candidates)]
+    blocks = _part_count(queries, block_queries, _LEAST_BLOCK_ROWS)
+    shards = _part_count(candidates, shard_rows, _LEAST_SHARD_ROWS)
     draw = F.xxhash64("vec_id", "embedding")
     queries = queries.withColumn("block", F.pmod(draw, F.lit(blocks)).cast("int"))
     candidates = candidates.withColumn("shard", F.pmod(draw, F.lit(shards)).cast("int"))
@@ -71,11 +78,25 @@ def top_k_search(
         offered = offered.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         cells = asked.groupBy("shard", "block").cogroup(offered.groupBy("shard", "block"))
         found = cells.applyInArrow(partial(_search_cell, k), hits).unionByName(best.drop("rank"))
-        best = materialize(found.withColumn("rank", rank).where(F.col("rank") <= k))
+        earlier, best = best, materialize(found.withColumn("rank", rank).where(F.col("rank") <= k))
+        discard(earlier)
         searched = last + 1
+    for table in inputs:
+        discard(table)
     return best.select("query_id", "rank", "vec_id", "score")
 
 
+def rows_per_part(count: int, dimensions: int, tasks: int, least: int) -> int:
+    """An even share of the rows for each task, if it fits. A row holds its vector and its scores in one leaf."""
+    return min(max(ceil(count / tasks), least), ceil(_MOST_NUMBERS / (dimensions + _LEAF_SIZE)))
+
+
+def _part_count(vectors: DataFrame, rows: int | None, least: int) -> int:
+    count, dimensions = vectors.agg(F.count("*"), F.zeroifnull(F.max(F.size("embedding")))).first()
+    rows = rows or rows_per_part(count, dimensions, shuffle_tasks(vectors.sparkSession), least)
+    return max(1, ceil(count / rows))
+
+
 def _usable(vectors: DataFrame, number: str) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value.cast("double")) < float("inf"))
     usable = vectors.where(F.isnotnull("vec_id") & finite)

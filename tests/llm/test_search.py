@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from hemicycle.llm import queries
-from hemicycle.llm.search import ShardSearch, top_k_search
+from hemicycle.llm.search import ShardSearch, rows_per_part, top_k_search
 from hemicycle.sources.tables import literal_table
 from tests.llm.support import stated_rows, stored, with_clashes
 from tests.support import rows
@@ -57,3 +57,9 @@ def test_bounds_skip_far_clusters_and_a_shared_floor_skips_the_whole_shard():
         return ShardSearch(asking.append_column("floor_id", pa.nulls(10, pa.int64())), shard, 5).compared
 
     assert 0 == compared(1000) < compared(None) < 10 * 4096 / 4
+
+
+def test_shards_grow_with_the_table_until_they_fill_a_task():
+    sizes = [rows_per_part(count, 64, tasks=100, least=8192) for count in (0, 2 * 10**6, 10**8, 10**10)]
+    assert sizes == [8192, 20_000, 43_691, 43_691]
+    assert rows_per_part(10**10, 4096, tasks=100, least=8192) * 4096 * 8 <= 64 * 2**20
