@@ -16,6 +16,7 @@ from hemicycle.analytics.caucuses import member_sets
 from hemicycle.operators.bridges import Tallies
 from hemicycle.operators.joins import fan_out_join, lookup, with_totals
 from hemicycle.operators.overlap import first_of_equals, shared_items_where_sets_meet
+from hemicycle.silver.entities import MEMBERSHIPS, VOTES
 from hemicycle.silver.layer import Silver
 from hemicycle.sources.scratch import materialize
 
@@ -27,6 +28,10 @@ class VoteLabels:
     yes: tuple[str, ...] = ("Sim",)
     no: tuple[str, ...] = ("Não", "Nao")
 
+    def counts(self) -> Column:
+        """Whether a vote is a yes or a no."""
+        return F.col("tipo_voto").isin(*self.yes, *self.no)
+
     def marks(self) -> dict[str, Column]:
         """The columns ``sim`` and ``nao``: 1 if a vote is of that kind, else 0."""
         vote = F.col("tipo_voto")
@@ -44,7 +49,7 @@ def cohesion(tally: Column | None = None) -> Column:
 
 def counted_votes(silver: Silver, labels: VoteLabels = VoteLabels()) -> DataFrame:
     """The yes and no votes, marked in ``sim`` and ``nao``."""
-    return silver.votes.where(F.col("tipo_voto").isin(*labels.yes, *labels.no)).withColumns(labels.marks())
+    return silver.votes.where(labels.counts()).withColumns(labels.marks())
 
 
 def _reused_votes(silver: Silver, labels: VoteLabels, *columns: str) -> DataFrame:
@@ -67,13 +72,17 @@ def _tallies(votes: DataFrame, group: str) -> DataFrame:
 
 
 def _caucus_totals(
-    silver: Silver, votes: DataFrame, scores: Callable[[Column], Mapping[str, Column]], *further_measures: str
+    silver: Silver,
+    votes: DataFrame,
+    scores: Callable[[Column], Mapping[str, Column]],
+    *further_measures: str,
+    sized_by: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Sum the scores of each caucus's tallies over its ballots, counting each vote in every caucus of its voter."""
     measures = ["sim", "nao", *further_measures]
     seats = silver.memberships.select("id_frente", "id_deputado")
     tallies = Tallies(via="id_deputado", occasion="id_votacao", group="id_frente", measures=measures)
-    return tallies.totals(votes.select("id_votacao", "id_deputado", *measures), seats, scores)
+    return tallies.totals(votes.select("id_votacao", "id_deputado", *measures), seats, scores, sized_by)
 
 
 def _mean_over_ballots(total: str) -> Column:
@@ -108,10 +117,12 @@ def party_loyalty(silver: Silver, labels: VoteLabels = VoteLabels()) -> DataFram
 
 def caucus_cohesion(silver: Silver, labels: VoteLabels = VoteLabels()) -> DataFrame:
     """Each caucus's mean cohesion over its ballots."""
+    uncleaned = silver.for_sizing(VOTES).where(labels.counts()), silver.for_sizing(MEMBERSHIPS)
     totals = _caucus_totals(
         silver,
-        _reused_votes(silver, labels),
+        counted_votes(silver, labels),
         lambda tally: {"alinhamento_medio": cohesion(tally), "qtd_votacoes": F.lit(1)},
+        sized_by=uncleaned if silver.cleans_on_the_fly else None,
     )
     means = totals.select("id_frente", _mean_over_ballots("alinhamento_medio"), "qtd_votacoes")
     return means.join(silver.caucus_names, "id_frente", "left")

@@ -52,13 +52,20 @@ class Tallies:
         return tallies.select(*cell, *whole).where(_counts()).drop(_MEMBERS)
 
     def totals(
-        self, facts: DataFrame, bridge: DataFrame, scores: Callable[[Column], Mapping[str, Column]]
+        self,
+        facts: DataFrame,
+        bridge: DataFrame,
+        scores: Callable[[Column], Mapping[str, Column]],
+        sized_by: tuple[DataFrame, DataFrame] | None = None,
     ) -> DataFrame:
         """For each group with a tally, the sums of the ``scores`` that are made from a struct of a tally's measures.
 
         Hot members would yield a tally for nearly every occasion and group. So groups with the same hot members
         form a class, as do occasions on which those members did the same, and only classes are tallied. The
         cells in which another member has a fact then correct the result of their class.
+
+        If the two inputs are costly to compute, ``sized_by`` gives cheaper ones with at least their rows. The hot
+        members are then found there, which changes no result, and the facts are computed only once.
         """
 
         def scored(tally: Column) -> dict[str, Column]:
@@ -68,10 +75,11 @@ class Tallies:
             return rows.groupBy(by).agg(*(F.sum(value).alias(name) for name, value in values.items()))
 
         cell, own = [self.occasion, self.group], F.struct(_MEMBERS, *self.measures)
-        hot = productive_keys(facts, bridge, self.via)
+        hot = productive_keys(*(sized_by or (facts, bridge)), self.via)
         if hot is None:
             return sums(self._summed(self._packed_join(facts, bridge), cell).where(_counts()), self.group, scores(own))
 
+        facts = materialize(facts) if sized_by else facts
         (hot_facts, cold_facts), (hot_seats, cold_seats) = hot_and_cold(facts, hot), hot_and_cold(bridge, hot)
         classes = ["_occasion_class", "_group_class"]
         occasions, class_facts = _classes(hot_facts, self.occasion, [self.via, *self.measures], classes[0])

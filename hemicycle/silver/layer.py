@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hemicycle.functions.columns import any_null
 from hemicycle.parallel import attempt_each
 from hemicycle.silver import entities
-from hemicycle.silver.conform import conform
+from hemicycle.silver.conform import conform, renamed
 from hemicycle.silver.entities import ENTITIES, Entity
 from hemicycle.sources.scratch import materialize
 from hemicycle.sources.tables import literal_table, read_raw
@@ -45,9 +45,10 @@ class Silver:
     votes = _table_of(entities.VOTES)
     expenses = _table_of(entities.EXPENSES)
 
-    def __init__(self, read: TableReader, cleans_on_the_fly: bool = False):
+    def __init__(self, read: TableReader, cleans_on_the_fly: bool = False, raw: TableReader | None = None):
         self.table = cache(read)
         self.cleans_on_the_fly = cleans_on_the_fly
+        self._raw = raw
 
     @classmethod
     def stored(cls, warehouse: Warehouse) -> Silver:
@@ -57,7 +58,12 @@ class Silver:
     @classmethod
     def over_raw(cls, spark: SparkSession, data_dir: str) -> Silver:
         """Views that clean a folder of raw tables on the fly, reading only the columns a query uses."""
-        return cls(lambda name: conform(read_raw(spark, data_dir, name), ENTITIES[name]), cleans_on_the_fly=True)
+        raw = cache(partial(read_raw, spark, data_dir))
+        return cls(lambda name: conform(raw(name), ENTITIES[name]), cleans_on_the_fly=True, raw=raw)
+
+    def for_sizing(self, entity: Entity) -> DataFrame:
+        """At least the rows of a table, by a plain scan. Where it isn't stored, they are untyped and may repeat."""
+        return renamed(self._raw(entity.name), entity) if self._raw else self.table(entity.name)
 
     def for_reuse(self, selection: DataFrame) -> DataFrame:
         """Prepare a selection from a table for several reads, so that it is cleaned only once."""
