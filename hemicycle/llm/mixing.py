@@ -12,15 +12,18 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+import pyarrow.compute as pc
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemicycle.functions.columns import quoted
 from hemicycle.llm.expressions import bind, matches, or_empty, uniform
+from hemicycle.llm.softmax import Sample, fit_softmax
 from hemicycle.sources.scratch import materialize
 
 # A token is a run of letters and digits, or a run of other visible characters.
@@ -29,6 +32,7 @@ TOKEN = r"[a-z\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
 _STEP_LENGTHS = (1 / 4, 1, 2, 4, 8, 32, 128)
 # Not quite all of a domain can be had, since some of it lies in documents that mostly belong to thinned ones.
 _HEADROOM = 0.02
+_ALL_TERMS = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -40,7 +44,10 @@ class DomainClassifier:
 
 
 def fit_domain_classifier(docs: DataFrame, labels: DataFrame, sample_size: int = 4000) -> DomainClassifier:
-    """Fit a sparse softmax regression on the texts of at most ``sample_size`` labelled documents, chosen by hash.
+    """Fit a softmax regression on the texts of at most ``sample_size`` labelled documents, chosen by hash.
+
+    Every term that two of them share gets a weight, however many there are. A fifth of the texts is held out to
+    choose the penalty, and the model is then fitted on all.
 
     ``labels`` has ``doc_id`` and ``domain``. Labels with a null, or of no document, are ignored, and repeated
     ones count once. Of several texts under one id, the least is used.
@@ -57,11 +64,24 @@ def fit_domain_classifier(docs: DataFrame, labels: DataFrame, sample_size: int =
     # In one ordered partition the sums, and so the model, are the same on every run.
     sample = sample.coalesce(1).sortWithinPartitions("doc_id", "domain")
     sample = sample.withColumn("label", F.array_position(F.lit(list(domains)), F.col("domain")) - 1)
-    terms = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=8192, binary=True)
-    softmax = LogisticRegression(
-        family="multinomial", regParam=1e-3, elasticNetParam=0.9, standardization=False, maxIter=50
+    terms = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_ALL_TERMS, minDF=2, binary=True)
+    vocabulary = terms.fit(sample)
+    softmax = _fitted_softmax(vocabulary.transform(sample), len(domains))
+    return DomainClassifier(domains, PipelineModel([vocabulary, softmax]))
+
+
+def _fitted_softmax(sample: DataFrame, classes: int) -> LogisticRegressionModel:
+    """Fit on the sample's term numbers in memory, where the steps of several fits don't cost a Spark job each."""
+    features, held_out = F.unwrap_udt("features"), F.xxhash64("terms") % 5 == 0
+    table = sample.select(features["indices"], features["size"], "label", held_out).toArrow()
+    indices, sizes, labels, held = table.columns
+    rows, terms = pc.list_parent_indices(indices).to_numpy(), pc.list_flatten(indices).to_numpy().astype(np.intp)
+    counted = Sample(rows, terms, sizes[0].as_py(), np.eye(classes)[:, labels.to_numpy()])
+    weights, intercepts = fit_softmax(counted, held.to_numpy())
+    return LogisticRegressionModel._create_from_java_class(
+        "org.apache.spark.ml.classification.LogisticRegressionModel",
+        *("domains", DenseMatrix(*weights.shape, weights.ravel(), True), DenseVector(intercepts), classes, True),
     )
-    return DomainClassifier(domains, Pipeline(stages=[terms, softmax]).fit(sample))
 
 
 def with_memberships(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:

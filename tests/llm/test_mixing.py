@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from random import Random
+
 import numpy as np
 import pytest
 
@@ -28,6 +30,28 @@ def test_held_out_domains_are_recognised_and_the_mix_meets_its_weights(spark, sa
     assert len(mix) == 1000 and mix.rate.between(0, 1).all()
 
 
+def test_telling_words_count_however_many_words_are_commoner(spark):
+    # The words are made up: 9,000 of a large language, and a small language in which three mark toxic text.
+    random, common = Random(1), [f"big{n}" for n in range(9000)]
+    large = [" ".join(random.sample(common, 4500)) for _ in range(80)]
+    small = [" ".join(f"small{word}" for word in random.sample(range(200), 20)) for _ in range(72)]
+    small = [f"{text} rude{n % 3}" if n % 2 else text for n, text in enumerate(small)]
+    docs, domains = corpus(spark, large + small), ["clean"] * 80 + ["clean", "toxic"] * 36
+    labels = literal_table(spark, enumerate(domains[:140]), "doc_id bigint, domain string")
+    unseen = with_memberships(docs.where("doc_id >= 140"), fit_domain_classifier(docs, labels))
+    assert [toxic for _, toxic in rows(unseen, "doc_id", "memberships.toxic")] == pytest.approx([0, 1] * 6, abs=0.2)
+
+
+def test_held_out_toxic_text_is_recognised_in_every_language(spark, data_root):
+    docs, labels = read_raw(spark, f"{data_root}/sf0.1", "documents"), domain_labels(spark, f"{data_root}/sf0.1")
+    classifier = fit_domain_classifier(docs, labels.where("doc_id % 5 > 0"))
+    unseen = with_memberships(docs.join(labels.where("doc_id % 5 = 0"), "doc_id"), classifier)
+    found = unseen.selectExpr("lang", "domain = 'toxic' AS toxic", "memberships.toxic > 0.5 AS flagged").toPandas()
+    recall = found[found.toxic].groupby("lang").flagged.mean()
+    assert list(recall.index) == ["de", "en", "es", "fr"] and recall.min() >= 0.5 and recall["en"] > 0.9
+    assert found[~found.toxic].flagged.mean() < 0.01
+
+
 def test_soft_members_meet_the_targets_with_rates_that_reach_both_bounds(spark):
     random = np.random.default_rng(1)
     posteriors, tokens = random.dirichlet([0.6, 0.2, 0.1], 600), random.integers(1, 500, 600)
