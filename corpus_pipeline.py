@@ -16,21 +16,21 @@ from hemicycle.llm.queries import DOMAIN_WEIGHTS, domain_labels, load_vocabulary
 from hemicycle.sources.scratch import discard, materialize
 from hemicycle.sources.tables import read_raw
 
-LEAST_LANGUAGE_SCORE = 0.3
 OPTIONAL_DOMAINS = ("noisy", "toxic")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or fit none of the languages that ``lang`` labels.
 
+    How well a text must fit is learned for each language from its own held-out text.
     A document without a label gets the predicted one. If no document has a label, all with a letter stay.
     """
     specimens = language.learn_specimens(docs)
     if not specimens:
         return docs.where(language.has_letter("text"))
-    judged = language.identify_language(_wrapped(docs), specimens)
+    judged = language.identify_language(_wrapped(docs), specimens, language.learn_thresholds(specimens))
     labelled = F.col("row").withField("lang", F.coalesce("row.lang", "language.lang"))
-    return judged.where(F.col("language.score") >= LEAST_LANGUAGE_SCORE).select(labelled.alias("row")).select("row.*")
+    return judged.where(F.col("language.score") > 0).select(labelled.alias("row")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -27,6 +27,10 @@ UNDETERMINED = "und"
 _SEGMENT_BYTES, _RUN_UP_BYTES = 256, 64
 _PASSAGE_CHARS = 128
 _BYTES_AT_ONCE = 4 * 2**20
+# A threshold at the low tail itself would reject that share of good text, so it lies a margin below.
+_HELD_OUT_BYTES, _LOW_TAIL, _MARGIN = 256, 0.1, 0.1
+# A specimen of a few words predicts next to nothing of itself, and would otherwise let any text pass.
+_LOWEST_THRESHOLD = 0.3
 _PADDING, _SPACE = 0, ord(" ")
 _LETTER_OR_SPACE = np.array([byte if byte > 127 or chr(byte).islower() else _SPACE for byte in range(256)], np.uint8)
 
@@ -99,12 +103,40 @@ def learn_specimens(
     return {lang: normalised(pa.array([text]))[0].tobytes() for lang, text in sorted(specimens)}
 
 
-def identify_language(docs: DataFrame, specimens: Mapping[str, bytes]) -> DataFrame:
+def learn_thresholds(specimens: Mapping[str, bytes]) -> dict[str, float]:
+    """For each language, the least fit of a long text in it: the share of bytes that continue a phrase.
+
+    Each piece of the specimen is held out in turn and parsed against the rest, and the threshold is set below the
+    low tail of these fits. It thus follows the language and the size of its specimen.
+    """
+
+    def held_out_fit(specimen: bytes, start: int) -> float:
+        end = min(start + _HELD_OUT_BYTES, len(specimen))
+        rest, beginnings = specimen[:start] + bytes([_PADDING]) + specimen[end:], [start]
+        for place in range(start + 1, end):
+            if specimen[beginnings[-1] : place + 1] not in rest:
+                beginnings.append(place)
+        return 1 - len(beginnings) / (end - start)
+
+    def threshold(specimen: bytes) -> float:
+        fits = [held_out_fit(specimen, start) for start in range(0, len(specimen), _HELD_OUT_BYTES)]
+        return max((1 - _MARGIN) * float(np.quantile(fits, _LOW_TAIL)), _LOWEST_THRESHOLD)
+
+    return {lang: threshold(specimen) for lang, specimen in specimens.items()}
+
+
+def identify_language(
+    docs: DataFrame, specimens: Mapping[str, bytes], thresholds: Mapping[str, float] | None = None
+) -> DataFrame:
     """Add ``language``: a struct of the predicted ``lang`` and a ``score`` from 0 to 1, both from ``text`` alone.
 
     The score is the winner's posterior times the share of bytes that continue a phrase. It is about 0.8 for
     prose in a known language, and low for a text that fits several languages equally, or none.
 
+    With ``thresholds``, a text is ``und`` with score 0 if that share is more than two standard errors below the
+    winner's threshold. Short texts, whose share is less certain, thus get more room. A text that changes between
+    known languages may reach the threshold with the best language for each passage.
+
     Texts are parsed whole. One that is null or has no letter is ``und`` with score 0, as is every text if there
     are no specimens. A tie goes to the language that sorts first. Every row stays, repeated ones too, and an
     empty table gives an empty one. Other columns pass through, except that one named ``language`` is replaced.
@@ -117,7 +149,7 @@ def identify_language(docs: DataFrame, specimens: Mapping[str, bytes]) -> DataFr
         winners, scores = np.full(len(texts), len(specimens)), np.zeros(len(texts))
         if specimens:
             for rows in row_ranges(texts, _BYTES_AT_ONCE):
-                winners[rows], scores[rows] = _cheapest(texts[rows], specimens)
+                winners[rows], scores[rows] = _cheapest(texts[rows], specimens, thresholds or {})
         blank = texts.is_null().to_numpy(zero_copy_only=False)
         winners[blank], scores[blank] = len(specimens), 0
         names = pa.array([*specimens, UNDETERMINED]).take(winners)
@@ -151,13 +183,30 @@ def count_phrases(data: np.ndarray, bounds: np.ndarray, specimens: Mapping[str,
     return np.column_stack([sums_between(each, segment_bounds) for each in counts])
 
 
-def _cheapest(texts: pa.Array, specimens: Mapping[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _cheapest(
+    texts: pa.Array, specimens: Mapping[str, bytes], thresholds: Mapping[str, float]
+) -> tuple[np.ndarray, np.ndarray]:
     data, bounds = normalised(texts)
     phrases = count_phrases(data, bounds, specimens)
     bits = phrases * np.log2([len(specimen) for specimen in specimens.values()])
     winners = bits.argmin(axis=1)
     posterior = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
-    return winners, posterior * (1 - phrases[np.arange(len(texts)), winners] / np.maximum(np.diff(bounds), 1))
+    lengths = np.maximum(np.diff(bounds), 1)
+    fits = 1 - phrases[np.arange(len(texts)), winners] / lengths
+    least = np.array([thresholds.get(lang, 0.0) for lang in specimens])[winners]
+    least -= 2 * np.sqrt(least * (1 - least) / lengths)
+    known = fits >= least
+    if (poor := np.flatnonzero(~known)).size:
+        known[poor] = 1 - _mixed_phrases(texts.take(poor), specimens) / lengths[poor] >= least[poor]
+    return np.where(known, winners, len(specimens)), posterior * fits * known
+
+
+def _mixed_phrases(texts: pa.Array, specimens: Mapping[str, bytes]) -> np.ndarray:
+    """How many phrases each text needs if every passage is parsed in the language that suits it best."""
+    data, bounds = normalised(texts)
+    starts = (np.arange(start, end, _PASSAGE_CHARS) for start, end in zip(bounds, bounds[1:]))
+    cuts = np.concatenate([*starts, bounds[-1:]])
+    return sums_between(count_phrases(data, cuts, specimens).min(axis=1), np.searchsorted(cuts, bounds))
 
 
 @lru_cache(maxsize=256)

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+from base64 import b64encode
+from random import Random
+from string import ascii_lowercase
 
 import corpus_pipeline
 from hemicycle.llm.encoding import decode
@@ -29,6 +32,28 @@ def test_the_sample_loses_its_copies_addresses_and_most_toxic_text_and_keeps_the
     assert sum(clean) > 0.97 * len(clean) and sum(toxic) < 0.25 * len(toxic)
 
 
+def test_latin_text_of_no_known_language_goes_and_short_clean_text_stays(spark, sample_dir, sample):
+    # The random letters, the encoded bytes and the Finnish sentences are made up for the test.
+    random = Random(1)
+    unknown = [
+        " ".join("".join(random.choices(ascii_lowercase, k=random.randint(2, 9))) for _ in range(200)),
+        b64encode(random.randbytes(900)).decode(),
+        random.randbytes(900).hex(),
+        "Eilen kävelimme järven rannalla ja katselimme, kuinka aurinko laski metsän taakse. Illalla lämmitimme "
+        "saunan, paistoimme makkaraa ja puhuimme pitkään siitä, minne matkustaisimme ensi kesänä lasten kanssa.",
+    ]
+    clean = [row for row in sample.values() if (row.get("quality"), row.get("toxic")) == (1, 0)]
+    short = [" ".join(row["text"].split()[:words]) for row in clean[:40] for words in (3, 10)]
+    given = [(-1, text, None, None, None) for text in unknown] + [(-2, text, None, None, None) for text in short]
+    halves = (" ".join(row["text"] for row in clean if row["lang"] == lang)[:2000] for lang in ("en", "de"))
+    given += [(-3, " ".join(halves), None, None, None)]
+    docs = read_raw(spark, sample_dir, "documents").unionByName(literal_table(spark, given, DOCUMENTS))
+    kept = rows(corpus_pipeline.keep_known_languages(spark, docs, sample_dir), "doc_id", "text")
+    assert [text for doc, text in kept if doc == -1] == []
+    assert sorted(text for doc, text in kept if doc == -2) == sorted(short)
+    assert {doc for doc, _ in kept} >= {*sample, -3}
+
+
 def test_mixing_keeps_a_corpus_that_has_next_to_no_toxic_text(spark, sample_dir, sample):
     clean = {doc for doc, row in sample.items() if (row.get("quality"), row.get("toxic")) == (1, 0)}
     shortest_toxic = min((len(row["text"]), doc) for doc, row in sample.items() if row.get("toxic"))[1]
