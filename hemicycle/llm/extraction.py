@@ -2,13 +2,14 @@
 
 Alone, a page with a short article and long comments is easily misread. But a host makes its pages from a few
 templates. So every page votes for the path of tags and classes to its best container, the votes are counted per
-host, and the pages are read again by the winning paths. Only votes are shuffled, and tasks sum them first.
+host, and the pages are read again by the winning paths. Only votes and distinct layouts are shuffled: pages with the
+same containers are matched to the winners once, however many templates their host has.
 """
 
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -18,36 +19,30 @@ from hemicycle.llm.expressions import bind
 from hemicycle.llm.markup import Page
 from hemicycle.llm.shipping import ship_package
 from hemicycle.operators.joins import lookup
+from hemicycle.sources.scratch import materialize
 
 _OUTLINE = """
     blocks array<string>, containers array<struct<score: double, path: string, plural: boolean, first: int, end: int>>
 """
 _HOST = r"\A\s*(?:[a-z][a-z0-9+.-]*+:)?//(?:[^/?#@]*+@)?(?:www\.)?(\[[^\]]*+\]|[^/?#:]++)"
 _PAGES_AT_ONCE = 256
+_LEAST_VOTES = 2
 
 
-def host_paths(pages: DataFrame, least_votes: int = 2, templates: int = 8) -> DataFrame:
-    """For each ``host``, the ``paths`` of its leading ``templates`` with at least ``least_votes``, best first.
+def host_paths(pages: DataFrame, least_votes: int = _LEAST_VOTES) -> DataFrame:
+    """Every ``host`` and ``path`` with at least ``least_votes``, and its ``votes``.
 
     Pages with the same main text have one vote between them, so neither copies nor a notice that stands on every
-    page can win. A tie goes to the path that sorts first. Pages without a host or any text don't vote.
+    page can win. Pages without a host or any text don't vote.
     """
-    ship_package(pages.sparkSession)
-    outlines = pages.select(_host("url").alias("host"), _outline("html").alias("outline"))
-    best = outlines.select("host", "outline.blocks", F.array_max("outline.containers").alias("best"))
-    ballots = best.where((F.col("host") != "") & (F.col("best.score") > 0)).select(
-        "host", "best.path", F.xxhash64(_text_of(F.col("blocks"), F.array("best"))).alias("content")
-    )
-    votes = ballots.groupBy("host", "path").agg(F.count_distinct("content").alias("votes"))
-    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))
-    leading = votes.where(F.col("votes") >= least_votes).withColumn("place", place).where(F.col("place") <= templates)
-    return leading.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("place", "path")))["path"].alias("paths"))
+    return _counted(_ballots(pages), least_votes)
 
 
 def extract_text(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
     """Replace ``html`` by its main ``text`` and the ``path`` that it came from. ``url`` names the host.
 
-    A page is read by the first of its host's ``winners`` that it has, by default those of :func:`host_paths`.
+    A page is read by the best-voted of its host's ``winners`` that it has, by default those of :func:`host_paths`;
+    a tie goes to the path that sorts first.
     If it has none, or no host, it is read by its own best container; a tie goes to the path that sorts last.
     Character references are decoded, white space becomes one space, and blocks are joined by line breaks.
 
@@ -55,23 +50,57 @@ def extract_text(pages: DataFrame, winners: DataFrame | None = None) -> DataFram
     has an empty text. Every row stays, repeated ones too, and an empty table gives an empty one. Other columns
     pass through, except that ones named ``text`` or ``path`` are replaced.
     """
-    ship_package(pages.sparkSession)
-    host, paths, outline, chosen = distinct_names(["host", "paths", "outline", "chosen"], pages.columns)
-    winners = (host_paths(pages) if winners is None else winners).select("host", "paths").toDF(host, paths)
-    advised = lookup(pages.withColumn(host, _host("url")), winners, host).withColumn(outline, _outline("html"))
-
+    ballots = materialize(_ballots(pages))
+    winners = _counted(ballots, _LEAST_VOTES) if winners is None else winners.select("host", "path", "votes")
+    layout, agreed, outline, chosen = distinct_names(["layout", "agreed", "outline", "chosen"], pages.columns)
     containers = F.col(outline)["containers"]
-    agreed = F.get(F.filter(paths, lambda path: F.array_contains(containers["path"], path)), 0)
+    outlined = pages.withColumn(outline, _outline("html")).withColumn(layout, _layout(_host("url"), containers))
+    advised = lookup(outlined.drop("html"), _outvoted(ballots, winners).toDF(layout, agreed), layout)
+
     path = F.coalesce(agreed, F.array_max(containers)["path"])
     on_path = bind(path, lambda wanted: F.filter(containers, lambda each: each["path"] == wanted))
     together = bind(on_path, lambda found: F.when(found[0]["plural"], found).otherwise(F.array(F.array_max(found))))
     return (
         advised.withColumn(chosen, together)
         .withColumns({"text": _text_of(F.col(outline)["blocks"], F.col(chosen)), "path": F.col(chosen)[0]["path"]})
-        .drop("html", host, paths, outline, chosen)
+        .drop(layout, agreed, outline, chosen)
     )
 
 
+def _ballots(pages: DataFrame) -> DataFrame:
+    """Of each page with a ``host``: its ``layout``, all ``paths``, the ``best``, and a hash of its ``content``."""
+    ship_package(pages.sparkSession)
+    hosted = pages.select(_host("url").alias("host"), "html").where(F.col("host") != "")
+    containers = F.col("outline.containers")
+    best = F.array_max(containers)
+    return hosted.select("host", _outline("html").alias("outline")).select(
+        "host",
+        _layout(F.col("host"), containers).alias("layout"),
+        F.array_distinct(containers["path"]).alias("paths"),
+        best["path"].alias("best"),
+        F.when(best["score"] > 0, F.xxhash64(_text_of(F.col("outline.blocks"), F.array(best)))).alias("content"),
+    )
+
+
+def _counted(ballots: DataFrame, least_votes: int) -> DataFrame:
+    cast = ballots.where(F.isnotnull("content")).groupBy("host", F.col("best").alias("path"))
+    return cast.agg(F.count_distinct("content").alias("votes")).where(F.col("votes") >= least_votes)
+
+
+def _outvoted(ballots: DataFrame, winners: DataFrame) -> DataFrame:
+    """Each ``layout`` whose best-voted ``path`` isn't its own best."""
+    layouts = ballots.select("host", "layout", "best", F.explode("paths").alias("path")).distinct()
+    matches = lookup(layouts, winners, ["host", "path"], "inner").groupBy("layout", "best")
+    agreed = matches.agg(F.min(F.struct(-F.col("votes"), "path"))["path"].alias("path"))
+    return agreed.where(F.col("path") != F.col("best")).select("layout", "path")
+
+
+def _layout(host: Column, containers: Column) -> Column:
+    """A digest of all that decides by which path a page is read: its host, its paths and the best of them."""
+    paths = F.sort_array(F.array_distinct(containers["path"]))
+    return F.sha2(F.to_json(F.concat(F.array(host, F.array_max(containers)["path"]), paths)), 256)
+
+
 def _host(url: str) -> Column:
     return F.regexp_extract(F.lower(url), _HOST, 1)
 

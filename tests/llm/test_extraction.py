@@ -54,11 +54,25 @@ def test_a_host_outvotes_a_page_whose_chatter_is_longer_than_its_story(spark, at
     given += [(3, "http://me@news.example?b", page(3, 5))] * 5 + [(4, "https://other.example/", page(3, 5))]
     given += [(5, "https://news.example/about", "<div><p>Another template</p></div><div>x</div>")]
     pages = literal_table(spark, given, PAGES)
-    assert rows(host_paths(pages)) == [("news.example", ["page>div.w>div.c-#.x"])]
+    assert rows(host_paths(pages)) == [("news.example", "page>div.w>div.c-#.x", 3)]
     texts = dict(rows(extract_text(pages), "page_id", "text"))
     assert [texts[n] for n in (3, 4, 5)] == [f"No. 3\n{prose(3, 5)}", prose(-12, 40), "Another template"]
 
 
+def test_every_template_of_a_host_counts_and_the_best_voted_match_wins(spark, at_any_size):
+    def page(*stories: tuple[int, str]) -> str:
+        parts = "".join(f'<div class="t{template}"><p>{story}</p></div>' for template, story in stories)
+        return f'{parts}<div class="y"><p>{prose(999, 40)}</p></div>'
+
+    short = [page((template, f"Brief {template}")) for template in range(20)]
+    short += [page((1, "Fewer votes"), (9, "Most votes")), page((3, "Sorts last"), (2, "Sorts first"))]
+    voters = [page((template, prose(n, 90))) for n, template in enumerate([*range(20), *range(20), 9])]
+    pages = literal_table(spark, [(n, "https://news.example/", html) for n, html in enumerate(short + voters)], PAGES)
+    expected = [*(f"Brief {template}" for template in range(20)), "Most votes", "Sorts first"]
+    for winners in (None, host_paths(pages)):
+        assert [text for _, text in rows(extract_text(pages, winners), "page_id", "text")][:22] == expected
+
+
 def test_layouts_without_telling_names(spark):
     body, other = f"<p>{prose(1, 60)}</p>", f"<p>{prose(2, 12)}</p>"
     layouts = {
