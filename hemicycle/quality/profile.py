@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hemicycle.functions.columns import any_null
 from hemicycle.operators.reshape import stack
+from hemicycle.operators.sizes import tasks_for
 from hemicycle.silver.conform import renamed
 from hemicycle.silver.entities import ENTITIES, Entity
 from hemicycle.silver.layer import TableReader
@@ -18,19 +19,27 @@ from hemicycle.sources.tables import literal_table
 def profile(raw: TableReader, chosen: Iterable[Entity] = ENTITIES.values()) -> DataFrame:
     """One row per entity, telling before deduplication how much it is going to remove and why.
 
-    The keys of all entities go through the same aggregations, so the number of shuffles is fixed.
+    The keys of all entities go through the same aggregations, so the number of shuffles is fixed. Nearly all
+    keys differ, so a task holds about as many as it reads. They are therefore dealt out before they are
+    counted, to more tasks the more there are. The versions of a frequent key are counted in slices.
     """
     keys = {entity.name: _keys_of(raw(entity.name), entity) for entity in chosen}
     stacked = stack(keys.values())
-    key = [name for name in stacked.columns if name not in ("seq", "lacks_critical")]
-    rows = F.col("rows")
+    values = [name for name in stacked.columns if name.startswith("key_")]
+    key = ["tabela", "null_key", *values]
+    rows, tasks = F.col("rows"), tasks_for(stacked.sparkSession, stacked.count())
     figures = (
-        stacked.groupBy(*key)
+        stacked.withColumn("slice", F.pmod(F.xxhash64("seq"), F.lit(tasks)))
+        .repartition(tasks, *values, "slice")
+        .groupBy(*key, "slice")
         .agg(
             F.count("*").alias("rows"),
             F.count_distinct("seq").alias("versions"),
             F.count_if("lacks_critical").alias("lacks_critical"),
         )
+        .repartition(tasks, *values)
+        .groupBy(*key)
+        .agg(*(F.sum(name).alias(name) for name in ("rows", "versions", "lacks_critical")))
         .groupBy("tabela")
         .agg(
             F.sum(rows).alias("linhas"),

@@ -11,9 +11,11 @@ from hemicycle.quality.expense_rules import (
     publish_checked_loads,
     quarantine,
 )
+from hemicycle.quality.profile import profile
 from hemicycle.silver.entities import EXPENSES, years_so_far
 from hemicycle.sources.warehouse import AUDIT, SILVER
-from tests.support import raw_table, rows
+from tests.support import raw_table, rows, settings
+from tests.traffic import stages_of
 
 
 def claim(code: str, collected: str = "2024-01-15", **changes) -> dict:
@@ -52,3 +54,13 @@ def test_every_latest_expense_is_clean_or_quarantined_and_a_rerun_replaces_both(
 def test_the_default_rules_accept_the_current_year_and_not_the_next(spark, warehouse):
     claims = [claim("now", ano=years_so_far()[-1]), claim("ahead", ano=years_so_far()[-1] + 1)]
     assert rows(quarantine(warehouse, raw_table(spark, EXPENSES, claims)), "cod_documento") == [("ahead",)]
+
+
+def test_the_profile_takes_more_tasks_for_more_rows_and_counts_a_hot_key_once(spark):
+    share, size = 500, 2000 * spark.sparkContext.defaultParallelism
+    raw = spark.range(size).selectExpr("id seq", "id % 2 _parent_id", "if(id % 2 = 0, string(id), NULL) codDocumento")
+    raw, found = raw.union(raw.where("seq < 10")), []
+    with settings(spark, {"spark.hemicycle.rowsPerTask": str(share)}):
+        stages = stages_of(spark, lambda: found.extend(profile(lambda name: raw, [EXPENSES]).collect()))
+    assert found == [(EXPENSES.name, size + 10, size // 2 + 1, 6, 10, size // 2 + 5, size + 10, False)]
+    assert max(stage.rows_taken / stage.tasks for stage in stages) <= share
