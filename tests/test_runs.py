@@ -29,6 +29,7 @@ from hemicycle.sources.warehouse import AUDIT, BRONZE, GOLD, SILVER, Warehouse
 from tests.by_hand import Collector, as_raw_rows, json_object
 from tests.messy_tables import write_raw_tables
 from tests.support import assert_matches_statement, data_files, rows, run_duckdb, settings, silver_of, write_files
+from tests.traffic import stages_of
 
 STATEMENT_OF = {
     "fato_voto": ("plans", "fact_vote"),
@@ -195,3 +196,12 @@ def test_reloading_a_year_touches_no_other_and_may_empty_it(spark, warehouse):
     reload_expense_year(warehouse, expenses(2023), 2025)
     assert rows(warehouse.read(GOLD, EXPENSE_FACT), "ano") == [(2024,), (None,)]
     assert others.items() <= data_files(warehouse.root).items()
+
+
+def test_the_bronze_stage_needs_no_task_for_each_delivery(spark, warehouse, tmp_path):
+    deliveries, report = 8 * max(spark.sparkContext.defaultParallelism, 8), []
+    contents = {f"d{n}/partidos.jsonl": json.dumps({"id": n}) for n in range(deliveries)}
+    landing = write_files(tmp_path / "landing", {**contents, "d0/unused.jsonl": ""})
+    stages = stages_of(spark, lambda: report.extend(runs.bronze_from_landing(warehouse, landing).collect()))
+    assert max(stage.tasks for stage in stages) < deliveries
+    assert {("partidos", deliveries, 0, "loaded", None), ("unused", 0, 0, "empty", None)} <= set(report)
