@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemicycle.analytics.anomalies import PEERS, Z_THRESHOLD, amounts_by_state
 from hemicycle.functions.text import label_key, tax_key
 from hemicycle.functions.times import utc_date
-from hemicycle.operators.joins import equi_join, lookup, with_mapped, with_totals
+from hemicycle.operators.joins import Lookup, equi_join, frequent_keys, hot_and_cold, lookup, with_mapped, with_totals
 from hemicycle.operators.ordering import number_rows
 from hemicycle.operators.outliers import is_beyond, with_zscores
+from hemicycle.operators.sizes import tasks_for
 from hemicycle.silver.entities import EXPENSES
 from hemicycle.silver.layer import Silver
 from hemicycle.sources.scratch import materialize
@@ -21,48 +22,96 @@ TRAITS = ("amount", "supplier", "category", "timing")
 _CHAMBER_WEIGHT = 5.0
 # Surprises are summed as whole numbers, so that the ranking doesn't depend on how rows are partitioned.
 _UNITS_PER_NAT = 10_000
+# These traits are compared among the claims of one category, and the others among all claims.
+_WITHIN_CATEGORY = ("amount", "supplier")
+_DETAILS = (*PEERS, "valor_liquido", "cnpj_fornecedor", "data_documento")
 
 
-def _traits_of(claims: DataFrame) -> DataFrame:
-    """One row per claim and ``trait``, by its place in ``TRAITS``: a hashed ``value`` within a hashed ``setting``."""
+def _traits() -> dict[str, Column]:
+    """Each trait of a claim: a hashed ``value`` within a hashed ``setting``."""
     amount, day = F.col("valor_liquido").cast("double"), utc_date("data_documento")
-    category, anywhere = F.col("category"), F.lit("")
     lag = 12 * (F.col("ano").cast("bigint") - F.year(day)) + F.col("mes") - F.month(day)
     # An impossible booking month or a missing date is a matter for the quality rules, not a habit.
     is_plausible = F.col("mes").between(1, 12) & lag.between(-120, 120)
     months_late = F.when(is_plausible, F.greatest(F.least(lag, F.lit(3)), F.lit(-1))).otherwise(0)
-    traits = {
-        "amount": (category, F.signum(amount) * F.ceil(F.log1p(F.abs(amount)))),
-        "supplier": (category, F.col("supplier")),
-        "category": (anywhere, category),
-        "timing": (anywhere, F.struct((F.weekday(day) >= 5).eqNullSafe(True), months_late)),
+    values = {
+        "amount": F.signum(amount) * F.ceil(F.log1p(F.abs(amount))),
+        "supplier": F.col("supplier"),
+        "category": F.col("category"),
+        "timing": F.struct((F.weekday(day) >= 5).eqNullSafe(True), months_late),
     }
 
     def hashed(name: str) -> Column:
-        setting = F.xxhash64(F.lit(name), traits[name][0])
-        return F.struct(setting.alias("setting"), F.xxhash64(setting, traits[name][1]).alias("value"))
+        setting = F.xxhash64(F.lit(name), "category" if name in _WITHIN_CATEGORY else F.lit(""))
+        return F.struct(setting.alias("setting"), F.xxhash64(setting, values[name]).alias("value"))
+
+    return {name: hashed(name) for name in TRAITS}
+
 
-    each_trait = F.posexplode(F.array(*map(hashed, TRAITS))).alias("trait", "seen")
+def _traits_of(claims: DataFrame) -> DataFrame:
+    """One row per claim and ``trait``, by its place in ``TRAITS``."""
+    each_trait = F.posexplode(F.array(*_traits().values())).alias("trait", "seen")
     return claims.select(*EXPENSES.key, each_trait).select(*EXPENSES.key, "trait", "seen.*")
 
 
-def _surprises(traits: DataFrame) -> DataFrame:
-    """For each member and value that they have used, how surprising it is to see it from them.
+def _chamber_shares(claims: DataFrame) -> DataFrame:
+    """Each value's ``share`` of the whole chamber's claims in its setting."""
+    uses = materialize(_traits_of(claims).groupBy("trait", "setting", "value").agg(F.count("*").alias("uses")))
+    share = (F.col("uses") / F.col("claims")).alias("share")
+    return materialize(with_totals(uses, ["setting"], claims=F.sum("uses")).select("trait", "value", share))
 
-    A value's chance is its share among the member's other claims, blended with its share in the chamber.
-    """
+
+def _surprise(uses: Column, claims: Column, share: Column) -> Column:
+    """A value's chance is its share among the member's other claims, blended with its share in the chamber."""
+    chance = (uses - 1 + _CHAMBER_WEIGHT * share) / (claims - 1 + _CHAMBER_WEIGHT)
+    return F.floor(-F.log(chance) * _UNITS_PER_NAT)
+
+
+def _verdict() -> list[Column]:
+    """A claim's ``score`` and ``main_trait``: its ``surprises`` less its member's ``typical`` ones."""
+    excess = {name: (F.col("surprises")[name] - F.col("typical")[name]) / _UNITS_PER_NAT for name in TRAITS}
+    largest = F.greatest(*(F.struct(nats.alias("nats"), F.lit(name).alias("name")) for name, nats in excess.items()))
+    return [sum(excess.values()).alias("score"), largest["name"].alias("main_trait")]
+
+
+def _scores_by_member(claims: DataFrame, chamber: DataFrame, tasks: int) -> DataFrame:
+    """Score the claims of members who each fit into a task, by bringing every member's claims together once."""
+    traits = _traits()
+
+    def with_share(rows: DataFrame, name: str) -> DataFrame:
+        shares = chamber.where(F.col("trait") == TRAITS.index(name)).selectExpr("value", f"share AS {name}_share")
+        counted, rows = (side.withColumn("value", traits[name]["value"]) for side in (claims, rows))
+        return Lookup(counted, shares, "value").join(rows).drop("value")
+
+    def surprise(name: str) -> Column:
+        setting = ["id_deputado", "category"] if name in _WITHIN_CATEGORY else ["id_deputado"]
+        value = "category" if name == "category" else traits[name]["value"]
+        uses, among = (F.count("*").over(Window.partitionBy(*group)) for group in ([*setting, value], setting))
+        return _surprise(uses, among, F.col(f"{name}_share")).alias(name)
+
+    # Only suppliers are too many to broadcast. The other shares are added where they needn't be shuffled.
+    rows = with_share(claims, "supplier").repartition(tasks, "id_deputado")
+    for name in ("amount", "category", "timing"):
+        rows = with_share(rows, name)
+    own = Window.partitionBy("id_deputado")
+    means = ((F.sum(f"surprises.{name}").over(own) / F.count("*").over(own)).alias(name) for name in TRAITS)
+    rated = rows.withColumn("surprises", F.struct(*map(surprise, TRAITS))).withColumn("typical", F.struct(*means))
+    return rated.select(*EXPENSES.key, *_verdict(), *_DETAILS)
+
+
+def _surprises(traits: DataFrame, chamber: DataFrame) -> DataFrame:
+    """For each member and value that they have used, how surprising it is to see it from them."""
     habits = materialize(traits.groupBy("id_deputado", "trait", "setting", "value").agg(F.count("*").alias("uses")))
-    chamber = with_totals(
-        habits.groupBy("setting", "value").agg(F.sum("uses").alias("uses")), ["setting"], claims=F.sum("uses")
-    ).select("value", (F.col("uses") / F.col("claims")).alias("share"))
     own = with_totals(habits, ["id_deputado", "setting"], claims=F.sum("uses"))
-    chance = (F.col("uses") - 1 + _CHAMBER_WEIGHT * F.col("share")) / (F.col("claims") - 1 + _CHAMBER_WEIGHT)
-    rated = lookup(own, chamber, "value", "inner").withColumn("surprise", F.floor(-F.log(chance) * _UNITS_PER_NAT))
-    return materialize(rated.select("id_deputado", "trait", "value", "uses", "surprise"))
+    surprise = _surprise(F.col("uses"), F.col("claims"), F.col("share")).alias("surprise")
+    rated = lookup(own, chamber.drop("trait"), "value", "inner")
+    return materialize(rated.select("id_deputado", "trait", "value", "uses", surprise))
 
 
-def _scores(traits: DataFrame, surprises: DataFrame) -> DataFrame:
-    """Each claim's ``score`` and ``main_trait``: its surprises less its member's mean ones."""
+def _scores_in_slices(claims: DataFrame, chamber: DataFrame) -> DataFrame:
+    """The same scores for members with too many claims for one task, by aggregating and joining back."""
+    traits = _traits_of(claims)
+    surprises = _surprises(traits, chamber)
 
     def total(amount: Column, trait: str) -> Column:
         return F.sum(F.when(F.col("trait") == TRAITS.index(trait), amount))
@@ -75,12 +124,21 @@ def _scores(traits: DataFrame, surprises: DataFrame) -> DataFrame:
         lookup(traits.drop("setting"), surprises.drop("trait", "uses"), ["id_deputado", "value"], "inner")
         .groupBy(*EXPENSES.key)
         .agg(*(total(surprise, name).alias(name) for name in TRAITS))
+        .select(*EXPENSES.key, F.struct(*TRAITS).alias("surprises"))
     )
-    excess = {name: (F.col(name) - F.col("typical")[name]) / _UNITS_PER_NAT for name in TRAITS}
-    largest = F.greatest(*(F.struct(nats.alias("nats"), F.lit(name).alias("name")) for name, nats in excess.items()))
-    return lookup(rated, typical, "id_deputado").select(
-        *EXPENSES.key, sum(excess.values()).alias("score"), largest["name"].alias("main_trait")
-    )
+    scores = Lookup(claims, typical, "id_deputado").join(rated).select(*EXPENSES.key, *_verdict())
+    return equi_join(scores, claims.select(*EXPENSES.key, *_DETAILS), EXPENSES.key, null_safe=True)
+
+
+def _scores(claims: DataFrame) -> DataFrame:
+    """Each claim's key, ``score``, ``main_trait`` and details."""
+    tasks, busiest = tasks_for(claims.sparkSession, claims.count()), frequent_keys(claims, ["id_deputado"])
+    claims = with_mapped(claims, "category", lambda label: F.xxhash64(label_key(label)), "tipo_despesa")
+    chamber = _chamber_shares(claims)
+    if busiest is None:
+        return _scores_by_member(claims, chamber, tasks)
+    of_busiest, of_others = hot_and_cold(claims, busiest)
+    return _scores_by_member(of_others, chamber, tasks).unionByName(_scores_in_slices(materialize(of_busiest), chamber))
 
 
 def unusual_claims(silver: Silver, top: int | None = None, z_threshold: float = Z_THRESHOLD) -> DataFrame:
@@ -93,11 +151,10 @@ def unusual_claims(silver: Silver, top: int | None = None, z_threshold: float =
     amounts = amounts_by_state(silver.expenses, silver.members, "cnpj_fornecedor", "data_documento", "ano", "mes")
     supplier = F.xxhash64(tax_key("cnpj_fornecedor"))
     claims = materialize(amounts.where(F.isnotnull("id_deputado")).withColumn("supplier", supplier))
-    claims = with_mapped(claims, "category", label_key, "tipo_despesa")
-    ordinary = with_zscores(claims, PEERS, "valor_liquido").where(~is_beyond("zscore", z_threshold))
+    scored = with_zscores(_scores(claims), PEERS, "valor_liquido", measured_on=claims)
+    ordinary = scored.where(~is_beyond("zscore", z_threshold))
 
     key = EXPENSES.key
-    scores = _scores(_traits_of(ordinary), _surprises(_traits_of(claims)))
-    ranked = number_rows(scores, "posicao", [F.desc("score"), *map(F.asc_nulls_last, key)], top)
-    details = ordinary.select(*key, *PEERS, "valor_liquido", "cnpj_fornecedor", "data_documento", "zscore")
-    return equi_join(ranked, details, key, null_safe=True).orderBy("posicao")
+    # Sorting into ranges reads its input twice.
+    ordinary = materialize(ordinary.select(*key, "score", "main_trait", *_DETAILS, "zscore"))
+    return number_rows(ordinary, "posicao", [F.desc("score"), *map(F.asc_nulls_last, key)], top).orderBy("posicao")

@@ -16,6 +16,7 @@ from hemicycle.learning import disallowance, habits, positions, queries
 from hemicycle.silver.entities import EXPENSES
 from hemicycle.silver.layer import Silver
 from tests.support import rows, run_duckdb, settings, silver_of
+from tests.traffic import stages_of
 
 VOTES_OF_REGULARS = self_contained(
     """SELECT id_votacao, id_deputado, is_yes::INTEGER AS yes, 1 - yes AS no FROM counted_votes
@@ -131,3 +132,37 @@ def test_claims_that_break_a_habit_rank_first_though_their_zscore_is_ordinary(sp
     assert rows(ranked, "posicao") == [(place + 1,) for place in range(len(ordinary) + len(planted))]
     leaders = rows(ranked.where(F.col("posicao") <= len(planted)), "cod_documento", "main_trait")
     assert leaders == sorted((each["codDocumento"],) * 2 for each in planted)
+
+
+def varied_claims(spark, counts: list[int]) -> Silver:
+    """Members with so many random claims each."""
+    random = Random(3)
+    claims = [
+        {
+            "_parent_id": member,
+            "codDocumento": str(n) if n else None,
+            "tipoDespesa": random.choice(["TAXI", "Táxi.", "BOAT", None]),
+            "valorLiquido": random.lognormvariate(4, 1),
+            "cnpjCpfFornecedor": random.choice([None, *map(str, range(9))]),
+            "dataDocumento": f"2025-0{random.randint(1, 4)}-1{random.randint(0, 9)}",
+            "ano": 2025,
+            "mes": 3,
+        }
+        for member, count in enumerate(counts)
+        for n in range(count)
+    ]
+    members = [{"id": member, "siglaUf": "AA"} for member in range(len(counts))]
+    return silver_of(spark, deputados=members, deputado_despesas=claims)
+
+
+def test_a_claim_is_not_shuffled_once_for_each_of_its_traits(spark):
+    silver = varied_claims(spark, [20] * 200)
+    stages = stages_of(spark, lambda: habits.unusual_claims(silver).collect())
+    assert sum(stage.rows_sent for stage in stages) < 5 * 20 * 200
+
+
+def test_a_member_with_too_many_claims_for_one_task_gets_the_same_scores(spark):
+    silver, columns = varied_claims(spark, [300, 40, 40, 1]), ("posicao", *EXPENSES.key, "score", "main_trait")
+    expected = rows(habits.unusual_claims(silver), *columns)
+    with settings(spark, {"spark.hemicycle.rowsPerTask": "100"}):
+        assert rows(habits.unusual_claims(silver), *columns) == expected
