@@ -20,28 +20,29 @@ def payload_hash(columns: list[str]) -> Column:
 
 
 def merge_by_hash(table: KeyedTable, load: DataFrame) -> DataFrame:
-    """Insert a load's new keys and update its changed rows. Nothing is deleted, and equal rows aren't written.
+    """Insert a load's new keys and update its changed rows. Nothing is deleted, and unchanged buckets aren't written.
 
     ``load`` has one row per key. Returns each of its keys with the ``action`` taken: ``inserted``,
-    ``updated`` or ``unchanged``.
+    ``updated`` or ``unchanged``. Only keys and hashes are shuffled to tell these apart.
     """
-    batch = table.last_batch() + 1
-    hashed = load.withColumn(PAYLOAD_HASH, payload_hash(load.columns))
+    batch, own_hash = table.last_batch() + 1, payload_hash(load.columns)
     if batch == 0:
-        table.upsert(hashed, batch)
+        table.merge(load, batch, derived={PAYLOAD_HASH: own_hash})
         return load.select(*table.key, F.lit("inserted").alias("action"))
 
-    hashed = materialize(hashed)
-    stored = table.matching(hashed).select(*table.key, F.col(PAYLOAD_HASH).alias("stored_hash"))
+    load = materialize(load)
+    arrived = load.select(*table.key, F.unhex(own_hash).alias("arrived_hash"))
+    stored = table.read_buckets_of(load).select(*table.key, F.unhex(PAYLOAD_HASH).alias("stored_hash"))
     action = (
         F.when(F.isnull("stored_hash"), "inserted")
-        .when(F.col("stored_hash") != F.col(PAYLOAD_HASH), "updated")
+        .when(F.col("stored_hash") != F.col("arrived_hash"), "updated")
         .otherwise("unchanged")
     )
-    compared = equi_join(hashed, stored, table.key, "left", null_safe=True)
-    compared = materialize(compared.withColumn("action", action).drop("stored_hash"))
-    table.upsert(compared.where(F.col("action") != "unchanged").drop("action"), batch)
-    return compared.select(*table.key, "action")
+    compared = equi_join(arrived, stored, table.key, "left", null_safe=True)
+    actions = materialize(compared.select(*table.key, action.alias("action")))
+    is_due = table.shares_bucket_with(actions.where(F.col("action") != "unchanged"))
+    table.merge(load.where(is_due), batch, derived={PAYLOAD_HASH: own_hash})
+    return actions
 
 
 def append_with_cursor(table: AppendTable, rows: DataFrame, cursor: Column) -> int:

@@ -7,17 +7,22 @@ folders. A change that fails leaves the marker, and so the table, as it was. Eac
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from math import ceil
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hemicycle.operators.dedup import keep_last
 from hemicycle.operators.joins import equi_join, lookup
+from hemicycle.operators.reshape import stack, with_declared_columns
+from hemicycle.operators.sizes import rows_per_task
 from hemicycle.sources import files
 from hemicycle.sources.scratch import materialize, scratch_scope
 
 _BUCKET, _SIDE = "key_bucket", "bucket_side"
+_SLICE, _STAYS, _RANK = "_bucket_slice", "_row_stays", "_row_rank"
 
 
 class _CommittedTable:
@@ -99,12 +104,20 @@ class KeyedTable(_CommittedTable):
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share ``bucket_by`` with one of ``rows``; none, in their columns, in a new table."""
-        marker = self._marker()
-        if not marker:
+        if not self._marker():
             return rows.limit(0)
-        bucket = self._bucket(StructType.fromJson(marker["schema"]), marker["buckets"])
-        stored = self._buckets(marker, rows.agg(F.collect_set(bucket)).first()[0])
-        return lookup(stored, rows.select(*self.bucket_by).distinct(), self.bucket_by, "left_semi", null_safe=True)
+        wanted = rows.select(*self.bucket_by).distinct()
+        return lookup(self.read_buckets_of(rows), wanted, self.bucket_by, "left_semi", null_safe=True)
+
+    def read_buckets_of(self, rows: DataFrame) -> DataFrame:
+        """All stored rows of the buckets into which ``rows`` fall."""
+        marker = self._marker()
+        return self._buckets(marker, rows.agg(F.collect_set(self._stored_bucket(marker))).first()[0])
+
+    def shares_bucket_with(self, rows: DataFrame) -> Column:
+        """True for a row that falls into the same bucket of the stored table as one of ``rows``."""
+        bucket = self._stored_bucket(self._marker())
+        return bucket.isin(rows.agg(F.collect_set(bucket)).first()[0])
 
     def upsert(self, rows: DataFrame, batch: int, remove: Column | None = None) -> None:
         """Insert or replace ``rows``, one per key, and delete the keys of those that meet ``remove``.
@@ -112,26 +125,56 @@ class KeyedTable(_CommittedTable):
         Repeating a completed batch does nothing, which makes a replay harmless.
         """
         marker = self._marker()
+        if batch > marker.get("batch", -1):
+            with scratch_scope(self.spark):
+                self.merge(materialize(rows) if marker.get("sides") else rows, batch, remove)
+
+    def merge(
+        self,
+        rows: DataFrame,
+        batch: int,
+        remove: Column | None = None,
+        derived: Mapping[str, Column] | None = None,
+    ) -> None:
+        """An :meth:`upsert` of rows that are stored or cached already. They and their buckets are shuffled once.
+
+        ``derived`` are further columns of the new rows. They are computed last, and so aren't shuffled.
+        """
+        marker, derived = self._marker(), dict(derived or {})
         if batch <= marker.get("batch", -1):
             return
-        schema, sides = _widened(marker, rows.schema), marker.get("sides", {})
+        schema, sides = _widened(marker, rows.withColumns(derived).schema), marker.get("sides", {})
         buckets = marker.get("buckets") or int(self.spark.conf.get("spark.hemicycle.buckets", "16"))
         bucket, stays = self._bucket(schema, buckets), F.lit(True) if remove is None else ~remove.eqNullSafe(True)
-        with scratch_scope(self.spark):
-            rows = materialize(rows) if sides else rows
-            touched, filled = map(set, rows.agg(F.collect_set(bucket), F.collect_set(F.when(stays, bucket))).first())
-            merged = rows.where(stays)
-            if touched & sides.keys():
-                others = equi_join(self._buckets(marker, touched), rows.select(*self.key), self.key, "anti", True)
-                merged = others.unionByName(merged, allowMissingColumns=True)
-                if touched != filled:
-                    filled.update(others.agg(F.collect_set(bucket)).first()[0])
-            written = {number: 1 - sides.get(number, 1) for number in filled}
-            if written:
-                self._write_to_sides(merged.withColumn(_BUCKET, bucket), written)
-        untouched = {number: side for number, side in sides.items() if number not in touched}
+        # One row per bucket.
+        arriving = rows.groupBy(bucket).agg(F.count("*"), F.bool_or(stays)).collect()
+        sizes = {number: size for number, size, _ in arriving}
+        filled = {number for number, _, any_stays in arriving if any_stays}
+
+        candidates = rows.withColumn(_STAYS, stays)
+        if sizes.keys() & sides.keys():
+            stored = self._buckets(marker, sizes)
+            candidates = stack([stored, candidates])
+            for number, size in stored.groupBy(bucket).count().collect():
+                sizes[number] += size
+            if sizes.keys() != filled:
+                others = equi_join(stored, rows.select(*self.key), self.key, "anti", null_safe=True)
+                filled.update(others.agg(F.collect_set(bucket)).first()[0])
+
+        written = {number: 1 - sides.get(number, 1) for number in filled}
+        if written:
+            is_stored = F.isnull(_STAYS)
+            rank = F.col(_STAYS)
+            dealt = self._dealt_out(candidates.withColumn(_BUCKET, bucket), sizes, written).withColumn(_RANK, rank)
+            merged = keep_last(dealt, [_BUCKET, _SIDE, _SLICE, *self.key], _RANK).where(is_stored | F.col(_STAYS))
+            completed = {name: F.when(is_stored, F.col(name)).otherwise(value) for name, value in derived.items()}
+            self._write(with_declared_columns(merged, schema).withColumns(completed).drop(_SLICE, _STAYS, _RANK))
+        untouched = {number: side for number, side in sides.items() if number not in sizes}
         self._commit(batch, schema, buckets=buckets, sides=untouched | written)
 
+    def _stored_bucket(self, marker: dict) -> Column:
+        return self._bucket(StructType.fromJson(marker["schema"]), marker["buckets"])
+
     def _bucket(self, schema: StructType, buckets: int) -> Column:
         key_hash = F.xxhash64(*(F.col(name).cast(schema[name].dataType) for name in self.bucket_by))
         return F.pmod(key_hash, F.lit(buckets)).cast("string")
@@ -140,7 +183,13 @@ class KeyedTable(_CommittedTable):
         sides = marker.get("sides", {})
         return self._scan(marker, (f"{_BUCKET}={n}/{_SIDE}={sides[n]}" for n in wanted if n in sides))
 
-    def _write_to_sides(self, rows: DataFrame, sides: Mapping[str, int]) -> None:
+    def _dealt_out(self, rows: DataFrame, sizes: Mapping[str, int], sides: Mapping[str, int]) -> DataFrame:
+        """Cut the buckets by key into slices that each fit into a task, and become one file."""
+        slices = ceil(max(sizes.values()) / rows_per_task(self.spark))
         side = F.col(_BUCKET).isin([number for number, own in sides.items() if own]).cast("int")
-        writer = rows.hint("rebalance", _BUCKET).withColumn(_SIDE, side).write.partitionBy(_BUCKET, _SIDE)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        sliced = rows.withColumn(_SLICE, F.pmod(F.hash(*self.key), F.lit(slices)))
+        return sliced.repartition(len(sizes) * slices, _BUCKET, _SLICE).withColumn(_SIDE, side)
+
+    def _write(self, rows: DataFrame) -> None:
+        writer = rows.write.partitionBy(_BUCKET, _SIDE).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, compression="zstd")

@@ -11,7 +11,8 @@ from hemicycle.history.members import MemberHistory, affiliations, observations
 from hemicycle.silver.entities import MEMBERS
 from hemicycle.sources.committed import AppendTable, KeyedTable
 from hemicycle.sources.tables import literal_table
-from tests.support import raw_table, rows
+from tests.support import data_files, raw_table, rows, settings
+from tests.traffic import stages_of
 
 
 def test_a_merge_sees_a_moved_null_and_a_microsecond_and_can_be_repeated(spark, tmp_path):
@@ -66,3 +67,18 @@ def test_members_that_only_share_a_bucket_with_a_load_keep_their_history(spark,
     for load in loads:
         history.merge(raw_table(spark, MEMBERS, load))
     assert rows(history.read()) == rows(affiliations(observations(raw_table(spark, MEMBERS, loads[0] + loads[1]))))
+
+
+def test_a_merge_shuffles_each_payload_once_and_an_equal_load_rewrites_nothing(spark, tmp_path):
+    noise = F.concat(*(F.sha2(F.concat(F.lit(f"{n}:"), F.col("id").cast("string")), 512) for n in range(16)))
+    first, update = (spark.range(start, start + 500).withColumn("text", noise) for start in (0, 400))
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    merge_by_hash(table, first)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        stages = stages_of(spark, lambda: merge_by_hash(table, update))
+    assert sum(stage.bytes_sent for stage in stages) < 1.4 * 1000 * len(first.first().text)
+    assert rows(table.read(), "id", "text") == rows(first.union(update).distinct())
+
+    written = data_files(tmp_path)
+    merge_by_hash(table, update)
+    assert data_files(tmp_path) == written
