@@ -135,10 +135,13 @@ class KeyedTable(_CommittedTable):
         batch: int,
         remove: Column | None = None,
         derived: Mapping[str, Column] | None = None,
+        order: str | None = None,
     ) -> None:
         """An :meth:`upsert` of rows that are stored or cached already. They and their buckets are shuffled once.
 
         ``derived`` are further columns of the new rows. They are computed last, and so aren't shuffled.
+        With ``order``, keys may repeat, and the row with the greatest value in that column stays. A stored row
+        wins a tie, so late and repeated rows change nothing.
         """
         marker, derived = self._marker(), dict(derived or {})
         if batch <= marker.get("batch", -1):
@@ -164,7 +167,7 @@ class KeyedTable(_CommittedTable):
         written = {number: 1 - sides.get(number, 1) for number in filled}
         if written:
             is_stored = F.isnull(_STAYS)
-            rank = F.col(_STAYS)
+            rank = F.struct(order, is_stored) if order else F.col(_STAYS)
             dealt = self._dealt_out(candidates.withColumn(_BUCKET, bucket), sizes, written).withColumn(_RANK, rank)
             merged = keep_last(dealt, [_BUCKET, _SIDE, _SLICE, *self.key], _RANK).where(is_stored | F.col(_STAYS))
             completed = {name: F.when(is_stored, F.col(name)).otherwise(value) for name, value in derived.items()}

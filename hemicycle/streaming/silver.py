@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from hemicycle.history.members import MemberHistory
 from hemicycle.operators.dedup import keep_last
+from hemicycle.operators.joins import frequent_keys, hot_and_cold
 from hemicycle.operators.rules import Policy, Rule, RuleViolation, breach_counts, passing, set_aside
 from hemicycle.quality.expense_rules import HAS_MEMBER, NOT_NEGATIVE, in_term
 from hemicycle.silver.conform import deliveries
 from hemicycle.silver.entities import EXPENSES, VOTES, Entity
 from hemicycle.sources.committed import KeyedTable
 from hemicycle.sources.tables import literal_table
-from hemicycle.streaming.job import UpsertJob, newer_rows
+from hemicycle.streaming.job import UpsertJob
 
 
 class RawToSilver(UpsertJob):
@@ -45,7 +46,15 @@ class RawToSilver(UpsertJob):
         self.breaches.upsert(literal_table(self.spark, [counts], counting.schema), number)
 
         self.quarantine.upsert(keep_last(set_aside(batch, broken), self.quarantine.key), number)
-        self.table.upsert(newer_rows(self.table, passing(batch, broken)).drop("replaced"), number)
+        self.table.merge(self._thinned(passing(batch, broken)), number, order="seq")
+
+    def _thinned(self, rows: DataFrame) -> DataFrame:
+        """Reduce each key with too many versions for one task to its last. The merge does that for all others."""
+        hot = frequent_keys(rows, self.table.key)
+        if hot is None:
+            return rows
+        crowded, others = hot_and_cold(rows, hot)
+        return others.unionByName(keep_last(crowded, self.table.key))
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -20,7 +20,8 @@ from hemicycle.streaming.bronze import NewFilesToBronze
 from hemicycle.streaming.job import StreamJob
 from hemicycle.streaming.silver import MembersToHistory, expenses_to_silver, votes_to_silver
 from hemicycle.streaming.totals import LiveMonthlySpend, LivePartyCohesion
-from tests.support import assert_matches_statement, raw_table, rows, silver_of, write_files
+from tests.support import assert_matches_statement, raw_table, rows, settings, silver_of, write_files
+from tests.traffic import stages_of
 
 
 @pytest.fixture
@@ -157,3 +158,21 @@ def test_a_running_stream_with_a_lateness_limit_lets_old_spans_go(spark, tmp_pat
     finally:
         running.stop()
     assert rows(job.result(), "window_start", "attempts") == [(july, 1), (august, 2)]
+
+
+def test_a_batch_shuffles_each_new_and_stored_expense_once(spark, folder):
+    noise = "concat({}) AS urlDocumento".format(", ".join(f"sha2(concat('{n}:', id), 512)" for n in range(16)))
+    raw = spark.range(1000).selectExpr("id AS seq", "id % 900 AS _parent_id", "'a' codDocumento", "2024 AS ano", noise)
+    job = expenses_to_silver(spark, folder)
+    job.apply(job.prepare(raw.where("seq < 500")), 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        stages = stages_of(spark, lambda: job.apply(job.prepare(raw.where("seq >= 500")), 1))
+    assert sum(stage.bytes_sent for stage in stages) < 1.4 * 1000 * len(raw.first().urlDocumento)
+    assert rows(job.result(), "seq") == [(seq,) for seq in range(100, 1000)]
+
+
+def test_a_key_with_too_many_versions_for_one_task_keeps_its_last(spark, folder, as_if_large):
+    claims = [{"_parent_id": 1, "codDocumento": code, "ano": 2024} for code in [*[None] * 60, "a", "a"]]
+    job = expenses_to_silver(spark, folder)
+    job.apply(job.prepare(raw_table(spark, EXPENSES, claims)), 0)
+    assert rows(job.result(), "cod_documento", "seq") == [("a", 61), (None, 59)]
