@@ -34,7 +34,11 @@ _OBJECT_OUTSIDE_QUOTES = re.compile(r"(`[^`]*`)|\bOBJECT<")
 
 
 def load_bronze(
-    warehouse: Warehouse, lines: DataFrame, started: datetime | None = None, expected: Iterable[Entity] = ()
+    warehouse: Warehouse,
+    lines: DataFrame,
+    started: datetime | None = None,
+    expected: Iterable[Entity] = (),
+    read_back: bool = True,
 ) -> DataFrame:
     """Replace one bronze table per landed file name, and report each as ``loaded``, ``failed`` or ``empty``.
 
@@ -47,6 +51,9 @@ def load_bronze(
     loses the table of an earlier load, so that nobody takes old rows for new ones.
 
     The ``expected`` entities always get a table with all their declared fields, even without records.
+
+    The report counts the rows of the stored tables. A caller that does so later can turn ``read_back`` off,
+    and gets the number of records that went into each.
     """
     spark, started = warehouse.spark, started or datetime.now(timezone.utc)
     declared = {entity.name: entity.landed_fields for entity in expected}
@@ -60,6 +67,7 @@ def load_bronze(
     )
     # One row per table to be written.
     found = {row.endpoint: row for row in census.collect()}
+    sizes = {name: row.records for name, row in found.items()}
     shapes = {name: row.shape for name, row in found.items() if row.records}
     if isinstance(marked.schema["seq"].dataType, T.StructType):
         marked = with_line_numbers(marked, "seq", within="endpoint")
@@ -68,10 +76,12 @@ def load_bronze(
         records = marked.where((F.col("endpoint") == name) & ~F.col("corrupt"))
         stamps = {"ingest_ts": F.lit(started), "run_id": F.lit(run_id_at(started)), "endpoint": F.lit(name)}
         table = _as_columns(records, _fields_of(name, shapes.get(name), declared.get(name))).withColumns(stamps)
-        return warehouse.write(BRONZE, table_name_for(name), table).count()
+        stored = warehouse.write(BRONZE, table_name_for(name), table)
+        return stored.count() if read_back else sizes.get(name, 0)
 
     loads = attempt_each(spark, load, sorted({*shapes, *declared}))
-    warehouse.write(AUDIT, CORRUPT_LINES, marked.where("corrupt").drop("corrupt"))
+    corrupt_lines = marked.where("corrupt") if any(row.corrupt for row in found.values()) else marked.limit(0)
+    warehouse.write(AUDIT, CORRUPT_LINES, corrupt_lines.drop("corrupt"))
 
     report = []
     for name in sorted({*found, *declared, *empty_endpoints(lines, besides=found)}):

@@ -1,4 +1,4 @@
-"""What Spark's tasks shuffle, from its own accounts."""
+"""What Spark's tasks read and shuffle, from its own accounts."""
 
 from __future__ import annotations
 
@@ -10,12 +10,13 @@ from pyspark.sql import SparkSession
 
 
 class Stage(NamedTuple):
-    """A stage's finished tasks, the rows they took from shuffles, and the rows and bytes they put into one."""
+    """A stage's finished tasks, the rows they took from shuffles, what they put into one, and the rows they scanned."""
 
     tasks: int
     rows_taken: int
     rows_sent: int
     bytes_sent: int
+    rows_read: int
 
 
 def stages_of(spark: SparkSession, work: Callable[[], object]) -> list[Stage]:
@@ -32,7 +33,18 @@ def stages_of(spark: SparkSession, work: Callable[[], object]) -> list[Stage]:
     # In a long session Spark forgets skipped stages first.
     found = (store.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number))
     return [
-        Stage(each.numCompleteTasks(), each.shuffleReadRecords(), each.shuffleWriteRecords(), each.shuffleWriteBytes())
+        Stage(
+            each.numCompleteTasks(),
+            each.shuffleReadRecords(),
+            each.shuffleWriteRecords(),
+            each.shuffleWriteBytes(),
+            each.inputRecords(),
+        )
         for each in found
         if each.numCompleteTasks()
     ]
+
+
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """Do some work, and return how many rows it scanned."""
+    return sum(stage.rows_read for stage in stages_of(spark, work))
