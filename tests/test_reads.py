@@ -3,17 +3,26 @@
 from __future__ import annotations
 
 import json
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from hemicycle.analytics.engagement import member_activity
+from hemicycle.analytics.voting import counted_votes
 from hemicycle.ingest.bronze import CORRUPT_LINES
 from hemicycle.ingest.collect import collect_all
 from hemicycle.ingest.service import ATTEMPT_FIELDS, RecordedSource
+from hemicycle.operators.joins import frequent_keys, productive_keys
+from hemicycle.parallel import run_each
 from hemicycle.plans import runs
+from hemicycle.plans.products import build_products, products
+from hemicycle.plans.queries import ON_REPORTING_DAY
+from hemicycle.silver.entities import ENTITIES
+from hemicycle.silver.layer import Silver
 from hemicycle.sources.scratch import materialize
-from hemicycle.sources.tables import literal_table
+from hemicycle.sources.tables import literal_table, read_raw
 from hemicycle.sources.warehouse import AUDIT
-from tests.support import rows, write_files
+from tests.support import assert_same_rows, raw_table, rows, settings, silver_of, write_files
 from tests.traffic import rows_read
 
 
@@ -48,3 +57,47 @@ def test_known_sizes_give_the_same_reports_without_counting_bronze(spark, wareho
     assert rows_read(spark, lambda: load(True)) - rows_read(spark, lambda: load(False)) == 2 * 1000
     assert reports[0] == reports[1] and ("partidos", 1000, 2, 1, "built", None) in reports[1]
     assert rows(warehouse.read(AUDIT, CORRUPT_LINES), "line_text") == [('{"cut',)]
+
+
+def test_the_products_count_attendance_and_votes_once(spark, warehouse):
+    size, pairs = 6000, [(occasion, member) for occasion in range(100) for member in range(60)]
+    records = {
+        "evento_deputados": [{"_parent_id": event, "id": member} for event, member in pairs],
+        "votacao_votos": [{"_parent_id": f"b{n}", "deputado_": {"id": voter}, "tipoVoto": "Sim"} for n, voter in pairs],
+    }
+    runs.silver_from(warehouse, lambda name: raw_table(spark, ENTITIES[name], records.get(name, [])))
+    # Besides being counted, the votes are read for the cohesion of parties and of caucuses.
+    with settings(spark, {"spark.sql.parquet.filterPushdown": "false"}):
+        assert rows_read(spark, lambda: build_products(warehouse)) < 4.5 * size
+
+
+def test_products_built_together_equal_those_built_alone(spark, warehouse, messy_dir, as_if_large):
+    runs.silver_from(warehouse, partial(read_raw, spark, messy_dir))
+    together, silver = build_products(warehouse, ON_REPORTING_DAY), Silver.stored(warehouse)
+
+    def compare(name: str) -> None:
+        alone = products(ON_REPORTING_DAY)[name](silver)
+        assert together[name].dtypes == alone.dtypes
+        assert_same_rows(rows(together[name]), rows(alone))
+
+    run_each(spark, compare, together)
+
+
+def test_the_activity_shows_the_same_hot_members_as_the_rows_do(spark, as_if_large):
+    choices = {1: "Sim", 2: "Abstenção", 3: "Não", None: "Sim"}
+    caucuses = {1: 20, 2: 4, 3: 4, None: 40}
+    silver = silver_of(
+        spark,
+        deputados=[{"id": 1}, {"id": 1}, {"id": 2}, {"id": None}],
+        frente_membros=[{"_parent_id": n, "id": member} for member, count in caucuses.items() for n in range(count)],
+        votacao_votos=[
+            {"_parent_id": f"b{n}", "deputado_": {"id": member}, "tipoVoto": choice}
+            for member, choice in choices.items()
+            for n in range(8)
+        ],
+    )
+    activity, seats, votes, key = member_activity(silver), silver.memberships, counted_votes(silver), ["id_deputado"]
+    frequent = frequent_keys(seats, key, activity.select(*key, "n_frentes"))
+    productive = productive_keys(votes, seats, key, activity.select(*key, "n_sim_nao", "n_frentes"))
+    assert rows(frequent) == rows(frequent_keys(seats, key)) == [(1, 2, 1), (None, 3, 1)]
+    assert rows(productive) == rows(productive_keys(votes, seats, key)) == [(1, 2, 5), (3, 2, 1)]
