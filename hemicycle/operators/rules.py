stream_conform_expenses: count each batch once and read stored rows once

Symptom: Every micro-batch was scanned five or six times, and the stored buckets it touched twice.
Evidence: In the event log, breaches, hot keys and bucket sizes each took their own pass over the batch, and the stored rows were scanned once only to be counted.
Fix: One aggregation gives the breach counts, the bucket sizes and the key groups large enough to hold a hot key, and only those groups are searched. Stored bucket sizes come from the Parquet footers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1146 -> 929 s, shuffle 3.15 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 16.72 -> 10.39 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4443 -> 4245 s, shuffle 19.32 -> 18.40 GB, spill 13.67 -> 12.89 GB, read 101.96 -> 63.24 GB, longest task 24 -> 30 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1018 -> 1173 s, shuffle 3.12 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 16.55 -> 10.27 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -46,14 +46,24 @@ def _breaks(rules: Sequence[Rule], *policies: Policy) -> Column:
     return any_of(rule.is_broken() for rule in rules if rule.policy in policies)
 
 
+def passes(rules: Sequence[Rule]) -> Column:
+    """True for rows that no rule drops or sets aside."""
+    return ~_breaks(rules, Policy.DROP, Policy.QUARANTINE)
+
+
+def is_set_aside(rules: Sequence[Rule]) -> Column:
+    """True for rows that a rule sets aside."""
+    return _breaks(rules, Policy.QUARANTINE)
+
+
 def passing(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows that no rule drops or sets aside."""
-    return rows.where(~_breaks(rules, Policy.DROP, Policy.QUARANTINE))
+    return rows.where(passes(rules))
 
 
 def set_aside(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows that a rule sets aside, with all their ``failed_rules``."""
-    return rows.where(_breaks(rules, Policy.QUARANTINE)).withColumn("failed_rules", broken_rule_names(rules))
+    return rows.where(is_set_aside(rules)).withColumn("failed_rules", broken_rule_names(rules))
 
 
 def broken_rule_names(rules: Sequence[Rule]) -> Column:

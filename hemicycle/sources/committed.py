@@ -119,15 +119,25 @@ class KeyedTable(_CommittedTable):
         bucket = self._stored_bucket(self._marker())
         return bucket.isin(rows.agg(F.collect_set(bucket)).first()[0])
 
-    def upsert(self, rows: DataFrame, batch: int, remove: Column | None = None) -> None:
+    def bucket_of(self, rows: DataFrame) -> Column:
+        """The bucket into which each of ``rows`` would go, also in a table that is still new."""
+        return self._bucket(rows.schema, self._bucket_count(self._marker()))
+
+    def upsert(
+        self, rows: DataFrame, batch: int, remove: Column | None = None, counted: Mapping[str, int] | None = None
+    ) -> None:
         """Insert or replace ``rows``, one per key, and delete the keys of those that meet ``remove``.
 
         Repeating a completed batch does nothing, which makes a replay harmless.
+
+        A caller that has ``counted`` the rows by :meth:`bucket_of`, and removes none, saves a pass over them.
+        The counts may be too high, but must name exactly the buckets that get rows.
         """
         marker = self._marker()
         if batch > marker.get("batch", -1):
             with scratch_scope(self.spark):
-                self.merge(materialize(rows) if marker.get("sides") else rows, batch, remove)
+                is_reread = marker.get("sides") and (counted is None or remove is not None)
+                self.merge(materialize(rows) if is_reread else rows, batch, remove, counted=counted)
 
     def merge(
         self,
@@ -136,6 +146,7 @@ class KeyedTable(_CommittedTable):
         remove: Column | None = None,
         derived: Mapping[str, Column] | None = None,
         order: str | None = None,
+        counted: Mapping[str, int] | None = None,
     ) -> None:
         """An :meth:`upsert` of rows that are stored or cached already. They and their buckets are shuffled once.
 
@@ -147,19 +158,22 @@ class KeyedTable(_CommittedTable):
         if batch <= marker.get("batch", -1):
             return
         schema, sides = _widened(marker, rows.withColumns(derived).schema), marker.get("sides", {})
-        buckets = marker.get("buckets") or int(self.spark.conf.get("spark.hemicycle.buckets", "16"))
+        buckets = self._bucket_count(marker)
         bucket, stays = self._bucket(schema, buckets), F.lit(True) if remove is None else ~remove.eqNullSafe(True)
-        # One row per bucket.
-        arriving = rows.groupBy(bucket).agg(F.count("*"), F.bool_or(stays)).collect()
-        sizes = {number: size for number, size, _ in arriving}
-        filled = {number for number, _, any_stays in arriving if any_stays}
+        if counted is None or remove is not None:
+            # One row per bucket.
+            arriving = rows.groupBy(bucket).agg(F.count("*"), F.bool_or(stays)).collect()
+            sizes = {number: size for number, size, _ in arriving}
+            filled = {number for number, _, any_stays in arriving if any_stays}
+        else:
+            sizes, filled = dict(counted), set(counted)
 
         candidates = rows.withColumn(_STAYS, stays)
         if sizes.keys() & sides.keys():
             stored = self._buckets(marker, sizes)
             candidates = stack([stored, candidates])
-            for number, size in stored.groupBy(bucket).count().collect():
-                sizes[number] += size
+            for number in sizes.keys() & sides.keys():
+                sizes[number] += self._stored_rows(number, sides[number])
             if sizes.keys() != filled:
                 others = equi_join(stored, rows.select(*self.key), self.key, "anti", null_safe=True)
                 filled.update(others.agg(F.collect_set(bucket)).first()[0])
@@ -175,6 +189,15 @@ class KeyedTable(_CommittedTable):
         untouched = {number: side for number, side in sides.items() if number not in sizes}
         self._commit(batch, schema, buckets=buckets, sides=untouched | written)
 
+    def _bucket_count(self, marker: dict) -> int:
+        return marker.get("buckets") or int(self.spark.conf.get("spark.hemicycle.buckets", "16"))
+
+    def _stored_rows(self, number: str, side: int) -> int:
+        """The size of a bucket, without a scan. It has one file for each task that wrote it."""
+        folder = f"{self.path}/{_BUCKET}={number}/{_SIDE}={side}"
+        parts = (name for name in files.names_in(self.spark, folder) if name.startswith("part-"))
+        return sum(files.parquet_rows(self.spark, f"{folder}/{name}") for name in parts)
+
     def _stored_bucket(self, marker: dict) -> Column:
         return self._bucket(StructType.fromJson(marker["schema"]), marker["buckets"])
 

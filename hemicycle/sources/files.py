@@ -66,6 +66,17 @@ def is_empty(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).getLen() == 0
 
 
+def parquet_rows(spark: SparkSession, path: str) -> int:
+    """The number of rows in a Parquet file, from its footer."""
+    system, location = locate(spark, path)
+    file = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(location, system.getConf())
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file)
+    try:
+        return reader.getRecordCount()
+    finally:
+        reader.close()
+
+
 def move(spark: SparkSession, path: str, target: str) -> None:
     """Rename a file or folder to a path that isn't taken."""
     (system, location), (_, new_location) = locate(spark, path), locate(spark, target)

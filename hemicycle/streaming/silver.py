@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from hemicycle.functions.columns import quoted
 from hemicycle.history.members import MemberHistory
 from hemicycle.operators.dedup import keep_last
 from hemicycle.operators.joins import frequent_keys, hot_and_cold
-from hemicycle.operators.rules import Policy, Rule, RuleViolation, breach_counts, passing, set_aside
+from hemicycle.operators.rules import (
+    Policy,
+    Rule,
+    RuleViolation,
+    breach_counts,
+    is_set_aside,
+    passes,
+    passing,
+    set_aside,
+)
+from hemicycle.operators.sizes import rows_per_task, shuffle_tasks
 from hemicycle.quality.expense_rules import HAS_MEMBER, NOT_NEGATIVE, in_term
 from hemicycle.silver.conform import deliveries
 from hemicycle.silver.entities import EXPENSES, VOTES, Entity
@@ -38,19 +50,45 @@ class RawToSilver(UpsertJob):
         return deliveries(stream, self.entity)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        counting = batch.agg(F.lit(number).cast("bigint").alias("batch"), *breach_counts(self.rules))
-        counts = counting.first()
+        key_group = F.pmod(F.hash(*self.table.key), F.lit(shuffle_tasks(batch.sparkSession)))
+        census = self._census(batch, key_group)
+        counts = {"batch": number, **{name: sum(row[name] for row in census) for name in self._counters}}
         broken = [rule for rule in self.rules if counts[rule.name]]
         if fatal := [rule.name for rule in broken if rule.policy is Policy.FAIL]:
             raise RuleViolation(f"batch {number} of {self.entity.name} breaks {', '.join(fatal)}")
-        self.breaches.upsert(literal_table(self.spark, [counts], counting.schema), number)
-
-        self.quarantine.upsert(keep_last(set_aside(batch, broken), self.quarantine.key), number)
-        self.table.merge(self._thinned(passing(batch, broken)), number, order="seq")
-
-    def _thinned(self, rows: DataFrame) -> DataFrame:
+        fields = ", ".join(f"{quoted(name)} bigint" for name in counts)
+        self.breaches.merge(literal_table(self.spark, [list(counts.values())], fields), number)
+
+        quarantined = keep_last(set_aside(batch, broken), self.quarantine.key)
+        self.quarantine.upsert(quarantined, number, counted=_rows_by(census, "quarantine_bucket"))
+
+        kept = passing(batch, broken)
+        thinned = self._thinned(kept, key_group.isin([group for row in census for group in row.crowded_groups]))
+        counted = _rows_by(census, "table_bucket") if thinned is kept else None
+        self.table.merge(thinned, number, order="seq", counted=counted)
+
+    @property
+    def _counters(self) -> list[str]:
+        return ["rows_in", *(rule.name for rule in self.rules)]
+
+    def _census(self, batch: DataFrame, key_group: Column) -> list[Row]:
+        """Count rows and breaches in one pass, by the bucket of the table or the quarantine that they go to.
+
+        All versions of a key share a bucket and a ``key_group``, so only the ``crowded_groups`` can hold a hot key.
+        """
+        buckets = {
+            "table_bucket": F.when(passes(self.rules), self.table.bucket_of(batch)),
+            "quarantine_bucket": F.when(is_set_aside(self.rules), self.quarantine.bucket_of(batch)),
+        }
+        groups = batch.groupBy(*(bucket.alias(name) for name, bucket in buckets.items()), key_group.alias("key_group"))
+        is_crowded = F.isnotnull("table_bucket") & (F.col("rows_in") > rows_per_task(batch.sparkSession))
+        crowded = F.collect_set(F.when(is_crowded, F.col("key_group"))).alias("crowded_groups")
+        sums = (F.sum(quoted(name)).alias(name) for name in self._counters)
+        return groups.agg(*breach_counts(self.rules)).groupBy(*buckets).agg(crowded, *sums).collect()
+
+    def _thinned(self, rows: DataFrame, may_be_hot: Column) -> DataFrame:
         """Reduce each key with too many versions for one task to its last. The merge does that for all others."""
-        hot = frequent_keys(rows, self.table.key)
+        hot = frequent_keys(rows.where(may_be_hot), self.table.key)
         if hot is None:
             return rows
         crowded, others = hot_and_cold(rows, hot)
@@ -60,6 +98,14 @@ class RawToSilver(UpsertJob):
         return self.table.read()
 
 
+def _rows_by(census: Sequence[Row], bucket: str) -> Counter:
+    sizes = Counter()
+    for row in census:
+        if row[bucket] is not None:
+            sizes[row[bucket]] += row.rows_in
+    return sizes
+
+
 def expenses_to_silver(
     spark: SparkSession, folder: str, outside_term: Policy = Policy.QUARANTINE, years: Sequence[int] | None = None
 ) -> RawToSilver:

@@ -17,13 +17,15 @@ from hemicycle.parallel import run_each
 from hemicycle.plans import runs
 from hemicycle.plans.products import build_products, products
 from hemicycle.plans.queries import ON_REPORTING_DAY
-from hemicycle.silver.entities import ENTITIES
+from hemicycle.silver.entities import ENTITIES, EXPENSES
 from hemicycle.silver.layer import Silver
+from hemicycle.sources.committed import KeyedTable
 from hemicycle.sources.scratch import materialize
 from hemicycle.sources.tables import literal_table, read_raw
 from hemicycle.sources.warehouse import AUDIT
+from hemicycle.streaming.silver import expenses_to_silver
 from tests.support import assert_same_rows, raw_table, rows, settings, silver_of, write_files
-from tests.traffic import rows_read
+from tests.traffic import rows_read, stages_of
 
 
 def party_log(spark, pages: list[tuple]) -> DataFrame:
@@ -101,3 +103,31 @@ def test_the_activity_shows_the_same_hot_members_as_the_rows_do(spark, as_if_lar
     productive = productive_keys(votes, seats, key, activity.select(*key, "n_sim_nao", "n_frentes"))
     assert rows(frequent) == rows(frequent_keys(seats, key)) == [(1, 2, 1), (None, 3, 1)]
     assert rows(productive) == rows(productive_keys(votes, seats, key)) == [(1, 2, 5), (3, 2, 1)]
+
+
+def test_a_batch_is_counted_once_and_the_stored_table_is_read_once(spark, tmp_path):
+    job, size = expenses_to_silver(spark, str(tmp_path)), 1000
+    raw = spark.range(2 * size).selectExpr("id AS seq", "id AS _parent_id", "'a' AS codDocumento", "2024 AS ano")
+    first, second = (materialize(job.prepare(raw.where(f"seq % 2 = {half}"))) for half in (0, 1))
+    job.apply(first, 0)
+    assert rows_read(spark, lambda: job.apply(second, 1)) == 3 * size
+    assert job.result().count() == 2 * size
+
+
+def test_empty_rejected_and_repeated_batches_are_counted_and_harm_nothing(spark, tmp_path):
+    kept = {"seq": 1, "_parent_id": 1, "ano": 2024}
+    rejected = [{"seq": 2, "_parent_id": 1}, {"seq": 3}, {"seq": 4, "ano": 2024, "valorLiquido": 1.0}]
+    job = expenses_to_silver(spark, str(tmp_path))
+    for number, claims in enumerate([[], [kept, kept], rejected * 2, []]):
+        job.apply(job.prepare(raw_table(spark, EXPENSES, claims)), number)
+    assert rows(job.result(), "id_deputado", "cod_documento", "seq") == [(1, None, 1)]
+    assert rows(job.quarantine.read(), "seq") == [(2,), (3,)]
+    assert rows(job.breaches.read()) == [(0, 0, 0, 0, 0), (1, 2, 2, 0, 0), (2, 6, 4, 4, 4), (3, 0, 0, 0, 0)]
+
+
+def test_a_merge_takes_tasks_for_the_stored_rows_too(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    with settings(spark, {"spark.hemicycle.buckets": "1", "spark.hemicycle.rowsPerTask": "100"}):
+        table.merge(spark.range(1000), 0)
+        stages = stages_of(spark, lambda: table.merge(spark.range(1), 1))
+    assert [stage.tasks for stage in stages if stage.rows_taken > 1000] == [11]
